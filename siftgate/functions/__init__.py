@@ -1 +1 @@
-"""Column expressions, written as Spark SQL text so that they nest freely and need no session."""
+"""Column expressions. Most are Spark SQL text, so that they nest freely, need no session and can be stored."""

@@ -21,7 +21,7 @@ _PARTIAL_INSTANT = (
 )
 _START_OF_YEAR = "0000-01-01T00:00:00"
 
-_MONTH_FIRST = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?):(\d\d)\z"
+_SLASHED = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?):(\d\d)\z"
 
 
 def parse_timestamp(text: str) -> str:
@@ -33,10 +33,11 @@ def parse_timestamp(text: str) -> str:
                              WHEN {text} RLIKE r'{_PARTIAL_INSTANT}' THEN {completed} END AS timestamp)"""
 
 
-def parse_month_first_timestamp(text: str) -> str:
-    """Read a UTC time that is written like `3/14/2025 9:05`."""
-    as_iso = f"regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2T$4:$5:00Z')"
-    return f"try_cast(if({text} RLIKE r'{_MONTH_FIRST}', {as_iso}, NULL) AS timestamp)"
+def parse_slashed_timestamp(text: str, day_first: bool = False) -> str:
+    """Read a UTC time that is written like `3/14/2025 9:05`, or with `day_first` like `14/3/2025 9:05`."""
+    month_and_day = "$2-$1" if day_first else "$1-$2"
+    as_iso = f"regexp_replace({text}, r'{_SLASHED}', '$3-{month_and_day}T$4:$5:00Z')"
+    return f"try_cast(if({text} RLIKE r'{_SLASHED}', {as_iso}, NULL) AS timestamp)"
 
 
 def parse_text(text: str, target: str) -> str:

@@ -8,6 +8,14 @@ def is_finite(number: str) -> str:
     return f"(abs({number}) < double('Infinity'))"
 
 
+def round_cents(amount: str) -> str:
+    """Spark's `round(amount, 2)`, which goes through decimal text, called only where a half cent is close."""
+    cents = f"(({amount}) * 100)"
+    is_clear = f"abs({cents} - rint({cents})) < 0.49d AND abs({cents}) < 1e12d"
+    # Adding zero turns -0.0 into 0.0.
+    return f"if({is_clear}, rint({cents}) / 100 + 0, round({amount}, 2))"
+
+
 def sum_money(amount: str, where: str = "true") -> str:
     """The sum of amounts that are whole cents; null if there are none, NaN if one is.
 

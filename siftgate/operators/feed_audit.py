@@ -5,48 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from siftgate.functions.casts import lenient_cast
-from siftgate.functions.json_values import kind_of
+from siftgate.functions.json_records import count_shapes
 from siftgate.functions.sql import floor_div, is_in, literal, named, one_row_each, struct_of
 from siftgate.operators.gate import gate
 from siftgate.operators.joins import salted_join
-from siftgate.operators.json_lines import IS_BLANK_LINE, field_values, parse_lines
+from siftgate.operators.json_lines import IS_BLANK_LINE, field_shapes, kind_of
 from siftgate.operators.ordering import number_rows
 from siftgate.operators.rules import PASSED
 from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, ORDER_FIELDS
+from siftgate.sources.scratch import materialize, materialize_and_measure
 
 
 def audit_files(archive: DataFrame, lines_per_bucket: int = 100_000) -> DataFrame:
     """Per archived file: its records, malformed and blank lines, and the earlier file that it is a `copy_of`."""
     line_counts = (
-        parse_lines(archive)
+        count_shapes(archive.select("*", *named(is_blank=IS_BLANK_LINE)), "file_name", "is_blank")
         .groupBy("file_name")
         .agg(
             *named(
-                record_lines="count(fields)",
-                malformed_lines=f"count_if(fields IS NULL AND NOT {IS_BLANK_LINE})",
-                blank_lines=f"count_if(fields IS NULL AND {IS_BLANK_LINE})",
+                record_lines="sum(if(fields IS NOT NULL, lines, 0))",
+                malformed_lines="sum(if(fields IS NULL AND NOT is_blank, lines, 0))",
+                blank_lines="sum(if(is_blank, lines, 0))",
             )
         )
     )
+    return (
+        file_copies(archive, lines_per_bucket)
+        .join(line_counts, "file_name")
+        .selectExpr("* EXCEPT (copy_of)", "copy_of")
+    )
+
+
+def file_copies(archive: DataFrame, lines_per_bucket: int = 100_000) -> DataFrame:
+    """Each archived file, when it landed, and as `copy_of` the first file that came with exactly the same lines."""
     files = _fingerprints(archive, lines_per_bucket)
     originals = files.groupBy("fingerprint").agg(
         *named(original="min(struct(landed_at, file_name)).file_name", _key_rows="count(*)")
     )
-    return (
-        salted_join(files, originals.where("_key_rows > 1"), ["fingerprint"])
-        .join(line_counts, "file_name")
-        .selectExpr("* EXCEPT (fingerprint, original)", "nullif(original, file_name) AS copy_of")
+    return salted_join(files, originals.where("_key_rows > 1"), ["fingerprint"]).selectExpr(
+        "file_name", "landed_at", "nullif(original, file_name) AS copy_of"
     )
 
 
 def field_history(archive: DataFrame) -> DataFrame:
     """Every field and kind of value that was ever sent, how often, and when first and last."""
     return (
-        field_values(parse_lines(archive), "file_name", "landed_at")
-        .groupBy("field_name", *named(json_kind=kind_of("value")))
+        field_shapes(archive, "file_name", "landed_at")
+        .groupBy("field_name", *named(json_kind=kind_of("shape")))
         .agg(
             *named(
-                line_count="count(*)",
+                line_count="sum(lines)",
                 file_count="count(DISTINCT file_name)",
                 first_landed_at="min(landed_at)",
                 last_landed_at="max(landed_at)",
@@ -86,17 +94,25 @@ def typing_losses(bronze: DataFrame) -> DataFrame:
 def _fingerprints(archive: DataFrame, lines_per_bucket: int) -> DataFrame:
     """A 128-bit `fingerprint` of each file's sequence of lines, which no task has to see whole.
 
-    Every line is hashed together with its position, so the hashes can be combined in any order. Positions are
-    counted, because line numbers may have gaps.
+    Every line is hashed together with its position, so the hashes can be combined in any order. Lines are only
+    shuffled to count their positions in the files whose line numbers have gaps.
     """
-    digests = archive.selectExpr("file_name", "line_no", "landed_at", "unhex(md5(line_text)) AS digest")
-    return (
-        number_rows(digests, "position", ["file_name"], "line_no", floor_div("line_no", lines_per_bucket))
-        .groupBy("file_name")
-        .agg(
+
+    def per_file(lines: DataFrame, position: str) -> DataFrame:
+        halves = f"bit_xor(xxhash64({position}, digest)), bit_xor(xxhash64(digest, {position}))"
+        return lines.groupBy("file_name").agg(
             *named(
                 landed_at="min(landed_at)",
-                fingerprint="array(count(*), bit_xor(xxhash64(position, digest)), bit_xor(xxhash64(digest, position)))",
+                fingerprint=f"array(count(*), {halves})",
+                has_gaps=f"min({position}) <> 1 OR max({position}) <> count(*)",
+                _key_rows="count(*)",
             )
         )
-    )
+
+    digests = archive.selectExpr("file_name", "bigint(line_no)", "landed_at", "md5(line_text) AS digest")
+    files, measured = materialize_and_measure(per_file(digests, "line_no"), with_gaps="count_if(has_gaps)")
+    if measured["with_gaps"]:
+        irregular = salted_join(digests, files.drop("landed_at"), ["file_name"], "left_semi", "has_gaps")
+        counted = number_rows(irregular, "position", ["file_name"], "line_no", floor_div("line_no", lines_per_bucket))
+        files = materialize(files.where("NOT has_gaps").union(per_file(counted, "position")))
+    return files.select("file_name", "landed_at", "fingerprint")

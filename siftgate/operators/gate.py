@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from siftgate.functions.money import round_cents
 from siftgate.functions.sql import is_in, is_missing, named
 from siftgate.operators.rules import Rule, apply_rules
 from siftgate.operators.silver import conform, standardize
@@ -32,7 +33,7 @@ DUPLICATE_RULE = Rule("DUPLICATE_ORDER_ID", DUPLICATE_FLAG)
 ORDER_RULES = (*ROW_RULES, DUPLICATE_RULE)
 REASON_CODES = tuple(rule.code for rule in ORDER_RULES)
 
-ORDER_AMOUNT = "round(quantity * unit_price - discount_amount, 2)"
+ORDER_AMOUNT = round_cents("quantity * unit_price - discount_amount")
 
 
 def check_orders(silver: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:

@@ -61,6 +61,13 @@ def revenue_subtotals(orders: DataFrame) -> DataFrame:
     )
 
 
+def daily_lineage(orders: DataFrame) -> DataFrame:
+    """What each delivered file adds to each day of Gold: the days to restate if the file turns out to be wrong."""
+    return orders.groupBy(*named(order_date=utc_date("order_ts")), "_source_system", "_source_file").agg(
+        *named(order_count="count(*)", gross_revenue=sum_money("order_amount"), last_ingested_at="max(_ingestion_ts)")
+    )
+
+
 def gate_summary(judged: DataFrame, *groups: str) -> DataFrame:
     """Per group, how many orders the gate checked and held back, and the measures of those it approved."""
     return judged.groupBy(*groups).agg(

@@ -65,8 +65,8 @@ def salted_join(
     spread = null_safe_join(rows, hot_keys, keys, "left").selectExpr(
         f"* EXCEPT ({KEY_ROWS})", f"pmod(spark_partition_id(), {shards}) AS _shard"
     )
-    repeated = other.selectExpr(f"* EXCEPT ({KEY_ROWS})", f"explode(sequence(0, {shards} - 1)) AS _shard")
-    return null_safe_join(spread, repeated, [*keys, "_shard"], how, condition).drop("_shard")
+    repeated = other.selectExpr(f"* EXCEPT ({KEY_ROWS})", f"explode(sequence(0, {shards} - 1)) AS _copy")
+    return null_safe_join(spread, repeated, keys, how, f"_shard = _copy AND ({condition})").drop("_shard", "_copy")
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str, among: DataFrame | None = None) -> DataFrame:

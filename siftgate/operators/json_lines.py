@@ -1,52 +1,45 @@
-"""Parsing JSON lines of unknown shape, and finding out which fields and types they hold."""
+"""Finding out which fields and types JSON lines hold, from the shapes that `count_shapes` reduces them to."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from siftgate.functions.json_values import keep_last_of_each_name, merged_type, shape_of, tag_scalars
+from siftgate.functions.json_records import count_shapes
 from siftgate.functions.sql import named
 
-IS_BLANK_LINE = r"(line_text RLIKE r'^[ \t]*+\z')"
-
-_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                      'columnNameOfCorruptRecord', '_unparsed')"""
+IS_BLANK_LINE = r"(if(startswith(line_text, '{'), false, line_text RLIKE r'^[ \t]*+\z'))"
 
+# Spark's names for the types of variants, and its names for the same types as column types. A value that is
+# always null (VOID) or of several kinds (VARIANT) can only be text.
+_TYPE_NAMES = """map('OBJECT', 'struct', 'ARRAY', 'array', 'BIGINT', 'bigint', 'DOUBLE', 'double',
+                     'BOOLEAN', 'boolean', 'STRING', 'string', 'VOID', 'string', 'VARIANT', 'string')"""
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `fields`: the top-level fields of `line_text` as tagged values, or null if it isn't one JSON object.
-
-    Spark's parser stops after the first value and ignores what follows. So the line is parsed inside an
-    envelope whose last member, the line's hash, is only reached if nothing was left over. Unpacking the
-    envelope with a generator also keeps later filters from being pushed down and parsing the line again.
-    """
-    envelope = f"""concat('{{"_items":[', {tag_scalars("line_text")}, '],"_seal":', xxhash64(line_text), '}}')"""
-    schema = "_items array<map<string, string>>, _seal bigint, _unparsed string"
-    is_one_object = "_unparsed IS NULL AND _seal = xxhash64(line_text) AND size(_items) = 1 AND _items[0] IS NOT NULL"
-    return lines.selectExpr("*", f"inline(array(from_json({envelope}, '{schema}', {_STRICT_JSON})))").selectExpr(
-        "* EXCEPT (_items, _seal, _unparsed)",
-        f"if({is_one_object}, {keep_last_of_each_name('_items[0]')}, NULL) AS fields",
-    )
 
+def kind_of(shape: str) -> str:
+    """One of null, boolean, integer, float, string, array and object; null for a field that is absent."""
+    return f"""CASE left({shape}, 1) WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean'
+                                     WHEN '0' THEN if({shape} = '0', 'integer', 'float')
+                                     WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object' END"""
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """`parse_lines` without the blank lines, which are not records."""
-    return parse_lines(lines.where(f"NOT {IS_BLANK_LINE}"))
 
+def field_shapes(lines: DataFrame, *by: str) -> DataFrame:
+    """Partial counts of the `lines` in which a `field_name` has a value of some `shape`."""
+    return count_shapes(lines, *by).selectExpr(*by, "explode(fields) AS (field_name, shape)", "lines")
 
-def field_values(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per field of each parsed line: the columns in `keep`, `field_name` and the tagged `value`."""
-    return parsed.selectExpr(*keep, "explode_outer(fields) AS (field_name, value)").where("field_name IS NOT NULL")
 
-
-def field_types(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def field_types(lines: DataFrame, *by: str) -> DataFrame:
     """The merged schema of each group of lines: `column_name`, `actual_type` and the lines that have a value."""
     return (
-        field_values(parsed, *by)
-        .groupBy(*by, *named(column_name="field_name", shape=shape_of("value")))
-        .agg(*named(lines="count(*)"))
-        .groupBy(*by, "column_name")
-        .agg(*named(actual_type=merged_type("shape"), value_lines="sum(if(shape = 'null', 0, lines))"))
+        field_shapes(lines, *by)
+        .groupBy(*by, *named(column_name="field_name"))
+        .agg(*named(actual_type=_merged_type("shape"), value_lines="sum(if(shape = 'null', 0, lines))"))
     )
+
+
+def _merged_type(shape: str) -> str:
+    """Aggregate: the name of the narrowest Spark type that holds every shape, like `array<struct<a:double>>`."""
+    variant_type = f"""schema_of_variant_agg(coalesce(try_parse_json({shape}), parse_json('""')))"""
+    tokens = rf"regexp_extract_all({variant_type}, r'(?:`(?:[^`]|``)*+`|\w++):|\w++|\S', 0)"
+    unquoted = "replace(substr(token, 2, length(token) - 3), '``', '`') || ':'"
+    renamed = f"coalesce(try_element_at({_TYPE_NAMES}, token), if(startswith(token, '`'), {unquoted}, token))"
+    return f"array_join(transform({tokens}, token -> {renamed}), '')"

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from siftgate.functions.dates import utc_date
-from siftgate.functions.sql import exact_product, literal, named, struct_of
+from siftgate.functions.money import is_finite, sum_money, total_money
+from siftgate.functions.sql import exact_product, literal, named, one_row_each, struct_of
 from siftgate.operators.gate import REASON_CODES, check_orders
-from siftgate.operators.rules import count_per_code, tally
+from siftgate.operators.rules import carries, count_per_code, tally
 from siftgate.operators.schema_checks import check_layers
 from siftgate.operators.silver import conform, flag_duplicate_ids
 
@@ -48,12 +49,43 @@ def daily_run_metrics(bronze: DataFrame) -> DataFrame:
     )
 
 
+def rule_metrics(judged: DataFrame, codes: Sequence[str] = REASON_CODES) -> DataFrame:
+    """One row per rule, even if it never fires: its own pass rate, and what it alone keeps out of Gold."""
+    combinations = judged.groupBy("reason_codes").agg(
+        *named(
+            row_count="count(*)",
+            revenue=sum_money("order_amount", is_finite("order_amount")),
+            latest="max(_ingestion_ts)",
+        )
+    )
+    rules = (
+        struct_of(rule_no=str(number), reason_code=literal(code), fired=carries(code))
+        for number, code in enumerate(codes, start=1)
+    )
+    alone = "fired AND size(reason_codes) = 1"
+    return (
+        combinations.select("*", one_row_each(rules))
+        .groupBy("rule_no", "reason_code")
+        .agg(
+            *named(
+                records_checked="sum(row_count)",
+                failure_count="sum(if(fired, row_count, 0))",
+                sole_reason_rows=f"sum(if({alone}, row_count, 0))",
+                sole_reason_revenue=total_money("revenue", alone),
+                last_fired_at="max(if(fired, latest, NULL))",
+            )
+        )
+        .selectExpr("*", "(records_checked - failure_count) / records_checked AS pass_rate")
+    )
+
+
 def failure_alerts(history: DataFrame, baseline_days: int = 7, factor: int = 2, min_failures: int = 5) -> DataFrame:
     """The checks that failed on a date more than `factor` times as often as over the days before it.
 
     A check that never failed on those days has a baseline of 0. Without any run on them there is no alert.
     """
-    before = f"PARTITION BY check_type ORDER BY unix_date(metric_date) RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
+    days_before = f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
+    before = f"PARTITION BY check_type ORDER BY unix_date(metric_date) {days_before}"
     of_the_date = "OVER (PARTITION BY metric_date)"
     return (
         history.where(f"details <> '{SCHEMA_DETAILS}'")

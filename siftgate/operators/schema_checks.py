@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from siftgate.functions.json_values import kind_of
-from siftgate.functions.sql import array_of, is_in, literal, named, struct_of
-from siftgate.operators.json_lines import field_types, parse_lines
+from siftgate.functions.json_records import count_shapes
+from siftgate.functions.sql import array_of, is_in, literal, named, one_row_each, struct_of
+from siftgate.operators.json_lines import field_types, kind_of
 from siftgate.schemas import DUPLICATE_FLAG, JSON_KINDS, OTHER_FIELDS, RAW_TYPES, SENT_TYPE, SILVER_TYPES
 from siftgate.sources.datasets import constant_table
 
@@ -25,7 +25,7 @@ def check_schema(table: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     if OTHER_FIELDS not in actual:
         return _verdicts(columns, declared)
     others = table.where(f"{OTHER_FIELDS} IS NOT NULL").select(*named(line_text=OTHER_FIELDS))
-    return _verdicts(columns.union(field_types(parse_lines(others)).drop("value_lines")), declared)
+    return _verdicts(columns.union(field_types(others).drop("value_lines")), declared)
 
 
 def check_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def drift_by_file(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES) ->
         .selectExpr("file_name", f"explode({array_of(map(literal, declared))})", "NULL", "0")
     )
     columns = (
-        field_types(parse_lines(lines), by=["file_name"])
+        field_types(lines, "file_name")
         .union(absent)
         .groupBy("file_name", "column_name")
         .agg(*named(actual_type="max(actual_type)", value_lines="sum(value_lines)"))
@@ -58,8 +58,8 @@ def drift_by_file(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES) ->
     )
 
 
-def line_violations(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES) -> DataFrame:
-    """One row per line and way in which it breaks the declared schema, as `field_name` and `alert_type`."""
+def line_violations(lines: DataFrame, *by: str, declared: Mapping[str, str] = RAW_TYPES) -> DataFrame:
+    """Partial counts of the `lines` that break the declared schema in each way: a `field_name` and `alert_type`."""
     declared_checks = []
     for name, type_name in declared.items():
         fits = is_in(kind_of(f"fields[{literal(name)}]"), ("null", *JSON_KINDS[type_name]))
@@ -69,7 +69,39 @@ def line_violations(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES) -
     undeclared = f"array_except(map_keys(fields), {array_of(map(literal, declared))})"
     extra = struct_of(field_name="name", alert_type="if(startswith(name, '_'), NULL, 'EXTRA_FIELD')")
     checks = f"concat({array_of(declared_checks)}, transform({undeclared}, name -> {extra}))"
-    return parse_lines(lines).selectExpr("* EXCEPT (fields)", f"inline({checks})").where("alert_type IS NOT NULL")
+    return count_shapes(lines, *by).selectExpr(*by, f"inline({checks})", "lines").where("alert_type IS NOT NULL")
+
+
+def renamed_fields(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES, min_confidence: float = 0.9) -> DataFrame:
+    """The undeclared fields that look like a declared one under a new name.
+
+    A field stands in for a declared one in a line that lacks the latter, if its value is of a fitting kind.
+    `confidence` is the share of its values for which that is so.
+    """
+    roles = (
+        struct_of(
+            declared_field=literal(name),
+            stands_in=f"NOT map_contains_key(fields, {literal(name)}) AND {is_in('kind', JSON_KINDS[type_name])}",
+        )
+        for name, type_name in declared.items()
+    )
+    return (
+        count_shapes(lines, "file_name")
+        .selectExpr("*", "explode(fields) AS (sent_field, shape)")
+        .where(f"NOT {is_in('sent_field', declared)} AND shape <> 'null'")
+        .select("*", *named(kind=kind_of("shape")))
+        .select("file_name", "lines", "sent_field", one_row_each(roles))
+        .groupBy("declared_field", "sent_field")
+        .agg(
+            *named(
+                value_lines="sum(lines)",
+                stand_in_lines="sum(if(stands_in, lines, 0))",
+                file_count="count(DISTINCT if(stands_in, file_name, NULL))",
+            )
+        )
+        .selectExpr("*", "stand_in_lines / value_lines AS confidence")
+        .where(f"confidence >= {literal(min_confidence)}")
+    )
 
 
 def _verdicts(columns: DataFrame, declared: Mapping[str, str], *keep: str) -> DataFrame:

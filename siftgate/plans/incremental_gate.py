@@ -12,22 +12,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from siftgate import tables
 from siftgate.functions.dates import utc_date, utc_month
 from siftgate.functions.sql import is_in, named, one_row_each, struct_of
 from siftgate.operators.gate import check_orders
-from siftgate.operators.joins import null_safe_join, salted_join
+from siftgate.operators.joins import salted_join
 from siftgate.operators.rules import FAILED, approved
 from siftgate.operators.silver import conform
 from siftgate.schemas import DUPLICATE_FLAG, ORDER_COLUMNS, SILVER_LINEAGE
-from siftgate.sources.scratch import materialize_and_measure
+from siftgate.sources.scratch import borrowed_folder, materialize_and_measure
 from siftgate.sources.warehouse import CatalogWarehouse, in_partitions
 
 APPROVED_PARTITIONS = ("batch_id", "order_month")
 QUARANTINE_PARTITIONS = ("batch_id",)
 
+# What is kept of a stored row when it is judged anew.
+_FACTS = (*ORDER_COLUMNS, *SILVER_LINEAGE, "batch_id")
+
 
 def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int) -> None:
     """Gate one batch of raw order events into the stored tables, which are created if absent.
@@ -38,30 +41,23 @@ def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int) -
     if not warehouse.exists(tables.QUARANTINE):
         _create_tables(warehouse, arrived)
     passed, held = warehouse.read(tables.APPROVED), warehouse.read(tables.QUARANTINE)
+    first_partition = struct_of(batch_id="first_batch", order_month="first_month")
+
+    with borrowed_folder(warehouse.spark) as folder:
+        repeats, touched = materialize_and_measure(
+            _repeated_ids(arrived, passed, held, batch_id),
+            folder,
+            batches="collect_set(first_batch)",
+            approved=f"collect_set(if(was_approved, {first_partition}, NULL))",
+        )
+        passed = passed.where(in_partitions(touched["approved"]))
+        held = held.where(is_in("batch_id", touched["batches"]))
 
-    repeats, touched = materialize_and_measure(
-        _repeated_ids(arrived, passed, held, batch_id),
-        batches="collect_set(first_batch)",
-        approved=f"collect_set(if(was_approved, {struct_of(batch_id='first_batch', order_month='first_month')}, NULL))",
-    )
-    flags = repeats.selectExpr("order_id", "_key_rows", "demoted_by", "true AS repeated")
-    judged = check_orders(
-        salted_join(arrived, flags, ["order_id"]).selectExpr("*", f"repeated IS NOT NULL AS {DUPLICATE_FLAG}")
-    )
-    first_copies = repeats.where("first_batch IS NOT NULL").select("order_id", "was_approved")
-    passed = passed.where(in_partitions(touched["approved"]))
-    held = held.where(is_in("batch_id", touched["batches"]))
-
-    demoted = _as_duplicates(passed.join(first_copies, "order_id", "left_semi"), "true", f"bigint({batch_id})")
-    quarantine = (
-        _revise_quarantine(held, first_copies, batch_id)
-        .unionByName(demoted)
-        .unionByName(judged.where(FAILED).drop("repeated"))
-    )
-    warehouse.replace_partitions(tables.QUARANTINE, quarantine, QUARANTINE_PARTITIONS)
+        quarantine = _quarantine_rows(arrived, passed, held, repeats, batch_id)
+        warehouse.replace_partitions(tables.QUARANTINE, quarantine, QUARANTINE_PARTITIONS)
 
-    still_approved = passed.join(first_copies, "order_id", "left_anti").unionByName(_approved_rows(judged))
-    warehouse.replace_partitions(tables.APPROVED, still_approved, APPROVED_PARTITIONS, also=touched["approved"])
+        unique = salted_join(arrived.union(passed.select(*_FACTS)), repeats, ["order_id"], "left_anti")
+        warehouse.replace_partitions(tables.APPROVED, _approved_rows(unique), APPROVED_PARTITIONS, touched["approved"])
 
 
 def changed_dates(warehouse: CatalogWarehouse, batch_id: int) -> list[date]:
@@ -100,9 +96,9 @@ def batch_ledger(warehouse: CatalogWarehouse) -> DataFrame:
 
 
 def _create_tables(warehouse: CatalogWarehouse, arrived: DataFrame) -> None:
-    judged = _as_duplicates(arrived, "false", "bigint(NULL)")
-    warehouse.create_table(tables.APPROVED, _approved_rows(judged).schema, APPROVED_PARTITIONS)
-    warehouse.create_table(tables.QUARANTINE, judged.schema, QUARANTINE_PARTITIONS)
+    held = check_orders(arrived.selectExpr("*", f"true AS {DUPLICATE_FLAG}", "bigint(NULL) AS demoted_by"))
+    warehouse.create_table(tables.APPROVED, _approved_rows(arrived).schema, APPROVED_PARTITIONS)
+    warehouse.create_table(tables.QUARANTINE, held.schema, QUARANTINE_PARTITIONS)
 
 
 def _repeated_ids(arrived: DataFrame, passed: DataFrame, held: DataFrame, batch_id: int) -> DataFrame:
@@ -121,7 +117,7 @@ def _repeated_ids(arrived: DataFrame, passed: DataFrame, held: DataFrame, batch_
                 other_rows=f"count_if(batch_id <> {batch_id})",
                 first_batch=f"max(if({only_copy}, batch_id, NULL))",
                 first_month=f"max(if({only_copy}, order_month, NULL))",
-                demoted_by=f"max(if(batch_id = {batch_id}, demoted_by, NULL))",
+                demoted_since=f"max(if(batch_id = {batch_id}, demoted_by, NULL))",
             )
         )
         .where("_key_rows > 0 AND _key_rows + other_rows > 1")
@@ -129,21 +125,33 @@ def _repeated_ids(arrived: DataFrame, passed: DataFrame, held: DataFrame, batch_
     )
 
 
-def _revise_quarantine(held: DataFrame, first_copies: DataFrame, batch_id: int) -> DataFrame:
-    """Flag the held rows whose id has come again, and drop the copies that a stopped attempt left behind.
+def _quarantine_rows(
+    arrived: DataFrame, passed: DataFrame, held: DataFrame, repeats: DataFrame, batch_id: int
+) -> DataFrame:
+    """The batch's failing rows, the `passed` rows that it demotes, and the `held` rows with their new reasons.
 
-    Only rows that are alone with their id can be affected, so hot ids never reach the join.
+    Held rows that are flagged already cannot change, so an id that was hot in the past never reaches the join.
     """
     may_change = f"NOT {DUPLICATE_FLAG} OR demoted_by <=> {batch_id}"
-    revised = null_safe_join(held.where(may_change), first_copies, ["order_id"], "left").where("was_approved IS NOT TRUE")
-    return held.where(f"NOT ({may_change})").unionByName(_as_duplicates(revised, "was_approved IS NOT NULL", "demoted_by"))
-
-
-def _as_duplicates(rows: DataFrame, is_duplicate: str, demoted_by: str) -> DataFrame:
-    """Judge stored rows anew under another value of the duplicate flag, in the form of the quarantine."""
-    kept = (*ORDER_COLUMNS, *SILVER_LINEAGE, "batch_id")
-    return check_orders(rows.selectExpr(*kept, f"{is_duplicate} AS {DUPLICATE_FLAG}", f"{demoted_by} AS demoted_by"))
+    candidates = (
+        arrived.selectExpr(*_FACTS, "bigint(NULL) AS demoted_by", "false AS was_held")
+        .union(passed.selectExpr(*_FACTS, f"bigint({batch_id})", "false"))
+        .union(held.where(may_change).selectExpr(*_FACTS, "demoted_by", "true"))
+    )
+    left_by_stopped_attempt = "was_held AND was_approved IS TRUE"
+    flagged = (
+        salted_join(candidates, repeats, ["order_id"])
+        .where(f"NOT ({left_by_stopped_attempt})")
+        .selectExpr(
+            *_FACTS,
+            f"was_approved IS NOT NULL AS {DUPLICATE_FLAG}",
+            "coalesce(demoted_by, if(was_held, NULL, demoted_since)) AS demoted_by",
+        )
+    )
+    return check_orders(flagged).where(FAILED).unionByName(held.where(f"NOT ({may_change})"))
 
 
-def _approved_rows(judged: DataFrame) -> DataFrame:
-    return approved(judged).drop("repeated", "demoted_by").select("*", *named(order_month=utc_month("order_ts")))
+def _approved_rows(unique: DataFrame) -> DataFrame:
+    """Of rows whose ids don't repeat, those that pass, in the form of the approved table."""
+    judged = check_orders(unique.selectExpr("*", f"false AS {DUPLICATE_FLAG}"))
+    return approved(judged).select("*", *named(order_month=utc_month("order_ts")))

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from siftgate import tables
 from siftgate.functions.sql import literal
 from siftgate.operators.configured_rules import judge, load_rules, unusable_rules
-from siftgate.operators.gate import check_orders, gate
-from siftgate.operators.silver import conform, flag_duplicate_ids
+from siftgate.operators.silver import conform, flag_duplicate_ids, standardize
 from siftgate.operators.trips import daily_trips
-from siftgate.plans.stages import store_verdicts
+from siftgate.plans.stages import store_and_judge, store_verdicts
 from siftgate.schemas import SILVER_LINEAGE
-from siftgate.session import run_together
 from siftgate.sources.invoices import invoice_orders, read_invoice_files
+from siftgate.sources.scratch import borrowed_folder, materialize
 from siftgate.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,7 +31,7 @@ def load_invoices(warehouse: Warehouse, folder: str) -> None:
 
 def gate_invoices(warehouse: Warehouse, run_id: str) -> None:
     """Gate the stored invoice lines as orders, into the approved table and the quarantine."""
-    store_verdicts(warehouse, gate(invoice_orders(warehouse.read(tables.BRONZE_INVOICES))), run_id)
+    store_and_judge(warehouse, standardize(invoice_orders(warehouse.read(tables.BRONZE_INVOICES))), run_id)
 
 
 def gate_sources(warehouse: Warehouse, sources: Mapping[str, DataFrame], run_id: str) -> None:
@@ -41,7 +40,7 @@ def gate_sources(warehouse: Warehouse, sources: Mapping[str, DataFrame], run_id:
     Each source is typed on its own, and its name is kept as `source_table`.
     """
     typed = (conform(raw, keep=[*SILVER_LINEAGE, f"{literal(name)} AS source_table"]) for name, raw in sources.items())
-    store_verdicts(warehouse, check_orders(flag_duplicate_ids(reduce(DataFrame.union, typed))), run_id)
+    store_and_judge(warehouse, flag_duplicate_ids(reduce(DataFrame.union, typed)), run_id)
 
 
 def gate_trips(warehouse: Warehouse, trips: DataFrame, configuration: DataFrame, run_id: str) -> None:
@@ -50,11 +49,10 @@ def gate_trips(warehouse: Warehouse, trips: DataFrame, configuration: DataFrame,
     for spec in specs:
         if problem := spec.problem(trips.schema):
             log.warning("Rule %s (%s) is skipped: %s.", spec.rule_id, spec.reason_code, problem)
-    run_together(
-        warehouse.spark,
-        lambda: store_verdicts(warehouse, judge(trips, specs), run_id, tables.APPROVED_TRIPS, tables.QUARANTINE_TRIPS),
-        lambda: warehouse.overwrite(tables.UNUSABLE_RULES, unusable_rules(warehouse.spark, specs, trips.schema)),
-    )
+    warehouse.overwrite(tables.UNUSABLE_RULES, unusable_rules(warehouse.spark, specs, trips.schema))
+    with borrowed_folder(warehouse.spark) as folder:
+        judged = materialize(judge(trips, specs), folder)
+        store_verdicts(warehouse, judged, run_id, tables.APPROVED_TRIPS, tables.QUARANTINE_TRIPS)
 
 
 def publish_daily_trips(warehouse: Warehouse, judged: DataFrame) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftgate import tables
 from siftgate.operators.gate import ORDER_RULES, check_orders
 from siftgate.operators.gold import daily_volume, region_revenue
+from siftgate.operators.joins import salted_join
 from siftgate.operators.metrics import run_metrics
 from siftgate.operators.rules import Rule, approved, quarantined
 from siftgate.operators.schema_checks import check_layers
@@ -55,11 +56,15 @@ def new_run_id() -> str:
 
 
 def bronze_stage(warehouse: Warehouse, raw_folder: str | PathLike) -> None:
+    """Store every line of `<raw_folder>/orders/*.json` with its lineage."""
     warehouse.overwrite(tables.BRONZE, read_order_files(warehouse.spark, f"{raw_folder}/orders"))
 
 
 def silver_stage(warehouse: Warehouse) -> None:
+    """Type Bronze, except the files that were recalled, and check the schemas of both layers."""
     bronze = warehouse.read(tables.BRONZE)
+    if warehouse.exists(tables.RECALLED_FILES):
+        bronze = salted_join(bronze, warehouse.read(tables.RECALLED_FILES), ["_source_file"], "left_anti")
     silver = standardize(bronze)
     run_together(
         warehouse.spark,
@@ -77,6 +82,7 @@ def quality_stage(warehouse: Warehouse, run_id: str, rules: Sequence[Rule] = ORD
 
 
 def gold_stage(warehouse: Warehouse, gold_tables: Sequence[str] = tuple(GOLD_MEASURES)) -> None:
+    """Publish the business measures of the approved orders."""
     orders = warehouse.read(tables.APPROVED)
     run_together(
         warehouse.spark,
@@ -84,6 +90,12 @@ def gold_stage(warehouse: Warehouse, gold_tables: Sequence[str] = tuple(GOLD_MEA
     )
 
 
+def store_and_judge(warehouse: Warehouse, silver: DataFrame, run_id: str) -> None:
+    """Overwrite Silver, the approved table and the quarantine. The joins behind `silver` are computed once."""
+    warehouse.overwrite(tables.SILVER, silver)
+    store_verdicts(warehouse, check_orders(warehouse.read(tables.SILVER)), run_id)
+
+
 def store_verdicts(
     warehouse: Warehouse,
     judged: DataFrame,
@@ -91,7 +103,7 @@ def store_verdicts(
     approved_table: str = tables.APPROVED,
     quarantine_table: str = tables.QUARANTINE,
 ) -> None:
-    """Overwrite one table with the rows that passed and another with those that failed."""
+    """Overwrite one table with the rows that passed and another with those that failed. Reads `judged` twice."""
     run_together(
         warehouse.spark,
         lambda: warehouse.overwrite(approved_table, approved(judged)),

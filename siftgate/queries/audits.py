@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftgate.operators.feed_audit import audit_files, field_history, typing_losses
 from siftgate.operators.profiling import catalog_violations, distribution_drift, gate_escapes, profile_columns
-from siftgate.operators.schema_checks import drift_by_file
+from siftgate.operators.schema_checks import drift_by_file, renamed_fields
 from siftgate.queries.inputs import approved_orders, judged_orders, order_feed, order_files, typed_orders
-from siftgate.schemas import OTHER_FIELDS
 from siftgate.sources.datasets import read_dataset
 from siftgate.sources.landing import read_lines
-from siftgate.sources.order_files import declared_records, order_records
+from siftgate.sources.order_files import declared_records, order_texts
 from siftgate.sources.scratch import materialize
 
 
@@ -35,9 +34,14 @@ def schema_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_history(order_feed(spark, data_dir))
 
 
+def schema_rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain missing fields by the new names under which producers now seem to send them."""
+    return renamed_fields(order_feed(spark, data_dir))
+
+
 def typing_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell values that were never sent from values that typing destroyed."""
-    return typing_losses(materialize(order_records(order_feed(spark, data_dir)).drop(OTHER_FIELDS)))
+    return typing_losses(materialize(order_texts(order_feed(spark, data_dir))))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from siftgate.models.volume_forecast import forecast_daily_rows
 from siftgate.operators.rules import approved
 from siftgate.operators.sketches import IdFilter, active_customers, amount_quantiles, hot_keys
 from siftgate.queries.inputs import approved_orders, judged_orders, order_feed, raw_orders, typed_orders
-from siftgate.sources.order_files import order_records
+from siftgate.sources.order_files import order_texts
 
 TRAIN_BEFORE = datetime(2025, 6, 1, tzinfo=UTC)
 
@@ -38,7 +38,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_replay_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the ids of newly landed files against the whole history, never missing a replay."""
-    return IdFilter.build(raw_orders(spark, data_dir)).screen(order_records(order_feed(spark, data_dir)))
+    return IdFilter.build(raw_orders(spark, data_dir)).screen(order_texts(order_feed(spark, data_dir), ["order_id"]))
 
 
 def price_bounds_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftgate import tables
 from siftgate.operators.gate import gate
-from siftgate.operators.gold import revenue_subtotals
+from siftgate.operators.gold import daily_lineage, revenue_subtotals
 from siftgate.operators.metrics import run_metrics
 from siftgate.operators.reconciliation import reconcile_gold, reconcile_row_counts
-from siftgate.operators.rules import quarantined
+from siftgate.operators.rules import approved, quarantined
 from siftgate.operators.schema_checks import check_layers
 from siftgate.operators.silver import conform, standardize
 from siftgate.plans.reports import daily_trend, region_ranking
 from siftgate.plans.stages import bronze_stage, gold_stage, quality_stage, silver_stage, stored_verdicts
 from siftgate.queries.inputs import RUN_ID, approved_orders, declared_text, order_feed, order_files, raw_orders
-from siftgate.schemas import ORDER_COLUMNS, SILVER_LINEAGE
+from siftgate.schemas import BRONZE_LINEAGE, ORDER_COLUMNS, SILVER_LINEAGE
 from siftgate.sources.datasets import dataset_path
-from siftgate.sources.order_files import order_records, read_order_files
+from siftgate.sources.order_files import order_texts, read_order_files
 from siftgate.sources.scratch import materialize
 from siftgate.sources.warehouse import CatalogWarehouse
 
@@ -44,7 +44,7 @@ def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_lenient_typing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the order files, whose numbers may have drifted to text. What cannot be read becomes null."""
-    bronze = order_records(order_feed(spark, data_dir)).select(*ORDER_COLUMNS, "_source_file")
+    bronze = order_texts(order_feed(spark, data_dir)).select(*ORDER_COLUMNS, "_source_file")
     return standardize(materialize(bronze), keep=["_source_file"])
 
 
@@ -90,6 +90,11 @@ def gold_revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_subtotals(approved_orders(spark, data_dir))
 
 
+def gold_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each day of Gold back to the delivered files that it is made of."""
+    return daily_lineage(approved(gate(raw_orders(spark, data_dir), keep=BRONZE_LINEAGE)))
+
+
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source file's rows in the stored layers, to show that none was lost or invented."""
     warehouse = _after_silver(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftgate import tables
 from siftgate.functions.dates import in_period, utc_date
-from siftgate.operators.metrics import daily_run_metrics, failure_alerts
+from siftgate.operators.metrics import daily_run_metrics, failure_alerts, rule_metrics
 from siftgate.operators.producers import arrival_lags, missed_deliveries, weekly_scorecard
 from siftgate.plans.metrics_history import record_runs
 from siftgate.plans.reports import quality_trend
@@ -41,6 +41,11 @@ def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_alerts(daily_run_metrics(raw_orders(spark, data_dir)))
 
 
+def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each of the twelve rules with its own pass rate, and the orders and revenue that it alone holds back."""
+    return rule_metrics(judged_orders(spark, data_dir))
+
+
 def producer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the producers by pass rate each week, and name each one's most frequent failure."""
     return weekly_scorecard(judged_orders(spark, data_dir))

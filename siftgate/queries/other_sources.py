@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftgate import tables
 from siftgate.operators.configured_rules import judge, load_rules, rule_impact
-from siftgate.operators.gate import check_orders, gate
+from siftgate.operators.gate import gate
 from siftgate.operators.gold import gate_summary
 from siftgate.plans.other_sources import (
     TRIPS_DATASET,
@@ -16,13 +16,13 @@ from siftgate.plans.other_sources import (
     load_invoices,
     publish_daily_trips,
 )
-from siftgate.plans.stages import store_verdicts, stored_verdicts
+from siftgate.plans.stages import store_and_judge, stored_verdicts
 from siftgate.queries.inputs import RUN_ID, invoice_files, order_feed, raw_orders
 from siftgate.schemas import DUPLICATE_FLAG, MALFORMED_LINE, ORDER_COLUMNS, SILVER_LINEAGE
 from siftgate.session import run_together
 from siftgate.sources.datasets import read_dataset
 from siftgate.sources.invoices import INVOICE_COLUMNS, invoice_orders
-from siftgate.sources.order_files import order_records
+from siftgate.sources.order_files import order_texts
 from siftgate.sources.relational import line_item_orders
 from siftgate.sources.warehouse import CatalogWarehouse
 
@@ -46,7 +46,7 @@ def invoice_orders_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_source_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the order history, the new order files and the invoices as one, and report per source and region."""
     warehouse = CatalogWarehouse.in_scratch(spark)
-    new_orders = order_records(order_feed(spark, data_dir)).select(*ORDER_COLUMNS, *SILVER_LINEAGE)
+    new_orders = order_texts(order_feed(spark, data_dir)).select(*ORDER_COLUMNS, *SILVER_LINEAGE)
     run_together(
         spark,
         lambda: warehouse.overwrite(tables.BRONZE, new_orders),
@@ -64,8 +64,8 @@ def multi_source_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def relational_orders_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the line items of a normalised order database, and report quality and revenue per region."""
     warehouse = CatalogWarehouse.in_scratch(spark)
-    database = {name: read_dataset(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "nation", "region")}
-    store_verdicts(warehouse, check_orders(line_item_orders(**database)), RUN_ID)
+    names = ("lineitem", "orders", "customer", "nation", "region")
+    store_and_judge(warehouse, line_item_orders(*(read_dataset(spark, data_dir, name) for name in names)), RUN_ID)
     return gate_summary(stored_verdicts(warehouse), "region").drop("duplicate_rows", "order_count")
 
 

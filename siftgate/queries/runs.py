@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftgate import tables
 from siftgate.functions.sql import named
+from siftgate.operators.feed_audit import file_copies
+from siftgate.operators.gold import gate_summary
 from siftgate.operators.reconciliation import table_totals
 from siftgate.plans.catalog import set_up_catalog
-from siftgate.plans.stages import run_batch, run_staged
+from siftgate.plans.recall import recall_files
+from siftgate.plans.stages import run_batch, run_staged, stored_verdicts
 from siftgate.queries.inputs import RUN_ID, order_feed, order_files, raw_orders
 from siftgate.schemas import DUPLICATE_FLAG
 from siftgate.sources.landing import restore_files
+from siftgate.sources.order_files import order_records
 from siftgate.sources.scratch import scratch_folder
 from siftgate.sources.warehouse import CatalogWarehouse, FolderWarehouse
 
@@ -52,6 +56,29 @@ def rerun_overwrite(
     )
 
 
+def redelivered_file_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall the files that came again under another name, and show what that releases of each original.
+
+    Until then every order of such a file is a duplicate, so all that is approved afterwards has been released.
+    """
+    warehouse, feed = CatalogWarehouse.in_scratch(spark), order_feed(spark, data_dir)
+    warehouse.overwrite(tables.BRONZE, order_records(feed))
+    copies = file_copies(feed).where("copy_of IS NOT NULL").selectExpr("file_name AS _source_file", "copy_of")
+    recall_files(warehouse, copies, RUN_ID)
+    return (
+        warehouse.read(tables.RECALLED_FILES)
+        .groupBy(*named(_source_file="copy_of"))
+        .agg(*named(recalled_copies="count(*)"))
+        .join(gate_summary(stored_verdicts(warehouse), "_source_file"), "_source_file")
+        .select(
+            "_source_file",
+            "recalled_copies",
+            "records_checked",
+            *named(released_orders="order_count", released_revenue="gross_revenue"),
+        )
+    )
+
+
 def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new namespace, load Bronze, set it up again, and count the rows of every table that it lists."""
     location = scratch_folder(spark)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from siftgate import tables
 from siftgate.operators.duplicates import duplicate_groups, resubmission_clusters, status_history, surviving_versions
 from siftgate.operators.fixes import daily_backlog
-from siftgate.operators.gate import gate
 from siftgate.operators.quarantine import (
     audit_sample,
     failure_hot_spots,
@@ -15,9 +14,10 @@ from siftgate.operators.quarantine import (
     reason_overlap,
     revenue_at_risk,
 )
+from siftgate.operators.repairs import repair_orders
 from siftgate.operators.silver import standardize
 from siftgate.plans.corrections import merge_fixes, reprocess_quarantine, store_by_month
-from siftgate.plans.stages import store_verdicts
+from siftgate.plans.stages import store_and_judge
 from siftgate.queries.inputs import RUN_ID, approved_orders, judged_orders, order_fixes, raw_orders, typed_orders
 from siftgate.schemas import ORDER_COLUMNS
 from siftgate.sources.warehouse import CatalogWarehouse
@@ -68,6 +68,11 @@ def quarantine_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sample(judged_orders(spark, data_dir))
 
 
+def quarantine_auto_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the times and statuses whose meaning is beyond doubt, and judge those orders again."""
+    return repair_orders(raw_orders(spark, data_dir))
+
+
 def order_fix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge producers' corrections into the stored approved orders, and return the table afterwards."""
     warehouse = CatalogWarehouse.in_scratch(spark)
@@ -81,7 +86,7 @@ def order_fix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess the stored quarantine with the corrections: each order is released, withdrawn or still held."""
     warehouse = CatalogWarehouse.in_scratch(spark)
-    store_verdicts(warehouse, gate(raw_orders(spark, data_dir)), RUN_ID)
+    store_and_judge(warehouse, standardize(raw_orders(spark, data_dir)), RUN_ID)
     return reprocess_quarantine(warehouse, order_fixes(spark, data_dir))
 
 

@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps carry the statistics that let filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The repeated ids are few beside the orders, so they are joined by hash and the orders are never sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM's own case mappings are ready at once, while ICU's take every new executor seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Every stage and batch runs the same gate; this keeps its compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -22,4 +22,4 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], columns: str)
     """A few rows of metadata as a DataFrame. Sent through Arrow, they become part of the plan and need no job."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftgate.functions.casts import parse_month_first_timestamp
+from siftgate.functions.casts import parse_slashed_timestamp
 from siftgate.functions.sql import named
 from siftgate.schemas import BRONZE_LINEAGE, MALFORMED_LINE
 from siftgate.sources.landing import delivery_name, lineage, load_deliveries
@@ -47,7 +47,7 @@ def invoice_orders(invoices: DataFrame) -> DataFrame:
         *named(
             order_id="concat(invoice_no, '/', stock_code)",
             customer_id="customer_no",
-            order_ts=parse_month_first_timestamp("invoice_date"),
+            order_ts=parse_slashed_timestamp("invoice_date"),
             region="country",
             product_id="stock_code",
         ),

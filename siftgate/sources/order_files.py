@@ -6,23 +6,16 @@ read: a single quantity of 2.5 would turn every 2 into 2.0. Typing is left to Si
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftgate.functions.json_values import kind_of, object_text, text_of
-from siftgate.functions.sql import is_in, literal, named
-from siftgate.operators.json_lines import field_types, parse_records
-from siftgate.schemas import (
-    BRONZE_LINEAGE,
-    JSON_KINDS,
-    MALFORMED_LINE,
-    ORDER_COLUMNS,
-    OTHER_FIELDS,
-    RAW_TYPES,
-    SENT_TYPE,
-)
+from siftgate.functions.casts import parse_text
+from siftgate.functions.json_records import read_fields
+from siftgate.functions.sql import is_in, named, quoted
+from siftgate.operators.json_lines import IS_BLANK_LINE, field_types
+from siftgate.schemas import BRONZE_LINEAGE, MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, RAW_TYPES, SENT_TYPE
 from siftgate.sources.landing import lineage, read_lines
 
 SOURCE_SYSTEM = "retail_orders"
@@ -36,15 +29,20 @@ def read_order_files(spark: SparkSession, folder: str, source_system: str = SOUR
 
     Finding that schema takes one pass over the files, which runs right away.
     """
-    records = parse_records(read_lines(spark, folder))
-    sent_types, complete = _merged_schema(records)
-    rows = _bronze_rows(records, sent_types, source_system)
+    lines = read_lines(spark, folder)
+    sent_types, complete = _merged_schema(lines)
+    rows = _bronze_rows(lines, sent_types, source_system)
     return rows.drop(OTHER_FIELDS) if complete else rows
 
 
 def order_records(lines: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Bronze rows in one pass, under a schema that never changes: all undeclared fields go to OTHER_FIELDS."""
-    return _bronze_rows(parse_records(lines), dict.fromkeys(ORDER_COLUMNS), source_system)
+    return _bronze_rows(lines, dict.fromkeys(ORDER_COLUMNS), source_system)
+
+
+def order_texts(lines: DataFrame, names: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """`order_records` with only the fields `names`, for analyses that store no Bronze table."""
+    return _bronze_rows(lines, dict.fromkeys(names), SOURCE_SYSTEM, others=None)
 
 
 def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES) -> DataFrame:
@@ -53,28 +51,26 @@ def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES)
     A value of another kind becomes null. Its line is then kept in `rescued_line`, like a line that isn't a
     JSON object, so that it can be read again under a better schema.
     """
-    columns, misfits = {}, ["fields IS NULL"]
-    for name, type_name in declared.items():
-        value = f"fields[{literal(name)}]"
-        columns[name] = text_of(value)
-        if type_name != "string":
-            fits = is_in(kind_of(value), JSON_KINDS[type_name])
-            columns[name] = f"try_cast(if({fits}, {text_of(value)}, NULL) AS {type_name})"
-            misfits.append(f"({name} IS NULL AND {value} IS NOT NULL)")
+    sent = {name: f"fields.{quoted(name)}" for name in declared}
+    # A string keeps its quotes in these, so that it cannot pass for a number.
+    numbers = {name: parse_text(sent[name], kind) for name, kind in declared.items() if kind != "string"}
+    misfits = ["fields IS NULL", *(f"({quoted(name)} IS NULL AND {sent[name]} IS NOT NULL)" for name in numbers)]
+    rescued = named(rescued_line=f"if({' OR '.join(misfits)}, line_text, NULL)", _source_file="file_name")
     return (
-        parse_records(lines)
-        .select("*", *named(**columns))
-        .select(*columns, *named(rescued_line=f"if({' OR '.join(misfits)}, line_text, NULL)", _source_file="file_name"))
+        lines.where(f"NOT {IS_BLANK_LINE}")
+        .withColumn("fields", read_fields("line_text", list(declared), as_json=list(numbers)))
+        .select("*", *named(**sent | numbers))
+        .select(*map(quoted, declared), *rescued)
     )
 
 
-def _merged_schema(records: DataFrame) -> tuple[dict[str, str], bool]:
+def _merged_schema(lines: DataFrame) -> tuple[dict[str, str], bool]:
     """The fields that get a column, with their merged types, and whether these are all the fields there are.
 
     A table can't hold odd characters in a column name, nor names that differ only in case.
     """
     found = (
-        field_types(records)
+        field_types(lines)
         .orderBy(F.expr(is_in("column_name", ORDER_COLUMNS)).desc(), F.desc("value_lines"), "column_name")
         .take(MAX_FIELD_COLUMNS + 1)
     )
@@ -88,14 +84,17 @@ def _merged_schema(records: DataFrame) -> tuple[dict[str, str], bool]:
     return {name: sent_types[name] for name in in_order}, len(sent_types) == len(found)
 
 
-def _bronze_rows(records: DataFrame, sent_types: Mapping[str, str | None], source_system: str) -> DataFrame:
+def _bronze_rows(
+    lines: DataFrame, sent_types: Mapping[str, str | None], source_system: str, others: str | None = OTHER_FIELDS
+) -> DataFrame:
     columns = [
-        F.expr(text_of(f"fields[{literal(name)}]")).alias(name, metadata={SENT_TYPE: sent} if sent else None)
+        F.col(f"fields.{name}").alias(name, metadata={SENT_TYPE: sent} if sent else None)
         for name, sent in sent_types.items()
     ]
-    others = f"map_filter(fields, (name, value) -> NOT {is_in('name', sent_types)})"
-    leftovers = {
-        OTHER_FIELDS: f"if(size({others}) > 0, {object_text(others)}, NULL)",
-        MALFORMED_LINE: "if(fields IS NULL, line_text, NULL)",
-    }
-    return records.select(*columns, *named(**leftovers), *lineage("file_name", source_system))
+    leftovers = {others: f"fields.{others}"} if others else {}
+    leftovers[MALFORMED_LINE] = "if(fields IS NULL, line_text, NULL)"
+    return (
+        lines.where(f"NOT {IS_BLANK_LINE}")
+        .withColumn("fields", read_fields("line_text", list(sent_types), others))
+        .select(*columns, *named(**leftovers), *lineage("file_name", source_system))
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,33 +15,52 @@ from siftgate.functions.sql import named
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new folder under `spark.checkpoint.dir`. It is removed when the application exits."""
-    folder = f"{_shared_root(spark).rstrip('/')}/siftgate_{uuid.uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = locate(spark, f"{_shared_root(spark).rstrip('/')}/siftgate_{uuid.uuid4().hex}")
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return path.toString()
+
+
+@contextmanager
+def borrowed_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed at the end of the block, for steps that a stream repeats for months."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a scratch table, and return that table.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute `rows` once, into a new scratch folder or the given empty one, and return that table.
 
     This cuts the lineage. Later steps read only the columns they need, and Spark knows the table's true size
     when it picks a join strategy.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, folder: str | None = None, /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`; also returns small aggregates over the rows, taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**aggregates)))
+    stored = materialize(rows.observe(observation, *named(**aggregates)), folder)
     return stored, observation.get
 
 
+def locate(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `folder`, and the folder's full path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from siftgate.functions.sql import literal, named, quoted
-from siftgate.sources.scratch import materialize, scratch_folder
+from siftgate.sources.scratch import borrowed_folder, locate, materialize, scratch_folder
 from siftgate.tables import LAYER_FOLDERS
 
 
@@ -22,6 +22,9 @@ class Warehouse(Protocol):
 
     spark: SparkSession
 
+    def exists(self, table: str) -> bool:
+        """Whether the table has been created."""
+
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
 
@@ -40,6 +43,10 @@ class FolderWarehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{LAYER_FOLDERS.get(table, table)}"
 
+    def exists(self, table: str) -> bool:
+        file_system, path = locate(self.spark, self.path(table))
+        return file_system.exists(path)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.load(self.path(table), self.file_format)
 
@@ -154,7 +161,8 @@ class CatalogWarehouse:
             stale = rows.select(*keys) if delete is None else rows.select(*keys).union(delete.select(*keys))
             kept = stored.join(stale, list(keys), "left_anti").select(*stored.columns)
             if not partition_by:
-                self.overwrite(table, materialize(kept.unionByName(rows, allowMissingColumns=True)))
+                with borrowed_folder(self.spark) as folder:
+                    self.overwrite(table, materialize(kept.unionByName(rows, allowMissingColumns=True), folder))
                 return
             losing = stored.join(stale, list(keys), "left_semi")
             touched = losing.select(*partition_by).union(rows.select(*partition_by)).distinct().collect()

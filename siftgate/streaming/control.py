@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_SETTINGS_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Launcher:
@@ -17,13 +20,13 @@ class Launcher:
     With an `interval` such as "1 minute" a stream runs until it is stopped. Without one it takes what has
     arrived and ends, which suits a scheduler. Either way the next start goes on where it left off.
 
-    The streams keep state only for aggregates, which every task has combined before they are shuffled. A few
-    `state_partitions` are enough for these, and each further one costs files in every batch.
+    The streams keep state only for aggregates, which every task has combined before they are shuffled, and each
+    partition of the state costs files in every batch. So `state_partitions` defaults to one per four cores.
     """
 
     checkpoint_folder: str
     interval: str | None = None
-    state_partitions: int = 2
+    state_partitions: int | None = None
 
     def append_to(self, name: str, stream: DataFrame, table: str, file_format: str) -> StreamingQuery:
         """Append a stream to a catalog table, exactly once."""
@@ -39,13 +42,14 @@ class Launcher:
         """Hand a running aggregate to `store` after each batch: its changed rows, or in complete mode all."""
         writer = self._writer(name, aggregate).outputMode(output_mode).foreachBatch(lambda rows, _: store(rows))
         # A stream copies the session's settings when it starts, and has no setting of its own for this.
-        settings, key = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        settings.set(key, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(key, usual)
+        spark, key = aggregate.sparkSession, "spark.sql.shuffle.partitions"
+        with _SETTINGS_LOCK:
+            usual = spark.conf.get(key)
+            spark.conf.set(key, self.state_partitions or max(spark.sparkContext.defaultParallelism // 4, 2))
+            try:
+                return writer.start()
+            finally:
+                spark.conf.set(key, usual)
 
     def _writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -87,9 +87,9 @@ def start_drift_alerts(lines: DataFrame, warehouse: CatalogWarehouse, launcher:
     `lines` is a stream of `file_name`, `landed_at` and `line_text`.
     """
     alerts = (
-        line_violations(lines)
+        line_violations(lines, "file_name", "landed_at")
         .groupBy("field_name", "alert_type")
-        .agg(*named(line_count="count(*)", earliest="min(struct(landed_at, file_name))"))
+        .agg(*named(line_count="sum(lines)", earliest="min(struct(landed_at, file_name))"))
         .selectExpr("* EXCEPT (earliest)", "earliest.landed_at AS first_landed_at", "earliest.file_name AS first_file")
     )
 

@@ -21,7 +21,8 @@ LAYER_FOLDERS = {
     GOLD_REGION: "gold/revenue_by_region",
 }
 
-# Producers' corrections.
+# Corrections.
+RECALLED_FILES = "recalled_files"
 REJECTED_FIXES = "quarantine_order_fixes"
 QUARANTINE_OUTCOMES = "quarantine_outcomes"
 
