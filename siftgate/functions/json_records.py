@@ -2,6 +2,9 @@
 
 Spark's JSON functions cannot do that: they do not tell `"2"` from `2`, rewrite `12345678.50` as `1.23456785E7`,
 and ignore whatever follows the first value of a line. So this one step runs in Python, on Arrow batches.
+
+The *shape* of a value is JSON text with one stand-in for all scalars of a kind, like `{"id":"","sizes":[0,0e0]}`.
+Billions of lines come down to a few shapes, and these answer every question about their schema.
 """
 
 from __future__ import annotations
@@ -9,7 +12,8 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import cache, partial
 from json.encoder import encode_basestring
 
 import pyarrow as pa
@@ -26,21 +30,27 @@ MAX_DEPTH = 200
 
 # Matches half of a surrogate pair, which UTF-8 cannot hold, unless group 1 matches.
 _SURROGATE = re.compile(r"(\\\\|\\u(?i:d[89ab][0-9a-f]{2})\\u(?i:d[c-f][0-9a-f]{2}))|\\u(?i:d[89a-f][0-9a-f]{2})")
-_FITS_TEXT_COLUMN = {str, bytes, type(None)}
+
+# A decoded number keeps the characters that it was written with: an integer as bytes, any other as a bytearray.
+_STAND_INS = {str: '""', bytes: "0", bytearray: "0e0", bool: "true", type(None): "null"}
+_FITS_TEXT_COLUMN = {str, bytes, bytearray, type(None)}
 _CONSTANTS = {None: "null", True: "true", False: "false"}
-_STAND_INS = {str: '""', int: "0", float: "0e0", bool: "true", type(None): "null"}
 
 
-def read_fields(line: str, names: Sequence[str], others: str | None = None, as_json: Collection[str] = ()) -> Column:
+def read_fields(
+    line: str, names: Sequence[str], others: str | None = None, shape: str | None = None, as_json: Collection[str] = ()
+) -> Column:
     """A struct with the top-level fields `names` as text, or null if the line is not exactly one JSON object.
 
     A string gives its content, unless its name is in `as_json`; any other value gives its JSON text. Of a repeated
-    name the last counts. If `others` is given, a field of that name holds the remaining fields as a JSON object.
+    name the last counts. `others` and `shape` name two optional further fields: a JSON object of the remaining
+    fields, and the shape of the whole line.
     """
-    struct = pa.struct([(name, pa.string()) for name in [*names, others] if name is not None])
+    struct = pa.struct([(name, pa.string()) for name in [*names, others, shape] if name is not None])
     wanted = set(names)
 
-    def as_texts(record: dict) -> dict:
+    def as_texts(record: dict, shape_text: Callable[..., str]) -> dict:
+        layout = shape and _layout(record)
         if not wanted.issuperset(record):
             rest = {name: record.pop(name) for name in list(record) if name not in wanted}
             if others:
@@ -52,13 +62,15 @@ def read_fields(line: str, names: Sequence[str], others: str | None = None, as_j
             for name, value in record.items():
                 if type(value) not in _FITS_TEXT_COLUMN:
                     record[name] = _json_text(value)
+        if layout:
+            record[shape] = shape_text(*layout)
         return record
 
     @F.arrow_udf(from_arrow_type(struct))
     def json_fields(lines: pa.Array) -> pa.Array:
-        # A number is held as the bytes that it was written with, which Arrow takes as text.
-        records = _objects(lines, parse_int=str.encode, parse_float=str.encode, parse_constant=str.encode)
-        return pa.array([record and as_texts(record) for record in records], struct)
+        shape_text = cache(_object_text)
+        texts = [None if record is None else as_texts(record, shape_text) for record in _objects(lines)]
+        return pa.array(texts, struct)
 
     # Otherwise a later filter on one of the fields would be pushed down, and parse every line a second time.
     return json_fields.asNondeterministic()(line)
@@ -67,16 +79,16 @@ def read_fields(line: str, names: Sequence[str], others: str | None = None, as_j
 def count_shapes(lines: DataFrame, *by: str) -> DataFrame:
     """Count the `lines` of each shape of `line_text`, without a shuffle: a shape can come in several rows.
 
-    `fields` maps each top-level name to JSON text with one stand-in for all scalars of a kind, like `0` or
-    `["",0e0]`. It is null for lines that are not exactly one JSON object. Billions of lines come down to a few
-    shapes, and these answer every question about their schema.
+    `fields` maps each top-level name to the shape of its value. It is null unless the line is one JSON object.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Only the type of a number matters here, and `int` would refuse one with thousands of digits.
-            records, shapes = _objects(batch["line_text"], parse_int=len), {}
-            numbers = [None if record is None else shapes.setdefault(_layout(record), len(shapes)) for record in records]
+            shapes = {}
+            numbers = [
+                None if record is None else shapes.setdefault(_layout(record), len(shapes))
+                for record in _objects(batch["line_text"])
+            ]
             keys = pa.table({**{name: batch[name] for name in by}, "fields": pa.array(numbers, pa.int32())})
             counts = keys.group_by(keys.column_names, use_threads=False).aggregate([([], "count_all")])
             fields = pa.array([list(zip(*layout)) for layout in shapes], pa.map_(pa.string(), pa.string()))
@@ -87,8 +99,9 @@ def count_shapes(lines: DataFrame, *by: str) -> DataFrame:
     return lines.select(*by, "line_text").mapInArrow(count, result.schema)
 
 
-def _objects(lines: pa.Array, **number_parsers: Callable[[str], object]) -> Iterator[dict | None]:
-    decode = json.JSONDecoder(**number_parsers).raw_decode
+def _objects(lines: pa.Array) -> Iterator[dict | None]:
+    as_float = partial(bytearray, encoding="ascii")
+    decode = json.JSONDecoder(parse_int=str.encode, parse_float=as_float, parse_constant=as_float).raw_decode
     for line in lines.fill_null("").to_numpy(zero_copy_only=False):
         text = line.strip(" \t\r\n")
         if "\\u" in text:
@@ -109,10 +122,10 @@ def _fits(nested: dict | list, levels: int) -> bool:
 def _json_text(value: object) -> str:
     if type(value) is str:
         return encode_basestring(value)
-    if type(value) is bytes:
+    if type(value) in (bytes, bytearray):
         return value.decode()
     if type(value) is dict:
-        return _object_text(value, _json_text)
+        return _object_text(value, map(_json_text, value.values()))
     if type(value) is list:
         return "[" + ",".join(map(_json_text, value)) + "]"
     return _CONSTANTS[value]
@@ -126,11 +139,11 @@ def _layout(record: dict) -> tuple[tuple[str, ...], tuple[str, ...]]:
 
 def _shape(value: object) -> str:
     if type(value) is dict:
-        return _object_text(value, _shape)
+        return _object_text(value, map(_shape, value.values()))
     if type(value) is list:
         return "[" + ",".join(sorted(set(map(_shape, value)))) + "]"
     return _STAND_INS[type(value)]
 
 
-def _object_text(members: dict, text_of: Callable[[object], str]) -> str:
-    return "{" + ",".join([f"{encode_basestring(name)}:{text_of(value)}" for name, value in members.items()]) + "}"
+def _object_text(names: Iterable[str], texts: Iterable[str]) -> str:
+    return "{" + ",".join([f"{encode_basestring(name)}:{text}" for name, text in zip(names, texts)]) + "}"

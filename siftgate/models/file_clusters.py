@@ -25,7 +25,8 @@ def cluster_files(judged: DataFrame, max_clusters: int = 8, seed: int = 0) -> Da
     )
     if measured["files"]:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=max_clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster")
+        # The block solver fails if there are fewer different profiles than clusters.
+        k_means = KMeans(k=max_clusters, seed=seed, maxIter=100, tol=1e-5, solver="row", predictionCol="cluster")
         assigned = k_means.fit(vectors).transform(vectors)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))

@@ -9,23 +9,23 @@ from pyspark.sql import DataFrame
 from siftgate.functions.json_records import count_shapes
 from siftgate.functions.sql import array_of, is_in, literal, named, one_row_each, struct_of
 from siftgate.operators.json_lines import field_types, kind_of
-from siftgate.schemas import DUPLICATE_FLAG, JSON_KINDS, OTHER_FIELDS, RAW_TYPES, SENT_TYPE, SILVER_TYPES
+from siftgate.schemas import DUPLICATE_FLAG, JSON_KINDS, RAW_TYPES, SHAPE, SILVER_TYPES
 from siftgate.sources.datasets import constant_table
 
 
 def check_schema(table: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     """One check per column: missing (FAIL), extra (WARN), or of the declared type (PASS) or another (FAIL).
 
-    A Bronze column is judged by the type it was sent as. Rows are only read for the Bronze fields that have no
-    column of their own.
+    Bronze rows from JSON files are judged by the fields and types that were sent, which takes a scan of their
+    shapes. Of any other table no row is read.
     """
-    actual = {column.name: column.metadata.get(SENT_TYPE, column.dataType.simpleString()) for column in table.schema}
-    types = sorted({**dict.fromkeys(declared), **actual}.items())
-    columns = constant_table(table.sparkSession, types, "column_name string, actual_type string")
-    if OTHER_FIELDS not in actual:
-        return _verdicts(columns, declared)
-    others = table.where(f"{OTHER_FIELDS} IS NOT NULL").select(*named(line_text=OTHER_FIELDS))
-    return _verdicts(columns.union(field_types(others).drop("value_lines")), declared)
+    from_json = SHAPE in table.columns
+    types = dict.fromkeys(declared) | ({} if from_json else dict(table.dtypes))
+    columns = constant_table(table.sparkSession, sorted(types.items()), "column_name string, actual_type string")
+    if from_json:
+        sent = field_types(table.select(*named(line_text=SHAPE)).distinct()).drop("value_lines")
+        columns = columns.union(sent).groupBy("column_name").agg(*named(actual_type="max(actual_type)"))
+    return _verdicts(columns, declared)
 
 
 def check_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:

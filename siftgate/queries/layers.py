@@ -17,7 +17,7 @@ from siftgate.plans.stages import bronze_stage, gold_stage, quality_stage, silve
 from siftgate.queries.inputs import RUN_ID, approved_orders, declared_text, order_feed, order_files, raw_orders
 from siftgate.schemas import BRONZE_LINEAGE, ORDER_COLUMNS, SILVER_LINEAGE
 from siftgate.sources.datasets import dataset_path
-from siftgate.sources.order_files import order_texts, read_order_files
+from siftgate.sources.order_files import order_records, order_texts
 from siftgate.sources.scratch import materialize
 from siftgate.sources.warehouse import CatalogWarehouse
 
@@ -32,7 +32,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the schema merged over all order files, and Silver's, with what is declared for each."""
     warehouse = CatalogWarehouse.in_scratch(spark)
-    bronze = read_order_files(spark, f"{order_files(spark, data_dir)}/orders")
+    bronze = order_records(order_feed(spark, data_dir))
     warehouse.overwrite(tables.SCHEMA_CHECKS, check_layers(bronze, conform(bronze)))
     return warehouse.read(tables.SCHEMA_CHECKS).drop("checked_at")
 

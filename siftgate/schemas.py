@@ -49,5 +49,5 @@ DUPLICATE_FLAG = "is_duplicate_order_id"
 MALFORMED_LINE = "_malformed_line"
 OTHER_FIELDS = "_other_fields"
 
-# Key of the column metadata in which Bronze records the type that a text column's values were sent as.
-SENT_TYPE = "sent_type"
+# Bronze holds values as text. This column keeps the kind of value that each was sent as, like {"quantity":0}.
+SHAPE = "_shape"

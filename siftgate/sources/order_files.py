@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate.functions.casts import parse_text
 from siftgate.functions.json_records import read_fields
 from siftgate.functions.sql import is_in, named, quoted
-from siftgate.operators.json_lines import IS_BLANK_LINE, field_types
-from siftgate.schemas import BRONZE_LINEAGE, MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, RAW_TYPES, SENT_TYPE
+from siftgate.operators.json_lines import IS_BLANK_LINE, field_shapes
+from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, RAW_TYPES, SHAPE
 from siftgate.sources.landing import lineage, read_lines
 
 SOURCE_SYSTEM = "retail_orders"
@@ -30,19 +30,19 @@ def read_order_files(spark: SparkSession, folder: str, source_system: str = SOUR
     Finding that schema takes one pass over the files, which runs right away.
     """
     lines = read_lines(spark, folder)
-    sent_types, complete = _merged_schema(lines)
-    rows = _bronze_rows(lines, sent_types, source_system)
-    return rows.drop(OTHER_FIELDS) if complete else rows
+    return order_records(lines, source_system, _merged_columns(lines))
 
 
-def order_records(lines: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
-    """Bronze rows in one pass, under a schema that never changes: all undeclared fields go to OTHER_FIELDS."""
-    return _bronze_rows(lines, dict.fromkeys(ORDER_COLUMNS), source_system)
+def order_records(
+    lines: DataFrame, source_system: str = SOURCE_SYSTEM, columns: Sequence[str] = ORDER_COLUMNS
+) -> DataFrame:
+    """Bronze rows in one pass, under a schema that never changes: fields beyond `columns` go to OTHER_FIELDS."""
+    return _bronze_rows(lines, read_fields("line_text", columns, OTHER_FIELDS, SHAPE), source_system)
 
 
 def order_texts(lines: DataFrame, names: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """`order_records` with only the fields `names`, for analyses that store no Bronze table."""
-    return _bronze_rows(lines, dict.fromkeys(names), SOURCE_SYSTEM, others=None)
+    return _bronze_rows(lines, read_fields("line_text", names), SOURCE_SYSTEM)
 
 
 def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES) -> DataFrame:
@@ -64,37 +64,29 @@ def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES)
     )
 
 
-def _merged_schema(lines: DataFrame) -> tuple[dict[str, str], bool]:
-    """The fields that get a column, with their merged types, and whether these are all the fields there are.
+def _merged_columns(lines: DataFrame) -> list[str]:
+    """The fields that get a column: the declared ones that were sent, and the most common others.
 
-    A table can't hold odd characters in a column name, nor names that differ only in case.
+    A table can't hold odd characters in a column name, nor names that differ only in case. A leading underscore
+    is reserved for the library's own columns.
     """
     found = (
-        field_types(lines)
-        .orderBy(F.expr(is_in("column_name", ORDER_COLUMNS)).desc(), F.desc("value_lines"), "column_name")
-        .take(MAX_FIELD_COLUMNS + 1)
+        field_shapes(lines)
+        .where(r"field_name RLIKE r'^[A-Za-z]\w*\z'")
+        .groupBy("field_name")
+        .agg(*named(lines="sum(lines)"))
+        .orderBy(F.expr(is_in("field_name", ORDER_COLUMNS)).desc(), F.desc("lines"), "field_name")
+        .take(MAX_FIELD_COLUMNS)
     )
     owners = {name: name for name in ORDER_COLUMNS}
-    owners.update(dict.fromkeys((*BRONZE_LINEAGE, MALFORMED_LINE, OTHER_FIELDS, "_metadata")))
-    sent_types = {}
-    for name, type_name, _ in found[:MAX_FIELD_COLUMNS]:
-        if name.isascii() and name.isidentifier() and owners.setdefault(name.lower(), name) == name:
-            sent_types[name] = type_name
-    in_order = [name for name in ORDER_COLUMNS if name in sent_types] + sorted(sent_types.keys() - ORDER_COLUMNS)
-    return {name: sent_types[name] for name in in_order}, len(sent_types) == len(found)
+    sent = {name for name, _ in found if owners.setdefault(name.lower(), name) == name}
+    return [name for name in ORDER_COLUMNS if name in sent] + sorted(sent.difference(ORDER_COLUMNS))
 
 
-def _bronze_rows(
-    lines: DataFrame, sent_types: Mapping[str, str | None], source_system: str, others: str | None = OTHER_FIELDS
-) -> DataFrame:
-    columns = [
-        F.col(f"fields.{name}").alias(name, metadata={SENT_TYPE: sent} if sent else None)
-        for name, sent in sent_types.items()
-    ]
-    leftovers = {others: f"fields.{others}"} if others else {}
-    leftovers[MALFORMED_LINE] = "if(fields IS NULL, line_text, NULL)"
+def _bronze_rows(lines: DataFrame, fields: Column, source_system: str) -> DataFrame:
+    malformed = named(**{MALFORMED_LINE: "if(fields IS NULL, line_text, NULL)"})
     return (
         lines.where(f"NOT {IS_BLANK_LINE}")
-        .withColumn("fields", read_fields("line_text", list(sent_types), others))
-        .select(*columns, *named(**leftovers), *lineage("file_name", source_system))
+        .withColumn("fields", fields)
+        .select("fields.*", *malformed, *lineage("file_name", source_system))
     )

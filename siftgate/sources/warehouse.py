@@ -82,10 +82,9 @@ class CatalogWarehouse:
         """Create an empty table unless one of that name exists."""
         if self.exists(table):
             return
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partition_by)})"
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_definitions(schema)}) USING {self.file_format} "
-            + (layout if partition_by else "")
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_definitions(schema)}) USING {self.file_format} {layout}"
         )
 
     def link(self, table: str, parquet_path: str) -> None:
@@ -110,16 +109,14 @@ class CatalogWarehouse:
         return self.spark.table(self.name(table))
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.saveAsTable(self.name(table), self.file_format, "overwrite", overwriteSchema=True)
+        writer = rows.write.option("overwriteSchema", True)
+        writer.saveAsTable(self.name(table), self.file_format, "overwrite", list(partition_by) or None)
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.name(table), self.file_format, "append", self.partition_columns(table) or None)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], also: Iterable[Row] = ()
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], also: Sequence[Row] = ()
     ) -> None:
         """Make `rows` the content of the partitions that they fall in, and of those in `also`.
 
@@ -127,16 +124,17 @@ class CatalogWarehouse:
         from the table itself, and repeating the call is harmless.
         """
         self.create_table(table, rows.schema, partition_by)
-        columns = self.spark.table(self.name(table)).columns
         written = Observation()
-        observed = rows.select(*map(quoted, columns)).observe(
-            written, *named(partitions=f"collect_set(struct({', '.join(partition_by)}))")
+        if also:
+            rows = rows.observe(written, *named(partitions=f"collect_set(struct({', '.join(partition_by)}))"))
+        rows.sparkSession.sql(
+            "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode 'dynamic') SELECT * FROM {rows}",
+            {"table": self.name(table)},
+            rows=rows.select(*map(quoted, self.spark.table(self.name(table)).columns)),
         )
-        observed.write.insertInto(self.name(table), overwrite=True)
-        nulls = ", ".join("NULL" for column in columns if column not in partition_by)
         for emptied in set(also) - set(written.get["partitions"] if also else ()):
             values = ", ".join(f"{column} = {literal(value)}" for column, value in zip(partition_by, emptied))
-            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({values}) SELECT {nulls} WHERE false")
+            self.spark.sql(f"TRUNCATE TABLE {self.name(table)} PARTITION ({values})")
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> None:
         """`merge` into a table that the first call creates, partitioned by `partition_by`."""
