@@ -13,7 +13,10 @@ _DECIMAL = r"^\s*(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|N
 
 _YEAR = r"(?!0000)\d{4}"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE_INSTANT = rf"^{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
+_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
+# Nearly all times have one of these two forms, which need no taking apart.
+_COMPLETE_INSTANT = rf"^{_YEAR}-\d\d-\d\d{_TIME}(?:{_ZONE})\z"
+_WITHOUT_ZONE = rf"^{_YEAR}-\d\d-\d\d(?:{_TIME})?\z"
 # Group 1 is the local date and time, cut short anywhere; group 2 is the zone, which needs a time before it.
 _PARTIAL_INSTANT = (
     rf"^\s*({_YEAR}(?:-\d\d(?:-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)?)?)((?<=:\d\d|\.\d{{1,99}})(?:{_ZONE}))?"
@@ -26,11 +29,16 @@ _SLASHED = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?):(\d\d)\z"
 
 def parse_timestamp(text: str) -> str:
     """Read an ISO-8601 date or date-time. Parts left out mean the start of the period; no zone means UTC."""
-    local = f"regexp_extract({text}, r'{_PARTIAL_INSTANT}', 1)"
-    zone = f"regexp_extract({text}, r'{_PARTIAL_INSTANT}', 2)"
-    completed = f"concat({local}, substr('{_START_OF_YEAR}', length({local}) + 1), if({zone} = '', 'Z', {zone}))"
+
+    def completed(local: str, zone: str = "'Z'") -> str:
+        return f"concat({local}, substr('{_START_OF_YEAR}', length({local}) + 1), {zone})"
+
+    local, zone = (f"regexp_extract({text}, r'{_PARTIAL_INSTANT}', {group})" for group in (1, 2))
+    zone_or_utc = f"if({zone} = '', 'Z', {zone})"
     return f"""try_cast(CASE WHEN {text} RLIKE r'{_COMPLETE_INSTANT}' THEN {text}
-                             WHEN {text} RLIKE r'{_PARTIAL_INSTANT}' THEN {completed} END AS timestamp)"""
+                             WHEN {text} RLIKE r'{_WITHOUT_ZONE}' THEN {completed(text)}
+                             WHEN {text} RLIKE r'{_PARTIAL_INSTANT}' THEN {completed(local, zone_or_utc)}
+                        END AS timestamp)"""
 
 
 def parse_slashed_timestamp(text: str, day_first: bool = False) -> str:

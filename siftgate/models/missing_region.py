@@ -31,7 +31,7 @@ def propose_regions(judged: DataFrame, train_before: datetime) -> DataFrame:
             "order_id", *buyer, "region", *named(row_kind=row_kind)
         )
     )
-    votes = orders.where("row_kind IS NULL").groupBy(*buyer, "region").agg(*named(votes="count(*)"))
+    votes = materialize(orders.where("row_kind IS NULL").groupBy(*buyer, "region").agg(*named(votes="count(*)")))
     targets = orders.where("row_kind IS NOT NULL")
 
     buyers = (

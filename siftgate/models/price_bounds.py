@@ -80,7 +80,9 @@ def _clip_across_tasks(histogram: DataFrame, clipping: Clipping) -> DataFrame:
     finished = []
     for rounds in count():
         kept = materialize(histogram)
-        means = kept.groupBy("product_id").agg(*named(mean_price="sum(price * copies) / sum(copies)", _key_rows="count(*)"))
+        means = kept.groupBy("product_id").agg(
+            *named(mean_price="sum(price * copies) / sum(copies)", _key_rows="count(*)")
+        )
         summary = (
             salted_join(kept, means, ["product_id"], "inner")
             .groupBy("product_id", "row_count", "mean_price")

@@ -88,11 +88,12 @@ def _candidates(orders: DataFrame, total: int, tolerance: float) -> Iterator[Rul
         name: f"percentile_approx(if({is_finite(name)}, double({name}), NULL), array({tail}, {1 - tail}), 2000)"
         for name in numbers
     }
+    digits_masked = {name: f"translate({name}, '012345678', '999999999')" for name in texts}
     profile, values, templates = run_together(
         orders.sparkSession,
         lambda: orders.select(*named(**summaries)).first(),
         lambda: _few_that_cover(orders, {name: name for name in texts}, total, tolerance),
-        lambda: _few_that_cover(orders, {name: f"translate({name}, '012345678', '999999999')" for name in texts}, total, tolerance),
+        lambda: _few_that_cover(orders, digits_masked, total, tolerance),
     )
     keys = [name for name in texts if profile[name] > 0.8 * total]
 
@@ -146,7 +147,8 @@ def _dependencies(orders: DataFrame, pairs: Sequence[tuple[str, str]], tolerance
     if not pairs:
         return []
     cells = (
-        struct_of(column_name=literal(name), other_column=literal(other), key=other, value=name) for name, other in pairs
+        struct_of(column_name=literal(name), other_column=literal(other), key=other, value=name)
+        for name, other in pairs
     )
     pair = ["column_name", "other_column"]
     return (

@@ -23,13 +23,14 @@ def forecast_daily_rows(orders: DataFrame, train_from: date, train_to: date, hor
     if weeks < 1:
         raise ValueError("The forecast needs at least seven training dates.")
     first, last = train_to - timedelta(weeks * 7 - 1), train_to + timedelta(horizon_days)
+    # As a filter this would be pushed below the counting, and parse every time again.
+    in_range = f"order_date BETWEEN {literal(train_from)} AND {literal(last)}"
     calendar = (
         orders.groupBy("_source_system", *named(order_date=utc_date("order_ts")))
         .agg(*named(actual_rows="count(*)"))
-        .where(f"order_date BETWEEN {literal(train_from)} AND {literal(last)}")
         .groupBy("_source_system")
-        .agg(*named(since="min(order_date)", counts="map_from_entries(collect_list(struct(order_date, actual_rows)))"))
-        .where(f"since <= {literal(train_to)}")
+        .agg(*named(counts=f"map_from_entries(collect_list(if({in_range}, struct(order_date, actual_rows), NULL)))"))
+        .where(f"array_min(map_keys(counts)) <= {literal(train_to)}")
         .selectExpr("*", f"explode(sequence({literal(first)}, {literal(last)})) AS order_date")
         .selectExpr(
             "_source_system",

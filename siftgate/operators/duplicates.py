@@ -9,7 +9,7 @@ from siftgate.functions.sql import is_missing, named
 from siftgate.operators.components import connected_components
 from siftgate.operators.gate import DUPLICATE_RULE
 from siftgate.operators.joins import count_keys, salted_join
-from siftgate.operators.rules import approved
+from siftgate.operators.rules import PASSED
 from siftgate.schemas import DUPLICATE_FLAG, ORDER_COLUMNS
 from siftgate.sources.scratch import materialize
 
@@ -69,11 +69,12 @@ def status_history(judged: DataFrame, slot_seconds: int = 600) -> DataFrame:
     slots of `slot_seconds`, and the slots are stitched together from one summary row each, so that a
     placeholder id with billions of events is spread over the cluster.
     """
-    events = judged.where("status IS NOT NULL")
-    single = approved(events).selectExpr(
+    sound = judged.where(f"status IS NOT NULL AND ({PASSED} OR {ONLY_DUPLICATE})")
+    events = materialize(sound.select("order_id", "order_ts", "_ingestion_ts", "status", DUPLICATE_FLAG))
+    single = events.where(f"NOT {DUPLICATE_FLAG}").selectExpr(
         "order_id", "1L AS version_no", "status", "order_ts AS valid_from", "NULL AS valid_to", "1L AS event_count"
     )
-    runs = _runs_within_slots(events.where(ONLY_DUPLICATE), slot_seconds)
+    runs = _runs_within_slots(events.where(DUPLICATE_FLAG), slot_seconds)
     next_start = "lead(starts_at) OVER (PARTITION BY order_id, slot ORDER BY run_no)"
     versions = (
         runs.join(_slot_seams(runs), ["order_id", "slot"])
@@ -146,19 +147,34 @@ def _slot_seams(runs: DataFrame) -> DataFrame:
 def _burst_ties(orders: DataFrame, max_gap_seconds: int) -> DataFrame:
     """Each `order_id` with the smallest id of every `burst` that it shares with another id.
 
-    All rows of a purchase within one slot of `max_gap_seconds` are linked, so bursts are found among slots, of
-    which a purchase has a bounded number per year however many rows it has.
+    A slot's summary names up to two of its ids, so only the rare slots with more are looked up in the rows again.
     """
     rows = (
-        orders.where(" AND ".join(f"{column} IS NOT NULL" for column in (*PURCHASE, "order_ts")))
+        orders.where(" AND ".join(f"{column} IS NOT NULL" for column in PURCHASE))
         .where(f"NOT {is_missing('order_id')}")
         .select("order_id", *PURCHASE, "order_ts", *named(slot=time_slot("order_ts", max_gap_seconds)))
     )
+    slots = materialize(_slots_in_bursts(rows, max_gap_seconds))
+    crowded = salted_join(rows, slots.where("_key_rows > 2"), [*PURCHASE, "slot"], "inner")
+    return (
+        slots.selectExpr("explode(array(least_id, greatest_id)) AS order_id", "burst")
+        .union(crowded.select("order_id", "burst"))
+        .where("burst IS NOT NULL")
+        .distinct()
+    )
+
+
+def _slots_in_bursts(rows: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """One summary per purchase and slot, except for lone rows. `burst` is null unless the burst holds several ids.
+
+    All rows within a slot are linked, so bursts are found among slots, of which a purchase has a bounded number
+    per year however many rows it has.
+    """
     purchase = ", ".join(PURCHASE)
     by_slot = f"OVER (PARTITION BY {purchase} ORDER BY slot)"
     in_burst = f"OVER (PARTITION BY {purchase}, burst_no)"
-    gap = micros_between(f"lag(last_ts) {by_slot}", "first_ts")
-    slots = (
+    close = f"<= {max_gap_seconds * MICROS_PER_SECOND}"
+    return (
         rows.groupBy(*PURCHASE, "slot")
         .agg(
             *named(
@@ -169,9 +185,14 @@ def _burst_ties(orders: DataFrame, max_gap_seconds: int) -> DataFrame:
                 _key_rows="count(*)",
             )
         )
-        .select("*", *named(follows=f"{gap} <= {max_gap_seconds * MICROS_PER_SECOND}"))
+        .selectExpr(
+            "*",
+            f"{micros_between(f'lag(last_ts) {by_slot}', 'first_ts')} {close} AS follows",
+            f"{micros_between('last_ts', f'lead(first_ts) {by_slot}')} {close} AS followed",
+        )
+        .where("follows OR followed OR _key_rows > 1")
         .select("*", *named(burst_no=f"sum(if(follows, 0, 1)) {by_slot}"))
-        .select("*", *named(burst=f"min(least_id) {in_burst}", greatest_in_burst=f"max(greatest_id) {in_burst}"))
+        .select("*", *named(first_id=f"min(least_id) {in_burst}", last_id=f"max(greatest_id) {in_burst}"))
+        .select("*", *named(burst="if(slot IS NOT NULL AND first_id < last_id, first_id, NULL)"))
+        .select(*PURCHASE, "slot", "least_id", "greatest_id", "burst", "_key_rows")
     )
-    in_bursts = salted_join(rows, slots, [*PURCHASE, "slot"], "inner")
-    return in_bursts.where("burst < greatest_in_burst").select("order_id", "burst").distinct()

@@ -57,8 +57,9 @@ def fix_outcomes(quarantine: DataFrame, winners: DataFrame) -> DataFrame:
 def daily_backlog(judged: DataFrame, fixes: DataFrame) -> DataFrame:
     """Day by day, the quarantined orders that began or ceased to wait for a fix, and those still waiting."""
     cases = judged.where(f"{FAILED} AND {HAS_ORDER_ID}").groupBy("order_id").agg(*named(opened="min(_ingestion_ts)"))
+    answers = fixes.where(USABLE).select("order_id", "sent_at")
     closings = (
-        salted_join(fixes.where(USABLE).select("order_id", "sent_at"), cases, ["order_id"], "inner", "sent_at >= opened")
+        salted_join(answers, cases, ["order_id"], "inner", "sent_at >= opened")
         .groupBy("order_id", "opened")
         .agg(*named(closed="min(sent_at)"))
     )
@@ -68,7 +69,9 @@ def daily_backlog(judged: DataFrame, fixes: DataFrame) -> DataFrame:
         .union(cases.selectExpr("opened", "NULL"))
         .groupBy(*named(backlog_date=utc_date("at")))
         .agg(
-            *named(opened_cases="count_if(hours IS NULL)", closed_cases="count(hours)", mean_hours_to_close="avg(hours)")
+            *named(
+                opened_cases="count_if(hours IS NULL)", closed_cases="count(hours)", mean_hours_to_close="avg(hours)"
+            )
         )
     )
     return accumulate(days, "opened_cases - closed_cases", [], "backlog_date", "year(backlog_date)").selectExpr(

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from siftgate.functions.money import round_cents
-from siftgate.functions.sql import is_in, is_missing, named
-from siftgate.operators.rules import Rule, apply_rules
-from siftgate.operators.silver import conform, standardize
+from siftgate.functions.sql import is_in, is_missing, named, quoted
+from siftgate.operators.rules import Rule, any_fires, apply_rules, fired_codes
+from siftgate.operators.silver import conform, flag_duplicate_ids
 from siftgate.schemas import DUPLICATE_FLAG, SILVER_LINEAGE
 
 # The statuses that an order may have.
@@ -41,11 +41,24 @@ def check_orders(silver: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> Data
     return apply_rules(silver, rules).select("*", *named(order_amount=ORDER_AMOUNT))
 
 
-def gate(bronze: DataFrame, keep: Sequence[str] = SILVER_LINEAGE) -> DataFrame:
-    """Type raw order events and judge them by all twelve rules."""
-    return check_orders(standardize(bronze, keep))
+def gate(bronze: DataFrame, keep: Sequence[str] = SILVER_LINEAGE, within: Sequence[str] = ()) -> DataFrame:
+    """Type raw order events and judge them by all twelve rules. Ids repeat among rows that agree on `within`.
+
+    The result is that of `check_orders` on Silver rows. But the row rules are applied before the join that finds
+    repeated ids, so a column that only the rules look at is never shuffled.
+    """
+    rows = conform(bronze, keep).select("*", *named(_reasons=fired_codes(ROW_RULES), _faulty=any_fires(ROW_RULES)))
+    return flag_duplicate_ids(rows, within).selectExpr(
+        "* EXCEPT (_reasons, _faulty)",
+        f"if({DUPLICATE_FLAG}, _reasons || array('{DUPLICATE_RULE.code}'), _reasons) AS reason_codes",
+        f"if({DUPLICATE_FLAG} OR _faulty, 'FAIL', 'PASS') AS quality_status",
+        f"{ORDER_AMOUNT} AS order_amount",
+    )
 
 
 def row_gate(bronze: DataFrame, keep: Sequence[str] = SILVER_LINEAGE) -> DataFrame:
     """Like `gate` without the duplicate rule: it needs no shuffle, and works on streams."""
-    return check_orders(conform(bronze, keep), ROW_RULES)
+    typed = conform(bronze, keep)
+    # A later filter on the verdict cannot be pushed below a generator, where it would parse every time again.
+    columns = ("explode(array(order_ts)) AS order_ts" if name == "order_ts" else quoted(name) for name in typed.columns)
+    return check_orders(typed.selectExpr(*columns), ROW_RULES)

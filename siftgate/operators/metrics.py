@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from siftgate.functions.dates import utc_date
 from siftgate.functions.money import is_finite, sum_money, total_money
 from siftgate.functions.sql import exact_product, literal, named, one_row_each, struct_of
-from siftgate.operators.gate import REASON_CODES, check_orders
+from siftgate.operators.gate import REASON_CODES, gate
 from siftgate.operators.rules import carries, count_per_code, tally
 from siftgate.operators.schema_checks import check_layers
-from siftgate.operators.silver import conform, flag_duplicate_ids
+from siftgate.operators.silver import conform
 
 # The check_type of the row that sums up a run, and the details that tell the three kinds of rows apart.
 RUN_CHECK = "row_quality"
@@ -39,8 +39,7 @@ def run_metrics(
 
 def daily_run_metrics(bronze: DataFrame) -> DataFrame:
     """The metrics of one run per ingestion date, each over that date's rows alone, computed all at once."""
-    typed = conform(bronze, keep=[f"{utc_date('_ingestion_ts')} AS metric_date"])
-    judged = check_orders(flag_duplicate_ids(typed, within=["metric_date"]))
+    judged = gate(bronze, keep=[f"{utc_date('_ingestion_ts')} AS metric_date"], within=["metric_date"])
     return _metric_rows(judged, check_layers(bronze, conform(bronze)), REASON_CODES, "metric_date").selectExpr(
         "replace(string(metric_date), '-') || '000000' AS run_id",
         "* EXCEPT (metric_date)",
@@ -105,7 +104,9 @@ def failure_alerts(history: DataFrame, baseline_days: int = 7, factor: int = 2,
         )
         .select(
             "*",
-            *named(records_checked=f"max(run_rows) {of_the_date}", baseline_rows=f"max(earlier_run_rows) {of_the_date}"),
+            *named(
+                records_checked=f"max(run_rows) {of_the_date}", baseline_rows=f"max(earlier_run_rows) {of_the_date}"
+            ),
         )
         .where(f"failure_count >= {min_failures}")
         .where(

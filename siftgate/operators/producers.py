@@ -43,9 +43,8 @@ def arrival_lags(
     The percentiles are read off a histogram of the lags, which is accumulated one day of lag at a time.
     """
     lag = floor_div(micros_between("order_ts", "_ingestion_ts"), MICROS_PER_SECOND)
-    histogram = (
-        orders.groupBy("_source_system", *named(lag=f"if(order_ts > _ingestion_ts, -1, {lag})"))
-        .agg(*named(copies="count(*)"))
+    histogram = orders.groupBy("_source_system", *named(lag=f"if(order_ts > _ingestion_ts, -1, {lag})")).agg(
+        *named(copies="count(*)")
     )
     reached = accumulate(histogram, "if(lag >= 0, copies, 0)", ["_source_system"], "lag", f"lag div {SECONDS_PER_DAY}")
     percentiles = {

@@ -96,12 +96,14 @@ def failure_hot_spots(judged: DataFrame, min_failures: int = 5, min_lift: int =
         .where(f"NOT lacks_product AND slice_rows >= {min_failures}")
         .selectExpr(*dimensions, "slice_rows", "inline(reasons)")
     )
+    observed = exact_product("failure_count", "all_rows")
+    required = exact_product(f"{min_lift} * slice_rows", "all_failures")
     # `overall` has one row per reason code.
     return (
         slices.join(F.broadcast(overall), "reason_code")
-        .where(f"failure_count >= {min_failures}")
-        .where(f"{exact_product('failure_count', 'all_rows')} >= {exact_product(f'{min_lift} * slice_rows', 'all_failures')}")
-        .selectExpr("* EXCEPT (all_rows, all_failures)", "failure_count / slice_rows / (all_failures / all_rows) AS lift")
+        .where(f"failure_count >= {min_failures} AND {observed} >= {required}")
+        .selectExpr("*", "failure_count / slice_rows / (all_failures / all_rows) AS lift")
+        .drop("all_rows", "all_failures")
     )
 
 
@@ -122,10 +124,12 @@ def audit_sample(judged: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
     )
     random_bits = f"shiftrightunsigned(xxhash64({seed}, i, reason_code, order_id IS NULL, {', '.join(shown)}), 11)"
     gap = f"-ln(({random_bits} + 1) / pow(2, 53)) / (copies - i)"
+    # Spark applies the limit on this rank in every task before the shuffle, so no stratum is sorted whole.
+    rank = f"row_number() OVER (PARTITION BY reason_code ORDER BY waited, {', '.join(shown)})"
     draws = (
         strata.selectExpr("*", f"explode(sequence(0, least(copies, {size}) - 1)) AS copy_no")
         .selectExpr("*", f"aggregate(sequence(0, copy_no), 0d, (waited, i) -> waited + {gap}) AS waited")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY reason_code ORDER BY waited, {', '.join(shown)}) AS sample_no")
+        .selectExpr("*", f"{rank} AS sample_no")
         .where(f"sample_no <= {size}")
     )
     # One row per reason code.

@@ -39,13 +39,14 @@ def _unless_ambiguous(one: str, other: str) -> str:
 
 
 _STATUS = "upper(trim(status))"
+_IS_KNOWN_STATUS = is_in(_STATUS, ORDER_STATUSES)
 _EPOCH = r"timestamp_seconds(bigint(if(order_ts RLIKE r'^\d{10}\z', order_ts, NULL)))"
 _SLASHED = [_if_plausible(parse_slashed_timestamp("order_ts", day_first)) for day_first in (True, False)]
 
 ORDER_REPAIRS = (
     Repair("EPOCH_ORDER_TS", "order_ts", f"if(octet_length(order_ts) = 10, {_if_plausible(_EPOCH)}, NULL)"),
     Repair("SLASHED_ORDER_TS", "order_ts", f"if(contains(order_ts, '/'), {_unless_ambiguous(*_SLASHED)}, NULL)"),
-    Repair("PADDED_STATUS", "status", f"if(contains(status, ' ') AND {is_in(_STATUS, ORDER_STATUSES)}, {_STATUS}, NULL)"),
+    Repair("PADDED_STATUS", "status", f"if(contains(status, ' ') AND {_IS_KNOWN_STATUS}, {_STATUS}, NULL)"),
     Repair("STATUS_SPELLING", "status", f"if({_STATUS} = 'CANCELED', 'CANCELLED', NULL)"),
 )
 

@@ -22,23 +22,27 @@ def read_daily(warehouse: CatalogWarehouse) -> DataFrame:
     return warehouse.read(tables.GOLD_DAILY).select("order_date", *DAILY_MEASURES)
 
 
-def restate_dates(warehouse: CatalogWarehouse, orders: DataFrame, dates: Collection[date]) -> None:
-    """Compute `dates` anew from approved `orders`. A date that has no orders any more loses its row.
+def publish_daily(warehouse: CatalogWarehouse, orders: DataFrame) -> None:
+    """Overwrite daily Gold in partitions by month, so that restating a date rewrites one small file."""
+    days = _with_month(daily_volume(orders)).hint("rebalance", "order_month")
+    warehouse.overwrite(tables.GOLD_DAILY, days, partition_by=["order_month"])
+
 
-    A table created here is partitioned by year, so that it is never deleted before its replacement is complete.
-    """
+def restate_dates(warehouse: CatalogWarehouse, orders: DataFrame, dates: Collection[date]) -> None:
+    """Compute `dates` anew from approved `orders`. A date that has no orders any more loses its row."""
     if "order_month" in orders.columns:
         orders = orders.where(is_in("order_month", {day.replace(day=1) for day in dates}))
-    days = daily_volume(orders.where(is_in(utc_date("order_ts"), dates)))
-    by_year = days.select("*", *named(order_year="year(order_date)"))
+    orders = orders.where(is_in(utc_date("order_ts"), dates))
     if not warehouse.exists(tables.GOLD_DAILY):
-        warehouse.replace_partitions(tables.GOLD_DAILY, by_year, ["order_year"])
+        publish_daily(warehouse, orders)
         return
+    days = daily_volume(orders)
     warehouse.merge(
         tables.GOLD_DAILY,
-        by_year if warehouse.partition_columns(tables.GOLD_DAILY) else days,
+        _with_month(days) if warehouse.partition_columns(tables.GOLD_DAILY) else days,
         ["order_date"],
         delete=constant_table(warehouse.spark, zip(dates), "order_date date"),
+        compact=True,
     )
 
 
@@ -61,3 +65,7 @@ def compare_versions(old: DataFrame, new: DataFrame, restated: Collection[date])
                            WHEN {is_in("order_date", restated)} THEN 'RESTATED' ELSE 'UNCHANGED' END"""
     earlier = old.withColumnsRenamed({measure: f"old_{measure}" for measure in DAILY_MEASURES})
     return new.join(earlier, "order_date", "full").select("*", *named(change_kind=change_kind))
+
+
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.select("*", *named(order_month="trunc(order_date, 'MONTH')"))

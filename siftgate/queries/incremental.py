@@ -12,8 +12,7 @@ from siftgate import tables
 from siftgate.functions.dates import in_period, utc_month
 from siftgate.functions.sql import literal, named
 from siftgate.operators.fixes import apply_fixes, winning_fixes
-from siftgate.operators.gold import daily_volume
-from siftgate.plans.gold_refresh import backfill_daily, compare_versions, read_daily, refresh_daily
+from siftgate.plans.gold_refresh import backfill_daily, compare_versions, publish_daily, read_daily, refresh_daily
 from siftgate.plans.incremental_gate import apply_batch, batch_ledger
 from siftgate.queries.inputs import approved_orders, order_feed, order_fixes, raw_orders
 from siftgate.schemas import MALFORMED_LINE
@@ -74,7 +73,7 @@ def gold_backfill_month(
 ) -> DataFrame:
     """Publish daily Gold, rebuild a range of dates from the corrected orders, and return the whole table."""
     warehouse = CatalogWarehouse.in_scratch(spark)
-    orders = approved_orders(spark, data_dir)
-    warehouse.overwrite(tables.GOLD_DAILY, daily_volume(orders))
+    orders = materialize(approved_orders(spark, data_dir).select("order_id", "customer_id", "order_ts", "order_amount"))
+    publish_daily(warehouse, orders)
     backfill_daily(warehouse, apply_fixes(orders, winning_fixes(order_fixes(spark, data_dir))), first, last)
     return read_daily(warehouse).selectExpr("*", f"order_date BETWEEN {literal(first)} AND {literal(last)} AS rebuilt")

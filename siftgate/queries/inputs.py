@@ -56,5 +56,4 @@ def invoice_files(spark: SparkSession, data_dir: str) -> str:
 
 def declared_text(bronze: DataFrame) -> DataFrame:
     """Bronze rows cut down to the nine declared fields, the malformed line and the lineage without its clock."""
-    fields = (name if name in bronze.columns else f"string(NULL) AS {name}" for name in ORDER_COLUMNS)
-    return bronze.selectExpr(*fields, f"{MALFORMED_LINE} AS malformed_line", "_source_file", "_source_system")
+    return bronze.selectExpr(*ORDER_COLUMNS, f"{MALFORMED_LINE} AS malformed_line", "_source_file", "_source_system")

@@ -13,7 +13,14 @@ from siftgate.operators.rules import approved, quarantined
 from siftgate.operators.schema_checks import check_layers
 from siftgate.operators.silver import conform, standardize
 from siftgate.plans.reports import daily_trend, region_ranking
-from siftgate.plans.stages import bronze_stage, gold_stage, quality_stage, silver_stage, stored_verdicts
+from siftgate.plans.stages import (
+    bronze_stage,
+    gold_stage,
+    quality_stage,
+    silver_stage,
+    store_and_judge,
+    stored_verdicts,
+)
 from siftgate.queries.inputs import RUN_ID, approved_orders, declared_text, order_feed, order_files, raw_orders
 from siftgate.schemas import BRONZE_LINEAGE, ORDER_COLUMNS, SILVER_LINEAGE
 from siftgate.sources.datasets import dataset_path
@@ -97,10 +104,9 @@ def gold_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source file's rows in the stored layers, to show that none was lost or invented."""
-    warehouse = _after_silver(spark, data_dir)
-    quality_stage(warehouse, RUN_ID)
-    stored = map(warehouse.read, (tables.SILVER, tables.APPROVED, tables.QUARANTINE))
-    return reconcile_row_counts(raw_orders(spark, data_dir), *stored)
+    warehouse, bronze = CatalogWarehouse.in_scratch(spark), raw_orders(spark, data_dir)
+    store_and_judge(warehouse, standardize(bronze), RUN_ID)
+    return reconcile_row_counts(bronze, *map(warehouse.read, (tables.SILVER, tables.APPROVED, tables.QUARANTINE)))
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from siftgate.functions.dates import in_period
 from siftgate.functions.sql import floor_div, literal, named
 from siftgate.operators.joins import salted_join
+from siftgate.sources.scratch import materialize
 
 LINES_PER_PART = 500_000
 
@@ -64,7 +65,7 @@ def watch_lines(
 
 def files_landed(archive: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """All lines of the archived files whose earliest line landed from `start` and before `end`."""
-    files = archive.groupBy("file_name").agg(*named(_landed="min(landed_at)", _key_rows="count(*)"))
+    files = materialize(archive.groupBy("file_name").agg(*named(_landed="min(landed_at)", _key_rows="count(*)")))
     return salted_join(archive, files, ["file_name"], "left_semi", in_period("_landed", start, end))
 
 

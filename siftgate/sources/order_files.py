@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from siftgate.functions.casts import parse_text
 from siftgate.functions.json_records import read_fields
-from siftgate.functions.sql import is_in, named, quoted
-from siftgate.operators.json_lines import IS_BLANK_LINE, field_shapes
+from siftgate.functions.sql import named, quoted
+from siftgate.operators.json_lines import IS_BLANK_LINE
 from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, RAW_TYPES, SHAPE
 from siftgate.sources.landing import lineage, read_lines
 
@@ -30,7 +30,7 @@ def read_order_files(spark: SparkSession, folder: str, source_system: str = SOUR
     Finding that schema takes one pass over the files, which runs right away.
     """
     lines = read_lines(spark, folder)
-    return order_records(lines, source_system, _merged_columns(lines))
+    return order_records(lines, source_system, [*ORDER_COLUMNS, *_undeclared_columns(lines)])
 
 
 def order_records(
@@ -64,23 +64,27 @@ def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES)
     )
 
 
-def _merged_columns(lines: DataFrame) -> list[str]:
-    """The fields that get a column: the declared ones that were sent, and the most common others.
+def _undeclared_columns(lines: DataFrame) -> list[str]:
+    """The most common undeclared fields that can have a column of their own.
 
     A table can't hold odd characters in a column name, nor names that differ only in case. A leading underscore
     is reserved for the library's own columns.
     """
     found = (
-        field_shapes(lines)
-        .where(r"field_name RLIKE r'^[A-Za-z]\w*\z'")
-        .groupBy("field_name")
+        lines.groupBy(*named(names="json_object_keys(line_text)"))
+        .agg(*named(lines="count(*)"))
+        .selectExpr("explode_outer(names) AS name", "lines")
+        .where(r"name RLIKE r'^[A-Za-z]\w*\z'")
+        .groupBy("name")
         .agg(*named(lines="sum(lines)"))
-        .orderBy(F.expr(is_in("field_name", ORDER_COLUMNS)).desc(), F.desc("lines"), "field_name")
+        .orderBy(F.desc("lines"), "name")
         .take(MAX_FIELD_COLUMNS)
     )
     owners = {name: name for name in ORDER_COLUMNS}
-    sent = {name for name, _ in found if owners.setdefault(name.lower(), name) == name}
-    return [name for name in ORDER_COLUMNS if name in sent] + sorted(sent.difference(ORDER_COLUMNS))
+    for name, _ in found:
+        if len(owners) < MAX_FIELD_COLUMNS:
+            owners.setdefault(name.lower(), name)
+    return sorted(set(owners.values()).difference(ORDER_COLUMNS))
 
 
 def _bronze_rows(lines: DataFrame, fields: Column, source_system: str) -> DataFrame:

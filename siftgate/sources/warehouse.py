@@ -137,17 +137,20 @@ class CatalogWarehouse:
             self.spark.sql(f"TRUNCATE TABLE {self.name(table)} PARTITION ({values})")
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> None:
-        """`merge` into a table that the first call creates, partitioned by `partition_by`."""
+        """A compacting `merge` into a table that the first call creates, partitioned by `partition_by`."""
         if self.exists(table):
-            self.merge(table, rows, keys)
+            self.merge(table, rows, keys, compact=True)
         else:
             self.replace_partitions(table, rows.hint("rebalance", *partition_by), partition_by)
 
-    def merge(self, table: str, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
+    def merge(
+        self, table: str, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None, compact: bool = False
+    ) -> None:
         """Put `rows` in place of the stored rows with the same `keys`, and remove those with a key in `delete`.
 
         Of a partitioned table only the partitions that lose or gain a row are rewritten. Keys must not be null.
-        Columns that are new in `rows` are added to the table.
+        Columns that are new in `rows` are added to the table. `compact` spends a shuffle on packing each rewritten
+        partition into few files, for tables that get many small merges.
         """
         stored = self.read(table)
         if new_columns := [column for column in rows.schema if column.name not in stored.columns]:
@@ -166,7 +169,8 @@ class CatalogWarehouse:
             touched = losing.select(*partition_by).union(rows.select(*partition_by)).distinct().collect()
             if touched:
                 merged = kept.where(in_partitions(touched)).unionByName(rows, allowMissingColumns=True)
-                self.replace_partitions(table, merged.hint("rebalance", *partition_by), partition_by, touched)
+                packed = merged.hint("rebalance", *partition_by) if compact else merged
+                self.replace_partitions(table, packed, partition_by, touched)
         finally:
             rows.unpersist()
 

@@ -6,6 +6,8 @@ therefore looked up in the output tables, on cheap storage, instead of being cop
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,6 @@ from siftgate import tables
 from siftgate.functions.dates import utc_month
 from siftgate.functions.sql import is_missing, named
 from siftgate.operators.gate import row_gate
-from siftgate.operators.joins import null_safe_join
 from siftgate.operators.rules import approved, quarantined
 from siftgate.operators.silver import conform
 from siftgate.plans.gold_refresh import refresh_daily
@@ -22,16 +23,20 @@ from siftgate.sources.warehouse import CatalogWarehouse, in_partitions
 from siftgate.streaming.control import Launcher
 
 
-def start_row_gate(events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher, run_id: str) -> list[StreamingQuery]:
+def start_row_gate(
+    events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher, run_id: str
+) -> list[StreamingQuery]:
     """Route each event at once to an accepted or a quarantine table, by the rules that need no other row."""
     judged = row_gate(events)
     routes = {tables.ACCEPTED_EVENTS: approved(judged), tables.QUARANTINE_EVENTS: quarantined(judged, run_id)}
-    return [launcher.append_to(table, rows, warehouse.name(table), warehouse.file_format) for table, rows in routes.items()]
+    return [
+        launcher.append_to(table, rows, warehouse.name(table), warehouse.file_format) for table, rows in routes.items()
+    ]
 
 
 def start_daily_gold(events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher) -> StreamingQuery:
     """Keep the approved orders, the quarantine and daily Gold current under all twelve rules."""
-    return launcher.for_each_batch("daily_gold", events, lambda batch, batch_id: refresh_daily(warehouse, batch, batch_id))
+    return launcher.for_each_batch("daily_gold", events, partial(refresh_daily, warehouse))
 
 
 def start_replay_filter(events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher) -> StreamingQuery:
@@ -40,13 +45,19 @@ def start_replay_filter(events: DataFrame, warehouse: CatalogWarehouse, launcher
     def store_unseen(batch: DataFrame, batch_id: int) -> None:
         typed = conform(batch, keep=[f"bigint({batch_id}) AS batch_id"])
         typed = typed.select("*", *named(order_month=utc_month("order_ts")))
-        unseen = typed.where(f"NOT {is_missing('order_id')}").distinct()
+        sightings = typed
         if warehouse.exists(tables.DISTINCT_EVENTS):
             # A replay has the time of its original, so only the batch's own months have to be searched.
             months = in_partitions(typed.select("order_month").distinct().collect())
             seen = warehouse.read(tables.DISTINCT_EVENTS).where(f"batch_id < {batch_id} AND {months}")
-            unseen = null_safe_join(unseen, seen.where(f"NOT {is_missing('order_id')}"), ORDER_COLUMNS, "left_anti")
-        rows = unseen.union(typed.where(is_missing("order_id")))
+            sightings = typed.unionByName(seen)
+        unseen = (
+            sightings.where(f"NOT {is_missing('order_id')}")
+            .groupBy(*ORDER_COLUMNS, "order_month")
+            .agg(*named(batch_id="min(batch_id)"))
+            .where(f"batch_id = {batch_id}")
+        )
+        rows = unseen.unionByName(typed.where(is_missing("order_id")))
         warehouse.replace_partitions(tables.DISTINCT_EVENTS, rows, ["batch_id", "order_month"])
 
     return launcher.for_each_batch("replay_filter", events, store_unseen)

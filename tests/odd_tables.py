@@ -46,7 +46,8 @@ def odd_events(count: int = 400, seed: int = 1) -> list[dict]:
     chance = random.Random(seed)
     events = []
     for number in range(count):
-        repeatable = [None, "", " ", "UNASSIGNED", f"so-{number - 1} ", *(f"SO-{chance.randrange(count)}" for _ in DAYS)]
+        others = [f"SO-{chance.randrange(count)}" for _ in range(6)]
+        repeatable = [None, "", " ", "UNASSIGNED", f"so-{number - 1} ", *others]
         order_id = f"SO-{number}" if chance.random() < 0.7 else chance.choice(repeatable)
         faults = {name: chance.choice(values) for name, values in ODD_VALUES.items() if chance.random() < 0.2}
         events.append(event(order_id, chance.choice(DAYS), **faults))

@@ -50,7 +50,7 @@ DOUBLES = {
 
 
 def evaluate(spark, expression: str, values) -> list[dict]:
-    return records(spark.createDataFrame(pa.table({"x": list(values)})).repartition(1).selectExpr("x", f"{expression} y"))
+    return records(spark.createDataFrame(pa.table({"x": list(values)})).coalesce(1).selectExpr("x", f"{expression} y"))
 
 
 @pytest.mark.parametrize(("target", "cases"), [("timestamp", TIMESTAMPS), ("int", INTEGERS), ("double", DOUBLES)])

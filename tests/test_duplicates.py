@@ -56,7 +56,8 @@ def test_resubmissions_equal_those_found_by_comparing_all_pairs(shuffling_spark)
     clusters = components_by_hand(links)
     sizes = Counter(clusters.values())
     assert len(sizes) > 5 and max(sizes.values()) > 10
-    assert_same_rows(resubmission_clusters(orders), [(member, least, sizes[least]) for member, least in clusters.items()])
+    expected = [(member, least, sizes[least]) for member, least in clusters.items()]
+    assert_same_rows(resubmission_clusters(orders), expected)
 
 
 def test_status_history_is_stitched_across_time_slots(shuffling_spark):

@@ -3,16 +3,17 @@ from __future__ import annotations
 from datetime import date
 from math import nan
 
-from siftgate.operators.gate import REASON_CODES, gate, row_gate
+from siftgate.operators.gate import REASON_CODES, check_orders, gate, row_gate
 from siftgate.operators.gold import daily_volume, region_revenue
 from siftgate.operators.metrics import run_metrics
 from siftgate.operators.repairs import repair_orders
 from siftgate.operators.rules import approved, quarantined
 from siftgate.operators.schema_checks import check_layers
-from siftgate.operators.silver import conform
-from siftgate.schemas import ORDER_COLUMNS
+from siftgate.operators.silver import conform, standardize
+from siftgate.schemas import ORDER_COLUMNS, REQUIRED_COLUMNS
 from tests.building import at, event, table
 from tests.comparing import assert_same_rows, records
+from tests.odd_tables import odd_events
 
 
 def test_each_rule_reports_its_own_fault(spark):
@@ -61,6 +62,17 @@ def test_every_copy_of_an_id_is_held_with_all_its_reasons_in_rule_order(spark):
     )
 
 
+def test_gating_raw_rows_equals_judging_their_silver_rows(spark):
+    bronze = table(spark, odd_events())
+    direct, staged = gate(bronze), check_orders(standardize(bronze))
+    assert direct.dtypes == staged.dtypes
+    assert_same_rows(direct, staged)
+
+
+def test_only_the_discount_is_declared_optional():
+    assert set(ORDER_COLUMNS) - set(REQUIRED_COLUMNS) == {"discount_amount"}
+
+
 def test_an_absent_column_counts_as_null(spark):
     bronze = table(spark, [event("A")])
     expected = {"discount_amount": ([], 20.0), "status": ([], 19.0), "quantity": (["NULL_QUANTITY"], None)}
@@ -103,9 +115,9 @@ def test_only_faults_beyond_doubt_are_repaired(shuffling_spark):
         event("implausible", order_ts="1000000000"),
         event("unknown", status=" lost "),
     ]
-    nine = at("2025-03-10T09:00")
+    repaired, nine = repair_orders(table(shuffling_spark, events)), at("2025-03-10T09:00")
     assert_same_rows(
-        repair_orders(table(shuffling_spark, events)).select("order_id", "order_ts", "status", "repairs", "reason_codes"),
+        repaired.select("order_id", "order_ts", "status", "repairs", "reason_codes"),
         [
             ("epoch", nine, "PAID", ["EPOCH_ORDER_TS", "PADDED_STATUS"], []),
             ("day first", nine, "PAID", ["SLASHED_ORDER_TS"], []),

@@ -107,7 +107,12 @@ def test_merging_the_same_fixes_again_changes_nothing(spark, warehouse):
         merge_fixes(warehouse, table(spark, fixes, FIXES), "run-1")
         assert_same_rows(
             warehouse.read(tables.APPROVED).select("order_id", "quantity", "change_kind", "fix_id"),
-            [("kept", 2, None, None), ("botched", 2, None, None), ("moved", 3, "UPDATED", 1), ("new", 2, "INSERTED", 5)],
+            [
+                ("kept", 2, None, None),
+                ("botched", 2, None, None),
+                ("moved", 3, "UPDATED", 1),
+                ("new", 2, "INSERTED", 5),
+            ],
         )
         rejected = warehouse.read(tables.REJECTED_FIXES).select("fix_id", "reason_codes")
         assert_same_rows(rejected, [(3, ["INVALID_QUANTITY"])])

@@ -53,14 +53,16 @@ def test_failure_rates_beat_smoothed_product_rates(judged, orders):
     train, rates = orders[~orders.later].fillna({"product_id": "none"}), frame(expected_failure_rates(judged, JUNE))
     products = train.groupby("product_id").failed.agg(["sum", "count"])
     seen = products.reindex(rates.product_id.fillna("none"), fill_value=0)
+    smoothed = (seen["sum"] + 20 * train.failed.mean()) / (seen["count"] + 20)
 
     def log_loss(rate):
-        return -(rates.failure_count * np.log(rate) + (rates.records_checked - rates.failure_count) * np.log1p(-rate)).sum()
+        passes = rates.records_checked - rates.failure_count
+        return -(rates.failure_count * np.log(rate) + passes * np.log1p(-rate)).sum()
 
     assert rates.records_checked.sum() == orders.later.sum()
     assert rates.failure_count.sum() == orders[orders.later].failed.sum()
     assert rates.expected_rate.between(0, 1, inclusive="neither").all()
-    assert log_loss(rates.expected_rate) < log_loss(((seen["sum"] + 20 * train.failed.mean()) / (seen["count"] + 20)).values)
+    assert log_loss(rates.expected_rate) < log_loss(smoothed.values)
 
 
 def test_proposed_regions_match_the_customers_usual_region_or_beat_it(judged, orders):
@@ -119,7 +121,8 @@ def test_files_lie_nearest_to_their_own_cluster(judged, orders):
 def test_fewer_profiles_than_clusters_get_a_cluster_each(spark, kinds):
     faults = [{}, {"region": None}, {"quantity": 0}][:kinds]
     events = [event(f"{k}{n}", _source_file=f"{k}{n}", **fault) for k, fault in enumerate(faults) for n in "ab"]
-    assert_same_rows(cluster_files(gated(spark, events)), [(f"{k}{n}", 1, f"{k}a", 0.0) for k in range(kinds) for n in "ab"])
+    expected = [(f"{k}{n}", 1, f"{k}a", 0.0) for k in range(kinds) for n in "ab"]
+    assert_same_rows(cluster_files(gated(spark, events)), expected)
 
 
 @pytest.mark.parametrize("max_prices_in_row", [10_000, 5])

@@ -82,7 +82,8 @@ def test_fields_beyond_the_column_limit_are_still_stored(spark, tmp_path, monkey
     monkeypatch.setattr(order_files, "MAX_FIELD_COLUMNS", 10)
     deliver(tmp_path, {"a.json": [line(str(n), common=n, **{f"rare_{n}": n}) for n in range(3)]})
     rows = records(read_order_files(spark, str(tmp_path)))
-    assert {row["common"]: json.loads(row[OTHER_FIELDS]) for row in rows} == {str(n): {f"rare_{n}": n} for n in range(3)}
+    others = {row["common"]: json.loads(row[OTHER_FIELDS]) for row in rows}
+    assert others == {str(n): {f"rare_{n}": n} for n in range(3)}
 
 
 def test_an_empty_folder_gives_no_rows_and_a_missing_one_is_an_error(spark, tmp_path):

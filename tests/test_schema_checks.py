@@ -42,7 +42,8 @@ def checks_by_hand(lines: list[str]) -> list[tuple]:
     for name, sent in values.items():
         actual, expected, filled = merged_type(sent), RAW_TYPES.get(name), len(sent) - sent.count(None)
         if expected:
-            checks.append((name, "schema_type_match", "PASS" if actual == expected else "FAIL", actual, expected, filled))
+            status = "PASS" if actual == expected else "FAIL"
+            checks.append((name, "schema_type_match", status, actual, expected, filled))
         elif not name.startswith("_") and name != DUPLICATE_FLAG:
             checks.append((name, "schema_extra_column", "WARN", actual, None, filled))
     return checks
@@ -65,7 +66,7 @@ def test_each_files_schema_equals_one_found_by_hand(spark, feed_folder):
     files = defaultdict(list)
     for row in pq.read_table(f"{feed_folder}/order_feed.parquet").to_pylist():
         files[row["file_name"]].append(row["line_text"])
-    expected = [(name, *check) for name, lines in files.items() for check in checks_by_hand(lines) if check[2] != "PASS"]
+    expected = [(name, *check) for name in files for check in checks_by_hand(files[name]) if check[2] != "PASS"]
     assert_same_rows(schema_drift_by_file(spark, feed_folder), expected)
 
 

@@ -42,7 +42,7 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark):
 
 def test_running_totals_over_buckets_equal_one_window(shuffling_spark):
     rows = skewed(shuffling_spark, 200)
-    whole = rows.selectExpr("*", "sum(id) OVER (PARTITION BY key) AS a", "sum(id) OVER (PARTITION BY key ORDER BY id) AS b")
+    whole = rows.selectExpr("*", "sum(id) OVER (PARTITION BY key)", "sum(id) OVER (PARTITION BY key ORDER BY id)")
     assert_same_rows(accumulate(rows, "id", ["key"], "id", "id div 7"), whole)
 
 

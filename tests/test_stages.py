@@ -69,7 +69,8 @@ def assert_same_layers(actual, expected, *ignored: str) -> None:
 
 def test_gold_holds_only_approved_orders(finished):
     assert_same_rows(finished.read(tables.QUARANTINE).select("order_id"), zip(["C", "D", "D", None]))
-    assert_same_rows(finished.read(tables.GOLD_DAILY), [(date(2025, 3, 10), 2, 38.0, 2), (date(2025, 3, 11), 1, 29.0, 1)])
+    days = [(date(2025, 3, 10), 2, 38.0, 2), (date(2025, 3, 11), 1, 29.0, 1)]
+    assert_same_rows(finished.read(tables.GOLD_DAILY), days)
     assert_same_rows(finished.read(tables.GOLD_REGION), [("FENLAND", 2, 5, 48.0), ("MOOR", 1, 2, 19.0)])
 
 
@@ -130,7 +131,8 @@ def test_recalls_add_up_and_release_the_orders_that_the_files_had_doubled(spark,
 
 
 def test_reconciliation_notices_lost_rows_and_failed_rows_among_the_approved(finished):
-    bronze, silver, passed, held = map(finished.read, (tables.BRONZE, tables.SILVER, tables.APPROVED, tables.QUARANTINE))
+    layers = (tables.BRONZE, tables.SILVER, tables.APPROVED, tables.QUARANTINE)
+    bronze, silver, passed, held = map(finished.read, layers)
     lossy = passed.where("order_id <> 'E'")
     balance = reconcile_row_counts(bronze, silver, lossy, held).select("_source_file", "balanced")
     assert_same_rows(balance, [("monday.json", True), ("tuesday.json", False)])

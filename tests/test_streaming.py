@@ -117,7 +117,8 @@ def test_late_rows_merge_and_split_incidents(spark, warehouse, tmp_path):
     def incidents_after(events):
         inbox.receive(events)
         await_all(start_incidents(inbox.stream, warehouse, launcher))
-        return sorted((row.first_date.day, row.last_date.day) for row in warehouse.read(tables.QUALITY_INCIDENTS).collect())
+        incidents = warehouse.read(tables.QUALITY_INCIDENTS).collect()
+        return sorted((row.first_date.day, row.last_date.day) for row in incidents)
 
     def failures(day):
         return [event("A", f"2025-03-0{day}", region=None)] * 2
@@ -151,3 +152,12 @@ def test_each_file_is_loaded_once_whatever_its_fields_are(warehouse, tmp_path):
         warehouse.read(tables.BRONZE).select("_source_file", "_load_no", "quantity", "_other_fields"),
         [("a.json", 1, "2", None), ("b.json", 2, "two", '{"coupon":[1]}')],
     )
+
+
+def test_gold_can_be_streamed_from_a_streamed_bronze_table(spark, warehouse, tmp_path):
+    launcher = Launcher(str(tmp_path / "progress"))
+    # The last line is cut off on purpose.
+    deliver(tmp_path / "orders", {"a.json": [line("A"), line("B", quantity="3"), '{"order_id": "C']})
+    await_all(start_bronze_ingest(str(tmp_path), warehouse, launcher))
+    await_all(start_daily_gold(spark.readStream.table(warehouse.name(tables.BRONZE)), warehouse, launcher))
+    assert_same_rows(read_daily(warehouse), [(date(2025, 3, 10), 2, 48.0, 1)])
