@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from siftgate.functions.sql import floor_div, literal
@@ -36,5 +37,10 @@ def in_period(timestamp: str, start: datetime | None, end: datetime | None) -> s
     return " AND ".join(bounds) or "true"
 
 
+def is_one_of_dates(day: str, iso_dates: Iterable[str]) -> str:
+    listed = ", ".join(f"DATE{literal(text)}" for text in iso_dates)
+    return f"({day} IN ({listed}))" if listed else "false"
+
+
 def micros_between(start: str, end: str) -> str:
     return f"(unix_micros({end}) - unix_micros({start}))"

@@ -8,8 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from siftgate import tables
-from siftgate.functions.dates import utc_date
-from siftgate.functions.sql import is_in, named
+from siftgate.functions.dates import is_one_of_dates, utc_date
+from siftgate.functions.sql import named
 from siftgate.operators.gold import daily_volume
 from siftgate.plans.incremental_gate import apply_batch, changed_dates
 from siftgate.sources.datasets import constant_table
@@ -28,11 +28,11 @@ def publish_daily(warehouse: CatalogWarehouse, orders: DataFrame) -> None:
     warehouse.overwrite(tables.GOLD_DAILY, days, partition_by=["order_month"])
 
 
-def restate_dates(warehouse: CatalogWarehouse, orders: DataFrame, dates: Collection[date]) -> None:
-    """Compute `dates` anew from approved `orders`. A date that has no orders any more loses its row."""
+def restate_dates(warehouse: CatalogWarehouse, orders: DataFrame, dates: Collection[str]) -> None:
+    """Compute `dates`, given as ISO text, anew from approved `orders`. A date left without orders loses its row."""
     if "order_month" in orders.columns:
-        orders = orders.where(is_in("order_month", {day.replace(day=1) for day in dates}))
-    orders = orders.where(is_in(utc_date("order_ts"), dates))
+        orders = orders.where(is_one_of_dates("order_month", {f"{day[:-2]}01" for day in dates}))
+    orders = orders.where(is_one_of_dates(utc_date("order_ts"), dates))
     if not warehouse.exists(tables.GOLD_DAILY):
         publish_daily(warehouse, orders)
         return
@@ -41,17 +41,17 @@ def restate_dates(warehouse: CatalogWarehouse, orders: DataFrame, dates: Collect
         tables.GOLD_DAILY,
         _with_month(days) if warehouse.partition_columns(tables.GOLD_DAILY) else days,
         ["order_date"],
-        delete=constant_table(warehouse.spark, zip(dates), "order_date date"),
+        delete=constant_table(warehouse.spark, zip(dates), "day string").select(*named(order_date="date(day)")),
         compact=True,
     )
 
 
 def backfill_daily(warehouse: CatalogWarehouse, orders: DataFrame, first: date, last: date) -> None:
     """Rebuild the dates from `first` to `last`, both included, from corrected `orders`."""
-    restate_dates(warehouse, orders, [first + timedelta(offset) for offset in range((last - first).days + 1)])
+    restate_dates(warehouse, orders, [str(first + timedelta(offset)) for offset in range((last - first).days + 1)])
 
 
-def refresh_daily(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int) -> list[date]:
+def refresh_daily(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int) -> list[str]:
     """Gate a batch of new, late and repeated orders, restate the dates that it affects, and return those dates."""
     apply_batch(warehouse, bronze, batch_id)
     dates = changed_dates(warehouse, batch_id)
@@ -59,10 +59,10 @@ def refresh_daily(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int)
     return dates
 
 
-def compare_versions(old: DataFrame, new: DataFrame, restated: Collection[date]) -> DataFrame:
+def compare_versions(old: DataFrame, new: DataFrame, restated: Collection[str]) -> DataFrame:
     """Two versions of the daily table side by side. A date can be restated and still show the same figures."""
     change_kind = f"""CASE WHEN old_order_count IS NULL THEN 'ADDED' WHEN order_count IS NULL THEN 'REMOVED'
-                           WHEN {is_in("order_date", restated)} THEN 'RESTATED' ELSE 'UNCHANGED' END"""
+                           WHEN {is_one_of_dates("order_date", restated)} THEN 'RESTATED' ELSE 'UNCHANGED' END"""
     earlier = old.withColumnsRenamed({measure: f"old_{measure}" for measure in DAILY_MEASURES})
     return new.join(earlier, "order_date", "full").select("*", *named(change_kind=change_kind))
 

@@ -10,8 +10,6 @@ changes nothing: a demoted row is copied to the quarantine before it leaves the
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from siftgate import tables
@@ -41,7 +39,7 @@ def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int) -
     if not warehouse.exists(tables.QUARANTINE):
         _create_tables(warehouse, arrived)
     passed, held = warehouse.read(tables.APPROVED), warehouse.read(tables.QUARANTINE)
-    first_partition = struct_of(batch_id="first_batch", order_month="first_month")
+    first_partition = struct_of(batch_id="string(first_batch)", order_month="string(first_month)")
 
     with borrowed_folder(warehouse.spark) as folder:
         repeats, touched = materialize_and_measure(
@@ -60,11 +58,12 @@ def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int) -
         warehouse.replace_partitions(tables.APPROVED, _approved_rows(unique), APPROVED_PARTITIONS, touched["approved"])
 
 
-def changed_dates(warehouse: CatalogWarehouse, batch_id: int) -> list[date]:
-    """The order dates on which a batch approved or demoted an order."""
+def changed_dates(warehouse: CatalogWarehouse, batch_id: int) -> list[str]:
+    """The order dates on which a batch approved or demoted an order, as ISO text: some lie after the year 9999."""
     added = warehouse.read(tables.APPROVED).where(f"batch_id = {batch_id}").select("order_ts")
     demoted = warehouse.read(tables.QUARANTINE).where(f"demoted_by = {batch_id}").select("order_ts")
-    return [row.day for row in added.union(demoted).select(*named(day=utc_date("order_ts"))).distinct().collect()]
+    days = added.union(demoted).select(*named(day=utc_date("order_ts"))).distinct()
+    return [day for (day,) in days.selectExpr("string(day)").collect()]
 
 
 def batch_ledger(warehouse: CatalogWarehouse) -> DataFrame:

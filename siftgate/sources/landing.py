@@ -99,7 +99,7 @@ def restore_files(
 
 
 def _with_file_names(text: DataFrame) -> DataFrame:
-    return text.select(*named(file_name=delivery_name(), line_text="value"))
+    return text.select(*named(file_name=delivery_name(), line_text="make_valid_utf8(value)"))
 
 
 def _unescaped(name: str, times: int) -> str:

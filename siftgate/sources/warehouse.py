@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from siftgate.functions.sql import literal, named, quoted
+from siftgate.functions.sql import literal, named, quoted, struct_of
 from siftgate.sources.scratch import borrowed_folder, locate, materialize, scratch_folder
 from siftgate.tables import LAYER_FOLDERS
 
@@ -118,7 +118,7 @@ class CatalogWarehouse:
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], also: Sequence[Row] = ()
     ) -> None:
-        """Make `rows` the content of the partitions that they fall in, and of those in `also`.
+        """Make `rows` the content of the partitions that they fall in, and of the listed partitions `also`.
 
         The table is created if absent. Old files stay until the new ones are complete, so `rows` may be derived
         from the table itself, and repeating the call is harmless.
@@ -126,7 +126,7 @@ class CatalogWarehouse:
         self.create_table(table, rows.schema, partition_by)
         written = Observation()
         if also:
-            rows = rows.observe(written, *named(partitions=f"collect_set(struct({', '.join(partition_by)}))"))
+            rows = rows.observe(written, *named(partitions=f"collect_set({partition_of(*partition_by)})"))
         rows.sparkSession.sql(
             "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode 'dynamic') SELECT * FROM {rows}",
             {"table": self.name(table)},
@@ -166,15 +166,26 @@ class CatalogWarehouse:
                     self.overwrite(table, materialize(kept.unionByName(rows, allowMissingColumns=True), folder))
                 return
             losing = stored.join(stale, list(keys), "left_semi")
-            touched = losing.select(*partition_by).union(rows.select(*partition_by)).distinct().collect()
+            touched = list_partitions(losing.select(*partition_by).union(rows.select(*partition_by)))
             if touched:
-                merged = kept.where(in_partitions(touched)).unionByName(rows, allowMissingColumns=True)
+                added = rows if compact else rows.hint("rebalance", *partition_by)
+                merged = kept.where(in_partitions(touched)).unionByName(added, allowMissingColumns=True)
                 packed = merged.hint("rebalance", *partition_by) if compact else merged
                 self.replace_partitions(table, packed, partition_by, touched)
         finally:
             rows.unpersist()
 
 
+def partition_of(*columns: str) -> str:
+    """A row's partition as a struct of text, in which form any value reaches Python, even a date after 9999."""
+    return struct_of(**{column: f"string({column})" for column in columns})
+
+
+def list_partitions(keys: DataFrame) -> list[Row]:
+    """The partitions that rows fall in, given just their partition columns."""
+    return keys.distinct().selectExpr(f"inline(array({partition_of(*keys.columns)}))").collect()
+
+
 def in_partitions(partitions: Sequence[Row]) -> str:
     """A condition that selects the given partitions, in a form that Spark prunes the scan by."""
     if not partitions:

@@ -19,7 +19,7 @@ from siftgate.operators.rules import approved, quarantined
 from siftgate.operators.silver import conform
 from siftgate.plans.gold_refresh import refresh_daily
 from siftgate.schemas import ORDER_COLUMNS
-from siftgate.sources.warehouse import CatalogWarehouse, in_partitions
+from siftgate.sources.warehouse import CatalogWarehouse, in_partitions, list_partitions
 from siftgate.streaming.control import Launcher
 
 
@@ -41,23 +41,23 @@ def start_daily_gold(events: DataFrame, warehouse: CatalogWarehouse, launcher: L
 
 def start_replay_filter(events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher) -> StreamingQuery:
     """Store each typed event the first time it is seen. Events without an id are never taken for replays."""
-
-    def store_unseen(batch: DataFrame, batch_id: int) -> None:
-        typed = conform(batch, keep=[f"bigint({batch_id}) AS batch_id"])
-        typed = typed.select("*", *named(order_month=utc_month("order_ts")))
-        sightings = typed
-        if warehouse.exists(tables.DISTINCT_EVENTS):
-            # A replay has the time of its original, so only the batch's own months have to be searched.
-            months = in_partitions(typed.select("order_month").distinct().collect())
-            seen = warehouse.read(tables.DISTINCT_EVENTS).where(f"batch_id < {batch_id} AND {months}")
-            sightings = typed.unionByName(seen)
-        unseen = (
-            sightings.where(f"NOT {is_missing('order_id')}")
-            .groupBy(*ORDER_COLUMNS, "order_month")
-            .agg(*named(batch_id="min(batch_id)"))
-            .where(f"batch_id = {batch_id}")
-        )
-        rows = unseen.unionByName(typed.where(is_missing("order_id")))
-        warehouse.replace_partitions(tables.DISTINCT_EVENTS, rows, ["batch_id", "order_month"])
-
-    return launcher.for_each_batch("replay_filter", events, store_unseen)
+    return launcher.for_each_batch("replay_filter", events, partial(_store_unseen, warehouse))
+
+
+def _store_unseen(warehouse: CatalogWarehouse, batch: DataFrame, batch_id: int) -> None:
+    typed = conform(batch, keep=[f"bigint({batch_id}) AS batch_id"])
+    typed = typed.select("*", *named(order_month=utc_month("order_ts")))
+    sightings = typed
+    if warehouse.exists(tables.DISTINCT_EVENTS):
+        # A replay has the time of its original, so only the batch's own months have to be searched.
+        months = in_partitions(list_partitions(typed.select("order_month")))
+        seen = warehouse.read(tables.DISTINCT_EVENTS).where(f"batch_id < {batch_id} AND {months}")
+        sightings = typed.unionByName(seen)
+    unseen = (
+        sightings.where(f"NOT {is_missing('order_id')}")
+        .groupBy(*ORDER_COLUMNS, "order_month")
+        .agg(*named(batch_id="min(batch_id)"))
+        .where(f"batch_id = {batch_id}")
+    )
+    rows = unseen.unionByName(typed.where(is_missing("order_id")))
+    warehouse.replace_partitions(tables.DISTINCT_EVENTS, rows, ["batch_id", "order_month"])

@@ -63,7 +63,7 @@ def test_a_refresh_adds_restates_and_deletes_dates(spark, warehouse):
     refresh_daily(warehouse, table(spark, BATCHES[0]), 0)
     for _ in range(2):
         restated = refresh_daily(warehouse, table(spark, BATCHES[1]), 1)
-        assert sorted(restated) == [date(2024, 12, 31), date(2025, 3, 9), date(2025, 3, 10)]
+        assert sorted(restated) == ["2024-12-31", "2025-03-09", "2025-03-10"]
         assert_same_rows(read_daily(warehouse), [(date(2025, 3, 9), 1, 19.0, 1), (date(2025, 3, 10), 2, 38.0, 1)])
 
 

@@ -31,8 +31,8 @@ def test_values_keep_the_text_that_they_were_sent_as(spark):
         "NaN": "NaN",
         "false": "false",
         "null": None,
-        r'" é\"\n"': ' é"\n',
-        r'"🌍 \ud83c \\ud83c"': "\U0001f30d � \\ud83c",
+        r'" \u00e9\"\n"': ' é"\n',
+        r'"\ud83c\udf0d \ud83c \\ud83c"': "\U0001f30d \N{REPLACEMENT CHARACTER} \\ud83c",
         '{"a": [1.50, "x", null]}': '{"a":[1.50,"x",null]}',
     }
     bronze = order_records(lines_of(spark, [f'{{"quantity": "first", "quantity": {sent}}}' for sent in cases]))
@@ -50,7 +50,7 @@ def test_a_line_that_is_not_exactly_one_object_is_kept_whole(spark):
         '{"order_id": "A",}',
         '{"order_id": "raw\ttab"}',
         "null",
-        " ",
+        "\N{NO-BREAK SPACE}",
         '{"a":' * MAX_DEPTH + "[]" + "}" * MAX_DEPTH,
         '{"a":' + "[" * 100_000,
     ]
@@ -78,6 +78,13 @@ def test_files_are_read_under_one_schema_with_lineage(spark, tmp_path):
     assert bronze.where("_ingestion_ts IS NULL").isEmpty()
 
 
+def test_a_byte_order_mark_windows_line_ends_and_a_wrong_encoding_stop_nothing(spark, tmp_path):
+    (tmp_path / "a.json").write_bytes(b'\xef\xbb\xbf{"region":"Moor"}\r\n{"region":"C\xf4te"}\r\n\xff\x00\r\n')
+    bronze = read_order_files(spark, str(tmp_path)).select("region", MALFORMED_LINE)
+    unknown = "\N{REPLACEMENT CHARACTER}"
+    assert_same_rows(bronze, [("Moor", None), (f"C{unknown}te", None), (None, f"{unknown}\0")])
+
+
 def test_fields_beyond_the_column_limit_are_still_stored(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(order_files, "MAX_FIELD_COLUMNS", 10)
     deliver(tmp_path, {"a.json": [line(str(n), common=n, **{f"rare_{n}": n}) for n in range(3)]})

@@ -161,3 +161,13 @@ def test_gold_can_be_streamed_from_a_streamed_bronze_table(spark, warehouse, tmp
     await_all(start_bronze_ingest(str(tmp_path), warehouse, launcher))
     await_all(start_daily_gold(spark.readStream.table(warehouse.name(tables.BRONZE)), warehouse, launcher))
     assert_same_rows(read_daily(warehouse), [(date(2025, 3, 10), 2, 48.0, 1)])
+
+
+def test_dates_beyond_pythons_calendar_do_not_block_a_stream(spark, warehouse, tmp_path):
+    inbox, launcher = Inbox(spark, tmp_path / "inbox"), Launcher(str(tmp_path / "progress"))
+    first, last = event("A", order_ts="0001-01-01T00:00:00+01:00"), event("B", order_ts="9999-12-31T23:59:59-05:00")
+    for events, dates in (([first, last], ["0000-12-31", "+10000-01-01"]), ([last], ["0000-12-31"])):
+        inbox.receive(events)
+        await_all(*(start(inbox.stream, warehouse, launcher) for start in (start_daily_gold, start_replay_filter)))
+        assert_same_rows(read_daily(warehouse).selectExpr("string(order_date)"), zip(dates))
+        assert warehouse.read(tables.DISTINCT_EVENTS).count() == 2
