@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from siftgate.plans.catalog import set_up_catalog
 from siftgate.plans.reports import daily_trend, quality_trend, region_ranking
 from siftgate.plans.stages import STAGES, Retries, resume_run, run_stages
+from siftgate.queries.index import QUERIES
 from siftgate.session import create_session
-from siftgate.sources.warehouse import CatalogWarehouse, FolderWarehouse
+from siftgate.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 
 REPORTS = {"regions": region_ranking, "daily": daily_trend, "quality": quality_trend}
 
@@ -17,31 +20,49 @@ REPORTS = {"regions": region_ranking, "daily": daily_trend, "quality": quality_t
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = create_session()
-    if options.namespace:
-        warehouse = CatalogWarehouse(spark, options.namespace, options.format)
-    else:
-        warehouse = FolderWarehouse(spark, options.folder, options.format)
+    match options.command:
+        case "run":
+            print(_run(_warehouse(spark, options), options))
+        case "report":
+            _deliver(REPORTS[options.name](_warehouse(spark, options)), options)
+        case "query":
+            _deliver(QUERIES[options.name](spark, options.tables), options)
 
-    if options.command == "report":
-        REPORTS[options.name](warehouse).show(options.rows, truncate=False)
-        return
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if options.namespace:
+        return CatalogWarehouse(spark, options.namespace, options.format)
+    return FolderWarehouse(spark, options.folder, options.format)
+
+
+def _run(warehouse: Warehouse, options: Namespace) -> str:
+    if isinstance(warehouse, CatalogWarehouse):
         set_up_catalog(warehouse)
     retries = Retries(options.retries, options.retry_pause)
     if options.only:
-        print(run_stages(warehouse, options.input, [options.only], options.run_id, retries))
+        return run_stages(warehouse, options.input, [options.only], options.run_id, retries)
+    return resume_run(warehouse, options.start_at, options.run_id, options.input, retries)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        print(resume_run(warehouse, options.start_at, options.run_id, options.input, retries))
+        result.show(options.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    storage = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    storage = ArgumentParser(add_help=False)
     place = storage.add_mutually_exclusive_group(required=True)
     place.add_argument("--folder", help="warehouse folder that holds one folder per table")
     place.add_argument("--namespace", help="catalog namespace that holds the tables")
     storage.add_argument("--format", default="parquet", help="storage format of the tables (default: parquet)")
 
-    parser = argparse.ArgumentParser(prog="siftgate", description="Gate order files and publish what passes.")
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--rows", type=int, default=50, help="how many rows to print (default: 50)")
+    result.add_argument("--output", help="write all rows as Parquet to this new folder instead")
+
+    parser = ArgumentParser(prog="siftgate", description="Gate order files and publish what passes.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     run = commands.add_parser("run", parents=[storage], help="run the batch job and print its run id")
@@ -53,9 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--retries", type=int, default=Retries.limit, help="further tries of a failed stage (default: 2)")
     run.add_argument("--retry-pause", type=float, default=120, help="seconds to wait before each (default: 120)")
 
-    report = commands.add_parser("report", parents=[storage], help="print a report over the stored tables")
+    report = commands.add_parser("report", parents=[storage, result], help="report on the stored tables")
     report.add_argument("name", choices=REPORTS)
-    report.add_argument("--rows", type=int, default=50, help="how many rows to print (default: 50)")
+
+    query = commands.add_parser("query", parents=[result], help="run an audit, model or other query")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
+    query.add_argument("--tables", required=True, help="folder that holds the input tables as <name>.parquet")
     return parser
 
 

@@ -54,10 +54,10 @@ def salted_join(
     counted = KEY_ROWS in other.columns
     hot_keys = F.broadcast(
         (other if counted else count_keys(rows, keys))
+        .where(f"{KEY_ROWS} > {rows_per_shard}")
         .select(KEY_ROWS, *map(quoted, keys))
         .orderBy(KEY_ROWS, *map(quoted, keys), ascending=False)
         .limit(MAX_HOT_KEYS)
-        .where(f"{KEY_ROWS} > {rows_per_shard}")
     )
     if not counted:
         other = null_safe_join(other, hot_keys, keys, "left")
@@ -78,6 +78,11 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str, among: DataFra
     """
     counts = count_keys(rows if among is None else among, keys)
     # The hint ends a stage, so Spark learns how few keys repeat before it decides whether to shuffle the rows.
-    repeated = counts.where(f"{KEY_ROWS} > 1").hint("rebalance").selectExpr("*", "true AS _repeated")
+    # The generator keeps the filter for hot keys out of that stage, which can then serve both of its readers.
+    repeated = (
+        counts.where(f"{KEY_ROWS} > 1")
+        .hint("rebalance")
+        .selectExpr(*map(quoted, keys), f"explode(array({KEY_ROWS})) AS {KEY_ROWS}", "true AS _repeated")
+    )
     joined = salted_join(rows, repeated, keys)
     return joined.selectExpr("* EXCEPT (_repeated)", f"_repeated IS NOT NULL AS {quoted(flag)}")

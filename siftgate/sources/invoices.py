@@ -27,7 +27,8 @@ INVOICE_HEADER = ",".join(INVOICE_COLUMNS)
 def read_invoice_files(spark: SparkSession, folder: str, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """The Bronze rows of the `*.csv` deliveries in a folder: eight text columns, with lineage.
 
-    In a line with more or fewer fields nobody can tell which is which, so it is kept only as a whole.
+    In a line with more or fewer fields nobody can tell which is which, so it is kept only as a whole. Spark's
+    reader skips lines of white space, takes the first other line for the header, and fails beyond 20,480 fields.
     """
     reader = (
         spark.read.format("csv")

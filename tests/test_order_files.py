@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from siftgate.functions.json_records import MAX_DEPTH
-from siftgate.schemas import MALFORMED_LINE, OTHER_FIELDS
+from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, SHAPE
 from siftgate.sources import order_files
 from siftgate.sources.invoices import INVOICE_HEADER, read_invoice_files
 from siftgate.sources.landing import files_landed, read_lines, restore_files
@@ -39,6 +40,32 @@ def test_values_keep_the_text_that_they_were_sent_as(spark):
     assert_same_rows(bronze.select("quantity", MALFORMED_LINE), [(text, None) for text in cases.values()])
 
 
+def test_random_records_can_be_rebuilt_from_their_bronze_rows(spark):
+    chance = random.Random(0)
+    names = [*ORDER_COLUMNS, "Status", "", "a.b", 'say "hi"', SHAPE, OTHER_FIELDS, "_source_file"]
+
+    def record(depth):
+        return {name: value(depth) for name in chance.sample(names, chance.randrange(6))}
+
+    def value(depth):
+        if depth and chance.random() < 0.3:
+            return chance.choice([record(depth - 1), [value(depth - 1) for _ in range(chance.randrange(3))]])
+        text = "".join(chance.choices('a1 "\\\n{}[]:,\N{EARTH GLOBE EUROPE-AFRICA}', k=chance.randrange(5)))
+        return chance.choice([None, True, False, "true", "1", text, chance.getrandbits(70), chance.gauss(0, 1e-5)])
+
+    def rebuilt(row):
+        kinds = json.loads(row[SHAPE])
+        declared = {
+            name: row[name] if kinds[name] in ("", None) else json.loads(row[name])
+            for name in kinds.keys() & ORDER_COLUMNS
+        }
+        return declared | json.loads(row[OTHER_FIELDS] or "{}")
+
+    sent = [json.dumps(record(2), sort_keys=True) for _ in range(2000)]
+    bronze = records(order_records(lines_of(spark, sent)))
+    assert sorted(json.dumps(rebuilt(row), sort_keys=True) for row in bronze) == sorted(sent)
+
+
 def test_a_line_that_is_not_exactly_one_object_is_kept_whole(spark):
     broken = [
         '{"order_id": "A"',

@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
-from siftgate.queries import audits, estimates, incremental, layers, monitoring, other_sources, runs, streams, triage
+from siftgate.queries.index import QUERIES
 from siftgate.queries.sql import statement
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import odd_tables, write_tables
 
-QUERIES = {
-    name: query
-    for module in (incremental, streams, runs, layers, audits, triage, monitoring, other_sources, estimates)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
 STATED = {name for name in QUERIES if files("siftgate.queries.sql").joinpath(f"{name}.sql").is_file()}
 
 # SQL cannot state these. The test modules of their operators check them by brute force or on held-out rows.

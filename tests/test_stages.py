@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from siftgate import tables
 from siftgate.__main__ import main
@@ -153,3 +154,11 @@ def test_the_command_line_runs_the_job_and_prints_a_report(spark, raw_folder, tm
     main(["run", "--folder", str(tmp_path), "--start-at", "silver", "--run-id", "nightly", "--retries", "0"])
     main(["report", "regions", "--folder", str(tmp_path)])
     assert re.search(r"nightly.*FENLAND.*48\.0.*MOOR", capsys.readouterr().out, re.DOTALL)
+
+
+def test_the_command_line_writes_a_query_to_a_new_folder_only(spark, data_root, tmp_path):
+    arguments = ["query", "rule_scorecard", "--tables", f"{data_root}/sf0.001", "--output", str(tmp_path / "rules")]
+    main(arguments)
+    assert spark.read.parquet(str(tmp_path / "rules")).count() == len(ORDER_RULES)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(arguments)
