@@ -109,8 +109,19 @@ class CatalogWarehouse:
         return self.spark.table(self.name(table))
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.option("overwriteSchema", True)
-        writer.saveAsTable(self.name(table), self.file_format, "overwrite", list(partition_by) or None)
+        """Replace all rows. The table is only defined anew, and so loses its grants, if its layout changes.
+
+        It is always defined before it is filled: files that a killed write left without a table would block it.
+        """
+        partition_by = list(partition_by)
+        columns = sorted(rows.dtypes, key=lambda column: column[0] in partition_by)
+        if not self.exists(table):
+            self.create_table(table, rows.schema, partition_by)
+        elif self.read(table).dtypes != columns or self.partition_columns(table) != partition_by:
+            # Spark refuses this if `rows` are read from the table itself.
+            definition = rows.limit(0).write.option("overwriteSchema", True)
+            definition.saveAsTable(self.name(table), self.file_format, "overwrite", partition_by or None)
+        self._insert_overwrite(table, rows, "static")
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.name(table), self.file_format, "append", self.partition_columns(table) or None)
@@ -127,11 +138,7 @@ class CatalogWarehouse:
         written = Observation()
         if also:
             rows = rows.observe(written, *named(partitions=f"collect_set({partition_of(*partition_by)})"))
-        rows.sparkSession.sql(
-            "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode 'dynamic') SELECT * FROM {rows}",
-            {"table": self.name(table)},
-            rows=rows.select(*map(quoted, self.spark.table(self.name(table)).columns)),
-        )
+        self._insert_overwrite(table, rows, "dynamic")
         for emptied in set(also) - set(written.get["partitions"] if also else ()):
             values = ", ".join(f"{column} = {literal(value)}" for column, value in zip(partition_by, emptied))
             self.spark.sql(f"TRUNCATE TABLE {self.name(table)} PARTITION ({values})")
@@ -175,6 +182,12 @@ class CatalogWarehouse:
         finally:
             rows.unpersist()
 
+    def _insert_overwrite(self, table: str, rows: DataFrame, mode: str) -> None:
+        # Only SQL takes the mode per write. The rows of a stream's batch are known to the stream's own session.
+        target = f"IDENTIFIER(:table) WITH (partitionOverwriteMode '{mode}')"
+        statement = f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, {"table": self.name(table)}, rows=rows)
+
 
 def partition_of(*columns: str) -> str:
     """A row's partition as a struct of text, in which form any value reaches Python, even a date after 9999."""
@@ -198,4 +211,4 @@ def in_partitions(partitions: Sequence[Row]) -> str:
 
 
 def _definitions(columns: Iterable[StructField]) -> str:
-    return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
+    return StructType(list(columns)).toNullable().toDDL()

@@ -5,9 +5,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from siftgate.session import run_together
 from siftgate.sources.scratch import borrowed_folder, materialize, scratch_folder
+from siftgate.sources.warehouse import CatalogWarehouse
 from tests.comparing import assert_same_rows
 
 
@@ -42,6 +44,37 @@ def test_a_failed_replacement_keeps_the_old_partitions(spark, warehouse):
     assert_same_rows(warehouse.read("t"), [(1, "a", 1)])
 
 
+def test_the_files_that_a_killed_write_left_behind_are_replaced(spark, tmp_path):
+    warehouse = CatalogWarehouse(spark, "killed")
+    warehouse.create_namespace(str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.overwrite("t", spark.range(1).selectExpr("bigint(raise_error('lost')) AS id"))
+    # A killed application, unlike a failed job, cleans up nothing.
+    spark.range(5).write.mode("append").parquet(str(tmp_path / "t"))
+    warehouse.overwrite("t", spark.range(2))
+    assert_same_rows(warehouse.read("t"), [(0,), (1,)])
+
+
+def test_overwriting_keeps_a_tables_definition_until_its_layout_changes(spark, warehouse):
+    warehouse.overwrite("t", rows(spark, "(1, 'a', 1)"), ["key"])
+    spark.sql(f"COMMENT ON TABLE {warehouse.name('t')} IS 'ours'")
+    warehouse.overwrite("t", rows(spark, "(2, 'b', 2)"), ["key"])
+    assert_same_rows(warehouse.read("t").select("key", "value"), [(2, "b")])
+    assert spark.catalog.getTable(warehouse.name("t")).description == "ours"
+
+    warehouse.overwrite("t", rows(spark, "(2.5d, named_struct('odd name', 1))", "key, nested"))
+    assert_same_rows(warehouse.read("t"), [(2.5, {"odd name": 1})])
+    assert warehouse.partition_columns("t") == []
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_overwriting_a_table_from_itself_is_refused_before_a_row_is_lost(spark, warehouse, partition_by):
+    warehouse.overwrite("t", rows(spark, "(1, 'a', 1)"))
+    with pytest.raises(AnalysisException, match="UNSUPPORTED_OVERWRITE"):
+        warehouse.overwrite("t", warehouse.read("t"), partition_by)
+    assert_same_rows(warehouse.read("t"), [(1, "a", 1)])
+
+
 def test_a_table_made_by_someone_else_keeps_its_other_partitions(spark, warehouse):
     rows(spark, "(1, 'a', 1), (2, 'b', 2)").write.saveAsTable(warehouse.name("t"), partitionBy="part")
     warehouse.merge("t", rows(spark, "(2, 'B', 2)"), ["key"])
