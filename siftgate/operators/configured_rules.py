@@ -16,7 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from functools import cache
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,6 +68,8 @@ class RuleSpec:
         fitting_types, parameter = _KINDS[self.rule_kind]
         if parameter and getattr(self, parameter) is None:
             return f"missing parameter {parameter}"
+        if parameter == "pattern" and not _is_valid_pattern(self.pattern):
+            return f"invalid pattern {self.pattern}"
         for column in [self.column_name, self.other_column] if parameter == "other_column" else [self.column_name]:
             if column not in schema.names:
                 return f"unknown column {column}"
@@ -136,7 +140,7 @@ def _compile(rows: DataFrame, specs: Sequence[RuleSpec]) -> tuple[DataFrame, lis
             case "ONE_OF":
                 condition = f"{value} IS NOT NULL AND {is_in(value, spec.allowed)} IS NOT TRUE"
             case "MATCHES":
-                condition = f"{value} NOT RLIKE " + literal(rf"\A(?:{spec.pattern})\z")
+                condition = f"NOT {_matches_whole(value, spec.pattern)}"
             case "NOT_BEFORE":
                 condition = f"{value} < {quoted(spec.other_column)}"
             case "UNIQUE":
@@ -161,3 +165,18 @@ def _usual_values(rows: DataFrame, spec: RuleSpec, name: str) -> DataFrame:
         .groupBy(key)
         .agg(*named(**{name: most_common}, _key_rows="sum(_copies)"))
     )
+
+
+def _matches_whole(text: str, pattern: str) -> str:
+    anchored = literal(rf"\A(?:{pattern})\z")
+    return f"({text} RLIKE {anchored})"
+
+
+@cache
+def _is_valid_pattern(pattern: str) -> bool:
+    """Asks Spark, because its regular expressions differ from Python's."""
+    try:
+        SparkSession.active().sql(f"SELECT {_matches_whole(literal(''), pattern)}").first()
+    except SparkRuntimeException:
+        return False
+    return True

@@ -15,6 +15,8 @@ from tests.comparing import assert_same_rows
         (RuleSpec(1, "X", "fare", "MIN", bound=0.0), None),
         (RuleSpec(1, "X", "fare", "MIN"), "missing parameter bound"),
         (RuleSpec(1, "X", "zone", "MIN", bound=0.0), "column zone has type string"),
+        (RuleSpec(1, "X", "zone", "MATCHES", pattern=r"\p{L}+"), None),
+        (RuleSpec(1, "X", "zone", "MATCHES", pattern="[a"), "invalid pattern [a"),
         (RuleSpec(1, "X", "Fare", "NOT_NULL"), "unknown column Fare"),
         (RuleSpec(1, "X", "fare", "POSITIVE"), "unknown kind POSITIVE"),
         (RuleSpec(1, "X", "fare", "NOT_NULL", severity="INFO"), "unknown severity INFO"),
