@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from siftgate.functions.sql import named
 from siftgate.operators.joins import salted_join
-from siftgate.sources.scratch import materialize
+from siftgate.sources.scratch import LoopScratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns of one type, without nulls; direction, loops and repeats don't matter.
     """
     pairs = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(pairs.distinct())
+    scratch = LoopScratch()
+    edges = scratch.replace(pairs.distinct())
     while not _all_are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = scratch.replace(_small_star(scratch.replace(_large_star(edges))))
     return edges.toDF("node", "component")
 
 

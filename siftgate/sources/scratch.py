@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,9 +29,22 @@ def borrowed_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = locate(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _remove(spark, folder)
+
+
+class LoopScratch:
+    """Stores the state of a loop, pass after pass, and keeps only the latest."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. `rows` may be derived from the previous state, which cannot be read afterwards."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        stored = materialize(rows, self._folder)
+        if previous:
+            _remove(rows.sparkSession, previous)
+        return stored
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -61,6 +75,13 @@ def locate(spark: SparkSession, folder: str) -> tuple[Any, Any]:
     return file_system, file_system.makeQualified(path)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Free a folder that `scratch_folder` made."""
+    file_system, path = locate(spark, own_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -68,5 +89,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="siftgate-"))
-    return context.getCheckpointDir()
+    # All tasks of a local master run on this machine.
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
