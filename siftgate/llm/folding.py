@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-_ACCENT = re.compile(r"[̀-ͯ]")
+_ACCENT = re.compile(r"[\u0300-\u036f]")
 _UNKNOWN, _DROPPED, _SPACE = 0, 1, ord(" ")
 
 
