@@ -7,6 +7,8 @@ passages that can reach the threshold are stored or shuffled.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshol
     A null repository is a repository of its own, and a null path is a file at the top. Repeated rows are each scanned.
     """
     weights, unseen_idf = _template_weights(license_templates(files.sparkSession) if templates is None else templates)
-    inventory = materialize(_inventory(files, _anchor_terms(weights, threshold)))
+    inventory = materialize(_inventory(files, _can_match(weights, unseen_idf, threshold)))
     matches = _best_matches(inventory, weights, unseen_idf, threshold)
     scanned = materialize(inventory.drop("passages").join(matches, "file", "left"))
     grant = f"struct(similarity, path AS license_path, coalesce(license, {literal(UNRECOGNISED)}) AS license)"
@@ -99,19 +101,24 @@ def _template_weights(templates: DataFrame) -> tuple[DataFrame, str]:
     return materialize(weights.coalesce(1)), unseen_idf
 
 
-def _anchor_terms(weights: DataFrame, threshold: float) -> list[str]:
-    """Terms of which a passage must have one to reach the threshold with any template.
+def _can_match(weights: DataFrame, unseen_idf: str, threshold: float) -> str:
+    """A condition on a passage's `terms` that every match meets, and ordinary prose does not.
 
-    From each template the shortest terms, which are the commonest, are left out as long as their share of its unit
-    vector stays below the threshold. By the Cauchy-Schwarz inequality, they alone cannot make a match.
+    Terms that no template has only lengthen a passage's vector. So its cosine with any template is at most the share
+    of that length which the known terms make up. This share is estimated from above, without a join.
     """
-    reach = "sqrt(sum(weight * weight) OVER (PARTITION BY template ORDER BY length(term), term))"
-    anchors = weights.select("term", *named(reach=reach)).where(f"reach >= {threshold} - 1e-6")
-    return sorted({anchor.term for anchor in anchors.select("term").collect()})
-
-
-def _inventory(files: DataFrame, anchors: list[str]) -> DataFrame:
-    """Per file its place in the tree, and the terms of those of its passages that have an anchor."""
+    vocabulary = weights.groupBy(*named(idf="ceil(2 * idf) / 2")).agg(F.sort_array(F.collect_set("term")))
+    tiers = dict(vocabulary.orderBy("idf").collect())
+    is_known = is_in("term", chain(*tiers.values()))
+    squared_idf = " ".join(f"WHEN {is_in('term', terms)} THEN {idf**2}D" for idf, terms in tiers.items())
+    # The squared weight of n occurrences, (1 + ln n)², is at least 1 and at most 4n / e.
+    known = f"4 / e() * aggregate(terms, 0D, (sum, term) -> sum + CASE WHEN NOT {is_known} THEN 0 {squared_idf} END)"
+    unknown = f"pow({unseen_idf}, 2) * size(array_distinct(filter(terms, term -> NOT {is_known})))"
+    return f"size(terms) > 0 AND {1 - threshold**2}D * {known} >= {threshold**2}D * {unknown}"
+
+
+def _inventory(files: DataFrame, can_match: str) -> DataFrame:
+    """Per file its place in the tree, and the terms of those of its passages that can match."""
     steps = "filter(split(coalesce(path, ''), '/'), step -> step NOT IN ('', '.'))"
     blocks = f"split(text, r'{_PASSAGE_END}')"
     lines_of_blocks = r"flatten(transform(filter(blocks, block -> contains(block, '\n')), block -> split(block, '\n')))"
@@ -129,7 +136,7 @@ def _inventory(files: DataFrame, anchors: list[str]) -> DataFrame:
             *named(
                 file="monotonically_increasing_id()",
                 directory="concat_ws('/', '', slice(steps, 1, greatest(size(steps) - 1, 0)))",
-                passages=f"filter({passages}, terms -> exists(terms, term -> {is_in('term', anchors)}))",
+                passages=f"filter({passages}, terms -> {can_match})",
             ),
         )
     )
