@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 from os import PathLike
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from siftgate.llm.batches import as_bytes, text_slices, whole_text
+from siftgate.llm.batches import text_slices, whole_text
 
 ID_BYTES = 4
 
+_SLICE_BYTES = 2**23
 _MAX_REMEMBERED_WORDS = 500_000
+_WORDS_AT_ONCE = 256
 _SPACING_PROBE = " It's 12.5\tper  cent,\r\nsaid Zoë .\n\n(Really?)\x0b\x0cYes "
 
 
@@ -38,10 +41,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str | PathLike, end_id: int
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _Encoder(definition.value), pack("<I", end_id)
         for batch in batches:
-            for part in map(batch.__getitem__, text_slices(batch["text"])):
+            for part in map(batch.__getitem__, text_slices(batch["text"], _SLICE_BYTES)):
                 pieces = [
                     (row, start, len(ids) // ID_BYTES, ids[ID_BYTES * start : ID_BYTES * (start + window)])
-                    for row, ids in enumerate(body + end for body in encode(as_bytes(part["text"])))
+                    for row, ids in enumerate(body + end for body in encode(part["text"]))
                     for start in range(0, len(ids) // ID_BYTES, window)
                 ]
                 rows, starts, doc_tokens, ids = map(pa.array, zip(*pieces))
@@ -66,20 +69,33 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = _SPACING_PROBE.encode()
-        self._by_word = self._encoded([probe]) == [b"".join(self._encoded(probe.split()))]
-        self._known: dict[bytes, bytes] = {}
+        probed = _SPACING_PROBE.split()
+        alone = [self._ids_of_text(word) for word in probed]
+        in_context = self._ids_of_text(_SPACING_PROBE)
+        self._by_word = in_context == b"".join(alone) and self._ids_of_words(probed).to_pylist() == alone
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return self._encoded(texts)
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        self._known.update(zip(new, self._encoded(new)))
-        return [b"".join(map(self._known.__getitem__, its_words)) for its_words in words]
-
-    def _encoded(self, texts: Sequence[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+            return [self._ids_of_text(text) for text in texts.to_pylist()]
+        # The frequent words are among those that came first.
+        known, ids = self._words[:_MAX_REMEMBERED_WORDS], self._ids[:_MAX_REMEMBERED_WORDS]
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        numbered = pa.concat_arrays([known, words.flatten()]).dictionary_encode()
+        self._words = numbered.dictionary
+        new = (self._words.slice(at, _WORDS_AT_ONCE) for at in range(len(known), len(self._words), _WORDS_AT_ONCE))
+        self._ids = pa.concat_arrays([ids, *(self._ids_of_words(some.to_pylist()) for some in new)])
+        per_word = pa.ListArray.from_arrays(words.offsets, self._ids.take(numbered.indices[len(known) :]))
+        return pc.binary_join(per_word, b"").to_pylist()
+
+    def _ids_of_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4").tobytes()
+
+    def _ids_of_words(self, words: Sequence[str]) -> pa.Array:
+        """The words are encoded as one text, since each call has a high cost, and told apart by the tokens' offsets."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        cuts = ID_BYTES * np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        buffers = map(pa.py_buffer, [cuts.astype(np.int32), np.array(encoding.ids, "<u4")])
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
