@@ -19,8 +19,7 @@ _COMPLETE_INSTANT = rf"^{_YEAR}-\d\d-\d\d{_TIME}(?:{_ZONE})\z"
 _WITHOUT_ZONE = rf"^{_YEAR}-\d\d-\d\d(?:{_TIME})?\z"
 # Group 1 is the local date and time, cut short anywhere; group 2 is the zone, which needs a time before it.
 _PARTIAL_INSTANT = (
-    rf"^\s*({_YEAR}(?:-\d\d(?:-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)?)?)((?<=:\d\d|\.\d{{1,99}})(?:{_ZONE}))?"
-    r"\s*\z"
+    rf"^\s*({_YEAR}(?:-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?|(?:-\d\d){{0,2}}(?=\s*\z)))({_ZONE})?\s*\z"
 )
 _START_OF_YEAR = "0000-01-01T00:00:00"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from siftgate.functions.sql import floor_div, literal
+from siftgate.functions.sql import any_of, floor_div, literal
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -42,5 +42,17 @@ def is_one_of_dates(day: str, iso_dates: Iterable[str]) -> str:
     return f"({day} IN ({listed}))" if listed else "false"
 
 
+def in_months_of(timestamp: str, iso_dates: Iterable[str]) -> str:
+    """Whether `timestamp` lies in the month of one of the dates, in a form that lets a scan skip row groups."""
+
+    def midnight(day: str) -> str:
+        return f"timestamp_seconds(bigint(unix_date({day})) * {SECONDS_PER_DAY})"
+
+    firsts = sorted({f"DATE'{day[:-2]}01'" for day in iso_dates})
+    return any_of(
+        [f"{timestamp} >= {midnight(day)} AND {timestamp} < {midnight(f'add_months({day}, 1)')}" for day in firsts]
+    )
+
+
 def micros_between(start: str, end: str) -> str:
     return f"(unix_micros({end}) - unix_micros({start}))"

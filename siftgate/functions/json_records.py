@@ -1,149 +1,149 @@
 """Reading a line of JSON without a schema, while keeping what each value was and how it was written.
 
-Spark's JSON functions cannot do that: they do not tell `"2"` from `2`, rewrite `12345678.50` as `1.23456785E7`,
-and ignore whatever follows the first value of a line. So this one step runs in Python, on Arrow batches.
-
-The *shape* of a value is JSON text with one stand-in for all scalars of a kind, like `{"id":"","sizes":[0,0e0]}`.
-Billions of lines come down to a few shapes, and these answer every question about their schema.
+Spark's JSON functions cannot do that: they do not tell `"2"` from `2`, rewrite `12345678.50` as `1.23456785E7`, and
+ignore whatever follows the first value of a line. But nearly all lines are *plain*: one flat object without escapes.
+One pattern proves that, after which SQL string functions cut out the values exactly. Only the other lines are sent
+to Python, in the same pass.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import sys
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from functools import cache, partial
-from json.encoder import encode_basestring
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# The functions travel with the job, so executors need no copy of the package.
+from siftgate.functions.json_values import json_text, new_decoder, plain_text, shape_of
+from siftgate.functions.sql import literal, named, quoted, struct_of
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A line that nests deeper counts as malformed, and is kept whole like any other such line.
-MAX_DEPTH = 200
+# No string of a plain object begins with a colon, so `":` is always the end of a name.
+_STRING = r'"(?!:)[^"\\\x00-\x1F]*+"'
+_SCALAR = rf"{_STRING}|-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|null|true|false"
+_PLAIN_OBJECT = rf'^\{{(?:{_STRING}: ?+(?:{_SCALAR})(?:, ?+(?=")|(?=\}})))++\}}\z'
+# A value in an object that is known to be plain.
+PLAIN_VALUE = r'(?:"[^"]*+"|[^,}]++)'
+_STAND_INS = {'"[^"]*+"': '""', r"-?\d++[.eE][^,]*+": "0e0", r"-?\d++(?!e)": "0", "(?:true|false)": "true"}
 
-# Matches half of a surrogate pair, which UTF-8 cannot hold, unless group 1 matches.
-_SURROGATE = re.compile(r"(\\\\|\\u(?i:d[89ab][0-9a-f]{2})\\u(?i:d[c-f][0-9a-f]{2}))|\\u(?i:d[89a-f][0-9a-f]{2})")
 
-# A decoded number keeps the characters that it was written with: an integer as bytes, any other as a bytearray.
-_STAND_INS = {str: '""', bytes: "0", bytearray: "0e0", bool: "true", type(None): "null"}
-_FITS_TEXT_COLUMN = {str, bytes, bytearray, type(None)}
-_CONSTANTS = {None: "null", True: "true", False: "false"}
+def is_plain(text: str) -> str:
+    return f"({text} RLIKE r'{_PLAIN_OBJECT}')"
 
 
 def read_fields(
-    line: str, names: Sequence[str], others: str | None = None, shape: str | None = None, as_json: Collection[str] = ()
-) -> Column:
-    """A struct with the top-level fields `names` as text, or null if the line is not exactly one JSON object.
-
-    A string gives its content, unless its name is in `as_json`; any other value gives its JSON text. Of a repeated
-    name the last counts. `others` and `shape` name two optional further fields: a JSON object of the remaining
-    fields, and the shape of the whole line.
+    rows: DataFrame,
+    line: str,
+    names: Sequence[str],
+    others: str | None = None,
+    shape: str | None = None,
+    as_json: Collection[str] = (),
+) -> DataFrame:
+    """Add `fields`: a struct with the top-level fields `names` of the column `line`, as text.
+
+    It is null unless the line is exactly one JSON object. A string gives its content, unless its name is in `as_json`;
+    any other value gives its JSON text. Of a repeated name the last counts. `others` and `shape` name two optional
+    further fields: a JSON object of the remaining fields, and the shape of the whole line.
     """
-    struct = pa.struct([(name, pa.string()) for name in [*names, others, shape] if name is not None])
-    wanted = set(names)
-
-    def as_texts(record: dict, shape_text: Callable[..., str]) -> dict:
-        layout = shape and _layout(record)
-        if not wanted.issuperset(record):
-            rest = {name: record.pop(name) for name in list(record) if name not in wanted}
-            if others:
-                record[others] = _json_text(rest)
-        for name in as_json:
-            if type(record.get(name)) is str:
-                record[name] = encode_basestring(record[name])
-        if not _FITS_TEXT_COLUMN.issuperset(map(type, record.values())):
-            for name, value in record.items():
-                if type(value) not in _FITS_TEXT_COLUMN:
-                    record[name] = _json_text(value)
-        if layout:
-            record[shape] = shape_text(*layout)
-        return record
-
-    @F.arrow_udf(from_arrow_type(struct))
-    def json_fields(lines: pa.Array) -> pa.Array:
-        shape_text = cache(_object_text)
-        texts = [None if record is None else as_texts(record, shape_text) for record in _objects(lines)]
-        return pa.array(texts, struct)
-
-    # Otherwise a later filter on one of the fields would be pushed down, and parse every line a second time.
-    return json_fields.asNondeterministic()(line)
-
-
-def count_shapes(lines: DataFrame, *by: str) -> DataFrame:
-    """Count the `lines` of each shape of `line_text`, without a shuffle: a shape can come in several rows.
-
-    `fields` maps each top-level name to the shape of its value. It is null unless the line is one JSON object.
+    can_cut = all(name.isidentifier() for name in names)
+    keys = [literal(f'"{name}":') for name in names]
+    # What follows a name, or the whole line if it lacks the name; then the value, a string with its opening quote.
+    rests = {f"_rest_{n}": f"if(_plain, ltrim(substring_index({line}, {key}, -1)), NULL)" for n, key in enumerate(keys)}
+    cuts = {f"_cut_{n}": _first_value(rest) for n, rest in enumerate(rests)}
+    fields = {name: _content(cut, name in as_json) for name, cut in zip(names, cuts)}
+    if others:
+        fields[others] = "'{' || _others || '}'"
+    if shape:
+        members = (f"{key} || {_scalar_shape(cut)}" for key, cut in zip(keys, cuts))
+        fields[shape] = f"'{{' || concat_ws(',', {', '.join([*members, _member_shapes('_others')])}) || '}}'"
+    decoded = _decoded_fields(f"if(_plain, NULL, {line})", names, others, shape, as_json)
+    either = {name: f"if(_plain, {value}, _decoded.f{n})" for n, (name, value) in enumerate(fields.items())}
+    record = f"if(_plain OR _decoded IS NOT NULL, {struct_of(**either)}, NULL)"
+    return (
+        rows.select("*", *named(_plain=is_plain(line) if can_cut else "false"))
+        .select("*", decoded.alias("_decoded"))
+        .select("*", *named(**rests))
+        .select("*", *named(**cuts))
+        .select("*", *named(_others=_other_members(line, names, list(cuts)) if can_cut else "NULL"))
+        .select(*map(quoted, rows.columns), *named(fields=record))
+    )
+
+
+def in_python(result_type: pa.DataType, compute: Callable[..., Any], *texts: str) -> Column:
+    """`compute` of the values that the JSON `texts` stand for; null where one of them is no JSON.
+
+    Rows in which the first text is null cost Python nothing.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes = {}
-            numbers = [
-                None if record is None else shapes.setdefault(_layout(record), len(shapes))
-                for record in _objects(batch["line_text"])
-            ]
-            keys = pa.table({**{name: batch[name] for name in by}, "fields": pa.array(numbers, pa.int32())})
-            counts = keys.group_by(keys.column_names, use_threads=False).aggregate([([], "count_all")])
-            fields = pa.array([list(zip(*layout)) for layout in shapes], pa.map_(pa.string(), pa.string()))
-            counted = {"fields": fields.take(counts["fields"]), "lines": counts["count_all"]}
-            yield from pa.table({**{name: counts[name] for name in by}, **counted}).to_batches()
-
-    result = lines.selectExpr(*by, "cast(NULL AS map<string, string>) AS fields", "bigint(NULL) AS lines")
-    return lines.select(*by, "line_text").mapInArrow(count, result.schema)
-
-
-def _objects(lines: pa.Array) -> Iterator[dict | None]:
-    as_float = partial(bytearray, encoding="ascii")
-    decode = json.JSONDecoder(parse_int=str.encode, parse_float=as_float, parse_constant=as_float).raw_decode
-    for line in lines.fill_null("").to_numpy(zero_copy_only=False):
-        text = line.strip(" \t\r\n")
-        if "\\u" in text:
-            text = _SURROGATE.sub(lambda escape: escape[1] or "\N{REPLACEMENT CHARACTER}", text)
-        try:
-            value, end = decode(text)
-        except (ValueError, RecursionError):
-            value, end = None, 0
-        is_record = type(value) is dict and end == len(text)
-        yield value if is_record and (end < 2 * MAX_DEPTH or _fits(value, MAX_DEPTH)) else None
-
-
-def _fits(nested: dict | list, levels: int) -> bool:
-    items = nested.values() if type(nested) is dict else nested
-    return levels > 0 and all(_fits(item, levels - 1) for item in items if type(item) in (dict, list))
-
-
-def _json_text(value: object) -> str:
-    if type(value) is str:
-        return encode_basestring(value)
-    if type(value) in (bytes, bytearray):
-        return value.decode()
-    if type(value) is dict:
-        return _object_text(value, map(_json_text, value.values()))
-    if type(value) is list:
-        return "[" + ",".join(map(_json_text, value)) + "]"
-    return _CONSTANTS[value]
-
-
-def _layout(record: dict) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """A record's names, and the shapes of their values."""
-    scalars = tuple(map(_STAND_INS.get, map(type, record.values())))
-    return tuple(record), tuple(map(_shape, record.values())) if None in scalars else scalars
-
-
-def _shape(value: object) -> str:
-    if type(value) is dict:
-        return _object_text(value, map(_shape, value.values()))
-    if type(value) is list:
-        return "[" + ",".join(sorted(set(map(_shape, value)))) + "]"
-    return _STAND_INS[type(value)]
-
-
-def _object_text(names: Iterable[str], texts: Iterable[str]) -> str:
-    return "{" + ",".join([f"{encode_basestring(name)}:{text}" for name, text in zip(names, texts)]) + "}"
+    def compute_all(*columns: pa.Array) -> pa.Array:
+        decode = new_decoder()
+
+        def compute_one(*row: str) -> Any:
+            try:
+                values = list(map(decode, row))
+            except ValueError:
+                return None
+            return compute(*values)
+
+        given = columns[0].is_valid().to_numpy(zero_copy_only=False)
+        results = pa.array(map(compute_one, *(column.filter(given).to_pylist() for column in columns)), result_type)
+        return results.take(pa.array(np.cumsum(given) - 1, mask=~given))
+
+    # Otherwise a later filter on the result would be pushed down, and decode every text a second time.
+    function = F.arrow_udf(compute_all, from_arrow_type(result_type)).asNondeterministic()
+    return function(*(F.expr(f"make_valid_utf8({text})") for text in texts))
+
+
+def _first_value(rest: str) -> str:
+    return f"""CASE WHEN startswith({rest}, '"') THEN substring_index({rest}, '"', 2)
+                    WHEN NOT startswith({rest}, '{{') THEN substring_index(substring_index({rest}, ',', 1), '}}', 1)
+               END"""
+
+
+def _content(cut: str, as_json: bool) -> str:
+    string = f"""{cut} || '"'""" if as_json else f"substr({cut}, 2)"
+    return f"""CASE WHEN startswith({cut}, '"') THEN {string} WHEN {cut} <> 'null' THEN {cut} END"""
+
+
+def _scalar_shape(cut: str) -> str:
+    return f"""CASE WHEN startswith({cut}, '"') THEN '""' WHEN {cut} >= 'f' THEN if({cut} = 'null', 'null', 'true')
+                    WHEN contains({cut}, '.') OR contains({cut}, 'e') OR contains({cut}, 'E') THEN '0e0'
+                    WHEN {cut} IS NOT NULL THEN '0' END"""
+
+
+def _other_members(line: str, names: Sequence[str], cuts: Sequence[str]) -> str:
+    """The members of a plain line beyond `names`, joined by commas. They are only searched for if there are any."""
+    n_found = " + ".join(["0", *(f"int({cut} IS NOT NULL)" for cut in cuts)])
+    has_more = f"""octet_length({line}) - octet_length(replace({line}, '":', '"')) > {n_found}"""
+    member = f'"(?:{"|".join(map(re.escape, names)) or "(?!)"})": ?+{PLAIN_VALUE}|("[^"]*+": ?+{PLAIN_VALUE})'
+    found = f"array_join(array_remove(regexp_extract_all({line}, r'{member}', 1), ''), ',')"
+    return f"if(_plain AND {has_more}, nullif({found}, ''), NULL)"
+
+
+def _member_shapes(members: str) -> str:
+    for value, stand_in in _STAND_INS.items():
+        members = f"""regexp_replace({members}, r'": ?+{value}', '":{stand_in}')"""
+    return members
+
+
+def _decoded_fields(
+    line: str, names: Sequence[str], others: str | None, shape: str | None, as_json: Collection[str]
+) -> Column:
+    def as_texts(record: Any) -> tuple | None:
+        if type(record) is not dict:
+            return None
+        shapes = [shape_of(record)] if shape else []
+        values = {name: record.pop(name, None) for name in names}
+        texts = [json_text(v) if name in as_json and v is not None else plain_text(v) for name, v in values.items()]
+        rest = [json_text(record) if record else None] if others else []
+        return *texts, *rest, *shapes
+
+    width = len(names) + bool(others) + bool(shape)
+    return in_python(pa.struct([(f"f{n}", pa.string()) for n in range(width)]), as_texts, line)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -36,6 +36,14 @@ def is_in(expression: str, values: Iterable) -> str:
     return f"({expression} IN ({listed}))" if listed else "false"
 
 
+def any_of(conditions: Sequence[str]) -> str:
+    """Whether one of `conditions` holds. Halving keeps the expression shallow when there are thousands."""
+    if len(conditions) <= 1:
+        return f"({conditions[0]})" if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({any_of(conditions[:middle])} OR {any_of(conditions[middle:])})"
+
+
 def is_blank(text: str) -> str:
     """Whether `text` is empty or only spaces; null for null."""
     return f"(trim({text}) = '')"

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from siftgate.functions.casts import lenient_cast
-from siftgate.functions.json_records import count_shapes
 from siftgate.functions.sql import floor_div, is_in, literal, named, one_row_each, struct_of
 from siftgate.operators.gate import gate
 from siftgate.operators.joins import salted_join
-from siftgate.operators.json_lines import IS_BLANK_LINE, field_shapes, kind_of
+from siftgate.operators.json_lines import IS_BLANK_LINE, count_shapes, field_shapes, kind_of
 from siftgate.operators.ordering import number_rows
 from siftgate.operators.rules import PASSED
 from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, ORDER_FIELDS
-from siftgate.sources.scratch import materialize, materialize_and_measure
+from siftgate.sources.scratch import materialize
 
 
 def audit_files(archive: DataFrame, lines_per_bucket: int = 100_000) -> DataFrame:
@@ -92,27 +91,20 @@ def typing_losses(bronze: DataFrame) -> DataFrame:
 
 
 def _fingerprints(archive: DataFrame, lines_per_bucket: int) -> DataFrame:
-    """A 128-bit `fingerprint` of each file's sequence of lines, which no task has to see whole.
+    """A SHA-256 `fingerprint` of each file's sequence of lines, which no task has to see whole.
 
-    Every line is hashed together with its position, so the hashes can be combined in any order. Lines are only
-    shuffled to count their positions in the files whose line numbers have gaps.
+    The lines' digests are hashed in order, in blocks of consecutive positions, and the blocks' digests in turn. So two
+    files have the same fingerprint only if SHA-256 itself collides. Positions are counted, as line numbers have gaps.
     """
 
-    def per_file(lines: DataFrame, position: str) -> DataFrame:
-        halves = f"bit_xor(xxhash64({position}, digest)), bit_xor(xxhash64(digest, {position}))"
-        return lines.groupBy("file_name").agg(
-            *named(
-                landed_at="min(landed_at)",
-                fingerprint=f"array(count(*), {halves})",
-                has_gaps=f"min({position}) <> 1 OR max({position}) <> count(*)",
-                _key_rows="count(*)",
-            )
-        )
+    def chained(order: str) -> str:
+        return f"sha2(array_join(sort_array(collect_list(struct({order}, digest))).digest, ''), 256)"
 
-    digests = archive.selectExpr("file_name", "bigint(line_no)", "landed_at", "md5(line_text) AS digest")
-    files, measured = materialize_and_measure(per_file(digests, "line_no"), with_gaps="count_if(has_gaps)")
-    if measured["with_gaps"]:
-        irregular = salted_join(digests, files.drop("landed_at"), ["file_name"], "left_semi", "has_gaps")
-        counted = number_rows(irregular, "position", ["file_name"], "line_no", floor_div("line_no", lines_per_bucket))
-        files = materialize(files.where("NOT has_gaps").union(per_file(counted, "position")))
-    return files.select("file_name", "landed_at", "fingerprint")
+    digests = archive.selectExpr("file_name", "bigint(line_no)", "landed_at", "sha2(line_text, 256) AS digest")
+    return materialize(
+        number_rows(digests, "position", ["file_name"], "line_no", floor_div("line_no", lines_per_bucket))
+        .groupBy("file_name", *named(block=floor_div("position", lines_per_bucket)))
+        .agg(*named(landed_at="min(landed_at)", digest=chained("position")))
+        .groupBy("file_name")
+        .agg(*named(landed_at="min(landed_at)", fingerprint=chained("block")))
+    )

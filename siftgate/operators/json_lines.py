@@ -1,18 +1,23 @@
-"""Finding out which fields and types JSON lines hold, from the shapes that `count_shapes` reduces them to."""
+"""Finding out which fields and types JSON lines hold, from the few shapes that they come down to."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from siftgate.functions.json_records import count_shapes
+from siftgate.functions.json_records import in_python, read_fields
+from siftgate.functions.json_values import merged, new_decoder, shape_of, type_name
 from siftgate.functions.sql import named
+from siftgate.schemas import ORDER_COLUMNS, SHAPE
 
-IS_BLANK_LINE = r"(if(startswith(line_text, '{'), false, line_text RLIKE r'^[ \t]*+\z'))"
+# File readers drop a byte order mark at the start of a file. Dropping it at the start of any line makes an archived
+# line read like a delivered one, wherever its file was cut or joined.
+UNMARKED_LINE = r"if(startswith(line_text, '\ufeff'), trim(LEADING '\ufeff' FROM line_text), line_text)"
+IS_BLANK_LINE = r"(if(startswith(line_text, '{'), false, line_text RLIKE r'^\ufeff*+[ \t]*+\z'))"
 
-# Spark's names for the types of variants, and its names for the same types as column types. A value that is
-# always null (VOID) or of several kinds (VARIANT) can only be text.
-_TYPE_NAMES = """map('OBJECT', 'struct', 'ARRAY', 'array', 'BIGINT', 'bigint', 'DOUBLE', 'double',
-                     'BOOLEAN', 'boolean', 'STRING', 'string', 'VOID', 'string', 'VARIANT', 'string')"""
+# A field with very many shapes, such as an object keyed by ids, is merged in this many parts first.
+_SHAPE_PARTS = 256
 
 
 def kind_of(shape: str) -> str:
@@ -22,24 +27,51 @@ def kind_of(shape: str) -> str:
                                      WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object' END"""
 
 
-def field_shapes(lines: DataFrame, *by: str) -> DataFrame:
+def count_shapes(rows: DataFrame, *by: str) -> DataFrame:
+    """Count the `lines` of each shape, in Bronze rows or in rows of `line_text`. A stream keeps one row per line.
+
+    `fields` maps each top-level name to the shape of its value. It is null unless the line is one JSON object.
+    """
+
+    @F.arrow_udf("map<string, string>")
+    def members(shapes: pa.Array) -> pa.Array:
+        distinct = shapes.dictionary_encode()
+        records = map(new_decoder(), distinct.dictionary.to_pylist())
+        pairs = [[(name, shape_of(value)) for name, value in record.items()] for record in records]
+        return pa.array(pairs, pa.map_(pa.string(), pa.string())).take(distinct.indices)
+
+    if SHAPE not in rows.columns:
+        lines = rows.select(*by, *named(line_text=UNMARKED_LINE))
+        rows = read_fields(lines, "line_text", ORDER_COLUMNS, shape=SHAPE).select(*by, f"fields.{SHAPE}")
+    counted = rows.withColumn("count", F.expr("1L")) if rows.isStreaming else rows.groupBy(*by, SHAPE).count()
+    return counted.select(*by, members.asNondeterministic()(SHAPE).alias("fields"), *named(lines="count"))
+
+
+def field_shapes(rows: DataFrame, *by: str) -> DataFrame:
     """Partial counts of the `lines` in which a `field_name` has a value of some `shape`."""
-    return count_shapes(lines, *by).selectExpr(*by, "explode(fields) AS (field_name, shape)", "lines")
+    return count_shapes(rows, *by).selectExpr(*by, "explode(fields) AS (field_name, shape)", "lines")
 
 
-def field_types(lines: DataFrame, *by: str) -> DataFrame:
+def field_types(rows: DataFrame, *by: str) -> DataFrame:
     """The merged schema of each group of lines: `column_name`, `actual_type` and the lines that have a value."""
-    return (
-        field_shapes(lines, *by)
-        .groupBy(*by, *named(column_name="field_name"))
-        .agg(*named(actual_type=_merged_type("shape"), value_lines="sum(if(shape = 'null', 0, lines))"))
+    return merged_fields(rows, *by).selectExpr(*by, "field_name AS column_name", "type AS actual_type", "value_lines")
+
+
+def merged_fields(rows: DataFrame, *by: str) -> DataFrame:
+    """Per group and `field_name`: the `shape` and `type` that hold all of its values, and its `value_lines`."""
+    fields = field_shapes(rows, *by).select(
+        "*", *named(value_lines="if(shape = 'null', 0, lines)", part=f"pmod(hash(shape), {_SHAPE_PARTS})")
     )
+    totals = named(shapes="'[' || array_join(collect_set(shape), ',') || ']'", value_lines="sum(value_lines)")
+    for keys in ([*by, "field_name", "part"], [*by, "field_name"]):
+        grouped = fields.groupBy(*keys).agg(*totals).withColumn("merged", _merged_type("shapes"))
+        fields = grouped.select(*keys, "merged.*", "value_lines")
+    return fields
+
 
+def _merged_type(shapes: str) -> Column:
+    def merge(values: list) -> tuple[str, str]:
+        model = merged(values)
+        return shape_of(model), type_name(model)
 
-def _merged_type(shape: str) -> str:
-    """Aggregate: the name of the narrowest Spark type that holds every shape, like `array<struct<a:double>>`."""
-    variant_type = f"""schema_of_variant_agg(coalesce(try_parse_json({shape}), parse_json('""')))"""
-    tokens = rf"regexp_extract_all({variant_type}, r'(?:`(?:[^`]|``)*+`|\w++):|\w++|\S', 0)"
-    unquoted = "replace(substr(token, 2, length(token) - 3), '``', '`') || ':'"
-    renamed = f"coalesce(try_element_at({_TYPE_NAMES}, token), if(startswith(token, '`'), {unquoted}, token))"
-    return f"array_join(transform({tokens}, token -> {renamed}), '')"
+    return in_python(pa.struct({"shape": pa.string(), "type": pa.string()}), merge, shapes)

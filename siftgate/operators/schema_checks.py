@@ -6,9 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from siftgate.functions.json_records import count_shapes
 from siftgate.functions.sql import array_of, is_in, literal, named, one_row_each, struct_of
-from siftgate.operators.json_lines import field_types, kind_of
+from siftgate.operators.json_lines import count_shapes, field_types, kind_of
 from siftgate.schemas import DUPLICATE_FLAG, JSON_KINDS, RAW_TYPES, SHAPE, SILVER_TYPES
 from siftgate.sources.datasets import constant_table
 
@@ -23,7 +22,7 @@ def check_schema(table: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     types = dict.fromkeys(declared) | ({} if from_json else dict(table.dtypes))
     columns = constant_table(table.sparkSession, sorted(types.items()), "column_name string, actual_type string")
     if from_json:
-        sent = field_types(table.select(*named(line_text=SHAPE)).distinct()).drop("value_lines")
+        sent = field_types(table).drop("value_lines")
         columns = columns.union(sent).groupBy("column_name").agg(*named(actual_type="max(actual_type)"))
     return _verdicts(columns, declared)
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from siftgate.functions.casts import lenient_cast
 from siftgate.functions.sql import literal, quoted
 from siftgate.operators.joins import flag_repeats
-from siftgate.schemas import DUPLICATE_FLAG, ORDER_FIELDS, SILVER_LINEAGE, Field
+from siftgate.schemas import DUPLICATE_FLAG, OPTIONAL_LINEAGE, ORDER_FIELDS, SILVER_LINEAGE, Field
 
 
 def conform(
@@ -26,6 +26,11 @@ def conform(
     return raw.selectExpr(*typed, *keep)
 
 
+def full_lineage(bronze: DataFrame) -> list[str]:
+    """The lineage columns that the stored layers keep of these rows."""
+    return [*SILVER_LINEAGE, *(column for column in OPTIONAL_LINEAGE if column in bronze.columns)]
+
+
 def flag_duplicate_ids(orders: DataFrame, within: Sequence[str] = (), among: DataFrame | None = None) -> DataFrame:
     """Flag every copy of an order id that repeats in the rows that agree on `within`. See `flag_repeats`."""
     return flag_repeats(orders, [*within, "order_id"], DUPLICATE_FLAG, among)

@@ -38,7 +38,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_replay_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the ids of newly landed files against the whole history, never missing a replay."""
-    return IdFilter.build(raw_orders(spark, data_dir)).screen(order_texts(order_feed(spark, data_dir), ["order_id"]))
+    return IdFilter.build(raw_orders(spark, data_dir)).screen(order_texts(order_feed(spark, data_dir)))
 
 
 def price_bounds_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,18 @@ BRONZE_LINEAGE = ("_source_file", "_ingestion_ts", "_source_system")
 SILVER_LINEAGE = ("_source_file", "_ingestion_ts")
 DUPLICATE_FLAG = "is_duplicate_order_id"
 
+# Lineage that only some rows have, and then keep through all layers: the full path of their file, their place in it,
+# and the declared fields that were filled from renamed ones.
+SOURCE_PATH = "_source_path"
+LINE_POSITION = "_line_position"
+FILLED_FIELDS = "_filled_fields"
+OPTIONAL_LINEAGE = (SOURCE_PATH, LINE_POSITION, FILLED_FIELDS)
+
+# Columns that say when a job ran, and so differ between runs on the same input.
+CLOCK_COLUMNS = ("_ingestion_ts", "checked_at", "quarantined_at", "metric_date", "created_at")
+
 # Bronze columns for what doesn't fit the business columns: a line that could not be parsed, and a JSON
-# object of the fields that have no column of their own.
+# object of the fields that are not declared.
 MALFORMED_LINE = "_malformed_line"
 OTHER_FIELDS = "_other_fields"
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siftgate.functions.casts import parse_slashed_timestamp
-from siftgate.functions.sql import named
-from siftgate.schemas import BRONZE_LINEAGE, MALFORMED_LINE
-from siftgate.sources.landing import delivery_name, lineage, load_deliveries
+from siftgate.functions.sql import is_blank, named
+from siftgate.schemas import BRONZE_LINEAGE, MALFORMED_LINE, SOURCE_PATH
+from siftgate.sources.landing import lineage, read_lines_after_header
 
 SOURCE_SYSTEM = "wholesale_invoices"
 
@@ -23,22 +23,28 @@ INVOICE_COLUMNS = (
 )
 INVOICE_HEADER = ",".join(INVOICE_COLUMNS)
 
+# A field and the comma after it. In quotes, it may hold commas and doubled quotes.
+_FIELD = r'("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
+
 
 def read_invoice_files(spark: SparkSession, folder: str, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """The Bronze rows of the `*.csv` deliveries in a folder: eight text columns, with lineage.
 
-    In a line with more or fewer fields nobody can tell which is which, so it is kept only as a whole. Spark's
-    reader skips lines of white space, takes the first other line for the header, and fails beyond 20,480 fields.
+    Each file's first line is skipped, as are lines of nothing but spaces. Every other line gives one row. In a line
+    with more or fewer fields nobody can tell which is which, so it is kept only as a whole. Spark's CSV reader is not
+    used, because it drops some of these lines and stops at others.
     """
-    reader = (
-        spark.read.format("csv")
-        .schema(", ".join(f"{name} string" for name in (*INVOICE_COLUMNS, MALFORMED_LINE)))
-        # A parser that skips unused columns would not notice how many fields a line has.
-        .options(header=True, escape='"', columnNameOfCorruptRecord=MALFORMED_LINE, columnPruning=False)
-    )
-    fields = {name: f"if({MALFORMED_LINE} IS NULL, {name}, NULL)" for name in INVOICE_COLUMNS}
-    return load_deliveries(reader, folder, "csv").select(
-        *named(**fields), MALFORMED_LINE, *lineage(delivery_name(), source_system)
+    width = len(INVOICE_COLUMNS)
+    with_quotes = f"regexp_extract_all(line_text || ',', r'{_FIELD}', 1)"
+    cells = f"""if(contains(line_text, '"'), {with_quotes}, split(line_text, ',', {width + 1}))"""
+    is_whole = f"size(cells) = {width}"
+    fields = {name: f"if({is_whole}, {_unquoted(f'cells[{n}]')}, NULL)" for n, name in enumerate(INVOICE_COLUMNS)}
+    fields[MALFORMED_LINE] = f"if({is_whole}, NULL, line_text)"
+    return (
+        read_lines_after_header(spark, folder, "csv")
+        .where(f"NOT {is_blank('line_text')}")
+        .select("*", *named(cells=cells))
+        .select(*named(**fields), *lineage("file_name", source_system), SOURCE_PATH)
     )
 
 
@@ -56,3 +62,9 @@ def invoice_orders(invoices: DataFrame) -> DataFrame:
         "unit_price",
         *BRONZE_LINEAGE,
     )
+
+
+def _unquoted(cell: str) -> str:
+    """A field's content; null if it is empty."""
+    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""CASE WHEN {cell} IN ('', '""') THEN NULL WHEN {cell} LIKE '"%"' THEN {inner} ELSE {cell} END"""

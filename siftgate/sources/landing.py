@@ -9,25 +9,25 @@ An *archive* is a landing folder kept as a table, with one row per line: `file_n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from siftgate.functions.dates import in_period
+from siftgate.functions.dates import in_period, utc_date
 from siftgate.functions.sql import floor_div, literal, named
-from siftgate.operators.joins import salted_join
-from siftgate.sources.scratch import materialize
+from siftgate.operators.joins import KEY_ROWS, count_keys, salted_join
+from siftgate.schemas import LINE_POSITION, SOURCE_PATH
+from siftgate.sources.scratch import locate, materialize, scratch_folder
 
 LINES_PER_PART = 500_000
 
-
-def delivery_name(path: str = "_metadata.file_path") -> str:
-    """The name, without folder, of the delivery that a scanned file belongs to."""
-    folder = f"substring_index(substring_index({path}, '/file_name=', -1), '/', 1)"
-    file = f"substring_index({path}, '/', -1)"
-    # Paths are URL-encoded, and a folder's name has been escaped once before, as a partition value.
-    return f"if(contains({path}, '/file_name='), {_unescaped(folder, times=2)}, {_unescaped(file, times=1)})"
+_PATH = "_metadata.file_path"
+_IS_IN_PARTS = f"contains({_PATH}, '/file_name=')"
 
 
 def lineage(file_name: str, source_system: str) -> list[Column]:
@@ -36,18 +36,43 @@ def lineage(file_name: str, source_system: str) -> list[Column]:
 
 
 def load_deliveries(reader: DataFrameReader, folder: str, extension: str) -> DataFrame:
-    """Scan the deliveries with that extension. A folder without any gives no rows; a missing one is an error."""
+    """Scan the deliveries with that extension. A folder without any gives no rows; a missing one is an error.
+
+    `folder` may stand for many, like `landing/*/orders`.
+    """
     try:
         return reader.load(f"{folder}/*.{extension}", recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return reader.load(folder, recursiveFileLookup=False, pathGlobFilter=f"*.{extension}")
+        return reader.load(folder.partition("/*")[0], recursiveFileLookup=True).limit(0)
 
 
 def read_lines(spark: SparkSession, folder: str, extension: str = "json") -> DataFrame:
-    """The `file_name` and `line_text` of every line in a landing folder."""
-    return _with_file_names(load_deliveries(spark.read.format("text"), folder, extension))
+    """The `line_text` of every line in a landing folder, with the `file_name` and SOURCE_PATH of its delivery."""
+    return _with_deliveries(load_deliveries(spark.read.format("text"), folder, extension))
+
+
+def read_lines_after_header(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """`read_lines` without the first line of each file, whatever that holds. Nothing is shuffled."""
+    lines = _lines_in_splits(spark, folder, extension)
+    return lines.where("split_start > 0 OR in_split > 1").drop("file", "split_start", "in_split")
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, extension: str = "json") -> DataFrame:
+    """`read_lines` with each line's LINE_POSITION in its delivery, from 1. The files are read once, right away.
+
+    Many tasks may share a file. Each numbers the lines of its own split, and the splits before it are added on.
+    """
+    lines = materialize(_lines_in_splits(spark, folder, extension))
+    part = r"try_cast(regexp_extract(file, r'/part=(-?\d+)/[^/]*$', 1) AS bigint)"
+    so_far = f"sum({KEY_ROWS}) OVER (PARTITION BY {SOURCE_PATH} ORDER BY {part}, file, split_start)"
+    splits = count_keys(lines, [SOURCE_PATH, "file", "split_start"]).selectExpr(
+        "file", "split_start", KEY_ROWS, f"{so_far} - {KEY_ROWS} AS lines_before"
+    )
+    return salted_join(lines, materialize(splits), ["file", "split_start"], "inner").selectExpr(
+        "file_name", "line_text", SOURCE_PATH, f"lines_before + in_split AS {LINE_POSITION}"
+    )
 
 
 def watch_lines(
@@ -60,7 +85,7 @@ def watch_lines(
         # By default, a file that keeps an old modification time when it is copied in would be skipped.
         maxFileAge="36500d",
     )
-    return _with_file_names(reader.text(f"{folder}/*.{extension}"))
+    return _with_deliveries(reader.text(f"{folder}/*.{extension}"))
 
 
 def files_landed(archive: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -88,18 +113,64 @@ def restore_files(
             .where("part > first_part")
         )
         lines = lines.union(later_parts.selectExpr(*folders, f"part * {lines_per_part} - 1", literal(header)))
+    _write_lines(lines, folder, folders)
+
+
+def restore_by_date(archive: DataFrame, subfolder: str, lines_per_part: int = LINES_PER_PART) -> str:
+    """Deliver each archived file to `<UTC date on which it landed>/<subfolder>` in a new folder, and return that."""
+    spark = archive.sparkSession
+    staging, landing = scratch_folder(spark), scratch_folder(spark)
+    day = f"string({utc_date('min(landed_at)')})"
+    files = materialize(archive.groupBy("file_name").agg(*named(day=day, _key_rows="count(*)")))
+    lines = archive.select("*", *named(part=floor_div("line_no", lines_per_part)))
+    _write_lines(salted_join(lines, files, ["file_name"], "inner"), staging, ["day", "file_name", "part"])
+    file_system, pattern = locate(spark, f"{staging}/day=*")
+    for written in (status.getPath() for status in file_system.globStatus(pattern)):
+        _, target = locate(spark, f"{landing}/{written.getName().removeprefix('day=')}/{subfolder}")
+        if not (file_system.mkdirs(target.getParent()) and file_system.rename(written, target)):
+            raise OSError(f"Could not deliver {target}.")
+    return landing
+
+
+def _write_lines(lines: DataFrame, folder: str, subfolders: list[str]) -> None:
     (
         lines.repartition("file_name", "part")
-        .sortWithinPartitions(*folders, "line_no")
-        .select(*folders, "line_text")
+        .sortWithinPartitions(*subfolders, "line_no")
+        .select(*subfolders, "line_text")
         .write.mode("append")
-        .partitionBy(*folders)
+        .partitionBy(*subfolders)
         .text(folder)
     )
 
 
-def _with_file_names(text: DataFrame) -> DataFrame:
-    return text.select(*named(file_name=delivery_name(), line_text="make_valid_utf8(value)"))
+def _lines_in_splits(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """`read_lines` with the `file` and `split_start` that each line was read from, and its number `in_split`."""
+
+    @F.arrow_udf("bigint")
+    def number_within_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task reads its splits one after the other, so the lines of a split are a run of equal keys.
+        last_key, last_number = 0, 0
+        for batch in batches:
+            keys, rows = batch.to_numpy(), np.arange(len(batch))
+            run_starts = np.maximum.accumulate(np.where(np.diff(keys, prepend=last_key), rows, -last_number))
+            numbers = rows - run_starts + 1
+            last_key, last_number = keys[-1], numbers[-1]
+            yield pa.array(numbers)
+
+    text = load_deliveries(spark.read.format("text"), folder, extension)
+    lines = _with_deliveries(text, file=_PATH, split_start="_metadata.file_block_start")
+    return lines.withColumn("in_split", number_within_runs.asNondeterministic()(F.xxhash64("file", "split_start")))
+
+
+def _with_deliveries(text: DataFrame, **more: str) -> DataFrame:
+    # Paths are URL-encoded, and the name of a folder of parts has been escaped once before, as a partition value.
+    of_parts = _unescaped(f"substring_index(substring_index({_PATH}, '/file_name=', -1), '/', 1)", times=2)
+    of_file = _unescaped(f"substring_index({_PATH}, '/', -1)", times=1)
+    up_to_parts = _unescaped(f"substring_index({_PATH}, '/file_name=', 1)", times=1)
+    path = {SOURCE_PATH: f"{up_to_parts} || if({_IS_IN_PARTS}, '/' || file_name, '')"}
+    return text.select("value", "_metadata", *named(file_name=f"if({_IS_IN_PARTS}, {of_parts}, {of_file})")).select(
+        "file_name", *named(line_text="make_valid_utf8(value)", **path, **more)
+    )
 
 
 def _unescaped(name: str, times: int) -> str:

@@ -2,47 +2,44 @@
 
 Bronze holds each field as the text that was sent. Converting here would let one file decide how another is
 read: a single quantity of 2.5 would turn every 2 into 2.0. Typing is left to Silver.
+
+All files fit one schema, whatever their fields are: the declared ones have columns, all others lie in OTHER_FIELDS,
+and SHAPE says what kind of value each was. `operators.undeclared` gives the others their merged types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate.functions.casts import parse_text
 from siftgate.functions.json_records import read_fields
-from siftgate.functions.sql import named, quoted
-from siftgate.operators.json_lines import IS_BLANK_LINE
-from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, RAW_TYPES, SHAPE
+from siftgate.functions.sql import is_in, named, quoted
+from siftgate.operators.json_lines import IS_BLANK_LINE, UNMARKED_LINE
+from siftgate.schemas import LINE_POSITION, MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, RAW_TYPES, SHAPE, SOURCE_PATH
 from siftgate.sources.landing import lineage, read_lines
 
 SOURCE_SYSTEM = "retail_orders"
 
-# Keeps the table usable when a producer sends ids as field names. Further fields go to OTHER_FIELDS.
-MAX_FIELD_COLUMNS = 500
+# Some writers send these without quotes, but JSON has no such numbers.
+_NOT_NUMBERS = ("NaN", "Infinity", "-Infinity")
 
 
 def read_order_files(spark: SparkSession, folder: str, source_system: str = SOURCE_SYSTEM) -> DataFrame:
-    """Read the `*.json` deliveries of a folder under one schema, merged over every line of every file.
-
-    Finding that schema takes one pass over the files, which runs right away.
-    """
-    lines = read_lines(spark, folder)
-    return order_records(lines, source_system, [*ORDER_COLUMNS, *_undeclared_columns(lines)])
+    """The Bronze rows of the `*.json` deliveries in a folder."""
+    return order_records(read_lines(spark, folder), source_system)
 
 
-def order_records(
-    lines: DataFrame, source_system: str = SOURCE_SYSTEM, columns: Sequence[str] = ORDER_COLUMNS
-) -> DataFrame:
-    """Bronze rows in one pass, under a schema that never changes: fields beyond `columns` go to OTHER_FIELDS."""
-    return _bronze_rows(lines, read_fields("line_text", columns, OTHER_FIELDS, SHAPE), source_system)
+def order_records(lines: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
+    """One Bronze row per line that is not blank, in one pass. A line's path and position are kept where it has them."""
+    return _bronze_rows(read_fields(_filled(lines), "line_text", ORDER_COLUMNS, OTHER_FIELDS, SHAPE), source_system)
 
 
-def order_texts(lines: DataFrame, names: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """`order_records` with only the fields `names`, for analyses that store no Bronze table."""
-    return _bronze_rows(lines, read_fields("line_text", names), SOURCE_SYSTEM)
+def order_texts(lines: DataFrame) -> DataFrame:
+    """`order_records` with only the declared fields, for analyses that store no Bronze table."""
+    return _bronze_rows(read_fields(_filled(lines), "line_text", ORDER_COLUMNS), SOURCE_SYSTEM)
 
 
 def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES) -> DataFrame:
@@ -53,44 +50,25 @@ def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES)
     """
     sent = {name: f"fields.{quoted(name)}" for name in declared}
     # A string keeps its quotes in these, so that it cannot pass for a number.
-    numbers = {name: parse_text(sent[name], kind) for name, kind in declared.items() if kind != "string"}
+    numbers = {
+        name: f"if({is_in(sent[name], _NOT_NUMBERS)}, NULL, {parse_text(sent[name], kind)})"
+        for name, kind in declared.items()
+        if kind != "string"
+    }
     misfits = ["fields IS NULL", *(f"({quoted(name)} IS NULL AND {sent[name]} IS NOT NULL)" for name in numbers)]
     rescued = named(rescued_line=f"if({' OR '.join(misfits)}, line_text, NULL)", _source_file="file_name")
     return (
-        lines.where(f"NOT {IS_BLANK_LINE}")
-        .withColumn("fields", read_fields("line_text", list(declared), as_json=list(numbers)))
+        read_fields(_filled(lines), "line_text", list(declared), as_json=list(numbers))
         .select("*", *named(**sent | numbers))
         .select(*map(quoted, declared), *rescued)
     )
 
 
-def _undeclared_columns(lines: DataFrame) -> list[str]:
-    """The most common undeclared fields that can have a column of their own.
-
-    A table can't hold odd characters in a column name, nor names that differ only in case. A leading underscore
-    is reserved for the library's own columns.
-    """
-    found = (
-        lines.groupBy(*named(names="json_object_keys(line_text)"))
-        .agg(*named(lines="count(*)"))
-        .selectExpr("explode_outer(names) AS name", "lines")
-        .where(r"name RLIKE r'^[A-Za-z]\w*\z'")
-        .groupBy("name")
-        .agg(*named(lines="sum(lines)"))
-        .orderBy(F.desc("lines"), "name")
-        .take(MAX_FIELD_COLUMNS)
-    )
-    owners = {name: name for name in ORDER_COLUMNS}
-    for name, _ in found:
-        if len(owners) < MAX_FIELD_COLUMNS:
-            owners.setdefault(name.lower(), name)
-    return sorted(set(owners.values()).difference(ORDER_COLUMNS))
+def _filled(lines: DataFrame) -> DataFrame:
+    return lines.where(f"NOT {IS_BLANK_LINE}").withColumn("line_text", F.expr(UNMARKED_LINE))
 
 
-def _bronze_rows(lines: DataFrame, fields: Column, source_system: str) -> DataFrame:
+def _bronze_rows(lines: DataFrame, source_system: str) -> DataFrame:
     malformed = named(**{MALFORMED_LINE: "if(fields IS NULL, line_text, NULL)"})
-    return (
-        lines.where(f"NOT {IS_BLANK_LINE}")
-        .withColumn("fields", fields)
-        .select("fields.*", *malformed, *lineage("file_name", source_system))
-    )
+    place = [column for column in (SOURCE_PATH, LINE_POSITION) if column in lines.columns]
+    return lines.select("fields.*", *malformed, *lineage("file_name", source_system), *place)

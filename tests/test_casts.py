@@ -26,6 +26,7 @@ TIMESTAMPS = {
     "2025-03-10T09:00:00+02": at("2025-03-10T07:00"),
     "\t2025-03-10T09:00 \n": at("2025-03-10T09:00"),
     " 2025-03-10T09:00:00.25Z ": at("2025-03-10T09:00:00.25"),
+    f" 2025-03-10T09:00:00.{'0' * 500}+01:00": at("2025-03-10T08:00"),
     "2024-02-29": at("2024-02-29"),
     "2025-03": at("2025-03-01"),
     "2025": at("2025-01-01"),

@@ -8,11 +8,10 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from siftgate.functions.json_records import MAX_DEPTH
-from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, SHAPE
-from siftgate.sources import order_files
+from siftgate.functions import json_records
+from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, OTHER_FIELDS, SHAPE, SOURCE_PATH
 from siftgate.sources.invoices import INVOICE_HEADER, read_invoice_files
-from siftgate.sources.landing import files_landed, read_lines, restore_files
+from siftgate.sources.landing import files_landed, read_lines, read_numbered_lines, restore_by_date, restore_files
 from siftgate.sources.order_files import declared_records, order_records, read_order_files
 from tests.building import ARCHIVE, archived, at, deliver, line, table
 from tests.comparing import assert_same_rows, records
@@ -78,33 +77,79 @@ def test_a_line_that_is_not_exactly_one_object_is_kept_whole(spark):
         '{"order_id": "raw\ttab"}',
         "null",
         "\N{NO-BREAK SPACE}",
-        '{"a":' * MAX_DEPTH + "[]" + "}" * MAX_DEPTH,
         '{"a":' + "[" * 100_000,
+        *('{"a":' + "[" * 20_000 + inner + "]" * 20_000 + "}" for inner in ("1,", "1 2", '{"b"}', "{1:2}", '"', "01")),
+        '{"a":' + "[" * 20_000 + "]" * 20_000 + "} x",
     ]
     bronze = order_records(lines_of(spark, [*broken, "", " \t"]))
     assert_same_rows(bronze.select("order_id", MALFORMED_LINE), [(None, text) for text in broken])
 
 
+@pytest.mark.parametrize("depth", [5_000, 30_000])
+def test_an_order_keeps_its_fields_however_deep_another_one_nests(spark, depth):
+    deep = '[1.50,{"a\\n":' * depth + "null" + "}]" * depth
+    (row,) = order_records(lines_of(spark, [f'{line("A")[:-1]}, "deep" : {deep}}}'])).collect()
+    assert row[:9] == ("A", "CU-1", "2025-03-10T09:00:00Z", "Fenland", "PR-1", "2", "10.0", "1.0", "paid")
+    assert row[OTHER_FIELDS] == f'{{"deep":{deep}}}' and row[MALFORMED_LINE] is None
+
+
+def test_ordinary_lines_never_reach_python(spark, monkeypatch):
+    def refuse(text):
+        raise RuntimeError("reached Python")
+
+    monkeypatch.setattr(json_records, "new_decoder", lambda: refuse)
+    ordinary = [line("A"), line("B", without=["status"], promo="a, b", gift=True), json.dumps({"quantity": -1e-7})]
+    assert [row.quantity for row in order_records(lines_of(spark, ordinary)).collect()] == ["2", "2", "-1e-07"]
+    with pytest.raises(Exception, match="reached Python"):
+        order_records(lines_of(spark, [line("C", tags=[])])).collect()
+
+
+def test_flat_lines_are_read_alike_by_both_routes(spark):
+    chance = random.Random(1)
+    names = [*ORDER_COLUMNS[:3], "x", "", "a order_id", ",", "}"]
+    strings = ["", "é", "a,", ",", "}", "{", ":", "a:", "null", "order_id", " 1e3 "]
+    values = [*map(json.dumps, strings), "0", "-12", "1.50", "1E+2", "0e0", "true", "false", "null"]
+
+    def flat_line():
+        colon, comma = chance.choice([(":", ","), (": ", ", ")])
+        members = (f'"{chance.choice(names)}"{colon}{chance.choice(values)}' for _ in range(chance.randrange(6)))
+        return "{" + comma.join(members) + "}"
+
+    def read(lines):
+        rows, exact = order_records(lines_of(spark, lines)).collect(), json.JSONDecoder(parse_float=str).decode
+        return [(row[:9], exact(row[OTHER_FIELDS] or "null"), exact(row[SHAPE])) for row in rows]
+
+    lines = [flat_line() for _ in range(3000)]
+    # A leading space sends a line to Python.
+    assert read(lines) == read([f" {text}" for text in lines])
+
+
 def test_files_are_read_under_one_schema_with_lineage(spark, tmp_path):
-    deepest = "[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1)
     files = {
         "mon day.json": [line("A", quantity=2.5)],
-        "100%+.json": [line("B", promo="X", **{"ORDER_ID": 1, "gift note": "hi"}), f'{{"deep":{deepest}}}'],
+        "100%+.json": [line("B", promo="X", **{"ORDER_ID": 1, "gift note": "hi"})],
         "notes.txt": [line("C")],
     }
     deliver(tmp_path, files)
     bronze = read_order_files(spark, str(tmp_path), source_system="shop")
     assert_same_rows(
-        bronze.select("order_id", "quantity", "promo", "deep", OTHER_FIELDS, "_source_file", "_source_system"),
+        bronze.select("order_id", "quantity", OTHER_FIELDS, "_source_file", "_source_system"),
         [
-            ("A", "2.5", None, None, None, "mon day.json", "shop"),
-            ("B", "2", "X", None, '{"ORDER_ID":1,"gift note":"hi"}', "100%+.json", "shop"),
-            (None, None, None, deepest, None, "100%+.json", "shop"),
+            ("A", "2.5", None, "mon day.json", "shop"),
+            ("B", "2", '{"promo":"X","ORDER_ID":1,"gift note":"hi"}', "100%+.json", "shop"),
         ],
     )
+    assert all(row[SOURCE_PATH] == f"file:{tmp_path}/{row['_source_file']}" for row in bronze.collect())
     assert bronze.where("_ingestion_ts IS NULL").isEmpty()
 
 
+def test_a_byte_order_mark_is_read_alike_in_files_and_in_their_archive(spark, tmp_path):
+    marked = ["\N{BYTE ORDER MARK}" + text for text in (line("A"), line("B"), "", "{")]
+    restore_files(lines_of(spark, marked), str(tmp_path))
+    for bronze in (read_order_files(spark, str(tmp_path)), order_records(lines_of(spark, marked))):
+        assert_same_rows(bronze.select("order_id", MALFORMED_LINE), [("A", None), ("B", None), (None, "{")])
+
+
 def test_a_byte_order_mark_windows_line_ends_and_a_wrong_encoding_stop_nothing(spark, tmp_path):
     (tmp_path / "a.json").write_bytes(b'\xef\xbb\xbf{"region":"Moor"}\r\n{"region":"C\xf4te"}\r\n\xff\x00\r\n')
     bronze = read_order_files(spark, str(tmp_path)).select("region", MALFORMED_LINE)
@@ -112,12 +157,11 @@ def test_a_byte_order_mark_windows_line_ends_and_a_wrong_encoding_stop_nothing(s
     assert_same_rows(bronze, [("Moor", None), (f"C{unknown}te", None), (None, f"{unknown}\0")])
 
 
-def test_fields_beyond_the_column_limit_are_still_stored(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(order_files, "MAX_FIELD_COLUMNS", 10)
-    deliver(tmp_path, {"a.json": [line(str(n), common=n, **{f"rare_{n}": n}) for n in range(3)]})
+def test_any_number_of_undeclared_fields_is_stored_in_the_same_way(spark, tmp_path):
+    sent = {str(n): {"common": n, f"rare_{n}": n} for n in range(600)} | {"wide": {f"f{n}": n for n in range(600)}}
+    deliver(tmp_path, {"a.json": [line(order_id, **fields) for order_id, fields in sent.items()]})
     rows = records(read_order_files(spark, str(tmp_path)))
-    others = {row["common"]: json.loads(row[OTHER_FIELDS]) for row in rows}
-    assert others == {str(n): {f"rare_{n}": n} for n in range(3)}
+    assert {row["order_id"]: json.loads(row[OTHER_FIELDS]) for row in rows} == sent
 
 
 def test_an_empty_folder_gives_no_rows_and_a_missing_one_is_an_error(spark, tmp_path):
@@ -129,6 +173,7 @@ def test_an_empty_folder_gives_no_rows_and_a_missing_one_is_an_error(spark, tmp_
 def test_the_declared_schema_rescues_lines_that_do_not_fit(spark):
     fitting = line("A", customer_id=77, unit_price=3, discount_amount=None, extra=[1])
     misfits = [line("B", quantity="2"), line("C", quantity=2.0), line("D", quantity=2**63), line("E", unit_price="")]
+    misfits.append(line("F", unit_price=float("nan")))
     rows = declared_records(lines_of(spark, [fitting, *misfits, "{"]))
     assert_same_rows(
         rows.select("order_id", "customer_id", "quantity", "unit_price", "rescued_line"),
@@ -136,6 +181,7 @@ def test_the_declared_schema_rescues_lines_that_do_not_fit(spark):
             ("A", "77", 2, 3.0, None),
             *((order_id, "CU-1", None, 10.0, text) for order_id, text in zip("BCD", misfits)),
             ("E", "CU-1", 2, None, misfits[3]),
+            ("F", "CU-1", 2, None, misfits[4]),
             (None, None, None, None, "{"),
         ],
     )
@@ -144,7 +190,7 @@ def test_the_declared_schema_rescues_lines_that_do_not_fit(spark):
 def test_restored_files_read_back_as_they_were_archived(spark, tmp_path):
     archive = table(spark, odd_feed(), ARCHIVE)
     restore_files(archive, str(tmp_path), lines_per_part=2)
-    assert_same_rows(read_lines(spark, str(tmp_path)), archive.select("file_name", "line_text"))
+    assert_same_rows(read_lines(spark, str(tmp_path)).drop(SOURCE_PATH), archive.select("file_name", "line_text"))
 
 
 def test_a_csv_file_restored_in_parts_loses_only_its_header(spark, tmp_path):
@@ -158,3 +204,33 @@ def test_a_file_lands_whole_with_its_earliest_line(spark):
     rows = [*archived({"a.json": ["1"]}, "2025-07-01"), *archived({"a.json": ["2"], "b.json": ["3"]}, "2025-07-09", 2)]
     early = files_landed(table(spark, rows, ARCHIVE), end=at("2025-07-09"))
     assert_same_rows(early.select("line_text"), [("1",), ("2",)])
+
+
+@pytest.fixture(scope="module")
+def splitting_spark(spark):
+    """A session in which many tasks share one small file, and hand its lines to Python a few at a time."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
+def test_a_csv_file_loses_exactly_its_first_line_and_its_blank_ones(splitting_spark, tmp_path):
+    invoices = [f"I{number},S,cup,1,3/14/2025 9:05,1,C,Norway" for number in range(500)]
+    malformed = ["\t", "x," * 21_000, '"x",' * 21_000, 'I,S,"seven, not eight",1,1,C,Norway']
+    files = {"a.csv": [INVOICE_HEADER, *invoices[2:], "", "  ", *malformed], "b.csv": ["", invoices[0]]}
+    deliver(tmp_path, files | {"c.csv": [INVOICE_HEADER, invoices[1]]})
+    assert_same_rows(
+        read_invoice_files(splitting_spark, str(tmp_path)).select("invoice_no", MALFORMED_LINE),
+        [*((f"I{number}", None) for number in range(500)), *((None, text) for text in malformed)],
+    )
+
+
+def test_lines_know_their_position_across_splits_and_parts(splitting_spark, tmp_path):
+    texts = [str(number) if number % 9 else "" for number in range(1, 3000)]
+    deliver(tmp_path, {"a.json": texts, "b.json": texts[:5]})
+    archive = table(splitting_spark, archived({"a.json": texts, "b.json": texts[:5]}, step=3), ARCHIVE)
+    for folder in (str(tmp_path), f"{restore_by_date(archive, 'orders', lines_per_part=700)}/*/orders"):
+        lines = read_numbered_lines(splitting_spark, folder).select("_line_position", "line_text")
+        assert_same_rows(lines, [*enumerate(texts, 1), *enumerate(texts[:5], 1)])

@@ -95,3 +95,9 @@ def test_a_table_is_checked_by_exact_names_and_types(spark):
             ("Renamed", "schema_extra_column", "WARN", "int", None),
         ],
     )
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_nested_names_that_differ_in_case_stay_apart_in_either_line_order(spark, order):
+    lines = table(spark, archived({"a.json": ['{"m":{"a":1}}', '{"m":{"A":2}}'][::order]}), ARCHIVE)
+    assert_same_rows(field_types(lines), [("m", "struct<A:bigint,a:bigint>", 2)])
