@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from siftgate.functions.money import is_finite
 from siftgate.functions.sql import let, literal, named, struct_of
 from siftgate.operators.joins import salted_join
-from siftgate.sources.scratch import materialize, materialize_and_measure
+from siftgate.sources.scratch import LoopScratch, materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,9 @@ def _clip_within_rows(histogram: DataFrame, clipping: Clipping) -> DataFrame:
 
 
 def _clip_across_tasks(histogram: DataFrame, clipping: Clipping) -> DataFrame:
-    finished = []
+    finished, scratch = [], LoopScratch()
     for rounds in count():
-        kept = materialize(histogram)
+        kept = scratch.replace(histogram)
         means = kept.groupBy("product_id").agg(
             *named(mean_price="sum(price * copies) / sum(copies)", _key_rows="count(*)")
         )

@@ -28,9 +28,6 @@ ENFORCED = frozenset(
     | {("quantity", "MIN"), ("discount_amount", "MIN"), ("status", "ONE_OF"), ("order_id", "UNIQUE")}
 )
 
-# A longer list of values or patterns describes the data, but is not a rule that anyone would maintain.
-MAX_CHOICES = 20
-
 _SPEC_COLUMNS = """rule_id bigint, reason_code string, column_name string, rule_kind string, bound double,
                    allowed array<string>, other_column string, pattern string, severity string"""
 _CODE_PREFIXES = {
@@ -118,7 +115,7 @@ def _candidates(orders: DataFrame, total: int, tolerance: float) -> Iterator[Rul
 
 
 def _few_that_cover(orders: DataFrame, texts: Mapping[str, str], total: int, tolerance: float) -> dict[str, list[str]]:
-    """For each named expression whose common values are few and cover nearly all rows, those values."""
+    """For each named expression whose common values cover nearly all rows, those values."""
     if not texts:
         return {}
     # Only one value in so many can have this share, which bounds what is collected.
@@ -135,11 +132,7 @@ def _few_that_cover(orders: DataFrame, texts: Mapping[str, str], total: int, tol
         covered[name] += copies
         if value is not None:
             values[name].append(value)
-    return {
-        name: sorted(values[name])
-        for name in texts
-        if 0 < len(values[name]) <= MAX_CHOICES and covered[name] >= (1 - tolerance) * total
-    }
+    return {name: sorted(values[name]) for name in texts if values[name] and covered[name] >= (1 - tolerance) * total}
 
 
 def _dependencies(orders: DataFrame, pairs: Sequence[tuple[str, str]], tolerance: float) -> list[Row]:

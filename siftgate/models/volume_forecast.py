@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,19 +11,22 @@ from siftgate.functions.dates import utc_date
 from siftgate.functions.sql import floor_div, literal, named
 
 LEVEL_WEEKS = 5
+MEAN_WEIGHT = 0.05
 
 
 def forecast_daily_rows(orders: DataFrame, train_from: date, train_to: date, horizon_days: int = 28) -> DataFrame:
     """Actual and expected rows per producer and order date, for the `horizon_days` after `train_to`.
 
-    A week's total follows a straight line, and each weekday takes its usual share of it. The line's slope and
-    its level over the last weeks are medians, so a sale or an outage in the training dates does not bend it.
-    After the first aggregation a producer has one row per calendar day.
+    A week's total follows a straight line, and each weekday takes its usual share of it. The line's slope is a median
+    over all weeks and its level one over the last, so a sale or an outage in the training dates does not bend it.
+    Weeks are counted back from `train_to`; if the first is short, its total is scaled up by its weekdays' shares.
+    The result is drawn slightly towards the mean of all training dates, so a producer that has paused is not written
+    off. After the first aggregation a producer has one row per calendar day.
     """
-    weeks = ((train_to - train_from).days + 1) // 7
-    if weeks < 1:
+    n_days = (train_to - train_from).days + 1
+    if n_days < 7:
         raise ValueError("The forecast needs at least seven training dates.")
-    first, last = train_to - timedelta(weeks * 7 - 1), train_to + timedelta(horizon_days)
+    last = train_to + timedelta(horizon_days)
     # As a filter this would be pushed below the counting, and parse every time again.
     in_range = f"order_date BETWEEN {literal(train_from)} AND {literal(last)}"
     calendar = (
@@ -31,7 +35,7 @@ def forecast_daily_rows(orders: DataFrame, train_from: date, train_to: date, hor
         .groupBy("_source_system")
         .agg(*named(counts=f"map_from_entries(collect_list(if({in_range}, struct(order_date, actual_rows), NULL)))"))
         .where(f"array_min(map_keys(counts)) <= {literal(train_to)}")
-        .selectExpr("*", f"explode(sequence({literal(first)}, {literal(last)})) AS order_date")
+        .selectExpr("*", f"explode(sequence({literal(train_from)}, {literal(last)})) AS order_date")
         .selectExpr(
             "_source_system",
             "order_date",
@@ -40,14 +44,18 @@ def forecast_daily_rows(orders: DataFrame, train_from: date, train_to: date, hor
         )
     )
     producer = "PARTITION BY _source_system"
-    span = max(weeks // 2, 1)
+    span = max(math.ceil(n_days / 7) // 2, 1)
+    trend = "greatest((level - slope * weeks_ago) * weekday_share, 0)"
     steps = {
-        "week_rows": f"if(weeks_ago >= 0, sum(actual_rows) OVER ({producer}, weeks_ago), NULL)",
-        "weekday_share": f"avg(try_divide(actual_rows, week_rows)) OVER ({producer}, weekday(order_date))",
+        "known_rows": "if(weeks_ago >= 0, actual_rows, NULL)",
+        "weekday_mean": f"avg(known_rows) OVER ({producer}, weekday(order_date))",
+        "weekday_share": f"weekday_mean / sum(if(weeks_ago = 0, weekday_mean, 0)) OVER ({producer})",
+        "week_share": f"sum(weekday_share) OVER ({producer}, weeks_ago)",
+        "week_rows": f"try_divide(sum(known_rows) OVER ({producer}, weeks_ago), week_share)",
         "growth": f"(week_rows - lag(week_rows, {7 * span}) OVER ({producer} ORDER BY order_date)) / {span}",
         "slope": f"coalesce(median(growth) OVER ({producer}), 0)",
         "level": f"median(if(weeks_ago < {LEVEL_WEEKS}, week_rows + slope * weeks_ago, NULL)) OVER ({producer})",
-        "expected_rows": "greatest((level - slope * weeks_ago) * weekday_share, 0)",
+        "expected_rows": f"(1 - {MEAN_WEIGHT}D) * {trend} + {MEAN_WEIGHT}D * weekday_mean",
     }
     for name, expression in steps.items():
         calendar = calendar.selectExpr("*", f"{expression} AS {name}")

@@ -199,3 +199,23 @@ def test_suggested_rules_pass_new_usual_orders_and_catch_faulty_ones(spark):
     for code, row in faulty.items():
         assert code in fired.pop(row["order_id"])
     assert sum(map(bool, fired.values())) <= 0.025 * len(fired)
+
+
+@pytest.mark.parametrize("n_regions", [21, 48])
+def test_a_column_gets_its_rule_however_many_values_it_has(spark, n_regions):
+    regions = [f"R{number}" for number in range(n_regions)]
+    events = [event(f"SO-{number}", region=regions[number % n_regions]) for number in range(10 * n_regions)]
+    rules = suggest_rules(gated(spark, events), "orders", columns=["region"])
+    assert rules.where("reason_code = 'UNKNOWN_REGION'").first().allowed == sorted(regions)
+
+
+def test_the_first_training_dates_count_in_the_forecast(spark):
+    def forecast(first_day_rows):
+        days = [f"2025-01-{day:02}" for day in range(2, 21)] + ["2025-01-01"] * first_day_rows
+        events = [event("A", order_ts=day) for day in days] + [event("A", order_ts="2025-01-01", _source_system="once")]
+        rows = forecast_daily_rows(gated(spark, events), date(2025, 1, 1), date(2025, 1, 20))
+        return dict(rows.groupBy("_source_system").sum("expected_rows").collect())
+
+    even, uneven = forecast(1), forecast(3)
+    assert even["shop"] == pytest.approx(28) and uneven["shop"] != pytest.approx(28)
+    assert even["once"] > 0
