@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftgate.plans.catalog import set_up_catalog
 from siftgate.plans.reports import daily_trend, quality_trend, region_ranking
+from siftgate.plans.review import stored_table
 from siftgate.plans.stages import STAGES, Retries, resume_run, run_stages
 from siftgate.queries.index import QUERIES
 from siftgate.session import create_session
@@ -25,6 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(_run(_warehouse(spark, options), options))
         case "report":
             _deliver(REPORTS[options.name](_warehouse(spark, options)), options)
+        case "tables":
+            print(*_warehouse(spark, options).list_tables(), sep="\n")
+        case "show":
+            _deliver(stored_table(_warehouse(spark, options), options.name), options)
         case "query":
             _deliver(QUERIES[options.name](spark, options.tables), options)
 
@@ -77,6 +82,11 @@ def _parser() -> ArgumentParser:
     report = commands.add_parser("report", parents=[storage, result], help="report on the stored tables")
     report.add_argument("name", choices=REPORTS)
 
+    commands.add_parser("tables", parents=[storage], help="list the stored tables")
+
+    show = commands.add_parser("show", parents=[storage, result], help="show a stored table")
+    show.add_argument("name", help="such as quarantine_orders, quality_metrics_summary or gold_revenue_by_region")
+
     query = commands.add_parser("query", parents=[result], help="run an audit, model or other query")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("--tables", required=True, help="folder that holds the input tables as <name>.parquet")

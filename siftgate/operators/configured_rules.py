@@ -25,12 +25,13 @@ from pyspark.sql import types as T
 from siftgate.functions.money import is_finite, total_money
 from siftgate.functions.sql import is_in, literal, named, one_row_each, quoted, struct_of
 from siftgate.operators.joins import flag_repeats, salted_join
-from siftgate.operators.rules import PASSED, Rule, apply_rules, fired_codes
+from siftgate.operators.rules import PASSED, Rule, fired_codes
 from siftgate.sources.datasets import constant_table
 
 # Every rule becomes part of the query plan, so a table with more than this is a mistake.
 MAX_RULES = 10_000
 
+_STATUS = "if(size(failure_codes) = 0, 'PASS', 'FAIL')"
 _TIMESTAMP = (T.TimestampType, T.TimestampNTZType)
 # The types of column that each kind of rule applies to, and the parameter that it needs.
 _KINDS = {
@@ -95,14 +96,19 @@ def unusable_rules(spark: SparkSession, specs: Sequence[RuleSpec], schema: T.Str
 
 def judge(rows: DataFrame, specs: Sequence[RuleSpec]) -> DataFrame:
     """Add the `warning_codes` of the WARN rules, and the `reason_codes` and `quality_status` of the FAIL rules."""
+    verdicts = named(reason_codes="failure_codes", warning_codes="warning_codes", quality_status=_STATUS)
+    return with_fired_codes(rows, specs).select(*map(quoted, rows.columns), *verdicts)
+
+
+def with_fired_codes(rows: DataFrame, specs: Sequence[RuleSpec]) -> DataFrame:
+    """Add the `failure_codes` and `warning_codes` of the rules that fire, each in rule order."""
     prepared, conditions = _compile(rows, specs)
     failing, warning = (
         [Rule(spec.reason_code, condition) for spec, condition in zip(specs, conditions) if spec.severity == severity]
         for severity in ("FAIL", "WARN")
     )
-    return apply_rules(prepared, failing).select(
-        *map(quoted, rows.columns), "reason_codes", *named(warning_codes=fired_codes(warning)), "quality_status"
-    )
+    codes = named(failure_codes=fired_codes(failing), warning_codes=fired_codes(warning))
+    return prepared.select(*map(quoted, rows.columns), *codes)
 
 
 def rule_impact(judged: DataFrame, specs: Sequence[RuleSpec]) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from siftgate.functions.dates import MICROS_PER_HOUR, micros_between, time_slot, utc_date
 from siftgate.functions.sql import is_missing, named
 from siftgate.operators.gate import row_gate
-from siftgate.operators.joins import salted_join
+from siftgate.operators.joins import salted_join, salted_pairs
 from siftgate.operators.ordering import accumulate
 from siftgate.operators.rules import FAILED, PASSED
 from siftgate.schemas import DUPLICATE_FLAG
@@ -79,17 +81,19 @@ def daily_backlog(judged: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def match_fixes(failures: DataFrame, fixes: DataFrame, within_hours: int = 168) -> DataFrame:
+def match_fixes(
+    failures: DataFrame, fixes: DataFrame, within_hours: int = 168, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Pair each failing row with the fixes for its id that were sent at most `within_hours` after its ingestion.
 
     The join is also on a slot of time, so an id that fails all year only meets the fixes sent near each failure.
+    A storm of failures, of fixes or of both under one id is spread over many tasks.
     """
     slot_seconds = within_hours * 3_600
     sent_in = time_slot("sent_at", slot_seconds)
-    return salted_join(
+    return salted_pairs(
         failures.where(HAS_ORDER_ID).select("*", *named(slot=time_slot("_ingestion_ts", slot_seconds))),
         fixes.selectExpr("*", f"explode(array({sent_in} - 1, {sent_in})) AS slot"),
-        ["order_id", "slot"],
-        "inner",
+        ["order_id", "slot", *also_on],
         f"{micros_between('_ingestion_ts', 'sent_at')} BETWEEN 0 AND {within_hours * MICROS_PER_HOUR}",
     ).drop("slot")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from siftgate.functions.money import round_cents
 from siftgate.functions.sql import is_in, is_missing, named, quoted
-from siftgate.operators.rules import Rule, any_fires, apply_rules, fired_codes
+from siftgate.operators.rules import Rule, any_fires, apply_rules, approved, fired_codes
 from siftgate.operators.silver import conform, flag_duplicate_ids
 from siftgate.schemas import DUPLICATE_FLAG, SILVER_LINEAGE
 
@@ -56,6 +56,13 @@ def gate(bronze: DataFrame, keep: Sequence[str] = SILVER_LINEAGE, within: Sequen
     )
 
 
+def passing_orders(bronze: DataFrame, keep: Sequence[str] = SILVER_LINEAGE) -> DataFrame:
+    """The approved rows of `gate`. Faulty rows leave before the join that finds repeated ids, yet their ids count."""
+    faultless = approved(row_gate(bronze, keep)).drop("reason_codes", "quality_status", "order_amount")
+    unique = flag_duplicate_ids(faultless, among=conform(bronze, keep=[])).where(f"NOT {DUPLICATE_FLAG}")
+    return check_orders(unique, rules=[])
+
+
 def row_gate(bronze: DataFrame, keep: Sequence[str] = SILVER_LINEAGE) -> DataFrame:
     """Like `gate` without the duplicate rule: it needs no shuffle, and works on streams."""
     typed = conform(bronze, keep)

@@ -41,27 +41,30 @@ def salted_join(
     how: str = "left",
     condition: str = "true",
     rows_per_shard: int = ROWS_PER_SHARD,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Like `null_safe_join`, but the rows of each hot key of `rows` are spread over many tasks.
 
     A key gets one shard per `rows_per_shard` rows, and its rows in `other` are repeated for each shard. So
     ordinary keys are not repeated at all. If `other` is an aggregate of `rows` that carries `KEY_ROWS`, the
-    pass that counts the keys is saved; it must then include the hot keys, so filter it after the join.
+    pass that counts the keys is saved; it must then include the hot keys, so filter it after the join. The same
+    goes for `counts`, a table of keys and `KEY_ROWS` that is at hand anyway.
 
     A row's shard follows from the partition that it comes from. That also separates identical rows, and unlike
     a random salt it is the same when a lost task is run again.
     """
     counted = KEY_ROWS in other.columns
+    if counts is None:
+        counts = other if counted else count_keys(rows, keys)
     hot_keys = F.broadcast(
-        (other if counted else count_keys(rows, keys))
-        .where(f"{KEY_ROWS} > {rows_per_shard}")
+        counts.where(f"{KEY_ROWS} > {rows_per_shard}")
         .select(KEY_ROWS, *map(quoted, keys))
         .orderBy(KEY_ROWS, *map(quoted, keys), ascending=False)
         .limit(MAX_HOT_KEYS)
     )
     if not counted:
         other = null_safe_join(other, hot_keys, keys, "left")
-    shards = f"int(least(ceil(coalesce({KEY_ROWS}, 1) / {rows_per_shard}), {MAX_SHARDS}))"
+    shards = _shards(f"coalesce({KEY_ROWS}, 1)", rows_per_shard)
     spread = null_safe_join(rows, hot_keys, keys, "left").selectExpr(
         f"* EXCEPT ({KEY_ROWS})", f"pmod(spark_partition_id(), {shards}) AS _shard"
     )
@@ -69,6 +72,42 @@ def salted_join(
     return null_safe_join(spread, repeated, keys, how, f"_shard = _copy AND ({condition})").drop("_shard", "_copy")
 
 
+def salted_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str = "true", rows_per_shard: int = 1_000
+) -> DataFrame:
+    """An inner `null_safe_join` for keys that may be hot on either side, or on both.
+
+    Each side cuts a hot key's rows into shards, and repeats them for each shard of the other side. So every two shards
+    meet once, and each such meeting can go to another task.
+    """
+    sizes = (
+        left.select(*map(quoted, keys), *named(_is_left="true"))
+        .union(right.select(*map(quoted, keys), F.lit(False)))
+        .groupBy(*map(quoted, keys))
+        .agg(*named(_left_rows="count_if(_is_left)", _right_rows="count_if(NOT _is_left)"))
+        .where(f"greatest(_left_rows, _right_rows) > {rows_per_shard}")
+    )
+    hottest = sizes.orderBy(F.expr("_left_rows + _right_rows"), *map(quoted, keys), ascending=False).limit(MAX_HOT_KEYS)
+    shards = {side: _shards(f"greatest(_{side}_rows, 1)", rows_per_shard) for side in ("left", "right")}
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salt = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+        return null_safe_join(rows, F.broadcast(hottest), keys, "left").selectExpr(
+            "* EXCEPT (_left_rows, _right_rows)",
+            f"int(pmod({salt}, {shards[own]})) AS _{own}_shard",
+            f"explode(sequence(0, {shards[other]} - 1)) AS _{other}_shard",
+        )
+
+    cell = ["_left_shard", "_right_shard"]
+    sides = spread(left, "left", "right"), spread(right, "right", "left")
+    return null_safe_join(*sides, [*keys, *cell], "inner", condition).drop(*cell)
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame | None:
+    """`rows` marked for a broadcast, or None if there are more than `max_rows`. At most that many are read."""
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else None
+
+
 def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str, among: DataFrame | None = None) -> DataFrame:
     """Add the column `flag`: true on every row whose key occurs more than once, null being equal to null.
 
@@ -86,3 +125,7 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str, among: DataFra
     )
     joined = salted_join(rows, repeated, keys)
     return joined.selectExpr("* EXCEPT (_repeated)", f"_repeated IS NOT NULL AS {quoted(flag)}")
+
+
+def _shards(rows: str, rows_per_shard: int) -> str:
+    return f"int(least(ceil({rows} / {rows_per_shard}), {MAX_SHARDS}))"

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.functions.casts import parse_slashed_timestamp
-from siftgate.functions.dates import MICROS_PER_HOUR, micros_between
+from siftgate.functions.dates import micros_between
 from siftgate.functions.sql import is_in, named
 from siftgate.operators.gate import ORDER_STATUSES, check_orders
 from siftgate.operators.rules import Rule, any_fires, fired_codes
 from siftgate.operators.silver import conform, flag_duplicate_ids
 from siftgate.schemas import ORDER_COLUMNS, SILVER_LINEAGE
 
-# A time in an undeclared format is only believed if it lies at most this long before the row's ingestion.
-MAX_DELAY_HOURS = 45 * 24
-
 
 @dataclass(frozen=True)
 class Repair:
@@ -29,29 +27,32 @@ class Repair:
     value: str
 
 
-def _if_plausible(instant: str) -> str:
-    delay = micros_between(instant, "_ingestion_ts")
-    return f"if({delay} BETWEEN 0 AND {MAX_DELAY_HOURS * MICROS_PER_HOUR}, {instant}, NULL)"
-
-
-def _unless_ambiguous(one: str, other: str) -> str:
-    return f"if({one} <> {other}, NULL, coalesce({one}, {other}))"
+def order_repairs(day_first: bool | None = None, max_delay: timedelta = timedelta(days=45)) -> list[Repair]:
+    """Repairs for times in undeclared formats and for misspelt statuses.
 
+    `day_first` says how the producer writes dates with slashes. If that is unknown, a date is only repaired where it
+    has a single valid reading. A repaired time must also lie at most `max_delay` before the row's ingestion; that can
+    refuse a reading, but never chooses between two.
+    """
 
-_STATUS = "upper(trim(status))"
-_IS_KNOWN_STATUS = is_in(_STATUS, ORDER_STATUSES)
-_EPOCH = r"timestamp_seconds(bigint(if(order_ts RLIKE r'^\d{10}\z', order_ts, NULL)))"
-_SLASHED = [_if_plausible(parse_slashed_timestamp("order_ts", day_first)) for day_first in (True, False)]
+    def if_plausible(instant: str) -> str:
+        delay = micros_between(instant, "_ingestion_ts")
+        return f"if({delay} BETWEEN 0 AND {max_delay // timedelta(microseconds=1)}, {instant}, NULL)"
 
-ORDER_REPAIRS = (
-    Repair("EPOCH_ORDER_TS", "order_ts", f"if(octet_length(order_ts) = 10, {_if_plausible(_EPOCH)}, NULL)"),
-    Repair("SLASHED_ORDER_TS", "order_ts", f"if(contains(order_ts, '/'), {_unless_ambiguous(*_SLASHED)}, NULL)"),
-    Repair("PADDED_STATUS", "status", f"if(contains(status, ' ') AND {_IS_KNOWN_STATUS}, {_STATUS}, NULL)"),
-    Repair("STATUS_SPELLING", "status", f"if({_STATUS} = 'CANCELED', 'CANCELLED', NULL)"),
-)
+    one, other = (parse_slashed_timestamp("order_ts", order) for order in (True, False))
+    slashed = {True: one, False: other, None: f"if({one} <> {other}, NULL, coalesce({one}, {other}))"}[day_first]
+    epoch = r"timestamp_seconds(bigint(if(order_ts RLIKE r'^\d{10}\z', order_ts, NULL)))"
+    status = "upper(trim(status))"
+    is_padded = f"contains(status, ' ') AND {is_in(status, ORDER_STATUSES)}"
+    return [
+        Repair("EPOCH_ORDER_TS", "order_ts", f"if(octet_length(order_ts) = 10, {if_plausible(epoch)}, NULL)"),
+        Repair("SLASHED_ORDER_TS", "order_ts", f"if(contains(order_ts, '/'), {if_plausible(slashed)}, NULL)"),
+        Repair("PADDED_STATUS", "status", f"if({is_padded}, {status}, NULL)"),
+        Repair("STATUS_SPELLING", "status", f"if({status} = 'CANCELED', 'CANCELLED', NULL)"),
+    ]
 
 
-def repair_orders(bronze: DataFrame, repairs: Sequence[Repair] = ORDER_REPAIRS) -> DataFrame:
+def repair_orders(bronze: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
     """The rows that a repair applies to, repaired and judged anew. `repairs` lists what was done to each.
 
     Only these rows are typed and joined. Their ids are still counted among all rows, so no repeat is released.

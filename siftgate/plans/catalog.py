@@ -11,7 +11,8 @@ from siftgate.operators.gold import daily_volume, region_revenue
 from siftgate.operators.metrics import run_metrics
 from siftgate.operators.rules import approved, quarantined
 from siftgate.operators.schema_checks import check_layers
-from siftgate.operators.silver import standardize
+from siftgate.operators.silver import full_lineage, standardize
+from siftgate.schemas import SOURCE_PATH
 from siftgate.sources.datasets import constant_table
 from siftgate.sources.order_files import order_records
 from siftgate.sources.warehouse import CatalogWarehouse
@@ -19,8 +20,8 @@ from siftgate.sources.warehouse import CatalogWarehouse
 
 def layer_schemas(spark: SparkSession) -> dict[str, StructType]:
     """The schema of each layer table, taken from the operators that fill it, so the two cannot drift apart."""
-    bronze = order_records(constant_table(spark, [], "file_name string, line_text string"))
-    silver = standardize(bronze)
+    bronze = order_records(constant_table(spark, [], f"file_name string, line_text string, {SOURCE_PATH} string"))
+    silver = standardize(bronze, full_lineage(bronze))
     judged = check_orders(silver)
     checks = check_layers(bronze, silver)
     layers = {

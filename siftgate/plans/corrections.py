@@ -1,46 +1,77 @@
-"""Applying producers' corrections to the stored approved orders and to the quarantine."""
+"""Applying corrections to the stored approved orders and to the quarantine."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siftgate import tables
-from siftgate.functions.dates import utc_month
-from siftgate.functions.sql import named
+from siftgate.functions.dates import utc_date
+from siftgate.functions.sql import array_of, literal, named, quoted
 from siftgate.operators.fixes import ACCEPTED, DELETES, REJECTED, fix_outcomes, winning_fixes
 from siftgate.operators.joins import salted_join
-from siftgate.operators.rules import quarantined
+from siftgate.operators.rules import approved, quarantined
+from siftgate.plans.incremental_gate import BY_ORDER_ID
 from siftgate.session import run_together
-from siftgate.sources.scratch import materialize
+from siftgate.sources.revisions import KEY, Layout, RevisableTable, nullable_key
+from siftgate.sources.scratch import borrowed_folder, materialize, materialize_and_measure
 from siftgate.sources.warehouse import CatalogWarehouse
 
+_ONE_PER_ORDER = Layout(key=nullable_key("order_id"))
+_WINNER = "order_id string, _sent_at timestamp, _fix_id bigint, _outcome string, _had_order boolean"
+_OUTCOME = f"CASE WHEN {DELETES} THEN 'DELETED' WHEN {ACCEPTED} THEN 'REPLACED' ELSE 'REJECTED' END"
+
 
-def store_by_month(warehouse: CatalogWarehouse, orders: DataFrame) -> None:
-    """Overwrite the approved table in partitions by month, so that a merge rewrites only the months it touches."""
-    warehouse.overwrite(tables.APPROVED, _with_month(orders), partition_by=["order_month"])
+def store_revisable(warehouse: CatalogWarehouse, orders: DataFrame) -> None:
+    """Store approved orders in a new warehouse, in the form that the first merge would otherwise convert them to."""
+    RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, orders.schema, "full load").revise(orders)
 
 
 def merge_fixes(warehouse: CatalogWarehouse, fixes: DataFrame, run_id: str) -> None:
-    """Update, insert and delete approved orders by their winning fix, and quarantine the fixes that fail the gate.
+    """Update, insert and delete approved orders by their winning fix, and quarantine the winners that fail the gate.
+
+    Fixes may come in any order and any number of times. The table of winning fixes remembers each order's latest, and
+    the order as it was before any: an older fix is ignored, and a rejected winner brings that order back. A changed row
+    records its `fix_id` and `change_kind`. Only the fixes are shuffled, and only the changed orders are written.
 
-    A changed row records its `fix_id` and `change_kind`. A fix that a row already carries is skipped, so the job
-    can be given all fixes ever received, on every run.
+    A full run replaces the approved table and so takes all fixes back; they can then be merged again.
     """
-    winners = materialize(winning_fixes(fixes))
-    target = warehouse.read(tables.APPROVED)
-    applied = "fix_id" if "fix_id" in target.columns else "NULL"
-    changes = (
-        winners.where(ACCEPTED)
-        .join(target.selectExpr("order_id", f"{applied} AS applied_fix", "true AS stored"), "order_id", "left")
-        .where("fix_id IS DISTINCT FROM applied_fix")
-        .select("*", *named(change_kind="if(stored, 'UPDATED', 'INSERTED')"))
-    )
-    rows = _shaped_like(target, changes, "fix_id", "change_kind")
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.merge(tables.APPROVED, rows, ["order_id"], delete=winners.where(DELETES)),
-        lambda: warehouse.overwrite(tables.REJECTED_FIXES, quarantined(winners.where(REJECTED), run_id)),
-    )
+    spark = warehouse.spark
+    with borrowed_folder(spark) as for_winners, borrowed_folder(spark) as for_news:
+        winners = materialize(winning_fixes(fixes).select("*", *named(_key=_ONE_PER_ORDER.key)), for_winners)
+        replacements = winners.selectExpr(f"* EXCEPT (fix_kind, {KEY})", "'' AS change_kind")
+        # The winners are stored last. Until they are, another attempt has the same name, and replaces this one.
+        ledger = RevisableTable(warehouse, tables.WINNING_FIXES, _ONE_PER_ORDER, StructType.fromDDL(_WINNER), _unique())
+        change = f"fixes after {ledger.notes.get('change')}"
+        target = RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, replacements.schema, change)
+        if ledger.notes.get("target", target.notes["generation"]) != target.notes["generation"]:
+            ledger.start_anew(StructType.fromDDL(_WINNER))
+            return merge_fixes(warehouse, fixes, run_id)
+        news, found = materialize_and_measure(_news(winners, target, ledger), for_news, rows="count(*)")
+        if not found["rows"] and not target.is_repeat and "change" in ledger.notes:
+            return
+
+        refused = quarantined(news.where("_outcome = 'REJECTED'").select("fix.*"), run_id)
+        rejected = RevisableTable(warehouse, tables.REJECTED_FIXES, _ONE_PER_ORDER, refused.schema, change)
+        restored = news.where("_outcome = 'REJECTED' AND original IS NOT NULL").select("original.*")
+        replaced = news.where("_outcome = 'REPLACED'").select(
+            "fix.*", *named(change_kind="if(original IS NULL, 'INSERTED', 'UPDATED')")
+        )
+        run_together(
+            spark,
+            lambda: target.revise(replaced.drop("fix_kind").unionByName(restored, allowMissingColumns=True), news),
+            lambda: rejected.revise(refused, retire=news),
+        )
+        ledger.revise(_ledger_rows(news, run_id), retire=news, target=target.notes["generation"])
+
+
+def corrected_dates(warehouse: CatalogWarehouse, run_id: str) -> list[str]:
+    """The order dates, as ISO text, on which a run's winning fixes may have changed an order."""
+    winners = warehouse.read(tables.WINNING_FIXES).where(f"_run_id = {literal(run_id)}")
+    return [day for (day,) in winners.selectExpr("explode(_dates)").distinct().collect()]
 
 
 def reprocess_quarantine(warehouse: CatalogWarehouse, fixes: DataFrame) -> DataFrame:
@@ -49,24 +80,70 @@ def reprocess_quarantine(warehouse: CatalogWarehouse, fixes: DataFrame) -> DataF
     A released order is added to the approved table once, however often the job runs. The failing rows stay as
     evidence, and are stored again with their outcome.
     """
-    quarantine, target = warehouse.read(tables.QUARANTINE), warehouse.read(tables.APPROVED)
+    quarantine = warehouse.read(tables.QUARANTINE)
     outcomes = materialize(fix_outcomes(quarantine, winning_fixes(fixes)))
-    released = outcomes.where(ACCEPTED).join(target.select("order_id"), "order_id", "left_anti")
     verdicts = outcomes.selectExpr("order_id", "outcome", "fix_id", "held_rows AS _key_rows")
+    evidence = salted_join(quarantine.drop("fix_id"), verdicts, ["order_id"])
     run_together(
         warehouse.spark,
-        lambda: warehouse.append(tables.APPROVED, _shaped_like(target, released)),
-        lambda: warehouse.overwrite(tables.QUARANTINE_OUTCOMES, salted_join(quarantine, verdicts, ["order_id"])),
+        lambda: _release(warehouse, outcomes.where(ACCEPTED)),
+        lambda: warehouse.overwrite(tables.QUARANTINE_OUTCOMES, evidence),
     )
     of_replacement = {column: f"if({DELETES}, NULL, {column})" for column in ("reason_codes", "order_amount")}
     return outcomes.select("order_id", "held_rows", "outcome", "fix_id", *named(**of_replacement))
 
 
-def _with_month(orders: DataFrame) -> DataFrame:
-    return orders.select("*", *named(order_month=utc_month("order_ts")))
+def release_repaired(warehouse: CatalogWarehouse, repaired: DataFrame) -> None:
+    """Store the result of `repair_orders` as a record of what was done, and approve the orders that now pass, once."""
+    warehouse.overwrite(tables.REPAIRED_ORDERS, repaired)
+    _release(warehouse, approved(warehouse.read(tables.REPAIRED_ORDERS)))
+
+
+def _news(winners: DataFrame, target: RevisableTable, ledger: RevisableTable) -> DataFrame:
+    """Each `fix` that beats all earlier ones, with the `current` approved order and the `original` before any fix."""
+    current = target.look_up(winners).withColumnRenamed("row", "current")
+    remembered = (
+        F.col(f"row.{quoted(column.name)}") if column.name in ledger.columns else F.lit(None).alias(column.name)
+        for column in current.schema["current"].dataType
+    )
+    # An order that was withdrawn since its last fix, because its id came again, is not brought back.
+    original = """CASE WHEN row IS NULL OR row._outcome = 'REJECTED' THEN current
+                       WHEN row._had_order AND (row._outcome = 'DELETED' OR current IS NOT NULL) THEN remembered END"""
+    return (
+        winners.select(KEY, *named(fix=f"struct(* EXCEPT ({KEY}))", _outcome=_OUTCOME))
+        .join(ledger.look_up(winners), KEY, "left")
+        .where("row IS NULL OR (fix._ingestion_ts, fix.fix_id) > (row._sent_at, row._fix_id)")
+        .join(current, KEY, "left")
+        .withColumn("remembered", F.struct(*remembered))
+        .select(KEY, "fix", "_outcome", "current", *named(original=original))
+    )
+
+
+def _ledger_rows(news: DataFrame, run_id: str) -> DataFrame:
+    dates = array_of(f"string({utc_date(f'{version}.order_ts')})" for version in ("fix", "current", "original"))
+    winner = {
+        "order_id": "fix.order_id",
+        "_sent_at": "fix._ingestion_ts",
+        "_fix_id": "fix.fix_id",
+        "_outcome": "_outcome",
+        "_had_order": "original IS NOT NULL",
+        "_run_id": literal(run_id),
+        "_dates": f"array_compact({dates})",
+    }
+    order = {column: f"original.{quoted(column)}" for column in news.schema["original"].dataType.names}
+    return news.select(*named(**order | winner))
+
+
+def _release(warehouse: CatalogWarehouse, orders: DataFrame) -> None:
+    """Add the orders whose ids are not approved yet, with null in the columns that they say nothing about."""
+    target = warehouse.read(tables.APPROVED)
+    absent = orders.join(target.select("order_id"), "order_id", "left_anti")
+    rows = target.limit(0).unionByName(absent, allowMissingColumns=True).select(*target.columns)
+    if warehouse.is_view(tables.APPROVED):
+        RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, rows.schema, _unique()).revise(rows)
+    else:
+        warehouse.append(tables.APPROVED, rows)
 
 
-def _shaped_like(target: DataFrame, fixes: DataFrame, *extra: str) -> DataFrame:
-    """Judged fixes as rows for the approved table, with null in the columns that a fix says nothing about."""
-    columns = dict.fromkeys([*target.columns, *extra])
-    return target.limit(0).unionByName(_with_month(fixes), allowMissingColumns=True).select(*columns)
+def _unique() -> str:
+    return uuid.uuid4().hex

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from siftgate import tables
-from siftgate.functions.dates import is_one_of_dates, utc_date
+from siftgate.functions.dates import in_months_of, is_one_of_dates, utc_date
 from siftgate.functions.sql import named
 from siftgate.operators.gold import daily_volume
 from siftgate.plans.incremental_gate import apply_batch, changed_dates
@@ -30,9 +30,7 @@ def publish_daily(warehouse: CatalogWarehouse, orders: DataFrame) -> None:
 
 def restate_dates(warehouse: CatalogWarehouse, orders: DataFrame, dates: Collection[str]) -> None:
     """Compute `dates`, given as ISO text, anew from approved `orders`. A date left without orders loses its row."""
-    if "order_month" in orders.columns:
-        orders = orders.where(is_one_of_dates("order_month", {f"{day[:-2]}01" for day in dates}))
-    orders = orders.where(is_one_of_dates(utc_date("order_ts"), dates))
+    orders = orders.where(in_months_of("order_ts", dates)).where(is_one_of_dates(utc_date("order_ts"), dates))
     if not warehouse.exists(tables.GOLD_DAILY):
         publish_daily(warehouse, orders)
         return

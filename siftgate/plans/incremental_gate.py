@@ -1,11 +1,10 @@
 """Gating orders batch by batch, with the same result as gating everything at once.
 
-The approved table is partitioned by `batch_id` and `order_month`, the quarantine by `batch_id`. A batch writes
-its own partitions and rewrites only those that hold the first copy of an id it repeats. Of all other history it
-reads just the ids.
+The approved table and the quarantine are revisable tables, keyed by order id. A batch looks its ids up in both, which
+shuffles only the batch. It then writes its own rows, and anew just those stored rows whose id it repeats.
 
-A batch that was stopped at any point is completed by applying it again, and applying a finished one again
-changes nothing: a demoted row is copied to the quarantine before it leaves the approved table.
+A batch that was stopped at any point is completed by applying it again before any other. Applying a finished one again
+changes nothing.
 """
 
 from __future__ import annotations
@@ -13,49 +12,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from siftgate import tables
-from siftgate.functions.dates import utc_date, utc_month
-from siftgate.functions.sql import is_in, named, one_row_each, struct_of
-from siftgate.operators.gate import check_orders
-from siftgate.operators.joins import salted_join
-from siftgate.operators.rules import FAILED, approved
-from siftgate.operators.silver import conform
-from siftgate.schemas import DUPLICATE_FLAG, ORDER_COLUMNS, SILVER_LINEAGE
-from siftgate.sources.scratch import borrowed_folder, materialize_and_measure
-from siftgate.sources.warehouse import CatalogWarehouse, in_partitions
-
-APPROVED_PARTITIONS = ("batch_id", "order_month")
-QUARANTINE_PARTITIONS = ("batch_id",)
-
-# What is kept of a stored row when it is judged anew.
-_FACTS = (*ORDER_COLUMNS, *SILVER_LINEAGE, "batch_id")
-
-
-def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int) -> None:
-    """Gate one batch of raw order events into the stored tables, which are created if absent.
-
-    In the quarantine, `demoted_by` names the batch that took a row's approval away, if it ever had one.
+from siftgate.functions.dates import utc_date
+from siftgate.functions.sql import literal, named, one_row_each, quoted, struct_of
+from siftgate.operators.gate import DUPLICATE_RULE, check_orders
+from siftgate.operators.joins import KEY_ROWS, count_keys, salted_join
+from siftgate.operators.rules import PASSED, approved, quarantined
+from siftgate.operators.silver import conform, full_lineage
+from siftgate.schemas import DUPLICATE_FLAG
+from siftgate.session import run_together
+from siftgate.sources.revisions import KEY, Layout, RevisableTable, nullable_key
+from siftgate.sources.scratch import borrowed_folder, materialize
+from siftgate.sources.warehouse import CatalogWarehouse
+
+# A row that is flagged as a repeat stays so. It needs no key, and thus a hot id is no hot key.
+BY_ORDER_ID = Layout(key=f"if({DUPLICATE_FLAG}, NULL, {nullable_key('order_id')})", sort_by="order_ts")
+
+
+def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int, run_id: str = "") -> None:
+    """Gate one batch of raw order events into the stored tables, which may be absent or come from a full run.
+
+    In the quarantine, `demoted_by` names the batch that took a row's approval away, if it ever had one. Silver is kept
+    current too, if the warehouse has it.
     """
-    arrived = conform(bronze, keep=[*SILVER_LINEAGE, f"bigint({batch_id}) AS batch_id"])
-    if not warehouse.exists(tables.QUARANTINE):
-        _create_tables(warehouse, arrived)
-    passed, held = warehouse.read(tables.APPROVED), warehouse.read(tables.QUARANTINE)
-    first_partition = struct_of(batch_id="string(first_batch)", order_month="string(first_month)")
+    change, run_id = f"batch {batch_id}", run_id or f"batch-{batch_id}"
+    arrived = conform(bronze, keep=[*full_lineage(bronze), f"bigint({batch_id}) AS batch_id"])
+    typed = arrived.selectExpr("*", f"false AS {DUPLICATE_FLAG}")
+    failing = quarantined(check_orders(typed), run_id).selectExpr("*", "batch_id AS demoted_by")
+    passed = RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, check_orders(typed).schema, change)
+    held = RevisableTable(warehouse, tables.QUARANTINE, BY_ORDER_ID, failing.schema, change)
+    highest = int(held.notes.get("highest_batch", batch_id - 1))
+    if batch_id <= highest and any(table.read().where(f"batch_id = {batch_id}").count() for table in (passed, held)):
+        return
 
     with borrowed_folder(warehouse.spark) as folder:
-        repeats, touched = materialize_and_measure(
-            _repeated_ids(arrived, passed, held, batch_id),
-            folder,
-            batches="collect_set(first_batch)",
-            approved=f"collect_set(if(was_approved, {first_partition}, NULL))",
+        repeats = materialize(_repeated_ids(arrived, passed, held), folder)
+        flags = repeats.selectExpr("order_id", KEY_ROWS, "true AS _repeated")
+        silver = salted_join(arrived, flags, ["order_id"]).selectExpr(
+            "* EXCEPT (_repeated)", f"_repeated IS NOT NULL AS {DUPLICATE_FLAG}"
         )
-        passed = passed.where(in_partitions(touched["approved"]))
-        held = held.where(is_in("batch_id", touched["batches"]))
-
-        quarantine = _quarantine_rows(arrived, passed, held, repeats, batch_id)
-        warehouse.replace_partitions(tables.QUARANTINE, quarantine, QUARANTINE_PARTITIONS)
-
-        unique = salted_join(arrived.union(passed.select(*_FACTS)), repeats, ["order_id"], "left_anti")
-        warehouse.replace_partitions(tables.APPROVED, _approved_rows(unique), APPROVED_PARTITIONS, touched["approved"])
+        judged = check_orders(silver)
+        first_copies = _first_copies(repeats, batch_id, run_id)
+        newly_held = quarantined(judged, run_id).unionByName(first_copies, allowMissingColumns=True)
+        writes = [
+            lambda: passed.revise(approved(judged), retire=repeats.where(f"row.{PASSED}")),
+            # Retiring every repeated id leaves a trace of those whose rows have no key.
+            lambda: held.revise(newly_held, retire=repeats, highest_batch=max(highest, batch_id)),
+        ]
+        if warehouse.exists(tables.SILVER):
+            writes.append(lambda: _extend_silver(warehouse, silver, repeats, change))
+        run_together(warehouse.spark, *writes)
 
 
 def changed_dates(warehouse: CatalogWarehouse, batch_id: int) -> list[str]:
@@ -67,7 +72,10 @@ def changed_dates(warehouse: CatalogWarehouse, batch_id: int) -> list[str]:
 
 
 def batch_ledger(warehouse: CatalogWarehouse) -> DataFrame:
-    """What each batch did and how large it left both tables, read from the lineage of the stored rows."""
+    """What each batch did and how large it left both tables, read from the lineage of the stored rows.
+
+    Rows from a full run or a correction count as a first batch with a null id.
+    """
     outcomes = (
         warehouse.read(tables.APPROVED)
         .selectExpr("batch_id", "true AS was_approved", "bigint(NULL) AS demoted_by")
@@ -83,7 +91,7 @@ def batch_ledger(warehouse: CatalogWarehouse) -> DataFrame:
     so_far = "OVER (ORDER BY batch_id)"
     return (
         outcomes.select(one_row_each(entries))
-        .where("batch_id IS NOT NULL")
+        .where("batch_id IS NOT NULL OR arrived > 0")
         .groupBy("batch_id")
         .agg(*named(batch_rows="sum(arrived)", approved_added="sum(added)", demoted_rows="sum(demoted)"))
         .selectExpr(
@@ -94,63 +102,33 @@ def batch_ledger(warehouse: CatalogWarehouse) -> DataFrame:
     )
 
 
-def _create_tables(warehouse: CatalogWarehouse, arrived: DataFrame) -> None:
-    held = check_orders(arrived.selectExpr("*", f"true AS {DUPLICATE_FLAG}", "bigint(NULL) AS demoted_by"))
-    warehouse.create_table(tables.APPROVED, _approved_rows(arrived).schema, APPROVED_PARTITIONS)
-    warehouse.create_table(tables.QUARANTINE, held.schema, QUARANTINE_PARTITIONS)
-
-
-def _repeated_ids(arrived: DataFrame, passed: DataFrame, held: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's ids that occur more than once overall, each with the partition of its so far only copy, if any."""
-    sightings = (
-        arrived.selectExpr("order_id", "true AS arriving")
-        .unionByName(passed.select("order_id", DUPLICATE_FLAG, *APPROVED_PARTITIONS), allowMissingColumns=True)
-        .unionByName(held.select("order_id", DUPLICATE_FLAG, "batch_id", "demoted_by"), allowMissingColumns=True)
-    )
-    only_copy = f"batch_id <> {batch_id} AND NOT {DUPLICATE_FLAG}"
+def _repeated_ids(arrived: DataFrame, passed: RevisableTable, held: RevisableTable) -> DataFrame:
+    """The batch's ids that occur more than once overall, each with the stored `row` that was its only copy, if any."""
+    ids = count_keys(arrived, ["order_id"]).select("*", *named(_key=nullable_key("order_id")))
+    known = passed.look_up(ids).unionByName(held.look_up(ids), allowMissingColumns=True)
     return (
-        sightings.groupBy("order_id")
-        .agg(
-            *named(
-                _key_rows="count(arriving)",
-                other_rows=f"count_if(batch_id <> {batch_id})",
-                first_batch=f"max(if({only_copy}, batch_id, NULL))",
-                first_month=f"max(if({only_copy}, order_month, NULL))",
-                demoted_since=f"max(if(batch_id = {batch_id}, demoted_by, NULL))",
-            )
-        )
-        .where("_key_rows > 0 AND _key_rows + other_rows > 1")
-        .selectExpr("* EXCEPT (other_rows)", "first_month IS NOT NULL AS was_approved")
-    )
-
-
-def _quarantine_rows(
-    arrived: DataFrame, passed: DataFrame, held: DataFrame, repeats: DataFrame, batch_id: int
-) -> DataFrame:
-    """The batch's failing rows, the `passed` rows that it demotes, and the `held` rows with their new reasons.
-
-    Held rows that are flagged already cannot change, so an id that was hot in the past never reaches the join.
-    """
-    may_change = f"NOT {DUPLICATE_FLAG} OR demoted_by <=> {batch_id}"
-    candidates = (
-        arrived.selectExpr(*_FACTS, "bigint(NULL) AS demoted_by", "false AS was_held")
-        .union(passed.selectExpr(*_FACTS, f"bigint({batch_id})", "false"))
-        .union(held.where(may_change).selectExpr(*_FACTS, "demoted_by", "true"))
-    )
-    left_by_stopped_attempt = "was_held AND was_approved IS TRUE"
-    flagged = (
-        salted_join(candidates, repeats, ["order_id"])
-        .where(f"NOT ({left_by_stopped_attempt})")
-        .selectExpr(
-            *_FACTS,
-            f"was_approved IS NOT NULL AS {DUPLICATE_FLAG}",
-            "coalesce(demoted_by, if(was_held, NULL, demoted_since)) AS demoted_by",
-        )
+        ids.join(known.groupBy(KEY).agg(*named(row="max(row)", is_known="true")), KEY, "left")
+        .where(f"is_known OR {KEY_ROWS} > 1")
+        .drop("is_known")
     )
-    return check_orders(flagged).where(FAILED).unionByName(held.where(f"NOT ({may_change})"))
 
 
-def _approved_rows(unique: DataFrame) -> DataFrame:
-    """Of rows whose ids don't repeat, those that pass, in the form of the approved table."""
-    judged = check_orders(unique.selectExpr("*", f"false AS {DUPLICATE_FLAG}"))
-    return approved(judged).select("*", *named(order_month=utc_month("order_ts")))
+def _first_copies(repeats: DataFrame, batch_id: int, run_id: str) -> DataFrame:
+    """The stored rows that the batch turns into repeats, as they belong in the quarantine."""
+    changed = {
+        DUPLICATE_FLAG: "true",
+        "reason_codes": f"array_append(reason_codes, '{DUPLICATE_RULE.code}')",
+        "quality_status": "'FAIL'",
+        "demoted_by": f"if({PASSED}, bigint({batch_id}), demoted_by)",
+        "run_id": f"coalesce(run_id, {literal(run_id)})",
+        "quarantined_at": "coalesce(quarantined_at, current_timestamp())",
+    }
+    stored = repeats.where("row IS NOT NULL").select("row.*")
+    return stored.select(*named(**{column: quoted(column) for column in stored.columns} | changed))
+
+
+def _extend_silver(warehouse: CatalogWarehouse, rows: DataFrame, repeats: DataFrame, change: str) -> None:
+    silver = RevisableTable(warehouse, tables.SILVER, BY_ORDER_ID, rows.schema, change)
+    first_copies = silver.look_up(repeats).where("row IS NOT NULL")
+    flagged = first_copies.select("row.*").selectExpr(f"* EXCEPT ({DUPLICATE_FLAG})", f"true AS {DUPLICATE_FLAG}")
+    silver.revise(rows.unionByName(flagged, allowMissingColumns=True), retire=repeats)

@@ -8,7 +8,7 @@ from siftgate import tables
 from siftgate.sources.warehouse import CatalogWarehouse
 
 
-def record_runs(warehouse: CatalogWarehouse, metrics: DataFrame, table: str = tables.METRICS) -> None:
+def record_runs(warehouse: CatalogWarehouse, metrics: DataFrame, table: str = tables.METRICS_HISTORY) -> None:
     """Add the metrics of one or more runs to a history. A run that is recorded again replaces its own rows.
 
     The history is partitioned by month: a run rewrites one small file, and a year of daily runs makes twelve.

@@ -24,8 +24,8 @@ def daily_trend(warehouse: Warehouse) -> DataFrame:
 
 
 def quality_trend(warehouse: Warehouse) -> DataFrame:
-    """Failures and pass rate per check, newest date first."""
-    metrics = warehouse.read(tables.METRICS)
+    """Failures and pass rate per check, newest date first: of all recorded runs, or without a history of the last."""
+    metrics = warehouse.read(tables.METRICS_HISTORY if warehouse.exists(tables.METRICS_HISTORY) else tables.METRICS)
     report = _numbered(metrics, "metric_date DESC, check_type, status, run_id", bucket="-year(metric_date)")
     return report.select("metric_date", "check_type", "status", "failure_count", "pass_rate", "report_row")
 

@@ -22,7 +22,8 @@ from siftgate.operators.joins import salted_join
 from siftgate.operators.metrics import run_metrics
 from siftgate.operators.rules import Rule, approved, quarantined
 from siftgate.operators.schema_checks import check_layers
-from siftgate.operators.silver import standardize
+from siftgate.operators.silver import full_lineage, standardize
+from siftgate.operators.undeclared import fill_from_renamed
 from siftgate.session import run_together
 from siftgate.sources.order_files import read_order_files
 from siftgate.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
@@ -61,11 +62,14 @@ def bronze_stage(warehouse: Warehouse, raw_folder: str | PathLike) -> None:
 
 
 def silver_stage(warehouse: Warehouse) -> None:
-    """Type Bronze, except the files that were recalled, and check the schemas of both layers."""
+    """Type Bronze, without recalled files and with renamed fields mapped back, and check both layers' schemas."""
     bronze = warehouse.read(tables.BRONZE)
     if warehouse.exists(tables.RECALLED_FILES):
         bronze = salted_join(bronze, warehouse.read(tables.RECALLED_FILES), ["_source_file"], "left_anti")
-    silver = standardize(bronze)
+    if warehouse.exists(tables.FIELD_MAPPING):
+        entries = sorted(warehouse.read(tables.FIELD_MAPPING).collect())
+        bronze = fill_from_renamed(bronze, {entry.sent_field: entry.declared_field for entry in entries})
+    silver = standardize(bronze, full_lineage(bronze))
     run_together(
         warehouse.spark,
         lambda: warehouse.overwrite(tables.SILVER, silver),
@@ -116,7 +120,7 @@ def stored_verdicts(
 ) -> DataFrame:
     """All judged rows, put together again from the two tables of `store_verdicts`."""
     passed = warehouse.read(approved_table)
-    return passed.union(warehouse.read(quarantine_table).select(*passed.columns))
+    return passed.unionByName(warehouse.read(quarantine_table), allowMissingColumns=True).select(*passed.columns)
 
 
 def run_stages(

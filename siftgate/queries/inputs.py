@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftgate.operators.gate import gate
-from siftgate.operators.rules import approved
+from siftgate.operators.gate import gate, passing_orders
 from siftgate.operators.silver import conform
 from siftgate.schemas import BRONZE_LINEAGE, MALFORMED_LINE, ORDER_COLUMNS
 from siftgate.sources.datasets import read_dataset
@@ -29,7 +28,7 @@ def judged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approved_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approved(gate(raw_orders(spark, data_dir)))
+    return passing_orders(raw_orders(spark, data_dir))
 
 
 def order_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siftgate import tables
-from siftgate.operators.gate import gate
+from siftgate.operators.gate import gate, passing_orders
 from siftgate.operators.gold import daily_lineage, revenue_subtotals
 from siftgate.operators.metrics import run_metrics
 from siftgate.operators.reconciliation import reconcile_gold, reconcile_row_counts
-from siftgate.operators.rules import approved, quarantined
+from siftgate.operators.rules import quarantined
 from siftgate.operators.schema_checks import check_layers
 from siftgate.operators.silver import conform, standardize
+from siftgate.operators.undeclared import undeclared_types, undeclared_values, with_undeclared_fields
 from siftgate.plans.reports import daily_trend, region_ranking
 from siftgate.plans.stages import (
     bronze_stage,
@@ -36,6 +37,19 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return declared_text(warehouse.read(tables.BRONZE))
 
 
+def bronze_undeclared_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every value in the undeclared fields of stored Bronze, and offer these fields in their merged types.
+
+    The typed fields are the session's view `bronze_undeclared`.
+    """
+    warehouse = CatalogWarehouse.in_scratch(spark)
+    bronze_stage(warehouse, order_files(spark, data_dir))
+    bronze = warehouse.read(tables.BRONZE)
+    types = materialize(undeclared_types(bronze))
+    with_undeclared_fields(bronze, types).createOrReplaceTempView("bronze_undeclared")
+    return undeclared_values(bronze, types, keep=["_source_file", "order_id"])
+
+
 def schema_drift_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the schema merged over all order files, and Silver's, with what is declared for each."""
     warehouse = CatalogWarehouse.in_scratch(spark)
@@ -99,7 +113,7 @@ def gold_revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each day of Gold back to the delivered files that it is made of."""
-    return daily_lineage(approved(gate(raw_orders(spark, data_dir), keep=BRONZE_LINEAGE)))
+    return daily_lineage(passing_orders(raw_orders(spark, data_dir), keep=BRONZE_LINEAGE))
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def metrics_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = daily_run_metrics(bronze.where(in_period("_ingestion_ts", midnight, None)))
     for runs in (earlier, latest, latest):
         record_runs(warehouse, runs)
-    return warehouse.read(tables.METRICS).selectExpr("metric_date", "* EXCEPT (metric_date, metric_month, created_at)")
+    history = warehouse.read(tables.METRICS_HISTORY)
+    return history.selectExpr("metric_date", "* EXCEPT (metric_date, metric_month, created_at)")
 
 
 def report_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

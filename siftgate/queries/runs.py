@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftgate import tables
 from siftgate.functions.sql import named
+from siftgate.operators.configured_rules import load_rules
 from siftgate.operators.feed_audit import file_copies
 from siftgate.operators.gold import gate_summary
 from siftgate.operators.reconciliation import table_totals
 from siftgate.plans.catalog import set_up_catalog
+from siftgate.plans.gold_refresh import read_daily
+from siftgate.plans.lifecycle import add_corrections, add_delivery, load_in_full
+from siftgate.plans.mapping_replay import filled_orders, replay_with_mapping
 from siftgate.plans.recall import recall_files
-from siftgate.plans.stages import run_batch, run_staged, stored_verdicts
-from siftgate.queries.inputs import RUN_ID, order_feed, order_files, raw_orders
-from siftgate.schemas import DUPLICATE_FLAG
-from siftgate.sources.landing import restore_files
+from siftgate.plans.review import stored_table
+from siftgate.plans.rule_changes import enforce_rules
+from siftgate.plans.source_trace import run_with_trace
+from siftgate.plans.stages import resume_run, run_batch, run_staged, stored_verdicts
+from siftgate.queries.inputs import RUN_ID, order_feed, order_files, order_fixes, raw_orders
+from siftgate.schemas import CLOCK_COLUMNS, DUPLICATE_FLAG, LINE_POSITION, SOURCE_PATH
+from siftgate.sources.datasets import dataset_path, read_dataset
+from siftgate.sources.landing import restore_by_date, restore_files
 from siftgate.sources.order_files import order_records
-from siftgate.sources.scratch import scratch_folder
+from siftgate.sources.scratch import materialize, scratch_folder
 from siftgate.sources.warehouse import CatalogWarehouse, FolderWarehouse
 
+# The names under which some producers now send two of the declared fields.
+RENAMED = {"qty": "quantity", "sales_area": "region"}
+
 
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job into a warehouse folder, and return the rows and money in each published dataset."""
@@ -34,9 +47,7 @@ def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four stages into catalog tables, and return the metrics that the run stored."""
-    warehouse = CatalogWarehouse.in_scratch(spark)
-    run_staged(spark, "all", order_files(spark, data_dir), warehouse.namespace, RUN_ID)
-    return warehouse.read(tables.METRICS).drop("metric_date", "created_at")
+    return _after_staged_run(spark, data_dir).read(tables.METRICS).drop(*CLOCK_COLUMNS)
 
 
 def rerun_overwrite(
@@ -79,6 +90,65 @@ def redelivered_file_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_lifecycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one warehouse through a full load, new files and two runs of fixes, and return daily Gold after each run.
+
+    The fixes with even ids come first, so that many of the others are older than one that is already merged.
+    """
+    warehouse, fixes = CatalogWarehouse.in_scratch(spark), order_fixes(spark, data_dir)
+    warehouse.overwrite(tables.BRONZE, raw_orders(spark, data_dir))
+    runs = {
+        "run-1": load_in_full,
+        "run-2": partial(add_delivery, raw_folder=order_files(spark, data_dir), batch_id=1),
+        "run-3": partial(add_corrections, fixes=fixes.where("fix_id % 2 = 0")),
+        "run-4": partial(add_corrections, fixes=fixes.where("fix_id % 2 <> 0")),
+    }
+    versions = []
+    for run_id, run in runs.items():
+        run(warehouse, run_id)
+        versions.append(materialize(read_daily(warehouse).selectExpr(f"'{run_id}' AS run_id", "*")))
+    return reduce(DataFrame.union, versions)
+
+
+def bronze_mapping_replay(spark: SparkSession, data_dir: str, mapping: Mapping[str, str] = RENAMED) -> DataFrame:
+    """Run the job, replay its Bronze under a field mapping, and show the orders that this filled, before and after."""
+    warehouse = _after_staged_run(spark, data_dir)
+    replay_with_mapping(warehouse, mapping, "run-2")
+    verdicts = ["old_reason_codes", "reason_codes", "quality_status"]
+    return filled_orders(warehouse).select("_source_file", "order_id", "region", "quantity", "order_amount", *verdicts)
+
+
+def rule_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw orders under the twelve rules, enforce the configured ones too, and compare Gold per region."""
+    warehouse = CatalogWarehouse.in_scratch(spark)
+    warehouse.link(tables.BRONZE, dataset_path(data_dir, "raw_orders"))
+    resume_run(warehouse, "silver", RUN_ID)
+    earlier = named(old_order_count="order_count", old_gross_revenue="gross_revenue")
+    before = materialize(warehouse.read(tables.GOLD_REGION).select("region", *earlier))
+    caught = enforce_rules(warehouse, load_rules(read_dataset(spark, data_dir, "quality_rules"), "raw_orders"), "run-2")
+    effects = caught.groupBy("region").agg(
+        *named(demoted_orders="count_if(size(failure_codes) > 0)", warned_orders="count_if(size(failure_codes) = 0)")
+    )
+    after = warehouse.read(tables.GOLD_REGION)
+    measures = {column: f"coalesce({column}, 0)" for column in [*effects.columns[1:], *after.columns[1:]]}
+    regions = before.join(effects, "region", "left").join(after, "region", "left")
+    return regions.select(*before.columns, *named(**measures))
+
+
+def quarantine_source_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job on one landing folder per day, and return each quarantined line with its path, place and reasons."""
+    warehouse, landing = CatalogWarehouse.in_scratch(spark), restore_by_date(order_feed(spark, data_dir), "orders")
+    run_with_trace(warehouse, f"{landing}/*", RUN_ID)
+    place = named(source_path=f"substring_index({SOURCE_PATH}, '/', -3)", line_position=LINE_POSITION)
+    return warehouse.read(tables.REJECTED_LINES).select(*place, "line_text", "order_id", "reason_codes")
+
+
+def stored_run_review(spark: SparkSession, data_dir: str, table: str = tables.QUARANTINE) -> DataFrame:
+    """Run the job, then look at one of its tables as a later job would, which knows only the namespace."""
+    namespace = _after_staged_run(spark, data_dir).namespace
+    return stored_table(CatalogWarehouse(spark, namespace), table).drop(*CLOCK_COLUMNS, SOURCE_PATH)
+
+
 def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new namespace, load Bronze, set it up again, and count the rows of every table that it lists."""
     location = scratch_folder(spark)
@@ -87,3 +157,9 @@ def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.overwrite(tables.BRONZE, raw_orders(spark, data_dir))
     set_up_catalog(warehouse, location)
     return table_totals({table: warehouse.read(table) for table in warehouse.list_tables()}).drop("amount")
+
+
+def _after_staged_run(spark: SparkSession, data_dir: str) -> CatalogWarehouse:
+    warehouse = CatalogWarehouse.in_scratch(spark)
+    run_staged(spark, "all", order_files(spark, data_dir), warehouse.namespace, RUN_ID)
+    return warehouse

@@ -1,6 +1,3 @@
-SELECT texts['order_id'] AS order_id, texts['customer_id'] AS customer_id, texts['order_ts'] AS order_ts,
-       texts['region'] AS region, texts['product_id'] AS product_id, texts['quantity'] AS quantity,
-       texts['unit_price'] AS unit_price, texts['discount_amount'] AS discount_amount, texts['status'] AS status,
-       if(is_malformed, line_text, NULL) AS malformed_line, file_name AS _source_file,
+SELECT $feed_text_columns, if(is_malformed, line_text, NULL) AS malformed_line, file_name AS _source_file,
        'retail_orders' AS _source_system
 FROM ($feed_records)

@@ -1,13 +1,4 @@
-WITH numbered AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, * FROM ($quality_gate)
-), rules AS (
-    SELECT *, MAP {'order_id': 'text', 'customer_id': 'text', 'order_ts': 'time', 'region': 'text',
-                   'product_id': 'text', 'quantity': 'number', 'unit_price': 'number', 'discount_amount': 'number',
-                   'status': 'text', '_source_file': 'text', '_ingestion_ts': 'time', 'is_duplicate_order_id': 'other',
-                   'reason_codes': 'other', 'quality_status': 'text', 'order_amount': 'number'} AS column_types,
-           $rule_is_usable AS usable
-    FROM quality_rules WHERE dataset = 'raw_orders'
-)
+WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM ($quality_gate)), rules AS ($order_rules)
 SELECT rule_id, reason_code, usable, count(row_no) AS fired_rows,
        count(*) FILTER (quality_status = 'PASS') AS approved_rows_hit,
        round(sum(if(quality_status = 'PASS' AND isfinite(order_amount), order_amount, 0)), 2) AS revenue_hit

@@ -1,4 +1,4 @@
-SELECT file_name, landed_at, line_text, record IS NULL AS is_malformed, texts, kinds
+SELECT file_name, line_no, landed_at, line_text, record IS NULL AS is_malformed, texts, kinds
 FROM ($feed_lines)
 LEFT JOIN (
     SELECT file_name, line_no, map_from_entries(list((field_name, text))) AS texts,

@@ -43,7 +43,7 @@ def stream_row_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge order events as they arrive, and return the accepted and the quarantined together."""
     warehouse, launcher = _scratch_setting(spark)
     for events in _order_events(spark, data_dir):
-        await_all(*start_row_gate(events, warehouse, launcher, RUN_ID))
+        await_all(start_row_gate(events, warehouse, launcher, RUN_ID))
     return stored_verdicts(warehouse, tables.ACCEPTED_EVENTS, tables.QUARANTINE_EVENTS)
 
 

@@ -14,9 +14,9 @@ from siftgate.operators.quarantine import (
     reason_overlap,
     revenue_at_risk,
 )
-from siftgate.operators.repairs import repair_orders
+from siftgate.operators.repairs import order_repairs, repair_orders
 from siftgate.operators.silver import standardize
-from siftgate.plans.corrections import merge_fixes, reprocess_quarantine, store_by_month
+from siftgate.plans.corrections import merge_fixes, release_repaired, reprocess_quarantine, store_revisable
 from siftgate.plans.stages import store_and_judge
 from siftgate.queries.inputs import RUN_ID, approved_orders, judged_orders, order_fixes, raw_orders, typed_orders
 from siftgate.schemas import ORDER_COLUMNS
@@ -68,15 +68,21 @@ def quarantine_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sample(judged_orders(spark, data_dir))
 
 
-def quarantine_auto_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the times and statuses whose meaning is beyond doubt, and judge those orders again."""
-    return repair_orders(raw_orders(spark, data_dir))
+def quarantine_auto_repair(spark: SparkSession, data_dir: str, day_first: bool | None = True) -> DataFrame:
+    """Repair the times and statuses whose meaning is beyond doubt, release the orders that then pass, and list all.
+
+    The producers of the raw orders write dates with slashes as day/month/year.
+    """
+    warehouse = CatalogWarehouse.in_scratch(spark)
+    warehouse.overwrite(tables.APPROVED, approved_orders(spark, data_dir))
+    release_repaired(warehouse, repair_orders(raw_orders(spark, data_dir), order_repairs(day_first)))
+    return warehouse.read(tables.REPAIRED_ORDERS)
 
 
 def order_fix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge producers' corrections into the stored approved orders, and return the table afterwards."""
     warehouse = CatalogWarehouse.in_scratch(spark)
-    store_by_month(warehouse, approved_orders(spark, data_dir))
+    store_revisable(warehouse, approved_orders(spark, data_dir))
     merge_fixes(warehouse, order_fixes(spark, data_dir), RUN_ID)
     return warehouse.read(tables.APPROVED).selectExpr(
         *ORDER_COLUMNS, "order_amount", "coalesce(change_kind, 'KEPT') AS change_kind", "fix_id"

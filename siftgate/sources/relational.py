@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from siftgate.functions.sql import named
-from siftgate.operators.joins import salted_join
-from siftgate.operators.silver import conform, flag_duplicate_ids
+from siftgate.operators.joins import KEY_ROWS, ROWS_PER_SHARD, broadcast_if_small, salted_join
+from siftgate.operators.silver import conform
 from siftgate.schemas import DUPLICATE_FLAG
+from siftgate.sources.scratch import materialize
 
 
 def line_item_orders(
@@ -15,14 +16,16 @@ def line_item_orders(
 ) -> DataFrame:
     """One Silver order per line item. A dangling foreign key leaves nulls for the gate to report.
 
-    Ids are counted in the line items themselves, which reads two columns and needs none of the joins.
+    One aggregate over two columns of the line items finds both the repeated ids and the orders with very many items.
     """
     nation_regions = nation.join(region, nation.n_regionkey == region.r_regionkey).selectExpr(
         "n_nationkey AS c_nationkey", "r_name AS region"
     )
-    customers = salted_join(
-        customer.selectExpr("c_custkey AS customer_id", "c_nationkey"), nation_regions, ["c_nationkey"]
-    )
+    customers = customer.selectExpr("c_custkey AS customer_id", "c_nationkey")
+    if (few_nations := broadcast_if_small(nation_regions)) is not None:
+        customers = customers.join(few_nations, "c_nationkey", "left")
+    else:
+        customers = salted_join(customers, nation_regions.dropna(subset="c_nationkey"), ["c_nationkey"])
     headers = salted_join(
         orders.selectExpr("o_orderkey AS l_orderkey", "o_custkey AS customer_id", "o_orderdate AS order_ts"),
         customers,
@@ -39,5 +42,12 @@ def line_item_orders(
             status="if(l_returnflag = 'R', 'RETURNED', 'SHIPPED')",
         ),
     )
-    joined = salted_join(items, headers, ["l_orderkey"])
-    return conform(flag_duplicate_ids(joined, among=items), keep=[DUPLICATE_FLAG])
+    crowded = materialize(
+        items.groupingSets([["l_orderkey"], ["order_id"]], "l_orderkey", "order_id")
+        .agg(*named(is_id="grouping(order_id) = 0", _key_rows="count(*)"))
+        .where(f"{KEY_ROWS} > if(is_id, 1, {ROWS_PER_SHARD})")
+    )
+    repeated = crowded.where("is_id").select("order_id", KEY_ROWS, "is_id")
+    flagged = salted_join(items, repeated, ["order_id"])
+    joined = salted_join(flagged, headers, ["l_orderkey"], counts=crowded.where("NOT is_id"))
+    return conform(joined, keep=[f"is_id IS NOT NULL AS {DUPLICATE_FLAG}"])

@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from siftgate.functions.sql import literal, named, quoted, struct_of
+from siftgate.functions.sql import any_of, literal, named, quoted, struct_of
 from siftgate.sources.scratch import borrowed_folder, locate, materialize, scratch_folder
 from siftgate.tables import LAYER_FOLDERS
 
@@ -25,6 +25,9 @@ class Warehouse(Protocol):
     def exists(self, table: str) -> bool:
         """Whether the table has been created."""
 
+    def list_tables(self) -> list[str]:
+        """The names of its tables, in alphabetical order."""
+
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
 
@@ -47,6 +50,12 @@ class FolderWarehouse:
         file_system, path = locate(self.spark, self.path(table))
         return file_system.exists(path)
 
+    def list_tables(self) -> list[str]:
+        file_system, root = locate(self.spark, self.root)
+        folders = {entry.getPath().getName() for entry in file_system.listStatus(root) if entry.isDirectory()}
+        layers = {folder.partition("/")[0] for folder in LAYER_FOLDERS.values()}
+        return sorted({*filter(self.exists, LAYER_FOLDERS), *(folders - layers)})
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.load(self.path(table), self.file_format)
 
@@ -54,13 +63,24 @@ class FolderWarehouse:
         rows.write.save(self.path(table), self.file_format, "overwrite", overwriteSchema=True)
 
 
+@dataclass(frozen=True)
+class Bucketing:
+    buckets: int
+    column: str
+    sort_by: Sequence[str]
+
+
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Tables in `namespace`, which may be qualified by a catalog. Supports partial updates too."""
+    """Tables in `namespace`, which may be qualified by a catalog. Supports partial updates too.
+
+    New revisable tables get so many `buckets`, by default one per core. That many tasks can search one at a time.
+    """
 
     spark: SparkSession
     namespace: str
     file_format: str = "parquet"
+    buckets: int | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> CatalogWarehouse:
@@ -80,13 +100,40 @@ class CatalogWarehouse:
 
     def create_table(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table unless one of that name exists."""
+        if not self.exists(table):
+            self.define(table, schema, partition_by)
+
+    def define(
+        self, table: str, schema: StructType, partition_by: Sequence[str] = (), bucketing: Bucketing | None = None
+    ) -> None:
+        """Create an empty table, or overwrite an existing one with it."""
         if self.exists(table):
+            writer = self.spark.createDataFrame([], schema.toNullable()).write
+            if bucketing:
+                writer = writer.bucketBy(bucketing.buckets, bucketing.column).sortBy(*bucketing.sort_by)
+            writer.saveAsTable(self.name(table), self.file_format, "overwrite", list(partition_by) or None)
             return
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        if bucketing:
+            order = ", ".join(bucketing.sort_by)
+            layout += f" CLUSTERED BY ({bucketing.column}) SORTED BY ({order}) INTO {bucketing.buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_definitions(schema)}) USING {self.file_format} {layout}"
         )
 
+    def add_columns(self, table: str, schema: StructType) -> None:
+        """Give the table those columns of `schema` that it lacks."""
+        present = self.spark.table(self.name(table)).columns
+        if absent := [column for column in schema if column.name not in present]:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_definitions(absent)})")
+
+    def properties(self, table: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
+
+    def set_properties(self, table: str, **values: object) -> None:
+        pairs = ", ".join(f"{literal(name)} = {literal(str(value))}" for name, value in values.items())
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({pairs})")
+
     def link(self, table: str, parquet_path: str) -> None:
         """Let jobs read existing files as `table`. It is a view, so nothing can overwrite or drop the files."""
         self.spark.sql(f"CREATE VIEW {self.name(table)} AS SELECT * FROM parquet.{quoted(parquet_path)}")
@@ -94,6 +141,9 @@ class CatalogWarehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
+    def is_view(self, table: str) -> bool:
+        return self.exists(table) and self.spark.catalog.getTable(self.name(table)).tableType == "VIEW"
+
     def list_tables(self) -> list[str]:
         listing = self.spark.sql(f"SHOW TABLES IN {self.name()}").collect()
         return sorted(entry.tableName for entry in listing if not entry.isTemporary)
@@ -112,7 +162,10 @@ class CatalogWarehouse:
         """Replace all rows. The table is only defined anew, and so loses its grants, if its layout changes.
 
         It is always defined before it is filled: files that a killed write left without a table would block it.
+        A revisable table becomes a plain one again.
         """
+        if self.is_view(table):
+            self.spark.sql(f"DROP VIEW {self.name(table)}")
         partition_by = list(partition_by)
         columns = sorted(rows.dtypes, key=lambda column: column[0] in partition_by)
         if not self.exists(table):
@@ -141,6 +194,7 @@ class CatalogWarehouse:
         self._insert_overwrite(table, rows, "dynamic")
         for emptied in set(also) - set(written.get["partitions"] if also else ()):
             values = ", ".join(f"{column} = {literal(value)}" for column, value in zip(partition_by, emptied))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({values})")
             self.spark.sql(f"TRUNCATE TABLE {self.name(table)} PARTITION ({values})")
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> None:
@@ -159,10 +213,8 @@ class CatalogWarehouse:
         Columns that are new in `rows` are added to the table. `compact` spends a shuffle on packing each rewritten
         partition into few files, for tables that get many small merges.
         """
+        self.add_columns(table, rows.schema)
         stored = self.read(table)
-        if new_columns := [column for column in rows.schema if column.name not in stored.columns]:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_definitions(new_columns)})")
-            stored = self.read(table)
         partition_by = self.partition_columns(table)
         rows = rows.persist()
         try:
@@ -201,13 +253,8 @@ def list_partitions(keys: DataFrame) -> list[Row]:
 
 def in_partitions(partitions: Sequence[Row]) -> str:
     """A condition that selects the given partitions, in a form that Spark prunes the scan by."""
-    if not partitions:
-        return "false"
-    if len(partitions) == 1:
-        return " AND ".join(f"{column} <=> {literal(value)}" for column, value in partitions[0].asDict().items())
-    # Halving keeps the expression shallow when there are thousands of partitions.
-    middle = len(partitions) // 2
-    return f"({in_partitions(partitions[:middle])} OR {in_partitions(partitions[middle:])})"
+    tests = ([f"{column} <=> {literal(value)}" for column, value in row.asDict().items()] for row in partitions)
+    return any_of([" AND ".join(columns) for columns in tests])
 
 
 def _definitions(columns: Iterable[StructField]) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 from threading import Lock
@@ -56,6 +57,16 @@ class Launcher:
         return stream.writeStream.option("checkpointLocation", f"{self.checkpoint_folder}/{name}").trigger(**trigger)
 
 
+@contextmanager
+def kept(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for all that is done with it in the block. A lost part is computed again from its source."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the streams have ended. If one fails, the others are stopped and its error is raised."""
     try:

@@ -1,25 +1,33 @@
 """Matching a stream of failing orders with the stream of producers' corrections.
 
-Either side may be any amount of time ahead of the other, so both are kept in tables and each batch is joined with
-the period of the other side's history that it can reach. Every table is partitioned by the batch that wrote it,
-which makes a repeated batch replace its own rows.
+Either side may be any amount of time ahead of the other, so both are kept in tables. A batch reads of these only the
+slots of time that its own rows can reach, and there only its own ids. Old rows are never paired with each other again.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftgate import tables
-from siftgate.functions.dates import MICROS_PER_HOUR
-from siftgate.functions.sql import literal, named
+from siftgate.functions.dates import time_slot
+from siftgate.functions.sql import any_of, named
 from siftgate.operators.fixes import USABLE, match_fixes
 from siftgate.operators.gate import row_gate
 from siftgate.operators.joins import salted_join
 from siftgate.operators.rules import FAILED
 from siftgate.session import run_together
+from siftgate.sources.revisions import KEY, Layout, RevisableTable
+from siftgate.sources.scratch import borrowed_folder, materialize_and_measure
 from siftgate.sources.warehouse import CatalogWarehouse
 from siftgate.streaming.control import Launcher
+from siftgate.streaming.gates import append_batch
+
+# The ids of a larger batch are not broadcast. It is then as large as the slots that it has to be joined with.
+MAX_BROADCAST_IDS = 5_000_000
 
 FAILURE_COLUMNS = ("order_id", "_ingestion_ts", "reason_codes")
 FIX_COLUMNS = ("fix_id", "fix_kind", "sent_at")
@@ -31,12 +39,41 @@ def start_fix_matching(
     """Store every pair of a failing event and a fix sent for it `within_hours`, as soon as both have arrived."""
     failures = row_gate(events).where(FAILED).select(*FAILURE_COLUMNS)
     both = failures.unionByName(fixes.where(USABLE).select("order_id", *FIX_COLUMNS), allowMissingColumns=True)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _remember(warehouse, batch, batch_id)
-        _match(warehouse, batch_id, within_hours)
-
-    return launcher.for_each_batch("fix_matching", both, store)
+    return launcher.for_each_batch("fix_matching", both, partial(match_batch, warehouse, within_hours=within_hours))
+
+
+def match_batch(warehouse: CatalogWarehouse, batch: DataFrame, batch_id: int, within_hours: int = 168) -> None:
+    """Remember a batch of failures and fixes, and store the pairs of which it has at least one half."""
+    slotted = batch.select("*", *named(_slot=time_slot("coalesce(_ingestion_ts, sent_at)", within_hours * 3_600)))
+    with borrowed_folder(warehouse.spark) as folder:
+        arrived, size = materialize_and_measure(slotted, folder, rows="count(*)", slots="collect_set(_slot)")
+        in_reach = any_of([f"_slot BETWEEN {slot - 1} AND {slot + 1}" for slot in size["slots"]])
+
+        def earlier(table: RevisableTable) -> DataFrame:
+            rows = table.read().drop(KEY).where(in_reach)
+            if size["rows"] > MAX_BROADCAST_IDS:
+                return rows
+            ids = F.broadcast(arrived.select(*named(_id="xxhash64(order_id)")))
+            return rows.join(ids, F.expr("xxhash64(order_id) = _id"), "left_semi")
+
+        failures = arrived.where("reason_codes IS NOT NULL").select(*FAILURE_COLUMNS, "_slot")
+        fixes = arrived.where("fix_id IS NOT NULL").select("order_id", *FIX_COLUMNS, "_slot").distinct()
+        seen_failures = RevisableTable(warehouse, tables.SEEN_FAILURES, Layout(), failures.schema, f"batch {batch_id}")
+        seen_fixes = RevisableTable(warehouse, tables.SEEN_FIXES, Layout(), fixes.schema, f"batch {batch_id}")
+        old_failures, old_fixes = earlier(seen_failures), earlier(seen_fixes)
+        fixes = fixes.join(old_fixes.select("fix_id"), "fix_id", "left_anti")
+        pairs = match_fixes(
+            _sided(old_failures, failures, "'old'", "'new'").drop("_slot"),
+            _sided(old_fixes, fixes, "'new'", "explode(array('old', 'new'))").drop("_slot"),
+            within_hours,
+            also_on=["_side"],
+        )
+        run_together(
+            warehouse.spark,
+            lambda: seen_failures.revise(failures),
+            lambda: seen_fixes.revise(fixes),
+            lambda: append_batch(warehouse, tables.FIX_MATCHES, pairs.select(*FAILURE_COLUMNS, *FIX_COLUMNS), batch_id),
+        )
 
 
 def store_unanswered(warehouse: CatalogWarehouse) -> None:
@@ -47,35 +84,6 @@ def store_unanswered(warehouse: CatalogWarehouse) -> None:
     warehouse.overwrite(tables.UNANSWERED_FAILURES, salted_join(failures, answered, key, "left_anti"))
 
 
-def _remember(warehouse: CatalogWarehouse, batch: DataFrame, batch_id: int) -> None:
-    failures = batch.where("reason_codes IS NOT NULL").select(*FAILURE_COLUMNS)
-    fixes = batch.where("fix_id IS NOT NULL").select("order_id", *FIX_COLUMNS).distinct()
-    if warehouse.exists(tables.SEEN_FIXES):
-        fixes = fixes.join(warehouse.read(tables.SEEN_FIXES).where(f"batch_id < {batch_id}"), "fix_id", "left_anti")
-    run_together(
-        warehouse.spark,
-        lambda: _store_batch(warehouse, tables.SEEN_FAILURES, failures, batch_id),
-        lambda: _store_batch(warehouse, tables.SEEN_FIXES, fixes, batch_id),
-    )
-
-
-def _match(warehouse: CatalogWarehouse, batch_id: int, within_hours: int) -> None:
-    """Store the pairs of which at least one half arrived in this batch."""
-    failures = warehouse.read(tables.SEEN_FAILURES).withColumnRenamed("batch_id", "failure_batch")
-    fixes = warehouse.read(tables.SEEN_FIXES).withColumnRenamed("batch_id", "fix_batch")
-    reach = within_hours * MICROS_PER_HOUR
-    start, end = (
-        failures.where(f"failure_batch = {batch_id}")
-        .select(*named(at="_ingestion_ts"))
-        .union(fixes.where(f"fix_batch = {batch_id}").select("sent_at"))
-        .selectExpr(f"unix_micros(min(at)) - {reach}", f"unix_micros(max(at)) + {reach}")
-        .first()
-    )
-    in_reach = f"BETWEEN timestamp_micros(bigint({literal(start)})) AND timestamp_micros(bigint({literal(end)}))"
-    pairs = match_fixes(failures.where(f"_ingestion_ts {in_reach}"), fixes.where(f"sent_at {in_reach}"), within_hours)
-    new_pairs = pairs.where(f"greatest(failure_batch, fix_batch) = {batch_id}").select(*FAILURE_COLUMNS, *FIX_COLUMNS)
-    _store_batch(warehouse, tables.FIX_MATCHES, new_pairs, batch_id)
-
-
-def _store_batch(warehouse: CatalogWarehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    warehouse.replace_partitions(table, rows.selectExpr("*", f"bigint({batch_id}) AS batch_id"), ["batch_id"])
+def _sided(old: DataFrame, new: DataFrame, old_side: str, new_side: str) -> DataFrame:
+    """Old and new rows with a `_side`, which for a failure is its own age, and for a fix that of those it may meet."""
+    return old.selectExpr("*", f"{old_side} AS _side").unionByName(new.selectExpr("*", f"{new_side} AS _side"))

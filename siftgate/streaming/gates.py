@@ -1,7 +1,8 @@
 """Gating a stream of raw order events.
 
 An id may come again after any length of time, so no watermark could ever let go of it. What has been seen is
-therefore looked up in the output tables, on cheap storage, instead of being copied into a state store.
+therefore looked up in the output tables, on cheap storage, instead of being copied into a state store. These are
+revisable tables: a batch shuffles and writes only its own rows, and a batch that is run again replaces them.
 """
 
 from __future__ import annotations
@@ -12,26 +13,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from siftgate import tables
-from siftgate.functions.dates import utc_month
-from siftgate.functions.sql import is_missing, named
+from siftgate.functions.sql import is_missing, named, struct_of
 from siftgate.operators.gate import row_gate
 from siftgate.operators.rules import approved, quarantined
 from siftgate.operators.silver import conform
 from siftgate.plans.gold_refresh import refresh_daily
-from siftgate.schemas import ORDER_COLUMNS
-from siftgate.sources.warehouse import CatalogWarehouse, in_partitions, list_partitions
-from siftgate.streaming.control import Launcher
+from siftgate.schemas import SILVER_TYPES
+from siftgate.session import run_together
+from siftgate.sources.revisions import KEY, Layout, RevisableTable
+from siftgate.sources.warehouse import CatalogWarehouse
+from siftgate.streaming.control import Launcher, kept
 
+# Equal values must be written alike: times whatever the session's zone is, and zero without a sign.
+_CANONICAL = {"timestamp": "unix_micros({})", "double": "{} + 0"}
+_EVENT = struct_of(**{name: _CANONICAL.get(kind, "{}").format(name) for name, kind in SILVER_TYPES.items()})
+_BY_CONTENT = Layout(key=f"if({is_missing('order_id')}, NULL, sha2(to_json({_EVENT}), 256))")
 
-def start_row_gate(
-    events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher, run_id: str
-) -> list[StreamingQuery]:
+
+def start_row_gate(events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher, run_id: str) -> StreamingQuery:
     """Route each event at once to an accepted or a quarantine table, by the rules that need no other row."""
-    judged = row_gate(events)
-    routes = {tables.ACCEPTED_EVENTS: approved(judged), tables.QUARANTINE_EVENTS: quarantined(judged, run_id)}
-    return [
-        launcher.append_to(table, rows, warehouse.name(table), warehouse.file_format) for table, rows in routes.items()
-    ]
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch) as judged:
+            run_together(
+                warehouse.spark,
+                lambda: append_batch(warehouse, tables.ACCEPTED_EVENTS, approved(judged), batch_id),
+                lambda: append_batch(warehouse, tables.QUARANTINE_EVENTS, quarantined(judged, run_id), batch_id),
+            )
+
+    return launcher.for_each_batch("row_gate", row_gate(events), route)
 
 
 def start_daily_gold(events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher) -> StreamingQuery:
@@ -41,23 +51,18 @@ def start_daily_gold(events: DataFrame, warehouse: CatalogWarehouse, launcher: L
 
 def start_replay_filter(events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher) -> StreamingQuery:
     """Store each typed event the first time it is seen. Events without an id are never taken for replays."""
-    return launcher.for_each_batch("replay_filter", events, partial(_store_unseen, warehouse))
-
-
-def _store_unseen(warehouse: CatalogWarehouse, batch: DataFrame, batch_id: int) -> None:
-    typed = conform(batch, keep=[f"bigint({batch_id}) AS batch_id"])
-    typed = typed.select("*", *named(order_month=utc_month("order_ts")))
-    sightings = typed
-    if warehouse.exists(tables.DISTINCT_EVENTS):
-        # A replay has the time of its original, so only the batch's own months have to be searched.
-        months = in_partitions(list_partitions(typed.select("order_month")))
-        seen = warehouse.read(tables.DISTINCT_EVENTS).where(f"batch_id < {batch_id} AND {months}")
-        sightings = typed.unionByName(seen)
-    unseen = (
-        sightings.where(f"NOT {is_missing('order_id')}")
-        .groupBy(*ORDER_COLUMNS, "order_month")
-        .agg(*named(batch_id="min(batch_id)"))
-        .where(f"batch_id = {batch_id}")
-    )
-    rows = unseen.unionByName(typed.where(is_missing("order_id")))
-    warehouse.replace_partitions(tables.DISTINCT_EVENTS, rows, ["batch_id", "order_month"])
+    return launcher.for_each_batch("replay_filter", events, partial(store_unseen, warehouse))
+
+
+def store_unseen(warehouse: CatalogWarehouse, batch: DataFrame, batch_id: int) -> None:
+    """One batch of the replay filter."""
+    with kept(conform(batch, keep=[])) as typed:
+        seen = RevisableTable(warehouse, tables.DISTINCT_EVENTS, _BY_CONTENT, typed.schema, f"batch {batch_id}")
+        distinct = typed.where(f"NOT {is_missing('order_id')}").distinct().select("*", *named(_key=_BY_CONTENT.key))
+        unseen = distinct.join(seen.look_up(distinct), KEY, "left_anti").drop(KEY)
+        seen.revise(unseen.unionByName(typed.where(is_missing("order_id"))))
+
+
+def append_batch(warehouse: CatalogWarehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a table, once, however often the batch is run."""
+    RevisableTable(warehouse, table, Layout(), rows.schema, f"batch {batch_id}").revise(rows)

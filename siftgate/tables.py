@@ -21,8 +21,14 @@ LAYER_FOLDERS = {
     GOLD_REGION: "gold/revenue_by_region",
 }
 
+METRICS_HISTORY = "quality_metrics_history"
+
 # Corrections.
 RECALLED_FILES = "recalled_files"
+FIELD_MAPPING = "field_mapping"
+REJECTED_LINES = "rejected_order_lines"
+REPAIRED_ORDERS = "repaired_orders"
+WINNING_FIXES = "winning_order_fixes"
 REJECTED_FIXES = "quarantine_order_fixes"
 QUARANTINE_OUTCOMES = "quarantine_outcomes"
 

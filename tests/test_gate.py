@@ -1,12 +1,14 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from math import nan
 
+import pytest
+
 from siftgate.operators.gate import REASON_CODES, check_orders, gate, row_gate
 from siftgate.operators.gold import daily_volume, region_revenue
 from siftgate.operators.metrics import run_metrics
-from siftgate.operators.repairs import repair_orders
+from siftgate.operators.repairs import order_repairs, repair_orders
 from siftgate.operators.rules import approved, quarantined
 from siftgate.operators.schema_checks import check_layers
 from siftgate.operators.silver import conform, standardize
@@ -106,8 +108,8 @@ def test_metrics_cover_the_run_its_reasons_and_its_schema(spark):
 def test_only_faults_beyond_doubt_are_repaired(shuffling_spark):
     events = [
         event("epoch", order_ts="1741597200", status=" paid "),
-        event("day first", order_ts="10/03/2025 09:00"),
-        event("month first", order_ts="3/10/2025 9:00", status="Canceled"),
+        event("day first", "2025-03-20", order_ts="13/03/2025 09:00"),
+        event("month first", "2025-03-20", order_ts="3/13/2025 9:00", status="Canceled"),
         event("still faulty", status="PAID ", quantity=0),
         event("repeated", status="PAID "),
         event("repeated"),
@@ -115,14 +117,24 @@ def test_only_faults_beyond_doubt_are_repaired(shuffling_spark):
         event("implausible", order_ts="1000000000"),
         event("unknown", status=" lost "),
     ]
-    repaired, nine = repair_orders(table(shuffling_spark, events)), at("2025-03-10T09:00")
+    repaired, nine = repair_orders(table(shuffling_spark, events), order_repairs()), at("2025-03-10T09:00")
     assert_same_rows(
         repaired.select("order_id", "order_ts", "status", "repairs", "reason_codes"),
         [
             ("epoch", nine, "PAID", ["EPOCH_ORDER_TS", "PADDED_STATUS"], []),
-            ("day first", nine, "PAID", ["SLASHED_ORDER_TS"], []),
-            ("month first", nine, "CANCELLED", ["SLASHED_ORDER_TS", "STATUS_SPELLING"], []),
+            ("day first", at("2025-03-13T09:00"), "PAID", ["SLASHED_ORDER_TS"], []),
+            ("month first", at("2025-03-13T09:00"), "CANCELLED", ["SLASHED_ORDER_TS", "STATUS_SPELLING"], []),
             ("still faulty", nine, "PAID", ["PADDED_STATUS"], ["INVALID_QUANTITY"]),
             ("repeated", nine, "PAID", ["PADDED_STATUS"], ["DUPLICATE_ORDER_ID"]),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("day_first", "max_days", "repaired"),
+    [(None, 45, []), (True, 45, []), (True, 90, [at("2025-03-05T09:00")]), (False, 45, [at("2025-05-03T09:00")])],
+)
+def test_the_delay_never_chooses_between_two_readings_of_a_date(spark, day_first, max_days, repaired):
+    bronze = table(spark, [event("A", "2025-05-10", order_ts="05/03/2025 09:00")])
+    found = repair_orders(bronze, order_repairs(day_first, timedelta(max_days)))
+    assert_same_rows(found.select("order_ts"), zip(repaired))

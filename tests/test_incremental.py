@@ -12,7 +12,7 @@ from siftgate.operators.gate import gate
 from siftgate.operators.metrics import daily_run_metrics
 from siftgate.operators.rules import FAILED, approved
 from siftgate.operators.silver import standardize
-from siftgate.plans.corrections import merge_fixes, reprocess_quarantine, store_by_month
+from siftgate.plans.corrections import merge_fixes, reprocess_quarantine, store_revisable
 from siftgate.plans.gold_refresh import backfill_daily, read_daily, refresh_daily
 from siftgate.plans.incremental_gate import apply_batch, batch_ledger
 from siftgate.plans.metrics_history import record_runs
@@ -31,7 +31,7 @@ BATCHES = [
 @dataclass(frozen=True)
 class UnwritableApproved(CatalogWarehouse):
     def replace_partitions(self, table, rows, partition_by, also=()):
-        if table == tables.APPROVED:
+        if table == f"{tables.APPROVED}_log":
             raise OSError("storage is unavailable")
         super().replace_partitions(table, rows, partition_by, also)
 
@@ -84,8 +84,9 @@ def test_a_repeated_run_replaces_its_own_metrics(spark, warehouse):
     first = [event("A", "2025-03-10", region=None), event("A", "2025-03-11", region=None)]
     for events in (first, [event("A", "2025-03-11")]):
         record_runs(warehouse, daily_run_metrics(table(spark, events)))
+    history = warehouse.read(tables.METRICS_HISTORY)
     assert_same_rows(
-        warehouse.read(tables.METRICS).where("check_type NOT LIKE 'schema%'").select("run_id", "check_type", "status"),
+        history.where("check_type NOT LIKE 'schema%'").select("run_id", "check_type", "status"),
         [
             ("20250310000000", "row_quality", "FAIL"),
             ("20250310000000", "NULL_REGION", "FAIL"),
@@ -95,7 +96,7 @@ def test_a_repeated_run_replaces_its_own_metrics(spark, warehouse):
 
 
 def test_merging_the_same_fixes_again_changes_nothing(spark, warehouse):
-    store_by_month(warehouse, gate(table(spark, map(event, ["kept", "moved", "deleted", "botched"]))))
+    store_revisable(warehouse, gate(table(spark, map(event, ["kept", "moved", "deleted", "botched"]))))
     fixes = [
         fix(1, "moved", order_ts="2025-05-01", quantity=3),
         fix(2, "deleted", kind="DELETE"),

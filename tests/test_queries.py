@@ -18,6 +18,7 @@ STATED = {name for name in QUERIES if files("siftgate.queries.sql").joinpath(f"{
 CHECKED_ELSEWHERE = {
     "schema_drift_checks",
     "schema_drift_by_file",
+    "bronze_undeclared_values",
     "quarantine_audit_sample",
     "quarantine_auto_repair",
     "approx_active_customers",

@@ -6,7 +6,7 @@ import pytest
 
 from siftgate.operators import joins
 from siftgate.operators.feed_audit import file_copies
-from siftgate.operators.joins import flag_repeats, null_safe_join, salted_join
+from siftgate.operators.joins import flag_repeats, null_safe_join, salted_join, salted_pairs
 from siftgate.operators.ordering import accumulate
 from tests.building import ARCHIVE, archived, table
 from tests.comparing import assert_same_rows
@@ -56,3 +56,21 @@ def test_copies_of_a_file_are_found_by_the_order_of_their_lines_not_their_number
     ]
     copies = file_copies(table(shuffling_spark, archive, ARCHIVE), lines_per_bucket=3).where("copy_of IS NOT NULL")
     assert_same_rows(copies.drop("landed_at"), [("copy.json", "z.json"), ("gaps.json", "z.json")])
+
+
+def test_files_whose_lines_collide_under_md5_are_no_copies(spark):
+    # A published pair of different texts with the same MD5 digest.
+    first = "TEXTCOLLBYfGiJUETHQ4hAcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
+    archive = archived({"a.json": [first], "b.json": [first.replace("4hAc", "4hEc")]})
+    assert file_copies(table(spark, archive, ARCHIVE)).where("copy_of IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(4, 600), (600, 4), (90, 90)])
+def test_pairs_of_a_key_that_is_hot_on_either_side_are_complete_and_spread(spark, left_rows, right_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    left, right = skewed(session, left_rows), skewed(session, right_rows).withColumnRenamed("id", "other_id")
+    pairs = salted_pairs(left, right, ["key"], "id <> other_id", rows_per_shard=10)
+    assert_same_rows(pairs, null_safe_join(left, right, ["key"], "inner", "id <> other_id"))
+    assert pairs.selectExpr("spark_partition_id()", "key").where("key IS NULL").distinct().count() > 3

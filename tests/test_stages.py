@@ -25,12 +25,11 @@ from siftgate.plans.stages import (
     run_stages,
     stored_verdicts,
 )
+from siftgate.schemas import CLOCK_COLUMNS, SOURCE_PATH
 from siftgate.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from tests.building import deliver, line
 from tests.comparing import assert_same_rows
 
-CLOCK_COLUMNS = ("_ingestion_ts", "checked_at", "quarantined_at", "metric_date", "created_at")
-
 MONDAY = {"monday.json": [line("A"), line("B", region="moor", customer_id="CU-2"), line("C", quantity=0), line("D")]}
 # The last line is cut off on purpose.
 TUESDAY = {"tuesday.json": [line("D"), line("E", order_ts="2025-03-11", quantity="3", coupon="X"), '{"order_id": "F']}
@@ -98,7 +97,7 @@ def test_a_second_run_leaves_nothing_of_the_first(warehouse, finished, tmp_path)
     for run_id, files in (("run-0", MONDAY), ("run-1", TUESDAY)):
         deliver(tmp_path / "orders", files)
         run_stages(warehouse, tmp_path, run_id=run_id)
-    assert_same_layers(warehouse, finished)
+    assert_same_layers(warehouse, finished, SOURCE_PATH)
 
 
 def test_a_stage_is_tried_three_times_and_can_then_be_resumed(warehouse, raw_folder, finished):
@@ -146,7 +145,7 @@ def test_reconciliation_notices_lost_rows_and_failed_rows_among_the_approved(fin
 
 def test_the_catalog_is_set_up_with_the_columns_that_a_run_stores(spark, finished):
     for table, schema in layer_schemas(spark).items():
-        assert table == tables.BRONZE or schema.simpleString() == finished.read(table).schema.simpleString()
+        assert schema.simpleString() == finished.read(table).schema.simpleString()
 
 
 def test_the_command_line_runs_the_job_and_prints_a_report(spark, raw_folder, tmp_path, capsys):
@@ -162,3 +161,20 @@ def test_the_command_line_writes_a_query_to_a_new_folder_only(spark, data_root,
     assert spark.read.parquet(str(tmp_path / "rules")).count() == len(ORDER_RULES)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         main(arguments)
+
+
+def test_every_layer_of_rows_keeps_the_full_path(finished, raw_folder):
+    for table in (tables.BRONZE, tables.SILVER, tables.APPROVED, tables.QUARANTINE):
+        paths = {path for (path,) in finished.read(table).select(SOURCE_PATH).collect()}
+        assert paths == {f"file:{raw_folder}/orders/{name}" for name in MONDAY | TUESDAY}
+
+
+def test_the_command_line_lists_and_shows_stored_tables(finished, tmp_path, capsys):
+    main(["tables", "--namespace", finished.namespace])
+    assert capsys.readouterr().out.split() == sorted(tables.LAYER_FOLDERS)
+    main(["show", tables.QUARANTINE, "--namespace", finished.namespace])
+    assert "[INVALID_QUANTITY]" in capsys.readouterr().out
+    for table in (tables.GOLD_REGION, tables.REJECTED_LINES):
+        FolderWarehouse(finished.spark, str(tmp_path)).overwrite(table, finished.read(tables.GOLD_REGION))
+    with pytest.raises(ValueError, match="has: gold_revenue_by_region, rejected_order_lines"):
+        main(["show", tables.QUARANTINE, "--folder", str(tmp_path)])

@@ -93,7 +93,7 @@ def test_a_stream_survives_disorder_and_a_crash(spark, warehouse, tmp_path, asse
 def test_the_row_gate_stores_every_event_once(spark, warehouse, tmp_path, assert_as_stated):
     inbox = Inbox(spark, tmp_path / "inbox")
     deliveries = [{inbox: half} for half in shuffled_halves(odd_events())]
-    run_with_a_crash(lambda launcher: start_row_gate(inbox.stream, warehouse, launcher, "run-1"), deliveries, tmp_path)
+    run_with_a_crash(lambda launcher: [start_row_gate(inbox.stream, warehouse, launcher, "run")], deliveries, tmp_path)
     assert_as_stated(stored_verdicts(warehouse, tables.ACCEPTED_EVENTS, tables.QUARANTINE_EVENTS), "stream_row_gate")
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from siftgate.session import run_together
-from siftgate.sources.scratch import borrowed_folder, materialize, scratch_folder
+from siftgate.sources.scratch import LoopScratch, borrowed_folder, materialize, scratch_folder
 from siftgate.sources.warehouse import CatalogWarehouse
 from tests.comparing import assert_same_rows
 
@@ -82,14 +83,23 @@ def test_a_table_made_by_someone_else_keeps_its_other_partitions(spark, warehous
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
+    shared, checkpoints = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
     with borrowed_folder(spark) as folder:
         assert materialize(spark.range(3), folder).count() == 3
-        assert (shared or spark.sparkContext.getCheckpointDir()) in folder
+        assert (shared or tempfile.gettempdir()) in folder
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
     path = Path(urlparse(folder).path)
     assert path.parent.exists() and not path.exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    scratch = LoopScratch()
+    first = scratch.replace(spark.range(3))
+    first_files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert_same_rows(scratch.replace(first.where("id > 0")), [(1,), (2,)])
+    assert first_files and not any(file.exists() for file in first_files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
