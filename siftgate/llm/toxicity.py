@@ -147,9 +147,11 @@ def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The labelled sample, with one text per `family` of copies: else all words of a much copied text look toxic."""
+    usable = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    # Thinning first keeps the task that takes the exact number from getting a share of every partition.
+    one_in = usable.agg(F.approx_count_distinct("doc_id")).first()[0] // (2 * max_examples) or 1
     sample = (
-        labels.selectExpr("doc_id", "int(toxic) AS toxic")
-        .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+        usable.where(f"pmod(xxhash64(doc_id), {one_in}) = 0")
         .groupBy("doc_id")
         .agg(*named(toxic="max(toxic)"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
