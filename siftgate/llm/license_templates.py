@@ -1,4 +1,4 @@
-"""The wording by which common licences are granted. Most licences have a one-line and a longer form."""
+"""The wording by which common licences are granted. A licence can have a title, a one-line and a longer form."""
 
 from __future__ import annotations
 
@@ -12,11 +12,16 @@ _GNU_NOTICE = """This program is free software: you can redistribute it and/or m
     version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
     implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
 _GNU_LICENSES = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+)
+_GNU_FORMS = (
+    "This work is licensed under the {name}, version {version}.",
+    "{name} Version {version}, {date}",
+    _GNU_NOTICE,
 )
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
     the following conditions are met: Redistributions of source code must retain the above copyright notice, this list
@@ -42,6 +47,7 @@ _CREATIVE_COMMONS = (
 
 # SPDX identifiers, each with a text that grants that licence.
 TEMPLATES = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -59,8 +65,11 @@ TEMPLATES = (
         for code, name in _CREATIVE_COMMONS
     ),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
-    *((key, f"This work is licensed under the {name}, version {version}.") for key, name, version in _GNU_LICENSES),
-    *((key, _GNU_NOTICE.format(name=name, version=version)) for key, name, version in _GNU_LICENSES),
+    *(
+        (key, form.format(name=name, version=version, date=date))
+        for key, name, version, date in _GNU_LICENSES
+        for form in _GNU_FORMS
+    ),
     (
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
@@ -81,6 +90,7 @@ TEMPLATES = (
         OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
         DEALINGS IN THE SOFTWARE.""",
     ),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     (
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was

@@ -25,6 +25,7 @@ _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][\w.-]*)?(\.(txt|md|rst|les
 # A line break that does not lie between two comment lines.
 _PASSAGE_END = r"\n(?![ \t]*+(?:[#*;%]|//|--))"
 _BLANK_LINE = r"\n\s*\n"
+_EMPTY_COMMENT = r"\n[-#*;%/ \t\r]*+\n"
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshold: float = 0.75) -> DataFrame:
@@ -34,10 +35,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshol
     (`license`, `text`), the `license_path` of the file that grants it, and its `origin`: "notice" in the file's own
     text, "license_file" for such a file itself, or "inherited". All four are null where no licence applies.
 
-    Passages are every line and every block of comment lines, wherever they stand; in a file named like LICENSE or
-    COPYING also each paragraph and the whole text. A licence file that matches no template is NOASSERTION, and passes
-    that on: it still overrides the directories above. Of several matches in a file, the one with the longest template
-    counts; of several licence files in a directory, the closest match, then the last path.
+    Passages are every line, and every comment and each of its paragraphs, wherever they stand; in a file named like
+    LICENSE or COPYING also each paragraph and the whole text. A licence file that matches no template is NOASSERTION,
+    and passes that on: it still overrides the directories above. The closest match counts, in a file and among the
+    licence files of a directory. Ties go to the longer template in a file, and to the last path in a directory.
 
     A null repository is a repository of its own, and a null path is a file at the top. Repeated rows are each scanned.
     """
@@ -121,9 +122,10 @@ def _inventory(files: DataFrame, can_match: str) -> DataFrame:
     """Per file its place in the tree, and the terms of those of its passages that can match."""
     steps = "filter(split(coalesce(path, ''), '/'), step -> step NOT IN ('', '.'))"
     blocks = f"split(text, r'{_PASSAGE_END}')"
-    lines_of_blocks = r"flatten(transform(filter(blocks, block -> contains(block, '\n')), block -> split(block, '\n')))"
+    of_block = rf"concat(split(block, '\n'), split(block, r'{_EMPTY_COMMENT}'))"
+    inner = rf"flatten(transform(filter(blocks, block -> contains(block, '\n')), block -> {of_block}))"
     paragraphs = f"if(is_license_file, array_append(split(text, r'{_BLANK_LINE}'), text), array())"
-    passages = f"transform(array_distinct(concat(blocks, {lines_of_blocks}, {paragraphs})), part -> {_terms('part')})"
+    passages = f"transform(array_distinct(concat(blocks, {inner}, {paragraphs})), part -> {_terms('part')})"
     return (
         files.select("doc_id", "repository", "path", *named(steps=steps, text="make_valid_utf8(coalesce(text, ''))"))
         .select("*", *named(is_license_file=f"coalesce(try_element_at(steps, -1), '') RLIKE r'{_LICENSE_FILE}'"))
@@ -154,7 +156,7 @@ def _best_matches(inventory: DataFrame, weights: DataFrame, unseen_idf: str, thr
         .select("file", "passage", "term", *named(raw=f"(1 + ln(count)) * coalesce(idf, {unseen_idf})"))
         .select("*", *named(share="raw / sqrt(sum(raw * raw) OVER (PARTITION BY file, passage))"))
     )
-    precedence = f"struct(match.license <> {literal(RIGHTS_RESERVED)}, match.norm, match)"
+    precedence = f"struct(match.license <> {literal(RIGHTS_RESERVED)}, match.similarity, match.norm, match)"
     return (
         vectors.join(F.broadcast(weights), "term")
         .groupBy("file", "passage", "template", "license", "norm")

@@ -36,6 +36,7 @@ TREES = [
     ("b", "gnu.c", "/*\n" + indent(LONG_FORMS["GPL-3.0"], " * ") + "\n */\n" + CODE, "GPL-3.0", "gnu.c", "notice"),
     ("b", "two.c", BSD_HEADER, "BSD-2-Clause", "two.c", "notice"),
     ("b", "three.c", indent(LONG_FORMS["BSD-3-Clause"], "// "), "BSD-3-Clause", "three.c", "notice"),
+    ("b", "mixed.py", f"# {prose(4, 90)}\n#\n" + indent(LONG_FORMS["MPL-2.0"], "# "), "MPL-2.0", "mixed.py", "notice"),
     ("b", "tag.rs", "// SPDX-License-Identifier: MPL-2.0\r\n" + CODE, "MPL-2.0", "tag.rs", "notice"),
     ("b", "closed.txt", prose(1, 50) + "\nAll rights reserved.", RIGHTS_RESERVED, "closed.txt", "notice"),
     ("b", "long.txt", prose(2, 200_000) + "\nLicenced under CC BY-NC 4.0.", "CC-BY-NC-4.0", "long.txt", "notice"),
