@@ -5,9 +5,9 @@ import time
 from hashlib import sha256
 from random import Random
 
+from siftgate.llm.__main__ import main
 from siftgate.llm.pii import find_personal_data, mask_personal_data
 from siftgate.llm.pii_parsers import BASE_KINDS
-from siftgate.llm.queries import personal_data_spans
 from siftgate.sources.datasets import read_dataset
 from tests.llm.corpora import by_id, documents, numbered, plan_of, prose, with_extras
 
@@ -95,9 +95,10 @@ def test_masking_joins_overlapping_spans_and_leaves_the_rest(spark):
     assert find_personal_data(numbered(spark, [])).count() == 0
 
 
-def test_the_query_equals_full_scans_of_a_whole_table(spark, data_root):
+def test_the_command_line_query_equals_full_scans_of_a_whole_table(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
-    found = by_id(personal_data_spans(spark, folder))
+    main(["personal-data", folder, str(tmp_path / "found")])
+    found = by_id(spark.read.parquet(str(tmp_path / "found")))
     for doc in read_dataset(spark, folder, "documents").collect():
         spans = spans_by_full_scans(doc.text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
