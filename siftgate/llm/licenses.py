@@ -20,6 +20,8 @@ from siftgate.sources.scratch import materialize, materialize_and_measure
 # Bounds the broadcast term weights. All licences of the SPDX list together stay well below it.
 MAX_TEMPLATE_TERMS = 1_000_000
 UNRECOGNISED = "NOASSERTION"
+# A rare word can carry most of a short template's weight, but a line that just says "mit" grants nothing.
+MIN_SHARED_TERMS = 3
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][\w.-]*)?(\.(txt|md|rst|lesser))?$"
 # A line break that does not lie between two comment lines.
@@ -160,8 +162,8 @@ def _best_matches(inventory: DataFrame, weights: DataFrame, unseen_idf: str, thr
     return (
         vectors.join(F.broadcast(weights), "term")
         .groupBy("file", "passage", "template", "license", "norm")
-        .agg(*named(similarity="round(sum(share * weight), 9)"))
-        .where(f"similarity >= {threshold}")
+        .agg(*named(similarity="round(sum(share * weight), 9)", shared_terms="count(*)"))
+        .where(f"similarity >= {threshold} AND shared_terms >= {MIN_SHARED_TERMS}")
         .groupBy("file", "passage")
         .agg(*named(match="max(struct(similarity, license, round(norm, 9) AS norm))"))
         .groupBy("file")

@@ -40,7 +40,7 @@ TREES = [
     ("b", "tag.rs", "// SPDX-License-Identifier: MPL-2.0\r\n" + CODE, "MPL-2.0", "tag.rs", "notice"),
     ("b", "closed.txt", prose(1, 50) + "\nAll rights reserved.", RIGHTS_RESERVED, "closed.txt", "notice"),
     ("b", "long.txt", prose(2, 200_000) + "\nLicenced under CC BY-NC 4.0.", "CC-BY-NC-4.0", "long.txt", "notice"),
-    ("b", "essay.txt", "She lost her license and went to MIT under a cloud.", None, None, None),
+    ("b", "essay.txt", "She lost her license and went to MIT under a cloud.\nMit.", None, None, None),
     (None, "LICENSE", "Released under the MIT License.", "MIT", "LICENSE", "license_file"),
     (None, "LICENSE-2", "Licensed under the Apache License, Version 2.0.", "Apache-2.0", "LICENSE-2", "license_file"),
     (None, "tied.txt", CODE, "Apache-2.0", "LICENSE-2", "inherited"),
@@ -69,7 +69,8 @@ def test_similarities_equal_a_dense_comparison_with_every_template(spark):
 
     def closest(terms):
         own = vector(terms)
-        return max((sum(own[t] * w for t, w in vector(other).items()), name) for name, other in templates.items())
+        related = {name: vector(other) for name, other in templates.items() if len(own.keys() & other) >= 3}
+        return max(((sum(own[t] * other[t] for t in own), name) for name, other in related.items()), default=(0, None))
 
     found = by_id(
         scan_licenses(
