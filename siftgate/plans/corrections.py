@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +9,7 @@ from pyspark.sql.types import StructType
 from siftgate import tables
 from siftgate.functions.dates import utc_date
 from siftgate.functions.sql import array_of, literal, named, quoted
-from siftgate.operators.fixes import ACCEPTED, DELETES, REJECTED, fix_outcomes, winning_fixes
+from siftgate.operators.fixes import ACCEPTED, DELETES, fix_outcomes, winning_fixes
 from siftgate.operators.joins import salted_join
 from siftgate.operators.rules import approved, quarantined
 from siftgate.plans.incremental_gate import BY_ORDER_ID
@@ -43,15 +41,12 @@ def merge_fixes(warehouse: CatalogWarehouse, fixes: DataFrame, run_id: str) -> N
     with borrowed_folder(spark) as for_winners, borrowed_folder(spark) as for_news:
         winners = materialize(winning_fixes(fixes).select("*", *named(_key=_ONE_PER_ORDER.key)), for_winners)
         replacements = winners.selectExpr(f"* EXCEPT (fix_kind, {KEY})", "'' AS change_kind")
+        ledger = _winners_so_far(warehouse, replacements.schema)
         # The winners are stored last. Until they are, another attempt has the same name, and replaces this one.
-        ledger = RevisableTable(warehouse, tables.WINNING_FIXES, _ONE_PER_ORDER, StructType.fromDDL(_WINNER), _unique())
-        change = f"fixes after {ledger.notes.get('change')}"
+        change = f"fixes after {ledger.version}"
         target = RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, replacements.schema, change)
-        if ledger.notes.get("target", target.notes["generation"]) != target.notes["generation"]:
-            ledger.start_anew(StructType.fromDDL(_WINNER))
-            return merge_fixes(warehouse, fixes, run_id)
         news, found = materialize_and_measure(_news(winners, target, ledger), for_news, rows="count(*)")
-        if not found["rows"] and not target.is_repeat and "change" in ledger.notes:
+        if not found["rows"] and not target.is_repeat and "target" in ledger.notes:
             return
 
         refused = quarantined(news.where("_outcome = 'REJECTED'").select("fix.*"), run_id)
@@ -99,6 +94,15 @@ def release_repaired(warehouse: CatalogWarehouse, repaired: DataFrame) -> None:
     _release(warehouse, approved(warehouse.read(tables.REPAIRED_ORDERS)))
 
 
+def _winners_so_far(warehouse: CatalogWarehouse, columns: StructType) -> RevisableTable:
+    """The table of winning fixes, emptied if a full run has replaced the orders that they were merged into."""
+    target = RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, columns).notes["generation"]
+    ledger = RevisableTable(warehouse, tables.WINNING_FIXES, _ONE_PER_ORDER, StructType.fromDDL(_WINNER))
+    if ledger.notes.get("target", target) != target:
+        ledger.start_anew(StructType.fromDDL(_WINNER))
+    return ledger
+
+
 def _news(winners: DataFrame, target: RevisableTable, ledger: RevisableTable) -> DataFrame:
     """Each `fix` that beats all earlier ones, with the `current` approved order and the `original` before any fix."""
     current = target.look_up(winners).withColumnRenamed("row", "current")
@@ -140,10 +144,6 @@ def _release(warehouse: CatalogWarehouse, orders: DataFrame) -> None:
     absent = orders.join(target.select("order_id"), "order_id", "left_anti")
     rows = target.limit(0).unionByName(absent, allowMissingColumns=True).select(*target.columns)
     if warehouse.is_view(tables.APPROVED):
-        RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, rows.schema, _unique()).revise(rows)
+        RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, rows.schema).revise(rows)
     else:
         warehouse.append(tables.APPROVED, rows)
-
-
-def _unique() -> str:
-    return uuid.uuid4().hex

@@ -40,9 +40,9 @@ def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int, r
     failing = quarantined(check_orders(typed), run_id).selectExpr("*", "batch_id AS demoted_by")
     passed = RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, check_orders(typed).schema, change)
     held = RevisableTable(warehouse, tables.QUARANTINE, BY_ORDER_ID, failing.schema, change)
-    highest = int(held.notes.get("highest_batch", batch_id - 1))
-    if batch_id <= highest and any(table.read().where(f"batch_id = {batch_id}").count() for table in (passed, held)):
+    if _has_moved_on(passed, batch_id) or _has_moved_on(held, batch_id):
         return
+    notes = {"last_batch": batch_id, "highest_batch": max(batch_id, int(held.notes.get("highest_batch", batch_id)))}
 
     with borrowed_folder(warehouse.spark) as folder:
         repeats = materialize(_repeated_ids(arrived, passed, held), folder)
@@ -54,9 +54,9 @@ def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int, r
         first_copies = _first_copies(repeats, batch_id, run_id)
         newly_held = quarantined(judged, run_id).unionByName(first_copies, allowMissingColumns=True)
         writes = [
-            lambda: passed.revise(approved(judged), retire=repeats.where(f"row.{PASSED}")),
+            lambda: passed.revise(approved(judged), retire=repeats.where(f"row.{PASSED}"), **notes),
             # Retiring every repeated id leaves a trace of those whose rows have no key.
-            lambda: held.revise(newly_held, retire=repeats, highest_batch=max(highest, batch_id)),
+            lambda: held.revise(newly_held, retire=repeats, **notes),
         ]
         if warehouse.exists(tables.SILVER):
             writes.append(lambda: _extend_silver(warehouse, silver, repeats, change))
@@ -102,6 +102,13 @@ def batch_ledger(warehouse: CatalogWarehouse) -> DataFrame:
     )
 
 
+def _has_moved_on(table: RevisableTable, batch_id: int) -> bool:
+    """Whether the table took this batch and has been changed since. Only a batch out of order costs a scan."""
+    if batch_id > int(table.notes.get("highest_batch", batch_id - 1)) or table.is_repeat:
+        return False
+    return table.notes["last_batch"] == str(batch_id) or not table.read().where(f"batch_id = {batch_id}").isEmpty()
+
+
 def _repeated_ids(arrived: DataFrame, passed: RevisableTable, held: RevisableTable) -> DataFrame:
     """The batch's ids that occur more than once overall, each with the stored `row` that was its only copy, if any."""
     ids = count_keys(arrived, ["order_id"]).select("*", *named(_key=nullable_key("order_id")))

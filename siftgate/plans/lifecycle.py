@@ -1,7 +1,7 @@
 """Running one warehouse over time: a full load, then deliveries and corrections in any order.
 
 After each run the approved orders, the quarantine and both Gold tables are current. Every load adds its metrics to a
-history that no run erases. A run that stopped is completed by repeating it, and repeating a finished one is harmless.
+history that no run erases. A run that stopped is completed by repeating it, and repeating the latest is harmless.
 """
 
 from __future__ import annotations

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,9 +30,8 @@ def enforce_rules(warehouse: CatalogWarehouse, specs: Sequence[RuleSpec], run_id
     """
     columns = warehouse.read(tables.APPROVED).schema
     # The approved table is revised last. Until it is, another attempt has the same name, and replaces this one.
-    passed = RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, columns, uuid.uuid4().hex)
-    change = f"rules after {passed.notes.get('change')}"
-    held = RevisableTable(warehouse, tables.QUARANTINE, BY_ORDER_ID, columns, change)
+    passed = RevisableTable(warehouse, tables.APPROVED, BY_ORDER_ID, columns)
+    held = RevisableTable(warehouse, tables.QUARANTINE, BY_ORDER_ID, columns, f"rules after {passed.version}")
     stored = passed.read().unionByName(held.read(), allowMissingColumns=True)
     gated = check_orders(stored.select(*ORDER_COLUMNS, *SILVER_LINEAGE, DUPLICATE_FLAG, *named(_row="struct(*)")))
     earlier = "slice(_row.reason_codes, size(reason_codes) + 1, size(_row.reason_codes))"

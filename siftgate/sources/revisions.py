@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftgate.functions.sql import is_in, literal, named, quoted
+from siftgate.functions.sql import is_in, named, quoted
 from siftgate.sources.warehouse import Bucketing, CatalogWarehouse
 
 log = logging.getLogger(__name__)
@@ -54,12 +54,13 @@ class RevisableTable:
 
     If the table's latest revision was made by a change of the same name, this is another attempt at it: it sees the
     table as it was before, and replaces that revision. So a change to several tables is completed by repeating it.
+    A change without a name is always a new one.
 
     The table gains the columns of `like`, and is created if absent. A plain one is converted, which copies it once and
     leaves it under another name; its columns then take the types that they have in `like`.
     """
 
-    def __init__(self, warehouse: CatalogWarehouse, table: str, layout: Layout, like: StructType, change: str):
+    def __init__(self, warehouse: CatalogWarehouse, table: str, layout: Layout, like: StructType, change: str = ""):
         self._warehouse, self._table, self._log, self._layout = warehouse, table, f"{table}_log", layout
         if warehouse.exists(table) and not warehouse.is_view(table):
             self._convert(like)
@@ -68,9 +69,14 @@ class RevisableTable:
             self.start_anew(like)
         warehouse.add_columns(self._log, like)
         self._change = change
-        self.is_repeat = self.notes.get("change") == change
+        self.is_repeat = bool(change) and self.notes.get("change") == change
         self._revisions = int(self.notes["revisions"]) - self.is_repeat
 
+    @property
+    def version(self) -> str:
+        """Differs for every state that the table has been in."""
+        return f"{self.notes['generation']}/{self._revisions}"
+
     @property
     def columns(self) -> list[str]:
         return [column for column in self._stored().columns if column not in _BOOKKEEPING.names]

@@ -12,6 +12,7 @@ from siftgate.operators.configured_rules import RuleSpec
 from siftgate.operators.gate import passing_orders
 from siftgate.operators.repairs import order_repairs, repair_orders
 from siftgate.plans.corrections import merge_fixes, release_repaired, store_revisable
+from siftgate.plans.incremental_gate import apply_batch
 from siftgate.plans.lifecycle import add_corrections, add_delivery, load_in_full
 from siftgate.plans.rule_changes import enforce_rules
 from siftgate.sources.warehouse import CatalogWarehouse
@@ -84,6 +85,15 @@ def test_a_merge_that_stopped_before_remembering_its_winners_loses_no_original(s
     assert_same_rows(warehouse.read(tables.APPROVED).select("quantity", "fix_id"), [(2, None)])
 
 
+def test_a_batch_that_only_demoted_is_not_applied_again_after_a_merge(spark, warehouse):
+    for batch_id in (0, 1):
+        apply_batch(warehouse, table(spark, [event("A")]), batch_id)
+    merge_fixes(warehouse, table(spark, [fix(1, "A", quantity=5)], FIXES), "run")
+    apply_batch(warehouse, table(spark, [event("A")]), 1)
+    assert_same_rows(warehouse.read(tables.APPROVED).select("quantity"), [(5,)])
+    assert_same_rows(warehouse.read(tables.QUARANTINE).select("batch_id", "demoted_by"), [(0, 1), (1, None)])
+
+
 def test_new_rules_reach_all_stored_rows_once_even_after_a_stop(spark, warehouse):
     events = [event("small"), event("big", quantity=9), event("odd", quantity=9, region=None)]
     warehouse.overwrite(tables.BRONZE, table(spark, [*events, *[event("twice", quantity=9)] * 2, event("twice")]))

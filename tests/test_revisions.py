@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import random
-import uuid
 from dataclasses import replace
 
 import pytest
@@ -66,19 +66,25 @@ def test_overwriting_makes_a_table_plain_and_its_log_is_forgotten(spark, warehou
     assert_same_rows(warehouse.read("t"), [("b", 2, None), ("c", 3, True)])
 
 
-def rows_moved(spark, work) -> tuple[int, int]:
-    """How many rows the jobs of `work` shuffled, and how many they wrote."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
+def rows_moved(spark, folder, work) -> tuple[int, int]:
+    """How many rows the tasks of `work` shuffled, and how many they wrote, by an event log kept in `folder`."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    no_attempt, place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, place, settings)
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
     try:
         work()
+        context.listenerBus().waitUntilEmpty()
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
-    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return shuffled, sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
 
 def orders(numbers):
@@ -105,11 +111,12 @@ def failures_and_fixes(numbers):
     ("job", "rows", "n_written"),
     [(apply_batch, orders, 100 + 3 * 20 + 16), (store_unseen, orders, 80), (match_batch, failures_and_fixes, 480)],
 )
-def test_a_batch_shuffles_and_writes_as_much_after_ten_times_the_history(shuffling_spark, job, rows, n_written):
+def test_a_batch_costs_as_much_after_ten_times_the_history(shuffling_spark, tmp_path_factory, job, rows, n_written):
     def cost(history):
         warehouse = CatalogWarehouse.in_scratch(shuffling_spark)
         job(warehouse, rows(shuffling_spark.range(80, history, numPartitions=2)), 0)
-        return rows_moved(shuffling_spark, lambda: job(warehouse, rows(shuffling_spark.range(100, numPartitions=2)), 1))
+        batch = rows(shuffling_spark.range(100, numPartitions=2))
+        return rows_moved(shuffling_spark, tmp_path_factory.mktemp("events"), lambda: job(warehouse, batch, 1))
 
     shuffled, written = cost(5_000)
     assert (shuffled, written) == cost(50_000)
