@@ -15,12 +15,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftgate.functions.sql import named
 from siftgate.llm.batches import text_column, text_slices, whole_text, with_fields
 from siftgate.llm.window_network import Architecture, WindowNetwork
+from siftgate.sources.scratch import borrowed_folder, materialize
 
 # An epoch has three phases over these sixteenths of the texts, after each of which the copies are averaged. They drift
 # apart fastest at the start, so the first phases are short.
@@ -53,20 +54,9 @@ def train_masked_model(
     Words of equal count enter the vocabulary in alphabetical order. The weights depend on how `docs` is partitioned.
     """
     texts = docs.select(whole_text().alias("text"))
-    corpus = Observation()
-    frequent = (
-        texts.mapInArrow(_count_words, "word string, occurrences bigint")
-        .groupBy("word")
-        .agg(*named(occurrences="sum(occurrences)"))
-        .observe(corpus, *named(words="sum(occurrences)", distinct="count(*)"))
-        .orderBy(F.desc("occurrences"), "word")
-        .take(vocabulary_size)
-    )
-    totals = corpus.get if frequent else {"words": 0, "distinct": 0}
-    counts = [row.occurrences for row in frequent]
-    counts = np.array([totals["words"] - sum(counts) + 1, *counts], float)
-    n_rare = totals["distinct"] - len(frequent)
-    model = MaskedModel([row.word for row in frequent], counts, n_rare, shape, WindowNetwork(shape, counts).weights)
+    frequent, n_words, n_distinct = _frequent_words(texts, vocabulary_size)
+    counts = np.array([n_words - sum(frequent.values()) + 1, *frequent.values()], float)
+    model = MaskedModel(list(frequent), counts, n_distinct - len(frequent), shape, WindowNetwork(shape, counts).weights)
     for _ in range(epochs if frequent else 0):
         for (first, last), rate in zip(pairwise(_PHASES), _LEARNING_RATES):
             phase = texts.where(f"pmod(xxhash64(text), {_PHASES[-1]}) BETWEEN {first} AND {last - 1}")
@@ -127,6 +117,19 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split.flatten().filter(filled), pc.list_parent_indices(split).filter(filled).to_numpy()
 
 
+def _frequent_words(texts: DataFrame, limit: int) -> tuple[dict[str, int], int, int]:
+    """The commonest words with their counts, then the number of all words, and of distinct ones."""
+    counted = texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(*named(n="sum(n)"))
+    with borrowed_folder(texts.sparkSession) as folder:
+        counted = materialize(counted, folder)
+        # A few hundred bands of counts tell where the top ends, so that tasks need not each send a top of their own.
+        bands = counted.groupBy(F.expr("floor(10 * ln(n))"))
+        bands = bands.agg(*named(least="min(n)", distinct="count(*)", words="sum(n)")).collect()
+        full = (band.least for band in bands if sum(b.distinct for b in bands if b.least >= band.least) >= limit)
+        top = counted.where(f"n >= {max(full, default=1)}").orderBy(F.desc("n"), "word").take(limit)
+    return dict(top), sum(band.words for band in bands), sum(band.distinct for band in bands)
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], 4 * _TRAINING_SLICE_BYTES):
