@@ -54,8 +54,8 @@ class WindowNetwork:
         _, hidden = self._encoded(contexts.take(order, axis=0))
         weights, logs = self._layers(self.weights), np.zeros(len(words), np.float32)
         for layer, outputs, rows, wanted in self._softmaxes(words[order]):
-            logits = _logits(weights[layer][outputs], hidden[rows])
-            logs[rows] += logits.take(wanted) - np.log(np.exp(logits, out=logits).sum(axis=0))
+            _, totals, wanted_logits = _odds(weights[layer][outputs], hidden[rows], wanted)
+            logs[rows] += wanted_logits - np.log(totals)
         unsorted = np.empty_like(logs)
         unsorted[order] = logs
         return unsorted
@@ -77,9 +77,8 @@ class WindowNetwork:
         weights, gradients = self._layers(self.weights), self._layers(self._gradient)
         hidden_error = np.zeros_like(hidden)
         for layer, outputs, rows, wanted in self._softmaxes(words[order]):
-            error = _logits(weights[layer][outputs], hidden[rows])
-            np.exp(error, out=error)
-            error *= 1 / error.sum(axis=0)
+            error, totals, _ = _odds(weights[layer][outputs], hidden[rows], wanted)
+            error *= 1 / totals
             error.ravel()[wanted] -= 1
             np.matmul(error, hidden[rows], out=gradients[layer][outputs])
             hidden_error[rows] += error.T @ weights[layer][outputs]
@@ -88,7 +87,7 @@ class WindowNetwork:
         input_error = (weights[_HIDDEN] @ hidden_error.T).reshape(contexts.shape[1], -1, len(words))
         neighbours = contexts.T.ravel().astype(np.intp)
         for dimension, column in enumerate(gradients[_EMBEDDING].T):
-            column[:] = np.bincount(neighbours, input_error[:, dimension].ravel(), len(column))
+            np.add.at(column, neighbours, input_error[:, dimension].ravel())
         return self._gradient
 
     def _initial(self, counts: np.ndarray) -> np.ndarray:
@@ -130,8 +129,18 @@ def _by_word(words: np.ndarray) -> np.ndarray:
     return np.argsort(words.astype(np.min_scalar_type(words.max())), kind="stable")
 
 
-def _logits(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """One column per row of `hidden`, shifted so that its largest is 0."""
-    logits = weights @ hidden.T
-    logits -= logits.max(axis=0)
-    return logits
+def _odds(weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The exponentials of the logits, a column per row of `hidden`; each column's total; and the `wanted` logits.
+
+    Logits are seldom large, so they are only shifted by their maximum after they have proved to be out of range.
+    """
+    for shift in (False, True):
+        odds = weights @ hidden.T
+        if shift:
+            odds -= odds.max(axis=0)
+        wanted_logits = odds.take(wanted)
+        with np.errstate(over="ignore", invalid="ignore"):
+            totals = np.ones(len(odds), odds.dtype) @ np.exp(odds, out=odds)
+        if 1e-30 < totals.min() and totals.max() < 1e30:
+            break
+    return odds, totals, wanted_logits

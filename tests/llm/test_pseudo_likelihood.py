@@ -37,6 +37,13 @@ def test_the_network_starts_at_the_word_frequencies_and_stays_a_distribution():
     assert np.exp(random_network().log_probabilities(contexts, words)).sum() == pytest.approx(1, rel=1e-5)
 
 
+def test_huge_weights_do_not_overflow():
+    network = WindowNetwork(SMALL, COUNTS, (1000 * random_network().weights).astype(np.float32))
+    contexts, words = np.tile([10, 3, 0, 7], (10, 1)), np.arange(10)
+    assert np.exp(network.log_probabilities(contexts, words)).sum() == pytest.approx(1)
+    assert np.isfinite(network.gradient(contexts, words)).all()
+
+
 def test_the_gradient_equals_finite_differences():
     random, network = np.random.default_rng(2), random_network()
     contexts, words = random.integers(0, 11, (30, 4)), random.integers(0, 10, 30)
