@@ -50,7 +50,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, min_documents: int = 2) ->
     (before dropping) and `n_dropped`. A null or empty text is one empty line. Rows with the same id keep and lose the
     same keys, and a null id ranks after all others.
     """
-    return drop_indexed_lines(docs, index_lines(docs, min_chars, min_documents))
+    return drop_indexed_lines(docs, index_lines(docs, min_chars), min_documents)
 
 
 def index_lines(
@@ -94,15 +94,18 @@ def index_lines(
     return LineIndex(shards, n_shards, stored["n_bytes"] or 0, min_chars)
 
 
-def drop_indexed_lines(docs: DataFrame, index: LineIndex, max_broadcast_bytes: int = 64 * 2**20) -> DataFrame:
-    """Drop each line that `index` holds for another document. The index may be that of an earlier corpus.
+def drop_indexed_lines(
+    docs: DataFrame, index: LineIndex, min_documents: int = 1, max_broadcast_bytes: int = 64 * 2**20
+) -> DataFrame:
+    """Drop each line that `index` counts in `min_documents` or more, and whose owner there is another document.
 
-    An index of up to `max_broadcast_bytes` is sent to the documents, which are then not shuffled at all. A larger one
-    stays spread over the cluster, and the documents send their hashes to it. The result is the same.
+    The index may be that of an earlier corpus. One of up to `max_broadcast_bytes` is sent to the documents, which are
+    then not shuffled at all. A larger one stays spread over the cluster, and the documents send their hashes to it.
+    The result is the same.
     """
     if index.n_bytes <= max_broadcast_bytes:
-        return with_fields(docs, _probe_in_place(index))
-    return _probe_at_shards(docs, index)
+        return with_fields(docs, _probe_in_place(index, min_documents))
+    return _probe_at_shards(docs, index, min_documents)
 
 
 class _Shard:
@@ -112,11 +115,11 @@ class _Shard:
         self._counts = np.frombuffer(stored["counts"], "<u4")
         self._owners = np.frombuffer(stored["owners"], "<i8")
 
-    def owned_elsewhere(self, keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
-        """Whether each key is indexed for another document than its holder. An unknown key has a count of 0."""
+    def drops(self, keys: np.ndarray, holders: np.ndarray, min_documents: int) -> np.ndarray:
+        """Whether each key is to go from the document that holds it. The fingerprint exposes a key without a slot."""
         slots = self._slot_of(keys)
-        counts = np.where((slots >= 0) & (self._fingerprints[slots] == keys[:, 1]), self._counts[slots], 0)
-        return (counts > 0) & (self._owners[slots] != holders)
+        is_indexed = (slots >= 0) & (self._fingerprints[slots] == keys[:, 1])
+        return is_indexed & (self._counts[slots] >= min_documents) & (self._owners[slots] != holders)
 
 
 class _Lines:
@@ -163,7 +166,7 @@ def _keys(hashes: pa.Table) -> np.ndarray:
     return np.column_stack([hashes["address"].to_numpy(), hashes["fingerprint"].to_numpy()]).view(np.uint64)
 
 
-def _probe_in_place(index: LineIndex) -> Column:
+def _probe_in_place(index: LineIndex, min_documents: int) -> Column:
     stored = index.shards.sparkSession.sparkContext.broadcast([shard.asDict() for shard in index.shards.collect()])
     n_shards, min_chars = index.n_shards, index.min_chars
 
@@ -176,7 +179,7 @@ def _probe_in_place(index: LineIndex) -> Column:
             dropped = np.zeros(len(homes), bool)
             for number in shards.keys() & set(homes.tolist()):
                 here = homes == number
-                dropped[here] = shards[number].owned_elsewhere(lines.keys[here], holders[here])
+                dropped[here] = shards[number].drops(lines.keys[here], holders[here], min_documents)
             return lines.without(dropped)
 
         return probe
@@ -184,11 +187,11 @@ def _probe_in_place(index: LineIndex) -> Column:
     return text_column(_RESULT, prepare, "text", F.expr(_OWNER))
 
 
-def _probe_at_shards(docs: DataFrame, index: LineIndex) -> DataFrame:
+def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
     min_chars = index.min_chars
 
     def answer(probes: pa.Table, stored: pa.Table) -> pa.Table:
-        dropped = _Shard(stored.to_pylist()[0]).owned_elsewhere(_keys(probes), probes["owner"].to_numpy())
+        dropped = _Shard(stored.to_pylist()[0]).drops(_keys(probes), probes["owner"].to_numpy(), min_documents)
         return probes.select(["owner", "version", "fingerprint"]).filter(dropped)
 
     def rewrite(texts: pa.Array, lost: pa.Array) -> list:

@@ -44,7 +44,7 @@ def test_the_hash_is_minimal_and_perfect(n_keys):
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 10**6])
 def test_hand_worked_documents(shuffling_spark, max_broadcast_bytes):
     docs = with_extras(documents(shuffling_spark, [case[:2] for case in CASES]), "n_lines owner row _lost")
-    kept = drop_indexed_lines(docs, index_lines(docs, lines_per_shard=2), max_broadcast_bytes)
+    kept = drop_indexed_lines(docs, index_lines(docs, lines_per_shard=2), 2, max_broadcast_bytes)
     assert kept.columns == [*docs.columns, "n_dropped"]
     found = Counter(map(tuple, kept.select("doc_id", "text", "n_lines", "n_dropped", "_lost").collect()))
     assert found == Counter((case[0], *case[2:], "extra") for case in CASES)
@@ -60,7 +60,7 @@ def test_many_shards_a_hot_line_and_a_long_text_equal_the_sql(spark, tmp_path, m
     shards = index.shards.collect()
     assert len(shards) > 30 and max(shard.copies for shard in shards) >= 5
     assert max(np.frombuffer(shard.counts, "<u4").max() for shard in shards) == 900
-    kept = drop_indexed_lines(docs, index, max_broadcast_bytes)
+    kept = drop_indexed_lines(docs, index, 2, max_broadcast_bytes)
     digests = kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
     assert_matches_sql(digests, DEDUPLICATED_LINES_SQL, str(tmp_path))
 
@@ -75,7 +75,7 @@ def test_new_documents_probe_an_earlier_index_without_a_join_or_shuffle(spark):
 def test_rare_lines_stay_and_empty_tables_pass(spark):
     assert dedup_lines(numbered(spark, [FOOTER] * 2), min_documents=3).where("n_dropped = 0").count() == 2
     assert dedup_lines(numbered(spark, [])).count() == 0
-    assert drop_indexed_lines(numbered(spark, [FOOTER]), index_lines(numbered(spark, [])), -1).first().text == FOOTER
+    assert drop_indexed_lines(numbered(spark, [FOOTER]), index_lines(numbered(spark, [])), 2, -1).first().text == FOOTER
 
 
 def test_the_query_equals_its_sql(spark, data_root):
