@@ -1,149 +1,167 @@
 """Reading a line of JSON without a schema, while keeping what each value was and how it was written.
 
 Spark's JSON functions cannot do that: they do not tell `"2"` from `2`, rewrite `12345678.50` as `1.23456785E7`, and
-ignore whatever follows the first value of a line. But nearly all lines are *plain*: one flat object without escapes.
-One pattern proves that, after which SQL string functions cut out the values exactly. Only the other lines are sent
-to Python, in the same pass.
+ignore whatever follows the first value of a line. But most lines are *plain*: one flat object without escapes. A
+pattern proves that, and then the places of the quotes give the places of all values. So whole batches are cut up by
+Arrow and NumPy kernels, which is faster than SQL string functions. Only the other lines are decoded one by one.
 """
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from siftgate.functions.json_values import json_text, new_decoder, plain_text, shape_of
-from siftgate.functions.sql import literal, named, quoted, struct_of
 
+# The functions travel with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# No string of a plain object begins with a colon, so `":` is always the end of a name.
-_STRING = r'"(?!:)[^"\\\x00-\x1F]*+"'
-_SCALAR = rf"{_STRING}|-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|null|true|false"
-_PLAIN_OBJECT = rf'^\{{(?:{_STRING}: ?+(?:{_SCALAR})(?:, ?+(?=")|(?=\}})))++\}}\z'
-# A value in an object that is known to be plain.
-PLAIN_VALUE = r'(?:"[^"]*+"|[^,}]++)'
-_STAND_INS = {'"[^"]*+"': '""', r"-?\d++[.eE][^,]*+": "0e0", r"-?\d++(?!e)": "0", "(?:true|false)": "true"}
+_STRING = r'"[^"\\\x00-\x1F]*"'
+_MEMBER = rf"{_STRING}: ?(?:{_STRING}|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|null|true|false)"
+_STAND_INS = ['""', "null", "true", "0", "0e0"]
+_TEXT, _NULL, _BOOLEAN, _INTEGER, _FLOAT = range(len(_STAND_INS))
 
 
 def is_plain(text: str) -> str:
-    return f"({text} RLIKE r'{_PLAIN_OBJECT}')"
+    """Whether a text is a plain object, as a condition in SQL."""
+    return rf"({text} RLIKE r'^\{{{_MEMBER}(?:, ?{_MEMBER})*+\}}\z')"
 
 
 def read_fields(
-    rows: DataFrame,
-    line: str,
-    names: Sequence[str],
-    others: str | None = None,
-    shape: str | None = None,
-    as_json: Collection[str] = (),
-) -> DataFrame:
-    """Add `fields`: a struct with the top-level fields `names` of the column `line`, as text.
-
-    It is null unless the line is exactly one JSON object. A string gives its content, unless its name is in `as_json`;
-    any other value gives its JSON text. Of a repeated name the last counts. `others` and `shape` name two optional
-    further fields: a JSON object of the remaining fields, and the shape of the whole line.
-    """
-    can_cut = all(name.isidentifier() for name in names)
-    keys = [literal(f'"{name}":') for name in names]
-    # What follows a name, or the whole line if it lacks the name; then the value, a string with its opening quote.
-    rests = {f"_rest_{n}": f"if(_plain, ltrim(substring_index({line}, {key}, -1)), NULL)" for n, key in enumerate(keys)}
-    cuts = {f"_cut_{n}": _first_value(rest) for n, rest in enumerate(rests)}
-    fields = {name: _content(cut, name in as_json) for name, cut in zip(names, cuts)}
-    if others:
-        fields[others] = "'{' || _others || '}'"
-    if shape:
-        members = (f"{key} || {_scalar_shape(cut)}" for key, cut in zip(keys, cuts))
-        fields[shape] = f"'{{' || concat_ws(',', {', '.join([*members, _member_shapes('_others')])}) || '}}'"
-    decoded = _decoded_fields(f"if(_plain, NULL, {line})", names, others, shape, as_json)
-    either = {name: f"if(_plain, {value}, _decoded.f{n})" for n, (name, value) in enumerate(fields.items())}
-    record = f"if(_plain OR _decoded IS NOT NULL, {struct_of(**either)}, NULL)"
-    return (
-        rows.select("*", *named(_plain=is_plain(line) if can_cut else "false"))
-        .select("*", decoded.alias("_decoded"))
-        .select("*", *named(**rests))
-        .select("*", *named(**cuts))
-        .select("*", *named(_others=_other_members(line, names, list(cuts)) if can_cut else "NULL"))
-        .select(*map(quoted, rows.columns), *named(fields=record))
-    )
-
-
-def in_python(result_type: pa.DataType, compute: Callable[..., Any], *texts: str) -> Column:
-    """`compute` of the values that the JSON `texts` stand for; null where one of them is no JSON.
-
-    Rows in which the first text is null cost Python nothing.
-    """
-
-    def compute_all(*columns: pa.Array) -> pa.Array:
-        decode = new_decoder()
-
-        def compute_one(*row: str) -> Any:
-            try:
-                values = list(map(decode, row))
-            except ValueError:
-                return None
-            return compute(*values)
-
-        given = columns[0].is_valid().to_numpy(zero_copy_only=False)
-        results = pa.array(map(compute_one, *(column.filter(given).to_pylist() for column in columns)), result_type)
-        return results.take(pa.array(np.cumsum(given) - 1, mask=~given))
-
-    # Otherwise a later filter on the result would be pushed down, and decode every text a second time.
-    function = F.arrow_udf(compute_all, from_arrow_type(result_type)).asNondeterministic()
-    return function(*(F.expr(f"make_valid_utf8({text})") for text in texts))
-
+    line: str, names: Sequence[str], others: str | None = None, shape: str | None = None, as_json: Collection[str] = ()
+) -> Column:
+    """A struct with the top-level fields `names` as text, or null if the line is not exactly one JSON object.
 
-def _first_value(rest: str) -> str:
-    return f"""CASE WHEN startswith({rest}, '"') THEN substring_index({rest}, '"', 2)
-                    WHEN NOT startswith({rest}, '{{') THEN substring_index(substring_index({rest}, ',', 1), '}}', 1)
-               END"""
+    A string gives its content, unless its name is in `as_json`; any other value gives its JSON text. Of a repeated
+    name the last counts. `others` and `shape` name two optional further fields: a JSON object of the remaining
+    fields, and the shape of the whole line.
+    """
+    struct = pa.struct([(name, pa.string()) for name in [*names, others, shape] if name is not None])
 
+    def of_record(record: Any) -> tuple | None:
+        if type(record) is not dict:
+            return None
+        whole = [shape_of(record)] if shape else []
+        values = [(record.pop(name, None), name in as_json) for name in names]
+        texts = [json_text(value) if quote and value is not None else plain_text(value) for value, quote in values]
+        return *texts, *([json_text(record) if record else None] if others else []), *whole
 
-def _content(cut: str, as_json: bool) -> str:
-    string = f"""{cut} || '"'""" if as_json else f"substr({cut}, 2)"
-    return f"""CASE WHEN startswith({cut}, '"') THEN {string} WHEN {cut} <> 'null' THEN {cut} END"""
+    def of_plain_lines(lines: pa.Array) -> pa.Array:
+        members = _Members(lines, names)
+        fields = [members.field(number, name in as_json) for number, name in enumerate(names)]
+        further = [part() for name, part in ((others, members.others), (shape, members.shapes)) if name]
+        return pa.StructArray.from_arrays([*fields, *further], type=struct)
 
+    @F.arrow_udf(from_arrow_type(struct))
+    def json_fields(batch: pa.Array) -> pa.Array:
+        lines = _as_valid_text(batch)
+        plain = pc.match_substring_regex(lines, rf"^\{{{_MEMBER}(?:, ?{_MEMBER})*\}}$").fill_null(False)
+        parts = [_each_decoded(of_record, struct, lines.filter(pc.invert(plain)))]
+        if plain.true_count:
+            parts.append(of_plain_lines(lines.filter(plain)))
+        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(plain)))
 
-def _scalar_shape(cut: str) -> str:
-    return f"""CASE WHEN startswith({cut}, '"') THEN '""' WHEN {cut} >= 'f' THEN if({cut} = 'null', 'null', 'true')
-                    WHEN contains({cut}, '.') OR contains({cut}, 'e') OR contains({cut}, 'E') THEN '0e0'
-                    WHEN {cut} IS NOT NULL THEN '0' END"""
+    # Otherwise a later filter on one of the fields would be pushed down, and read every line a second time.
+    return json_fields.asNondeterministic()(line)
 
 
-def _other_members(line: str, names: Sequence[str], cuts: Sequence[str]) -> str:
-    """The members of a plain line beyond `names`, joined by commas. They are only searched for if there are any."""
-    n_found = " + ".join(["0", *(f"int({cut} IS NOT NULL)" for cut in cuts)])
-    has_more = f"""octet_length({line}) - octet_length(replace({line}, '":', '"')) > {n_found}"""
-    member = f'"(?:{"|".join(map(re.escape, names)) or "(?!)"})": ?+{PLAIN_VALUE}|("[^"]*+": ?+{PLAIN_VALUE})'
-    found = f"array_join(array_remove(regexp_extract_all({line}, r'{member}', 1), ''), ',')"
-    return f"if(_plain AND {has_more}, nullif({found}, ''), NULL)"
+def per_value(result_type: pa.DataType, compute: Callable[..., Any], *texts: str) -> Column:
+    """`compute` of the values that the JSON `texts` stand for, row by row; null where the first is null or no JSON."""
 
+    def compute_all(*columns: pa.Array) -> pa.Array:
+        return _each_decoded(compute, result_type, *map(_as_valid_text, columns))
+
+    return F.arrow_udf(compute_all, from_arrow_type(result_type)).asNondeterministic()(*map(F.expr, texts))
+
+
+class _Members:
+    """The name and value of every member of some plain lines, as places in the lines' bytes."""
+
+    def __init__(self, lines: pa.Array, names: Sequence[str]):
+        self._text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0].as_buffer()
+        text = np.frombuffer(self._text, np.uint8)
+        opening, closing = np.flatnonzero(text == ord('"')).reshape(-1, 2).T
+        is_name = text[closing + 1] == ord(":")
+        self._starts, colons = opening[is_name], closing[is_name] + 1
+        self._line = np.cumsum(text[self._starts - 1] == ord("{")) - 1
+        self._n_lines = len(lines)
+        self._values = colons + 1 + (text[colons + 1] == ord(" "))
+        # Two members are parted by `,` or by two bytes: `, ` or the `}{` between lines.
+        following = self._starts[1:]
+        self._ends = np.append(following - 1 - (text[following - 1] != ord(",")), len(text) - 1)
+        self._keys = self._between(self._starts, colons + 1)
+        wanted = pa.array([f'"{name}":' for name in names], pa.string())
+        self._field = pc.index_in(self._keys, wanted).fill_null(-1).to_numpy()
+        kind_by_first_byte = np.full(256, _INTEGER, np.int8)
+        kind_by_first_byte[list(b'"ntf')] = _TEXT, _NULL, _BOOLEAN, _BOOLEAN
+        self._kind = kind_by_first_byte[text[self._values]]
+
+    def field(self, number: int, as_json: bool) -> pa.Array:
+        named = np.flatnonzero(self._field == number)
+        last = named[np.diff(self._line[named], append=-1) != 0]
+        filled = last[self._kind[last] != _NULL]
+        quotes = (self._kind[filled] == _TEXT) & (not as_json)
+        values = self._between(self._values[filled] + quotes, self._ends[filled] - quotes)
+        return _spread(values, self._in_lines(filled))
+
+    def others(self) -> pa.Array:
+        rest = np.flatnonzero(self._field < 0)
+        return _spread(self._objects(self._between(self._starts[rest], self._ends[rest]), rest), self._in_lines(rest))
+
+    def shapes(self) -> pa.Array:
+        kinds, numbers = self._kind.copy(), np.flatnonzero(self._kind == _INTEGER)
+        unsigned = pc.ascii_ltrim(self._between(self._values[numbers], self._ends[numbers]), "-")
+        kinds[numbers] = np.where(pc.ascii_is_decimal(unsigned), _INTEGER, _FLOAT)
+        return self._objects(pc.binary_join_element_wise(self._keys, pc.take(_STAND_INS, kinds), ""), slice(None))
+
+    def _between(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts at these ascending places: every second string of an array that also has the gaps between them."""
+        offsets = np.append(0, np.column_stack([starts, ends])).astype(np.int32)
+        with_gaps = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), self._text)
+        return with_gaps.take(np.arange(1, len(with_gaps), 2))
+
+    def _objects(self, texts: pa.Array, members: np.ndarray | slice) -> pa.Array:
+        """The `texts` of these members, put together as one object for each line that has any."""
+        edges = np.flatnonzero(np.diff(self._line[members], prepend=-1, append=-2)).astype(np.int32)
+        return pc.binary_join_element_wise("{", pc.binary_join(pa.ListArray.from_arrays(edges, texts), ","), "}", "")
+
+    def _in_lines(self, members: np.ndarray) -> np.ndarray:
+        return np.bincount(self._line[members], minlength=self._n_lines) > 0
+
+
+def _spread(values: pa.Array, present: np.ndarray) -> pa.Array:
+    """An array with `values` where `present` is true, and null elsewhere."""
+    return values if present.all() else values.take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+
+def _each_decoded(compute: Callable[..., Any], result_type: pa.DataType, *columns: pa.Array) -> pa.Array:
+    decode = new_decoder()
+
+    def of_row(*texts: str) -> Any:
+        try:
+            values = list(map(decode, texts))
+        except ValueError:
+            return None
+        return compute(*values)
 
-def _member_shapes(members: str) -> str:
-    for value, stand_in in _STAND_INS.items():
-        members = f"""regexp_replace({members}, r'": ?+{value}', '":{stand_in}')"""
-    return members
+    given = columns[0].is_valid().to_numpy(zero_copy_only=False)
+    results = list(map(of_row, *(column.filter(given).to_numpy(zero_copy_only=False) for column in columns)))
+    return _spread(pa.array(results, result_type), given)
 
 
-def _decoded_fields(
-    line: str, names: Sequence[str], others: str | None, shape: str | None, as_json: Collection[str]
-) -> Column:
-    def as_texts(record: Any) -> tuple | None:
-        if type(record) is not dict:
-            return None
-        shapes = [shape_of(record)] if shape else []
-        values = {name: record.pop(name, None) for name in names}
-        texts = [json_text(v) if name in as_json and v is not None else plain_text(v) for name, v in values.items()]
-        rest = [json_text(record) if record else None] if others else []
-        return *texts, *rest, *shapes
-
-    width = len(names) + bool(others) + bool(shape)
-    return in_python(pa.struct([(f"f{n}", pa.string()) for n in range(width)]), as_texts, line)
+def _as_valid_text(texts: pa.Array) -> pa.Array:
+    """Spark's strings may hold any bytes. Those that are not UTF-8 become replacement characters."""
+    try:
+        return texts.cast(pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.binary()).to_pylist()
+        return pa.array([text and text.decode(errors="replace") for text in raw], pa.string())

@@ -6,10 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.functions.json_records import in_python, read_fields
+from siftgate.functions.json_records import per_value, read_fields
 from siftgate.functions.json_values import merged, new_decoder, shape_of, type_name
 from siftgate.functions.sql import named
-from siftgate.schemas import ORDER_COLUMNS, SHAPE
+from siftgate.schemas import SHAPE
 
 # File readers drop a byte order mark at the start of a file. Dropping it at the start of any line makes an archived
 # line read like a delivered one, wherever its file was cut or joined.
@@ -42,7 +42,7 @@ def count_shapes(rows: DataFrame, *by: str) -> DataFrame:
 
     if SHAPE not in rows.columns:
         lines = rows.select(*by, *named(line_text=UNMARKED_LINE))
-        rows = read_fields(lines, "line_text", ORDER_COLUMNS, shape=SHAPE).select(*by, f"fields.{SHAPE}")
+        rows = lines.select(*by, read_fields("line_text", [], shape=SHAPE)[SHAPE].alias(SHAPE))
     counted = rows.withColumn("count", F.expr("1L")) if rows.isStreaming else rows.groupBy(*by, SHAPE).count()
     return counted.select(*by, members.asNondeterministic()(SHAPE).alias("fields"), *named(lines="count"))
 
@@ -74,4 +74,4 @@ def _merged_type(shapes: str) -> Column:
         model = merged(values)
         return shape_of(model), type_name(model)
 
-    return in_python(pa.struct({"shape": pa.string(), "type": pa.string()}), merge, shapes)
+    return per_value(pa.struct({"shape": pa.string(), "type": pa.string()}), merge, shapes)

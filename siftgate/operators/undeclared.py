@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftgate.functions.json_records import PLAIN_VALUE, in_python, is_plain, read_fields
+from siftgate.functions.json_records import is_plain, per_value, read_fields
 from siftgate.functions.json_values import fitted, json_text, leaves, new_decoder
 from siftgate.functions.sql import is_in, literal, named, quoted, struct_of
 from siftgate.operators.joins import KEY_ROWS, salted_join
@@ -42,7 +42,7 @@ def with_undeclared_fields(bronze: DataFrame, types: DataFrame) -> DataFrame:
     # Spark would rewrite a number that it reads into a string, so such numbers get quotes first.
     numbers_as_text = literal(rf'("(?:{texts})":) ?+([-\d][^,}}]*+)')
     plain = F.expr(f"""regexp_replace({OTHER_FIELDS}, {numbers_as_text}, '$1"$2"')""")
-    nested = in_python(
+    nested = per_value(
         pa.string(),
         lambda record: json_text(fitted(record, model, TYPED_LEVELS)),
         f"if({is_plain(OTHER_FIELDS)}, NULL, {OTHER_FIELDS})",
@@ -60,7 +60,7 @@ def undeclared_values(bronze: DataFrame, types: DataFrame, keep: Sequence[str])
     is_simple = rf"{is_in('type', _LEAF_TYPES)} AND NOT contains(sent, '\\')"
     whole = struct_of(path="''", leaf_type="type", text="""trim(BOTH '"' FROM sent)""")
     leaf_rows = pa.list_(pa.struct(dict.fromkeys(["path", "leaf_type", "text"], pa.string())))
-    parts = in_python(leaf_rows, lambda *decoded: list(leaves(*decoded)), f"if({is_simple}, NULL, sent)", "shape")
+    parts = per_value(leaf_rows, lambda *decoded: list(leaves(*decoded)), f"if({is_simple}, NULL, sent)", "shape")
     values = {f"{kind}_value": f"try_cast(if(leaf_type = '{kind}', text, NULL) AS {kind})" for kind in _LEAF_TYPES}
     pointer = "'/' || replace(replace(field_name, '~', '~0'), '/', '~1') || path"
     return (
@@ -83,11 +83,9 @@ def fill_from_renamed(bronze: DataFrame, mapping: Mapping[str, str]) -> DataFram
     }
     fills = [Rule(name, f"{name} IS NULL AND coalesce({values}) IS NOT NULL") for name, values in sources.items()]
     columns = {name: quoted(name) for name in bronze.columns} | {n: f"coalesce({n}, {s})" for n, s in sources.items()}
-    return (
-        read_fields(bronze, OTHER_FIELDS, list(mapping))
-        .withColumn("fields", F.col("fields").cast(f"struct<{by_position}>"))
-        .select(*named(**columns, **{FILLED_FIELDS: fired_codes(fills)}))
-    )
+    if mapping:
+        bronze = bronze.withColumn("fields", read_fields(OTHER_FIELDS, list(mapping)).cast(f"struct<{by_position}>"))
+    return bronze.select(*named(**columns, **{FILLED_FIELDS: fired_codes(fills)}))
 
 
 def check_mapping(mapping: Mapping[str, str]) -> None:
@@ -97,9 +95,9 @@ def check_mapping(mapping: Mapping[str, str]) -> None:
 
 def _members(bronze: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per undeclared `field_name` that is not null, with the JSON text that was `sent` for it."""
-    member = f"""r'"([^"]*+)": ?+({PLAIN_VALUE})'"""
+    member = """r'"([^"]*+)": ?+("[^"]*+"|[^,}]++)'"""
     names, values = (f"regexp_extract_all(plain, {member}, {group})" for group in (1, 2))
-    decoded = in_python(
+    decoded = per_value(
         pa.map_(pa.string(), pa.string()),
         lambda record: [(name, json_text(value)) for name, value in record.items()],
         f"if(size(array_distinct(names)) = size(names) AND names IS NOT NULL, NULL, {OTHER_FIELDS})",

@@ -1,7 +1,7 @@
 """Landing folders, where producers deliver text files.
 
 A delivery is a plain file such as `orders/monday.json`, or a folder of parts such as
-`orders/file_name=monday.json/`, which lets many tasks write one large delivery. Both read the same.
+`orders/file_name=monday.json/part-*`, which lets many tasks write one large delivery. Both read the same.
 
 An *archive* is a landing folder kept as a table, with one row per line: `file_name`, `line_no`, `landed_at` and
 `line_text`.
@@ -27,7 +27,7 @@ from siftgate.sources.scratch import locate, materialize, scratch_folder
 LINES_PER_PART = 500_000
 
 _PATH = "_metadata.file_path"
-_IS_IN_PARTS = f"contains({_PATH}, '/file_name=')"
+_IS_IN_PARTS = f"(startswith(_metadata.file_name, 'part-') AND contains({_PATH}, '/file_name='))"
 
 
 def lineage(file_name: str, source_system: str) -> list[Column]:
@@ -165,9 +165,9 @@ def _lines_in_splits(spark: SparkSession, folder: str, extension: str) -> DataFr
 def _with_deliveries(text: DataFrame, **more: str) -> DataFrame:
     # Paths are URL-encoded, and the name of a folder of parts has been escaped once before, as a partition value.
     of_parts = _unescaped(f"substring_index(substring_index({_PATH}, '/file_name=', -1), '/', 1)", times=2)
-    of_file = _unescaped(f"substring_index({_PATH}, '/', -1)", times=1)
+    of_file = _unescaped("_metadata.file_name", times=1)
     up_to_parts = _unescaped(f"substring_index({_PATH}, '/file_name=', 1)", times=1)
-    path = {SOURCE_PATH: f"{up_to_parts} || if({_IS_IN_PARTS}, '/' || file_name, '')"}
+    path = {SOURCE_PATH: f"if({_IS_IN_PARTS}, {up_to_parts} || '/' || file_name, {_unescaped(_PATH, times=1)})"}
     return text.select("value", "_metadata", *named(file_name=f"if({_IS_IN_PARTS}, {of_parts}, {of_file})")).select(
         "file_name", *named(line_text="make_valid_utf8(value)", **path, **more)
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftgate.functions.casts import parse_text
@@ -34,12 +34,12 @@ def read_order_files(spark: SparkSession, folder: str, source_system: str = SOUR
 
 def order_records(lines: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """One Bronze row per line that is not blank, in one pass. A line's path and position are kept where it has them."""
-    return _bronze_rows(read_fields(_filled(lines), "line_text", ORDER_COLUMNS, OTHER_FIELDS, SHAPE), source_system)
+    return _bronze_rows(lines, read_fields("line_text", ORDER_COLUMNS, OTHER_FIELDS, SHAPE), source_system)
 
 
 def order_texts(lines: DataFrame) -> DataFrame:
     """`order_records` with only the declared fields, for analyses that store no Bronze table."""
-    return _bronze_rows(read_fields(_filled(lines), "line_text", ORDER_COLUMNS), SOURCE_SYSTEM)
+    return _bronze_rows(lines, read_fields("line_text", ORDER_COLUMNS), SOURCE_SYSTEM)
 
 
 def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES) -> DataFrame:
@@ -58,7 +58,8 @@ def declared_records(lines: DataFrame, declared: Mapping[str, str] = RAW_TYPES)
     misfits = ["fields IS NULL", *(f"({quoted(name)} IS NULL AND {sent[name]} IS NOT NULL)" for name in numbers)]
     rescued = named(rescued_line=f"if({' OR '.join(misfits)}, line_text, NULL)", _source_file="file_name")
     return (
-        read_fields(_filled(lines), "line_text", list(declared), as_json=list(numbers))
+        _filled(lines)
+        .withColumn("fields", read_fields("line_text", list(declared), as_json=list(numbers)))
         .select("*", *named(**sent | numbers))
         .select(*map(quoted, declared), *rescued)
     )
@@ -68,7 +69,8 @@ def _filled(lines: DataFrame) -> DataFrame:
     return lines.where(f"NOT {IS_BLANK_LINE}").withColumn("line_text", F.expr(UNMARKED_LINE))
 
 
-def _bronze_rows(lines: DataFrame, source_system: str) -> DataFrame:
+def _bronze_rows(lines: DataFrame, fields: Column, source_system: str) -> DataFrame:
     malformed = named(**{MALFORMED_LINE: "if(fields IS NULL, line_text, NULL)"})
     place = [column for column in (SOURCE_PATH, LINE_POSITION) if column in lines.columns]
-    return lines.select("fields.*", *malformed, *lineage("file_name", source_system), *place)
+    records = _filled(lines).withColumn("fields", fields)
+    return records.select("fields.*", *malformed, *lineage("file_name", source_system), *place)

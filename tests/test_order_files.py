@@ -93,14 +93,14 @@ def test_an_order_keeps_its_fields_however_deep_another_one_nests(spark, depth):
     assert row[OTHER_FIELDS] == f'{{"deep":{deep}}}' and row[MALFORMED_LINE] is None
 
 
-def test_ordinary_lines_never_reach_python(spark, monkeypatch):
+def test_ordinary_lines_never_reach_the_decoder(spark, monkeypatch):
     def refuse(text):
-        raise RuntimeError("reached Python")
+        raise RuntimeError("reached the decoder")
 
     monkeypatch.setattr(json_records, "new_decoder", lambda: refuse)
     ordinary = [line("A"), line("B", without=["status"], promo="a, b", gift=True), json.dumps({"quantity": -1e-7})]
     assert [row.quantity for row in order_records(lines_of(spark, ordinary)).collect()] == ["2", "2", "-1e-07"]
-    with pytest.raises(Exception, match="reached Python"):
+    with pytest.raises(Exception, match="reached the decoder"):
         order_records(lines_of(spark, [line("C", tags=[])])).collect()
 
 
@@ -120,7 +120,7 @@ def test_flat_lines_are_read_alike_by_both_routes(spark):
         return [(row[:9], exact(row[OTHER_FIELDS] or "null"), exact(row[SHAPE])) for row in rows]
 
     lines = [flat_line() for _ in range(3000)]
-    # A leading space sends a line to Python.
+    # A leading space sends a line to the decoder.
     assert read(lines) == read([f" {text}" for text in lines])
 
 
