@@ -9,7 +9,7 @@ from siftgate.functions.sql import floor_div, is_in, literal, named, one_row_eac
 from siftgate.operators.gate import gate
 from siftgate.operators.joins import salted_join
 from siftgate.operators.json_lines import IS_BLANK_LINE, count_shapes, field_shapes, kind_of
-from siftgate.operators.ordering import number_rows
+from siftgate.operators.ordering import accumulate
 from siftgate.operators.rules import PASSED
 from siftgate.schemas import MALFORMED_LINE, ORDER_COLUMNS, ORDER_FIELDS
 from siftgate.sources.scratch import materialize
@@ -46,6 +46,23 @@ def file_copies(archive: DataFrame, lines_per_bucket: int = 100_000) -> DataFram
     )
 
 
+def confirmed_copies(archive: DataFrame, lines_per_bucket: int = 100_000) -> DataFrame:
+    """Each `file_name` that is a `copy_of` another, also when the two are compared line by line."""
+    copies = materialize(file_copies(archive, lines_per_bucket).where("copy_of IS NOT NULL").drop("landed_at"))
+    suspects = copies.union(copies.selectExpr("copy_of", "NULL").distinct())
+    lines = materialize(_with_positions(salted_join(archive, suspects, ["file_name"], "inner"), lines_per_bucket))
+    originals = lines.where("copy_of IS NULL").selectExpr(
+        "file_name AS copy_of", "position", "line_text AS original_text", "n_lines AS original_lines"
+    )
+    return (
+        salted_join(lines.where("copy_of IS NOT NULL"), originals, ["copy_of", "position"])
+        .groupBy("file_name", "copy_of")
+        .agg(*named(is_equal="every(line_text <=> original_text AND n_lines <=> original_lines)"))
+        .where("is_equal")
+        .drop("is_equal")
+    )
+
+
 def field_history(archive: DataFrame) -> DataFrame:
     """Every field and kind of value that was ever sent, how often, and when first and last."""
     return (
@@ -94,7 +111,7 @@ def _fingerprints(archive: DataFrame, lines_per_bucket: int) -> DataFrame:
     """A SHA-256 `fingerprint` of each file's sequence of lines, which no task has to see whole.
 
     The lines' digests are hashed in order, in blocks of consecutive positions, and the blocks' digests in turn. So two
-    files have the same fingerprint only if SHA-256 itself collides. Positions are counted, as line numbers have gaps.
+    files have the same fingerprint only if SHA-256 itself collides.
     """
 
     def chained(order: str) -> str:
@@ -102,9 +119,15 @@ def _fingerprints(archive: DataFrame, lines_per_bucket: int) -> DataFrame:
 
     digests = archive.selectExpr("file_name", "bigint(line_no)", "landed_at", "sha2(line_text, 256) AS digest")
     return materialize(
-        number_rows(digests, "position", ["file_name"], "line_no", floor_div("line_no", lines_per_bucket))
+        _with_positions(digests, lines_per_bucket)
         .groupBy("file_name", *named(block=floor_div("position", lines_per_bucket)))
         .agg(*named(landed_at="min(landed_at)", digest=chained("position")))
         .groupBy("file_name")
         .agg(*named(landed_at="min(landed_at)", fingerprint=chained("block")))
     )
+
+
+def _with_positions(lines: DataFrame, lines_per_bucket: int) -> DataFrame:
+    """Add each line's `position` among the `n_lines` of its file. Line numbers will not do, as they may have gaps."""
+    counted = accumulate(lines, "1", ["file_name"], "line_no", floor_div("line_no", lines_per_bucket))
+    return counted.withColumnsRenamed({"running_total": "position", "group_total": "n_lines"})

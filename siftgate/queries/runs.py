@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftgate import tables
 from siftgate.functions.sql import named
 from siftgate.operators.configured_rules import load_rules
-from siftgate.operators.feed_audit import file_copies
+from siftgate.operators.feed_audit import confirmed_copies
 from siftgate.operators.gold import gate_summary
 from siftgate.operators.reconciliation import table_totals
 from siftgate.plans.catalog import set_up_catalog
@@ -74,8 +74,7 @@ def redelivered_file_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, feed = CatalogWarehouse.in_scratch(spark), order_feed(spark, data_dir)
     warehouse.overwrite(tables.BRONZE, order_records(feed))
-    copies = file_copies(feed).where("copy_of IS NOT NULL").selectExpr("file_name AS _source_file", "copy_of")
-    recall_files(warehouse, copies, RUN_ID)
+    recall_files(warehouse, confirmed_copies(feed).withColumnRenamed("file_name", "_source_file"), RUN_ID)
     return (
         warehouse.read(tables.RECALLED_FILES)
         .groupBy(*named(_source_file="copy_of"))

@@ -9,6 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql.types import StructType
 
+from siftgate.plans.corrections import merge_fixes
 from siftgate.plans.incremental_gate import apply_batch
 from siftgate.sources import revisions
 from siftgate.sources.datasets import constant_table
@@ -106,10 +107,20 @@ def failures_and_fixes(numbers):
     return failures.unionByName(fixes, allowMissingColumns=True)
 
 
+def merge_as_fixes(warehouse, rows, number):
+    fixes = rows.selectExpr("*", f"{number}L AS fix_id", "'REPLACE' AS fix_kind", "_ingestion_ts AS sent_at")
+    merge_fixes(warehouse, fixes.drop("_source_file", "_ingestion_ts"), "run")
+
+
 # Of the batch's 100 ids, 20 are known, 16 of them as approved. Rows in scratch tables and markers count as written.
 @pytest.mark.parametrize(
     ("job", "rows", "n_written"),
-    [(apply_batch, orders, 100 + 3 * 20 + 16), (store_unseen, orders, 80), (match_batch, failures_and_fixes, 480)],
+    [
+        (apply_batch, orders, 100 + 3 * 20 + 16),
+        (store_unseen, orders, 80),
+        (match_batch, failures_and_fixes, 4 * 100 + 80),
+        (merge_as_fixes, orders, 7 * 100),
+    ],
 )
 def test_a_batch_costs_as_much_after_ten_times_the_history(shuffling_spark, tmp_path_factory, job, rows, n_written):
     def cost(history):

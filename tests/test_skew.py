@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from siftgate.operators import joins
-from siftgate.operators.feed_audit import file_copies
+from siftgate.operators import feed_audit, joins
+from siftgate.operators.feed_audit import confirmed_copies, file_copies
 from siftgate.operators.joins import flag_repeats, null_safe_join, salted_join, salted_pairs
 from siftgate.operators.ordering import accumulate
 from tests.building import ARCHIVE, archived, table
@@ -65,6 +65,14 @@ def test_files_whose_lines_collide_under_md5_are_no_copies(spark):
     assert file_copies(table(spark, archive, ARCHIVE)).where("copy_of IS NOT NULL").isEmpty()
 
 
+def test_equal_fingerprints_are_confirmed_line_by_line(spark, monkeypatch):
+    files = {"a.json": "xy", "same.json": "xy", "swapped.json": "yx", "shorter.json": "x", "longer.json": "xyz"}
+    archive = table(spark, archived(files), ARCHIVE)
+    colliding = archive.selectExpr("file_name", "landed_at", "'' AS fingerprint").distinct()
+    monkeypatch.setattr(feed_audit, "_fingerprints", lambda *_: colliding)
+    assert_same_rows(confirmed_copies(archive), [("same.json", "a.json")])
+
+
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(4, 600), (600, 4), (90, 90)])
 def test_pairs_of_a_key_that_is_hot_on_either_side_are_complete_and_spread(spark, left_rows, right_rows):
     session = spark.newSession()
