@@ -37,8 +37,7 @@ def text_column(
         compute = prepare()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            results = (compute(*(column[rows] for column in columns)) for rows in text_slices(columns[0]))
-            yield pa.concat_arrays([pa.array(values, arrow_type) for values in results])
+            yield in_slices(compute, arrow_type, columns, text_slices(columns[0]))
 
     # Otherwise a later filter on the result would be pushed down, and compute it a second time.
     return F.arrow_udf(over_texts, spark_type).asNondeterministic()(whole_text(text), *others)
@@ -54,6 +53,13 @@ def per_text(result_type: str, prepare: Callable[[], Callable[[str], object]], t
     return text_column(result_type, prepare_for_slices, text)
 
 
+def in_slices(
+    compute: Callable[..., Sequence], result_type: pa.DataType, columns: Sequence[pa.Array], slices: Sequence[slice]
+) -> pa.Array:
+    """The results of `compute` for each slice of the columns, as one array."""
+    return pa.concat_arrays([pa.array(compute(*(column[rows] for column in columns)), result_type) for rows in slices])
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive runs of texts, each of about `size` bytes beside its first text."""
     return slices_by_weight(pc.binary_length(texts).to_numpy(), size)

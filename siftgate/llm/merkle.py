@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from hashlib import sha256
 from itertools import accumulate
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from siftgate.llm.batches import SLICE_BYTES, per_text, slices_by_weight, with_fields
+from siftgate.llm.batches import SLICE_BYTES, in_slices, slices_by_weight, whole_text, with_fields
 
 Span = tuple[int, int]
 
@@ -50,7 +50,7 @@ def merkle_tree(text: str | Column = "text") -> Column:
     The levels are sections, paragraphs and sentences. Each has its nodes' `digests`, one after the other, and the code
     point before which each node `ends`. A null text has the tree of the empty text, a root without branches.
     """
-    return per_text(_TREE, lambda: _tree, text)
+    return _per_row(_TREE, _tree, pc.binary_length, whole_text(text))
 
 
 def compare_trees(old: str | Column, new: str | Column) -> Column:
@@ -61,16 +61,19 @@ def compare_trees(old: str | Column, new: str | Column) -> Column:
     branch is matched only as often as the other text has it. Branches that merely moved are no edits: they make
     `equal` false, and leave the likeness at 1.
     """
-    spark_type = DataType.fromDDL(_COMPARISON)
+    return _per_row(_COMPARISON, _compare, lambda trees: pc.struct_field(trees, "n_chars").fill_null(0), old, new)
+
+
+def _per_row(result_type: str, compute: Callable, size_of: Callable, *inputs: str | Column) -> Column:
+    """A function that keeps nothing between batches, so Spark runs any number of its calls in one Python worker."""
+    spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    @F.arrow_udf(spark_type)
-    def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        sizes = sum(pc.struct_field(trees, "n_chars").fill_null(0).to_numpy() for trees in (olds, news))
-        parts = (zip(olds[rows].to_pylist(), news[rows].to_pylist()) for rows in slices_by_weight(sizes, SLICE_BYTES))
-        return pa.concat_arrays([pa.array([a and b and _compare(a, b) for a, b in part], arrow_type) for part in parts])
+    def over_rows(*columns: pa.Array) -> pa.Array:
+        slices = slices_by_weight(sum(size_of(column).to_numpy() for column in columns), SLICE_BYTES)
+        return in_slices(lambda *part: list(map(compute, *(x.to_pylist() for x in part))), arrow_type, columns, slices)
 
-    return compare.asNondeterministic()(old, new)
+    return F.arrow_udf(over_rows, spark_type).asNondeterministic()(*inputs)
 
 
 def _digest(content: bytes) -> bytes:
@@ -97,7 +100,9 @@ def _tree(text: str) -> tuple:
     return _digest(sections).hex(), len(text), levels
 
 
-def _compare(old: Mapping, new: Mapping) -> tuple:
+def _compare(old: Mapping | None, new: Mapping | None) -> tuple | None:
+    if old is None or new is None:
+        return None
     if old["root"] == new["root"]:
         return True, 1.0, [], []
     removed, added = [(0, old["n_chars"])], [(0, new["n_chars"])]
