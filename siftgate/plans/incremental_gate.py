@@ -24,8 +24,8 @@ from siftgate.sources.revisions import KEY, Layout, RevisableTable, nullable_key
 from siftgate.sources.scratch import borrowed_folder, materialize
 from siftgate.sources.warehouse import CatalogWarehouse
 
-# A row that is flagged as a repeat stays so. It needs no key, and thus a hot id is no hot key.
-BY_ORDER_ID = Layout(key=f"if({DUPLICATE_FLAG}, NULL, {nullable_key('order_id')})", sort_by="order_ts")
+# A row that is flagged as a repeat stays so, whatever comes later.
+BY_ORDER_ID = Layout(key=nullable_key("order_id"), settled=DUPLICATE_FLAG, sort_by="order_ts")
 
 
 def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int, run_id: str = "") -> None:
@@ -55,7 +55,6 @@ def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int, r
         newly_held = quarantined(judged, run_id).unionByName(first_copies, allowMissingColumns=True)
         writes = [
             lambda: passed.revise(approved(judged), retire=repeats.where(f"row.{PASSED}"), **notes),
-            # Retiring every repeated id leaves a trace of those whose rows have no key.
             lambda: held.revise(newly_held, retire=repeats, **notes),
         ]
         if warehouse.exists(tables.SILVER):

@@ -42,10 +42,14 @@ def nullable_key(text: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """`key` is a text that no two current rows share, or null for a row that is never looked up. Without it, a table
-    can only grow. Rows are stored in the order of the column `sort_by`, so that a filter on it skips row groups."""
+    """How rows are found again. A table without a `key` can only grow.
+
+    No two current rows share a key, unless they are `settled`: such rows are never looked up, and are spread over all
+    buckets, so that a hot key fills none. Rows are sorted by `sort_by`, so that a filter on it skips row groups.
+    """
 
     key: str | None = None
+    settled: str = "false"
     sort_by: str | None = None
 
 
@@ -101,16 +105,14 @@ class RevisableTable:
     def revise(self, rows: DataFrame, retire: DataFrame | None = None, **notes: object) -> None:
         """Retire the rows that have a KEY in `retire`, and add `rows`, whose new columns the table gains.
 
+        For a lookup to know the key of settled rows, retire it when the first of them is added.
         `notes` are kept with the table, and take effect together with the revision.
         """
         before, after = _partitions(self._revisions), _partitions(self._revisions + 1)
         for merged in set(after[:-1]) - set(before) if not self.is_repeat else ():
             self._write(self._warehouse.read(self._log).where(is_in("_partition", set(before) - set(after))), merged)
-        entries = rows.select("*", *named(_key=self._key_of_row(), _retires="false"))
-        if retire is not None:
-            entries = entries.unionByName(retire.selectExpr(KEY, "true AS _retires"), allowMissingColumns=True)
         self._warehouse.add_columns(self._log, rows.schema)
-        self._write(entries.withColumn("_revision", F.expr(f"bigint({self._revisions})")), after[-1])
+        self._write(self._entries(rows, retire), after[-1])
         self._warehouse.set_properties(self._log, revisions=self._revisions + 1, change=self._change, **notes)
         self._publish(self._revisions + 1)
 
@@ -130,19 +132,22 @@ class RevisableTable:
         types = {column.name: column.dataType for column in like.toNullable() if column.name in plain.columns}
         rows = plain.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
         self.start_anew(rows.schema)
-        self._write(rows.select("*", *named(_key=self._key_of_row(), _retires="false", _revision="0L")), partition=0)
+        key, settled = self._layout.key, rows.where(self._layout.settled)
+        self._write(self._entries(rows, settled.select(*named(_key=key)).distinct() if key else None), partition=0)
         self._warehouse.set_properties(self._log, revisions=1)
         copy = self._warehouse.name(f"{self._table}_before_{self.notes['generation'][:8]}")
         self._warehouse.spark.sql(f"ALTER TABLE {self._warehouse.name(self._table)} RENAME TO {copy}")
         self._publish(1)
         log.info("%s is now revisable. Its former files are %s, which may be dropped.", self._table, copy)
 
-    def _key_of_row(self) -> str:
-        if not self._layout.key:
-            return "string(NULL)"
-        # Rows without a key, of which a hot id can have billions, are spread over all buckets.
+    def _entries(self, rows: DataFrame, retire: DataFrame | None) -> DataFrame:
         content = "to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX'))"
-        return f"coalesce({self._layout.key}, '#' || spark_partition_id() || '#' || sha2({content}, 256))"
+        own_key = f"'#' || spark_partition_id() || '#' || sha2({content}, 256)"
+        key = f"if({self._layout.settled}, {own_key}, {self._layout.key})" if self._layout.key else "string(NULL)"
+        entries = rows.select("*", *named(_key=key, _retires="false"))
+        if retire is not None:
+            entries = entries.unionByName(retire.selectExpr(KEY, "true AS _retires"), allowMissingColumns=True)
+        return entries.select("*", *named(_revision=f"bigint({self._revisions})"))
 
     def _stored(self) -> DataFrame:
         return self._warehouse.spark.table(self._warehouse.name(self._log))

@@ -27,7 +27,7 @@ from siftgate.streaming.control import Launcher, kept
 # Equal values must be written alike: times whatever the session's zone is, and zero without a sign.
 _CANONICAL = {"timestamp": "unix_micros({})", "double": "{} + 0"}
 _EVENT = struct_of(**{name: _CANONICAL.get(kind, "{}").format(name) for name, kind in SILVER_TYPES.items()})
-_BY_CONTENT = Layout(key=f"if({is_missing('order_id')}, NULL, sha2(to_json({_EVENT}), 256))")
+_BY_CONTENT = Layout(key=f"sha2(to_json({_EVENT}), 256)", settled=is_missing("order_id"))
 
 
 def start_row_gate(events: DataFrame, warehouse: CatalogWarehouse, launcher: Launcher, run_id: str) -> StreamingQuery:

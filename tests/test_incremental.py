@@ -51,6 +51,13 @@ def test_batches_in_turn_equal_one_gate_however_often_each_is_applied(spark, war
     assert_same_rows(batch_ledger(warehouse), [(0, 6, 2, 0, 2, 4), (1, 6, 2, 1, 3, 9), (2, 2, 1, 1, 3, 11)])
 
 
+def test_batches_go_on_from_a_full_load_and_know_the_ids_that_it_held_as_repeats(spark, warehouse):
+    store_and_judge(warehouse, standardize(table(spark, BATCHES[0])), "run-1")
+    apply_batch(warehouse, table(spark, BATCHES[1]), 1)
+    assert_gated_as_one(warehouse, BATCHES[:2])
+    assert_same_rows(warehouse.read(tables.SILVER).drop("batch_id"), standardize(table(spark, BATCHES[0] + BATCHES[1])))
+
+
 def test_a_batch_that_stopped_between_its_two_tables_is_completed_by_repeating_it(spark, warehouse):
     apply_batch(warehouse, table(spark, BATCHES[0]), 0)
     with pytest.raises(OSError):
