@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood: how well each word is predicted from both of its sides.
 
-See Salazar et al., "Masked Language Model Scoring" (2020). Words are what white space separates, in lower case. The
-vocabulary is counted, and the network trained, on every word of the corpus. Each task trains a copy on its own texts,
-and Spark averages the copies, so no text is shuffled and only one set of weights leaves the cluster per phase.
+See Salazar et al., "Masked Language Model Scoring" (2020). Words are what ASCII white space separates, in lower case.
+The vocabulary is counted, and the network trained, on every word of the corpus. Each task trains a copy on its own
+texts, and Spark averages the copies, so no text is shuffled and only one set of weights leaves the cluster per phase.
 """
 
 from __future__ import annotations
@@ -69,7 +69,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     The perplexity is exp(-log_likelihood / n_tokens); lower is more like the training corpus. A word outside the
     vocabulary shares its probability equally with all such words of that corpus, and one unseen. A null or empty text
-    has no tokens, a log-likelihood of 0 and a null perplexity.
+    has no tokens, a log-likelihood of 0 and a null perplexity. Every row stays, repeated ones too; columns with the
+    added names are replaced, and no rows give none.
     """
 
     def prepare() -> Callable[[pa.Array], list]:
@@ -112,7 +113,8 @@ def _vocabulary(model: MaskedModel) -> pa.Array:
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and for each the number of its text."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow's Unicode splitter lets the bytes after a text decide whether its last white space splits.
+    split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     filled = pc.greater(pc.binary_length(split.flatten()), 0)
     return split.flatten().filter(filled), pc.list_parent_indices(split).filter(filled).to_numpy()
 
