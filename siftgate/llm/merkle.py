@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,11 +36,14 @@ _HEADING = re.compile(r"(?:#{1,6}|={2,6}) ")
 
 _TREE = "struct<root: string, n_chars: bigint, levels: array<struct<digests: binary, ends: array<int>>>>"
 _SPANS = "array<struct<start: int, end: int>>"
-_COMPARISON = f"struct<equal: boolean, likeness: double, removed: {_SPANS}, added: {_SPANS}>"
+_COMPARISON = f"struct<equal: boolean, likeness: double, removed: {_SPANS}, added: {_SPANS}, moved: {_SPANS}>"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add the fields of each text's `merkle_tree` as columns."""
+    """Add the fields of each whole text's `merkle_tree` as columns, in place of any of their names.
+
+    Every row stays, so repeated rows get equal trees, and no rows give none.
+    """
     return with_fields(docs, merkle_tree())
 
 
@@ -58,8 +61,8 @@ def compare_trees(old: str | Column, new: str | Column) -> Column:
 
     `removed` has the spans of the old text that the new one lacks, and `added` the reverse, in code points with
     exclusive ends. `likeness` is the share of both texts outside these spans, and 1 for two empty texts. A repeated
-    branch is matched only as often as the other text has it. Branches that merely moved are no edits: they make
-    `equal` false, and leave the likeness at 1.
+    branch is matched only as often as the other text has it. `moved` has the spans of the new text whose branches are
+    unchanged but out of their old order; they do not lower the likeness.
     """
     return _per_row(_COMPARISON, _compare, lambda trees: pc.struct_field(trees, "n_chars").fill_null(0), old, new)
 
@@ -104,33 +107,50 @@ def _compare(old: Mapping | None, new: Mapping | None) -> tuple | None:
     if old is None or new is None:
         return None
     if old["root"] == new["root"]:
-        return True, 1.0, [], []
-    removed, added = [(0, old["n_chars"])], [(0, new["n_chars"])]
+        return True, 1.0, [], [], []
+    removed, added, kept = [(0, old["n_chars"])], [(0, new["n_chars"])], []
     for old_level, new_level in zip(old["levels"], new["levels"]):
-        old_nodes, new_nodes = _nodes_within(old_level, removed), _nodes_within(new_level, added)
-        removed, added = _unmatched(old_nodes, new_nodes), _unmatched(new_nodes, old_nodes)
+        twins, new_nodes, added = defaultdict(list), _nodes_within(new_level, added), []
+        for digest, span in reversed(_nodes_within(old_level, removed)):
+            twins[digest].append(span)
+        for digest, span in new_nodes:
+            if twins.get(digest):
+                kept.append((span, twins[digest].pop()))
+            else:
+                added.append(span)
+        removed, added = _joined(chain(*twins.values())), _joined(added)
     edited = sum(end - start for start, end in removed + added)
-    return False, 1 - edited / (old["n_chars"] + new["n_chars"]), removed, added
+    return False, 1 - edited / (old["n_chars"] + new["n_chars"]), removed, added, _joined(_out_of_order(sorted(kept)))
 
 
-def _nodes_within(level: Mapping, spans: Iterable[Span]) -> list[tuple[bytes, int, int]]:
-    """The digest, start and end of a level's nodes under the branches that differ."""
+def _nodes_within(level: Mapping, spans: Iterable[Span]) -> list[tuple[bytes, Span]]:
+    """The digest and span of each of a level's nodes under the branches that differ."""
     digests, ends = level["digests"], level["ends"]
     return [
-        (digests[DIGEST_BYTES * node : DIGEST_BYTES * (node + 1)], ends[node - 1] if node else 0, ends[node])
+        (digests[DIGEST_BYTES * node : DIGEST_BYTES * (node + 1)], (ends[node - 1] if node else 0, ends[node]))
         for start, end in spans
         for node in range(bisect_right(ends, start), bisect_right(ends, end))
     ]
 
 
-def _unmatched(nodes: Sequence[tuple[bytes, int, int]], others: Sequence[tuple[bytes, int, int]]) -> list[Span]:
-    """The spans, neighbours joined, of the nodes that have no twin among `others`."""
-    twins, spans = Counter(digest for digest, _, _ in others), []
-    for digest, start, end in nodes:
-        if twins.get(digest):
-            twins[digest] -= 1
-        elif spans and spans[-1][1] == start:
-            spans[-1] = (spans[-1][0], end)
-        else:
-            spans.append((start, end))
-    return spans
+def _out_of_order(kept: Sequence[tuple[Span, Span]]) -> set[Span]:
+    """Given the new and old spans of branches, in new order, those outside a longest run whose old spans rise too."""
+    lowest_ends, runs = [], [None]
+    for new_span, old_span in kept:
+        length = bisect_right(lowest_ends, old_span)
+        lowest_ends[length : length + 1] = [old_span]
+        runs[length + 1 : length + 2] = [(new_span, runs[length])]
+    moved, run = {new_span for new_span, _ in kept}, runs[-1]
+    while run:
+        in_order, run = run
+        moved.remove(in_order)
+    return moved
+
+
+def _joined(spans: Iterable[Span]) -> list[Span]:
+    joined = []
+    for start, end in sorted(spans):
+        if joined and joined[-1][1] == start:
+            start, _ = joined.pop()
+        joined.append((start, end))
+    return joined
