@@ -17,7 +17,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -54,7 +54,11 @@ def simhash(text: str | Column = "text", shingle_words: int = 3) -> Column:
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `fingerprint` and `component_id`. See `group_fingerprints`."""
+    """One row per row of `docs`: `doc_id`, the `simhash` of its whole text as `fingerprint`, and `component_id`.
+
+    Null and empty texts have the fingerprint 0, and link like any other. Repeated rows each get their row, other
+    columns are ignored, and no rows give none. See `group_fingerprints` for the links and for null ids.
+    """
     fingerprints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     return group_fingerprints(fingerprints, max_distance)
 
@@ -83,11 +87,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, the document with the smallest id of each group of near duplicates.
 
-    Of several rows with that id, the one with the first text stays. Rows with a null id cannot be told apart, and are
-    all dropped. If at most `max_broadcast_ids` documents go, the texts are not shuffled.
+    A null id ranks after all others. Rows that share an id are documents of their own, and a hash of the text breaks
+    their tie; of rows that share their text as well, one stays. If at most `max_broadcast_ids` documents go, the texts
+    are not shuffled.
     """
+    identity = "struct(doc_id IS NULL AS has_no_id, doc_id, xxhash64(text) AS version)"
+    rows = docs.select(*named(doc_id=identity, row="struct(*)"))
     exceptions, found = materialize_and_measure(
-        group_near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, max_distance)
+        group_near_duplicates(rows.select("doc_id", "row.text"), shingle_words, max_distance)
         .groupBy("doc_id")
         .agg(*named(stays="bool_or(doc_id = component_id)", n_rows="count(*)"))
         .where("NOT stays OR n_rows > 1"),
@@ -96,12 +103,9 @@ def drop_near_duplicates(
     )
     if found["ids"] <= max_broadcast_ids:
         exceptions = F.broadcast(exceptions)
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", *named(row="struct(*)"))
     kept = rows.join(exceptions, "doc_id", "left_anti")
     if found["repeated_ids"]:
-        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-        repeated = rows.join(exceptions.where("stays"), "doc_id", "left_semi")
-        kept = kept.union(repeated.withColumn("rank", rank).where("rank = 1").drop("rank"))
+        kept = kept.union(rows.join(exceptions.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return kept.select("row.*")
 
 

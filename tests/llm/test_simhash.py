@@ -17,6 +17,7 @@ from siftgate.llm.simhash import (
     simhash,
 )
 from siftgate.sources.datasets import read_dataset
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, frame, numbered, prose, with_extras
 
 FINGERPRINTS = "doc_id bigint, fingerprint bigint"
@@ -84,12 +85,13 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("max_broadcast_ids", [0, 100])
 def test_one_document_of_each_group_stays(shuffling_spark, max_broadcast_ids):
-    text, other = prose(2, 2000), prose(3, 50)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (8, None), (9, ""), (4, other)]
-    docs = with_extras(documents(shuffling_spark, rows), "row stays rank")
+    text, other, third = prose(2, 2000), prose(3, 50), prose(4, 50)
+    staying = [(3, text + " more"), (3, other), (8, None), (None, third)]
+    going = [(5, text), (3, text + " more"), (None, text), (9, ""), (None, third)]
+    docs = with_extras(documents(shuffling_spark, going + staying), "row stays")
     kept = drop_near_duplicates(docs, max_broadcast_ids=max_broadcast_ids)
     assert kept.columns == docs.columns
-    assert sorted(kept.collect()) == [(*row, *["extra"] * 3) for row in [(3, text + " more"), (4, other), (8, None)]]
+    assert_same_rows(kept, [(*row, "extra", "extra") for row in staying])
 
 
 def test_the_query_equals_brute_force_on_a_whole_table(spark, data_root):
