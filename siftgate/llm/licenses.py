@@ -23,9 +23,10 @@ UNRECOGNISED = "NOASSERTION"
 # A rare word can carry most of a short template's weight, but a line that just says "mit" grants nothing.
 MIN_SHARED_TERMS = 3
 
-_LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][\w.-]*)?(\.(txt|md|rst|lesser))?$"
+_LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_](?:[\w-]|\.\d)*+)?(\.(txt|md|rst|lesser))?$"
 # A line break that does not lie between two comment lines.
 _PASSAGE_END = r"\n(?![ \t]*+(?:[#*;%]|//|--))"
+_SENTENCE_END = r"[.!?]\s"
 _BLANK_LINE = r"\n\s*\n"
 _EMPTY_COMMENT = r"\n[-#*;%/ \t\r]*+\n"
 
@@ -37,12 +38,13 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshol
     (`license`, `text`), the `license_path` of the file that grants it, and its `origin`: "notice" in the file's own
     text, "license_file" for such a file itself, or "inherited". All four are null where no licence applies.
 
-    Passages are every line, and every comment and each of its paragraphs, wherever they stand; in a file named like
-    LICENSE or COPYING also each paragraph and the whole text. A licence file that matches no template is NOASSERTION,
-    and passes that on: it still overrides the directories above. The closest match counts, in a file and among the
-    licence files of a directory. Ties go to the longer template in a file, and to the last path in a directory.
+    Passages are every line and sentence, and every comment and each of its paragraphs, wherever they stand; in a file
+    named like LICENSE or COPYING also each paragraph and the whole text. A licence file that matches no template is
+    NOASSERTION, and passes that on: it still overrides the directories above. The closest match counts, in a file and
+    among a directory's licence files. Ties go to the longer template in a file, and to the last path in a directory.
 
     A null repository is a repository of its own, and a null path is a file at the top. Repeated rows are each scanned.
+    A null or empty text has no notice, other columns are ignored, and no rows give none.
     """
     weights, unseen_idf = _template_weights(license_templates(files.sparkSession) if templates is None else templates)
     inventory = materialize(_inventory(files, _can_match(weights, unseen_idf, threshold)))
@@ -117,7 +119,7 @@ def _can_match(weights: DataFrame, unseen_idf: str, threshold: float) -> str:
     # The squared weight of n occurrences, (1 + ln n)², is at least 1 and at most 4n / e.
     known = f"4 / e() * aggregate(terms, 0D, (sum, term) -> sum + CASE WHEN NOT {is_known} THEN 0 {squared_idf} END)"
     unknown = f"pow({unseen_idf}, 2) * size(array_distinct(filter(terms, term -> NOT {is_known})))"
-    return f"size(terms) > 0 AND {1 - threshold**2}D * {known} >= {threshold**2}D * {unknown}"
+    return f"size(terms) >= {MIN_SHARED_TERMS} AND {1 - threshold**2}D * {known} >= {threshold**2}D * {unknown}"
 
 
 def _inventory(files: DataFrame, can_match: str) -> DataFrame:
@@ -127,7 +129,8 @@ def _inventory(files: DataFrame, can_match: str) -> DataFrame:
     of_block = rf"concat(split(block, '\n'), split(block, r'{_EMPTY_COMMENT}'))"
     inner = rf"flatten(transform(filter(blocks, block -> contains(block, '\n')), block -> {of_block}))"
     paragraphs = f"if(is_license_file, array_append(split(text, r'{_BLANK_LINE}'), text), array())"
-    passages = f"transform(array_distinct(concat(blocks, {inner}, {paragraphs})), part -> {_terms('part')})"
+    sentences = f"flatten(transform(blocks, block -> split(block, r'{_SENTENCE_END}')))"
+    passages = f"transform(array_distinct(blocks || {inner} || {sentences} || {paragraphs}), part -> {_terms('part')})"
     return (
         files.select("doc_id", "repository", "path", *named(steps=steps, text="make_valid_utf8(coalesce(text, ''))"))
         .select("*", *named(is_license_file=f"coalesce(try_element_at(steps, -1), '') RLIKE r'{_LICENSE_FILE}'"))

@@ -25,6 +25,7 @@ TREES = [
     ("a", "src/deep/er/x.py", CODE, "MIT", "LICENSE", "inherited"),
     ("a", "src/own.py", indent(LONG_FORMS["Apache-2.0"], "# ") + "\n" + CODE, "Apache-2.0", "src/own.py", "notice"),
     ("a", "src/license.py", CODE, "MIT", "LICENSE", "inherited"),
+    ("a", "src/license_check.py", CODE, "MIT", "LICENSE", "inherited"),
     ("a", "lib/COPYING.txt", LONG_FORMS["GPL-2.0"], "GPL-2.0", "lib/COPYING.txt", "license_file"),
     ("a", "lib/x.c", CODE, "GPL-2.0", "lib/COPYING.txt", "inherited"),
     ("a", "./lib//sub/y.c", None, "GPL-2.0", "lib/COPYING.txt", "inherited"),
@@ -37,13 +38,14 @@ TREES = [
     ("b", "two.c", BSD_HEADER, "BSD-2-Clause", "two.c", "notice"),
     ("b", "three.c", indent(LONG_FORMS["BSD-3-Clause"], "// "), "BSD-3-Clause", "three.c", "notice"),
     ("b", "mixed.py", f"# {prose(4, 90)}\n#\n" + indent(LONG_FORMS["MPL-2.0"], "# "), "MPL-2.0", "mixed.py", "notice"),
+    ("b", "short.js", "// Copyright 2020 Nobody Inc. Licensed under the MIT license.", "MIT", "short.js", "notice"),
     ("b", "tag.rs", "// SPDX-License-Identifier: MPL-2.0\r\n" + CODE, "MPL-2.0", "tag.rs", "notice"),
     ("b", "closed.txt", prose(1, 50) + "\nAll rights reserved.", RIGHTS_RESERVED, "closed.txt", "notice"),
     ("b", "long.txt", prose(2, 200_000) + "\nLicenced under CC BY-NC 4.0.", "CC-BY-NC-4.0", "long.txt", "notice"),
     ("b", "essay.txt", "She lost her license and went to MIT under a cloud.\nMit.", None, None, None),
     (None, "LICENSE", "Released under the MIT License.", "MIT", "LICENSE", "license_file"),
-    (None, "LICENSE-2", "Licensed under the Apache License, Version 2.0.", "Apache-2.0", "LICENSE-2", "license_file"),
-    (None, "tied.txt", CODE, "Apache-2.0", "LICENSE-2", "inherited"),
+    (None, "LICENSE-2.0", "Licensed under the Apache License Version 2.0", "Apache-2.0", "LICENSE-2.0", "license_file"),
+    (None, "tied.txt", CODE, "Apache-2.0", "LICENSE-2.0", "inherited"),
 ]
 
 
