@@ -44,9 +44,7 @@ _DECLARATIONS = (
     r"(?i)<html(?=\s)[^<>]*?[\s:]lang\s*+=\s*+[\x22\x27]?([\w-]++)",
     r"(?i)<meta(?=[^<>]*?(?:content-language|og:locale))[^<>]*?\scontent\s*+=\s*+[\x22\x27]?([\w-]++)",
 )
-_NOT_CONTENT = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|aside|footer)\b.*?(?:</\1\s*+>|\z)|[a-z/!?][^<>]*+>)|&#?\w++;"
-)
+_NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|aside|footer)[\s>].*?(?:</\1\s*+>|\z)|[a-z/!?][^<>]*+>)"
 
 
 def identify_languages(pages: DataFrame, profiles: LanguageProfiles, smoothing: float = 5.0) -> DataFrame:
@@ -58,7 +56,8 @@ def identify_languages(pages: DataFrame, profiles: LanguageProfiles, smoothing:
 
     Evidence that is null or unreadable is left out, as is a declared language without a profile; a page with none gets
     the corpus's shares. Ties go to the first language in the alphabet. Repeated rows each count for their host. If
-    there are no profiles, no page gets a language.
+    there are no profiles, no page gets a language. Pages are read whole, other columns are ignored, and no rows give
+    none.
     """
     languages = profiles.languages
     evidence = materialize(_evidence(pages, profiles))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import html
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -23,6 +25,7 @@ _NOISE = 0.01
 # Every character is part of three trigrams, which would count its evidence three times.
 _OVERLAP = 3
 _TRIGRAMS_AT_ONCE = 2**14
+_REFERENCE = re.compile(r"&#?\w{1,32};")
 
 
 @dataclass(frozen=True)
@@ -60,13 +63,16 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
 
 
 def text_likelihoods(profiles: LanguageProfiles, text: str | Column = "text") -> Column:
-    """An array with the text's likelihood in each of the languages, scaled to sum to 1; null if it has no letters."""
+    """An array with the text's likelihood in each of the languages, scaled to sum to 1; null if it has no letters.
+
+    Character references such as `&eacute;` count as the letters that they stand for.
+    """
 
     def prepare() -> Callable[[str], list | None]:
         fold = Folding(_letter)
 
         def likelihoods(text: str) -> list | None:
-            buckets = _trigrams(fold(text))
+            buckets = _trigrams(fold(_REFERENCE.sub(lambda reference: html.unescape(reference[0]), text)))
             if not len(buckets) or not profiles.languages:
                 return None
             blocks = np.split(buckets, range(_TRIGRAMS_AT_ONCE, len(buckets), _TRIGRAMS_AT_ONCE))

@@ -38,6 +38,7 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(shuffl
         ("https://new.shop.co.uk/", None, "en"),
         ("https://unknown.example.at/", "", "de"),
         (None, None, "en"),
+        (None, "<nav-bar>" + "".join(f"&#{ord(letter)};" for letter in GERMAN), "de"),
         ("https://german.example.com/long", f"<p>{'1 ' * 500_000}{ENGLISH}", "en"),
     ]
     context = {"german.example.com": GERMAN, "old.blog.co.uk": GERMAN} | dict.fromkeys(
