@@ -48,7 +48,10 @@ def find_leaks(
     passage in the document as it was given; of equally good passages it is the first.
 
     Null and empty items, and others under `min_chars`, are no evidence of a leak and match nothing. Repeated items
-    count once. The corpus is not shuffled; it is read once for every `block_chars` characters of items.
+    count once, and repeated documents each time. Null and empty texts hold nothing, null ids stay null, other columns
+    are ignored, and an empty table gives no rows.
+
+    The corpus is not shuffled; its whole texts are read once for every `block_chars` characters of items.
     """
     searches, n_blocks = _searches(items, error_rate, min_chars, block_chars)
     leaks = (docs.select("doc_id", found.alias("found")).select("doc_id", F.inline("found")) for found in searches)

@@ -48,7 +48,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, min_documents: int = 2) ->
 
     Keys of fewer than `min_chars` code points always stay. Replaces `text` by the remaining lines, and adds `n_lines`
     (before dropping) and `n_dropped`. A null or empty text is one empty line. Rows with the same id keep and lose the
-    same keys, and a null id ranks after all others.
+    same keys, and a null id ranks after all others. Every row stays; columns with the added names are replaced, and no
+    rows give none.
     """
     return drop_indexed_lines(docs, index_lines(docs, min_chars), min_documents)
 

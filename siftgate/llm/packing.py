@@ -31,7 +31,7 @@ def pack_pieces(pieces: DataFrame, window: int, depth: int = 3, max_sizes: int =
     Pieces need a `length` from 1 to `window`; any other is an error. They are not cut further, and lie in their
     sequence without gaps from offset 0. For planning, lengths are rounded up to one of `max_sizes` sizes; `depth` is
     that of `plan_packing`. Repeated rows each get a place, and pieces of one size take theirs in a fixed, mixed order.
-    The other columns, which hold the ids, are shuffled once.
+    No pieces give no rows. Columns with the added names are replaced; the others, with the ids, are shuffled once.
     """
     key = unused_name(pieces, "_piece")
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))

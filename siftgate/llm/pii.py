@@ -19,7 +19,8 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFr
     """Add `spans`: the `kind`, `start` and exclusive `end`, in code points, of everything found in the text.
 
     Spans are ordered as `kinds` are, then by start. Those of one kind are leftmost and never overlap; those of
-    different kinds can. A null or empty text has none.
+    different kinds can. A null or empty text has none. Texts are scanned whole, in linear time. Every row stays,
+    repeated ones too; a column `spans` is replaced, and no rows give none.
     """
     spans = per_text("array<struct<kind: string, start: int, end: int>>", lambda: _Scanner(kinds))
     return docs.withColumn("spans", spans)

@@ -34,7 +34,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str | PathLike, end_id: int
 
     Returns per piece `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and `ids`, the ids as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds `end_id`. Rows with a null or
-    repeated id are documents like any other. Only the submitting machine needs the tokenizer's JSON file.
+    repeated id are documents like any other, other columns are ignored, and no rows give none.
+
+    Only the submitting machine needs the tokenizer's JSON file. The name of a special token in a text gives its id.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 

@@ -43,12 +43,13 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = BASE_LEXICON) -> DataFram
 
     The score is the logistic function of the bias plus the hits' weights, divided by the square root of the text's
     length. So one insult condemns a remark but not a book. A null or empty text scores like any text without a hit.
+    Every row stays, repeated ones too; columns with the added names are replaced, and no rows give none.
     """
     return with_fields(docs, _toxicity(lexicon))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = BASE_LEXICON, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, whose score is below `threshold`."""
+    """The rows, unchanged, whose score is below `threshold`. A score that equals it is toxic."""
     return docs.where(_toxicity(lexicon)["score"] < threshold)
 
 
@@ -147,7 +148,7 @@ def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The labelled sample, with one text per `family` of copies: else all words of a much copied text look toxic."""
-    usable = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    usable = labels.select("doc_id", *named(toxic="try_cast(toxic AS int)")).dropna().where("toxic IN (0, 1)")
     # Thinning first keeps the task that takes the exact number from getting a share of every partition.
     one_in = usable.agg(F.approx_count_distinct("doc_id")).first()[0] // (2 * max_examples) or 1
     sample = (
