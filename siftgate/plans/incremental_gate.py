@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from siftgate import tables
 from siftgate.functions.dates import utc_date
-from siftgate.functions.sql import literal, named, one_row_each, quoted, struct_of
-from siftgate.operators.gate import DUPLICATE_RULE, check_orders
+from siftgate.functions.sql import array_of, literal, named, one_row_each, quoted, struct_of
+from siftgate.operators.gate import DUPLICATE_RULE, REASON_CODES, check_orders
 from siftgate.operators.joins import KEY_ROWS, count_keys, salted_join
 from siftgate.operators.rules import PASSED, approved, quarantined
 from siftgate.operators.silver import conform, full_lineage
@@ -121,9 +121,11 @@ def _repeated_ids(arrived: DataFrame, passed: RevisableTable, held: RevisableTab
 
 def _first_copies(repeats: DataFrame, batch_id: int, run_id: str) -> DataFrame:
     """The stored rows that the batch turns into repeats, as they belong in the quarantine."""
+    # The codes of configured rules, if any, stay last.
+    n_built_in = f"size(array_intersect(reason_codes, {array_of(map(literal, REASON_CODES))}))"
     changed = {
         DUPLICATE_FLAG: "true",
-        "reason_codes": f"array_append(reason_codes, '{DUPLICATE_RULE.code}')",
+        "reason_codes": f"array_insert(reason_codes, {n_built_in} + 1, '{DUPLICATE_RULE.code}')",
         "quality_status": "'FAIL'",
         "demoted_by": f"if({PASSED}, bigint({batch_id}), demoted_by)",
         "run_id": f"coalesce(run_id, {literal(run_id)})",

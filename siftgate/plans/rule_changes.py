@@ -26,7 +26,7 @@ def enforce_rules(warehouse: CatalogWarehouse, specs: Sequence[RuleSpec], run_id
 
     A row gains the codes of the FAIL rules that fire on it, unless it has them from an earlier call. Nothing leaves the
     quarantine, and only changed rows are written. Returns the orders that were approved and that a rule fires on, with
-    their `failure_codes` and `warning_codes`.
+    their `failure_codes` and `warning_codes`. Orders that arrive later are reached by calling this again.
     """
     columns = warehouse.read(tables.APPROVED).schema
     # The approved table is revised last. Until it is, another attempt has the same name, and replaces this one.
@@ -34,15 +34,12 @@ def enforce_rules(warehouse: CatalogWarehouse, specs: Sequence[RuleSpec], run_id
     held = RevisableTable(warehouse, tables.QUARANTINE, BY_ORDER_ID, columns, f"rules after {passed.version}")
     stored = passed.read().unionByName(held.read(), allowMissingColumns=True)
     gated = check_orders(stored.select(*ORDER_COLUMNS, *SILVER_LINEAGE, DUPLICATE_FLAG, *named(_row="struct(*)")))
-    earlier = "slice(_row.reason_codes, size(reason_codes) + 1, size(_row.reason_codes))"
+    # A configured rule may share its code with a built-in one.
+    is_new = "size(filter(_row.reason_codes, held -> held = code)) <= int(array_contains(reason_codes, code))"
     caught = materialize(
         with_fired_codes(gated, specs)
         .where("size(failure_codes) + size(warning_codes) > 0")
-        .selectExpr(
-            "_row.*",
-            f"filter(failure_codes, code -> NOT array_contains({earlier}, code)) AS failure_codes",
-            "warning_codes",
-        )
+        .selectExpr("_row.*", f"filter(failure_codes, code -> {is_new}) AS failure_codes", "warning_codes")
     )
 
     def failed(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ class Launcher:
     """Where streams keep their progress and when they work.
 
     With an `interval` such as "1 minute" a stream runs until it is stopped. Without one it takes what has
-    arrived and ends, which suits a scheduler. Either way the next start goes on where it left off.
+    arrived and ends, which suits a scheduler. Either way the next start goes on where it left off. Tables know their
+    batches by number, so a checkpoint folder and the namespace that it fills must be kept or given up together.
 
     The streams keep state only for aggregates, which every task has combined before they are shuffled, and each
     partition of the state costs files in every batch. So `state_partitions` defaults to one per four cores.

@@ -118,6 +118,11 @@ def test_new_rules_reach_all_stored_rows_once_even_after_a_stop(spark, warehouse
     assert_approved(warehouse, {"small": 2})
     assert warehouse.read(tables.METRICS).where("check_type = 'TOO_MANY'").first().failure_count == 4
 
+    apply_batch(warehouse, table(spark, [event("big", quantity=9)]), 1)
+    enforce_rules(warehouse, specs, "run-4")
+    repeated = warehouse.read(tables.QUARANTINE).where("order_id = 'big'").select("reason_codes")
+    assert_same_rows(repeated, [(["DUPLICATE_ORDER_ID", "TOO_MANY"],)] * 2)
+
 
 def test_a_repaired_order_is_released_once(spark, warehouse):
     bronze = table(spark, [event("A"), event("B", status=" paid"), event("C", status=" paid", quantity=0)])
