@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood: how well each word is predicted from both of its sides.
 
-See Salazar et al., "Masked Language Model Scoring" (2020). Words are what ASCII white space separates, in lower case.
-The vocabulary is counted, and the network trained, on every word of the corpus. Each task trains a copy on its own
-texts, and Spark averages the copies, so no text is shuffled and only one set of weights leaves the cluster per phase.
+See Salazar et al., "Masked Language Model Scoring" (2020). The vocabulary is counted, and the network trained, on every
+word of the corpus. Each task trains a copy on its own texts, and Spark averages the copies, so no text is shuffled and
+only one set of weights leaves the cluster per phase.
 """
 
 from __future__ import annotations
@@ -14,14 +14,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siftgate.functions.sql import named
 from siftgate.llm.batches import text_column, text_slices, whole_text, with_fields
+from siftgate.llm.vocabulary import Vocabulary, count_vocabulary, split_words
 from siftgate.llm.window_network import Architecture, WindowNetwork
-from siftgate.sources.scratch import borrowed_folder, materialize
 
 # An epoch has three phases over these sixteenths of the texts, after each of which the copies are averaged. They drift
 # apart fastest at the start, so the first phases are short.
@@ -37,52 +35,52 @@ _TASKS_PER_GROUP = 1024
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """`counts` has that of all `n_rare` words outside the vocabulary together, then those of the `vocabulary`."""
-
-    vocabulary: list[str]
-    counts: np.ndarray
-    n_rare: int
+    vocabulary: Vocabulary
     shape: Architecture
     weights: np.ndarray
 
+    def network(self) -> WindowNetwork:
+        return WindowNetwork(self.shape, self.vocabulary.counts, self.weights)
+
 
 def train_masked_model(
     docs: DataFrame, vocabulary_size: int = 2**14, shape: Architecture = Architecture(), epochs: int = 1
 ) -> MaskedModel:
     """Train on all texts. Repeated rows count each time; without any word, the model finds every word certain.
 
-    Words of equal count enter the vocabulary in alphabetical order. The weights depend on how `docs` is partitioned.
+    The network tells the `vocabulary_size` commonest words apart. Its weights depend on how `docs` is partitioned.
     """
     texts = docs.select(whole_text().alias("text"))
-    frequent, n_words, n_distinct = _frequent_words(texts, vocabulary_size)
-    counts = np.array([n_words - sum(frequent.values()) + 1, *frequent.values()], float)
-    model = MaskedModel(list(frequent), counts, n_distinct - len(frequent), shape, WindowNetwork(shape, counts).weights)
-    for _ in range(epochs if frequent else 0):
+    vocabulary = count_vocabulary(texts, vocabulary_size)
+    # Training has no use for the counts of rare words, so its tasks are not sent them.
+    without_rare = replace(vocabulary, rare_logs=np.zeros(1))
+    model = MaskedModel(without_rare, shape, WindowNetwork(shape, vocabulary.counts).weights)
+    for _ in range(epochs if len(vocabulary.frequent) else 0):
         for (first, last), rate in zip(pairwise(_PHASES), _LEARNING_RATES):
             phase = texts.where(f"pmod(xxhash64(text), {_PHASES[-1]}) BETWEEN {first} AND {last - 1}")
             model = replace(model, weights=model.weights + _mean_change(phase, model, rate))
-    return model
+    return replace(model, vocabulary=vocabulary)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add `n_tokens`, `log_likelihood`, the sum over all words of ln P(word | neighbours), and `perplexity`.
 
-    The perplexity is exp(-log_likelihood / n_tokens); lower is more like the training corpus. A word outside the
-    vocabulary shares its probability equally with all such words of that corpus, and one unseen. A null or empty text
-    has no tokens, a log-likelihood of 0 and a null perplexity. Every row stays, repeated ones too; columns with the
-    added names are replaced, and no rows give none.
+    The perplexity is exp(-log_likelihood / n_tokens); lower is more like the training corpus. Of a rare word the
+    network predicts that it is rare, and its share among the rare words follows from its count in that corpus.
+
+    A null or empty text has no tokens, a log-likelihood of 0 and a null perplexity. Every row stays, repeated ones too;
+    columns with the added names are replaced, and no rows give none.
     """
 
     def prepare() -> Callable[[pa.Array], list]:
-        network, vocabulary = WindowNetwork(model.shape, model.counts, model.weights), _vocabulary(model)
+        network = model.network()
 
         def score(texts: pa.Array) -> list:
-            windows = _Windows(texts, vocabulary, model.shape.reach)
-            logs = np.empty(len(windows.rows))
+            windows = _Windows(texts, model)
+            logs = np.zeros(len(windows.rows))
+            logs[windows.is_rare] = model.vocabulary.log_shares(windows.words.filter(windows.is_rare))
             for start in range(0, len(logs), _MAX_BATCH):
-                batch = slice(start, start + _MAX_BATCH)
-                contexts, words = windows[batch]
-                logs[batch] = network.log_probabilities(contexts, words) - (words == 0) * math.log(model.n_rare + 1)
+                logs[start : start + _MAX_BATCH] += network.log_probabilities(*windows[start : start + _MAX_BATCH])
             sizes, sums = (np.bincount(windows.rows, values, len(texts)).tolist() for values in (None, logs))
             return [(size, float(total), math.exp(-total / size) if size else None) for size, total in zip(sizes, sums)]
 
@@ -95,11 +93,13 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 class _Windows:
     """The words of some texts by number, each with its neighbours. `rows` says which text each word is in."""
 
-    def __init__(self, texts: pa.Array, vocabulary: pa.Array, reach: int):
-        words, self.rows = _words(texts)
-        self._places = np.arange(len(words)) + reach * (self.rows + 1)
-        self._stream = np.full(len(words) + reach * (len(texts) + 1), len(vocabulary) + 1, np.int32)
-        self._stream[self._places] = pc.index_in(words, vocabulary).fill_null(-1).to_numpy() + 1
+    def __init__(self, texts: pa.Array, model: MaskedModel):
+        self.words, self.rows = split_words(texts)
+        numbers, reach = model.vocabulary.numbers(self.words), model.shape.reach
+        self.is_rare = numbers == 0
+        self._places = np.arange(len(numbers)) + reach * (self.rows + 1)
+        self._stream = np.full(len(numbers) + reach * (len(texts) + 1), len(model.vocabulary.counts), np.int32)
+        self._stream[self._places] = numbers
         self._sides = np.array([offset for offset in range(-reach, reach + 1) if offset])
 
     def __getitem__(self, batch: slice) -> tuple[np.ndarray, np.ndarray]:
@@ -107,46 +107,14 @@ class _Windows:
         return self._stream.take(places[:, None] + self._sides), self._stream.take(places)
 
 
-def _vocabulary(model: MaskedModel) -> pa.Array:
-    return pa.array(model.vocabulary, pa.string())
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, and for each the number of its text."""
-    # Arrow's Unicode splitter lets the bytes after a text decide whether its last white space splits.
-    split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
-    filled = pc.greater(pc.binary_length(split.flatten()), 0)
-    return split.flatten().filter(filled), pc.list_parent_indices(split).filter(filled).to_numpy()
-
-
-def _frequent_words(texts: DataFrame, limit: int) -> tuple[dict[str, int], int, int]:
-    """The commonest words with their counts, then the number of all words, and of distinct ones."""
-    counted = texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(*named(n="sum(n)"))
-    with borrowed_folder(texts.sparkSession) as folder:
-        counted = materialize(counted, folder)
-        # A few hundred bands of counts tell where the top ends, so that tasks need not each send a top of their own.
-        bands = counted.groupBy(F.expr("floor(10 * ln(n))"))
-        bands = bands.agg(*named(least="min(n)", distinct="count(*)", words="sum(n)")).collect()
-        full = (band.least for band in bands if sum(b.distinct for b in bands if b.least >= band.least) >= limit)
-        top = counted.where(f"n >= {max(full, default=1)}").orderBy(F.desc("n"), "word").take(limit)
-    return dict(top), sum(band.words for band in bands), sum(band.distinct for band in bands)
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_slices(batch["text"], 4 * _TRAINING_SLICE_BYTES):
-            words, occurrences = _words(batch["text"][rows])[0].value_counts().flatten()
-            yield pa.record_batch({"word": words, "occurrences": occurrences})
-
-
 def _mean_change(texts: DataFrame, model: MaskedModel, rate: float) -> np.ndarray:
     """What the tasks' training did to the weights, averaged by the number of words that each saw."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, vocabulary, seen = WindowNetwork(model.shape, model.counts, model.weights), _vocabulary(model), 0
+        network, seen = model.network(), 0
         for batch in batches:
             for rows in text_slices(batch["text"], _TRAINING_SLICE_BYTES):
-                windows = _Windows(batch["text"][rows], vocabulary, model.shape.reach)
+                windows = _Windows(batch["text"][rows], model)
                 seen += len(windows.rows)
                 steps = math.ceil(len(windows.rows) / min(_MAX_BATCH, 16 + seen // _MIN_STEPS))
                 for step in range(steps):

@@ -4,6 +4,7 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from siftgate.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
@@ -26,7 +27,7 @@ def random_network():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [*map(fluent, range(900)), None, "", prose(99, 40)]
+    texts = [*map(fluent, range(900)), None, "", prose(99, 40), "seldom seldom seldom"]
     return train_masked_model(numbered(spark, texts), vocabulary_size=120)
 
 
@@ -57,8 +58,11 @@ def test_the_gradient_equals_finite_differences():
 
 
 def test_the_vocabulary_is_counted_over_all_words(model):
-    assert sorted(model.vocabulary) == sorted(" ".join(PHRASES).split())
-    assert (model.counts[0], model.counts[1:].sum(), model.n_rare) == (40 + 1, 900 * 80, 40)
+    vocabulary = model.vocabulary
+    assert sorted(vocabulary.frequent.to_pylist()) == sorted(" ".join(PHRASES).split())
+    assert (vocabulary.counts[0], vocabulary.counts[1:].sum()) == (43 + 1, 900 * 80)
+    shares = np.exp(vocabulary.log_shares(pa.array(["seldom", prose(99, 1), "never"])))
+    assert shares == pytest.approx([3 / 44, 1 / 44, 1 / 44], rel=1e-3)
 
 
 def test_held_out_fluent_texts_beat_shuffled_ones_and_those_beat_gibberish(spark, model):
@@ -70,23 +74,23 @@ def test_held_out_fluent_texts_beat_shuffled_ones_and_those_beat_gibberish(spark
 
 
 def test_both_sides_of_a_word_inform_its_prediction(model):
-    network, edge = WindowNetwork(model.shape, model.counts, model.weights), len(model.counts)
-    a, b, c, d = np.array([[model.vocabulary.index(word) + 1 for word in phrase.split()] for phrase in PHRASES]).T
+    network, edge = model.network(), len(model.vocabulary.counts)
+    a, b, c, d = np.array([model.vocabulary.numbers(pa.array(phrase.split())) for phrase in PHRASES]).T
     blank = np.full(len(a), edge)
     for contexts, words in (([a, b, blank, blank], c), ([blank, blank, c, d], b)):
         assert network.log_probabilities(np.array(contexts).T, words).mean() > math.log(10 / 120)
 
 
 def test_a_score_is_the_sum_over_every_word_in_its_own_text(spark, model):
-    network, edge = WindowNetwork(model.shape, model.counts, model.weights), len(model.counts)
-    numbers = {word: number for number, word in enumerate(model.vocabulary, 1)}
+    network, edge = model.network(), len(model.vocabulary.counts)
+    numbers = {word: number for number, word in enumerate(model.vocabulary.frequent.to_pylist(), 1)}
 
     def expected(text):
         words = [numbers.get(word, 0) for word in text.lower().split()]
         padded = [edge, edge, *words, edge, edge]
         contexts = [padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(words))]
         logs = network.log_probabilities(np.array(contexts), np.array(words))
-        return len(words), pytest.approx(logs.sum(dtype=float) - words.count(0) * math.log(41), rel=1e-4)
+        return len(words), pytest.approx(logs.sum(dtype=float) - words.count(0) * math.log(44), rel=1e-4)
 
     texts = [f"  {fluent(1).upper()}\n", "unheard", f"{PHRASES[0]} never\tseen {PHRASES[1]}", fluent(2, 40_000)]
     found = by_id(score_pseudo_likelihood(numbered(spark, texts).coalesce(1), model))
