@@ -8,50 +8,71 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftgate.functions.sql import named
+from siftgate.functions.sql import is_in, named
 from siftgate.llm.batches import unused_name
 from siftgate.llm.packing_plan import Pattern, plan_packing
 from siftgate.llm.tokens import ID_BYTES
-from siftgate.operators.ordering import number_rows
+from siftgate.operators.ordering import accumulate, number_rows
 from siftgate.sources.datasets import constant_table
 from siftgate.sources.scratch import materialize
 
-_PIECES_PER_BUCKET = 100_000
-_PLACES = "size int, first_rank bigint, last_rank bigint, per_sequence int, first_sequence bigint"
+_PIECES_PER_BUCKET = 1_000_000
+_PLACES = "for_size int, first_rank bigint, last_rank bigint, per_sequence int, first_sequence bigint"
 
 
-def pack_pieces(pieces: DataFrame, window: int, depth: int = 3, max_sizes: int = 512) -> DataFrame:
-    """Add to each piece its `sequence_id`, numbered without gaps from 0, and its `offset` in that sequence.
+def pack_pieces(
+    pieces: DataFrame,
+    window: int,
+    depth: int = 3,
+    max_sizes: int = 512,
+    min_fill: float = 0.97,
+    finish: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """Add to each piece its `sequence_id`, numbered without gaps from 0, and its `offset` there, gapless from 0.
 
-    Pieces need a `length` from 1 to `window`; any other is an error. They are not cut further, and lie in their
-    sequence without gaps from offset 0. For planning, lengths are rounded up to one of `max_sizes` sizes; `depth` is
-    that of `plan_packing`. Repeated rows each get a place, and pieces of one size take theirs in a fixed, mixed order.
-    No pieces give no rows. Columns with the added names are replaced; the others, with the ids, are shuffled once.
+    Pieces are those of `cut_into_pieces`; a `length` that is not from 1 to `window` is an error. For planning, lengths
+    are rounded up to one of `max_sizes` sizes; `depth` is that of `plan_packing`. Pieces stay whole unless that fills
+    less than `min_fill` of their sequences, as when most are just over half a window long. Those are laid end to end,
+    and cut in two where a sequence ends.
+
+    `finish` is applied to the pieces as soon as their extent is final. If it replaces the `ids`, say by a checksum,
+    these are not shuffled; otherwise once. Repeated rows each get a place, pieces of one size take theirs in a fixed,
+    mixed order, columns with the added names are replaced, and no pieces give no rows.
     """
     key = unused_name(pieces, "_piece")
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
     unit = math.ceil(window / max_sizes)
     size = f"if(length BETWEEN 1 AND {window}, int(least(ceil(length / {unit}), {window // unit})), NULL)"
     sized = stored.select(F.col(key).alias("piece"), "length", *named(size=size))
-    histogram = dict(sized.groupBy("size").count().collect())
+    sizes = sized.groupBy("size").agg(*named(pieces="count(*)", mean_length="avg(length)")).collect()
+    histogram, mean_length = ({row.size: row[column] for row in sizes} for column in ("pieces", "mean_length"))
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}.")
-    places = constant_table(stored.sparkSession, _places(plan_packing(histogram, window // unit, depth)), _PLACES)
-    n_buckets = max(64, max(histogram.values(), default=0) // _PIECES_PER_BUCKET)
+    planned = plan_packing(histogram, window // unit, depth)
+    patterns = [pattern for pattern in planned if sum(map(mean_length.get, pattern.sizes)) >= min_fill * window]
+    places = F.broadcast(constant_table(stored.sparkSession, _places(patterns), _PLACES))
+    bucket = f"pmod(xxhash64(piece), {max(64, sum(histogram.values()) // _PIECES_PER_BUCKET)})"
+    ranked = materialize(number_rows(sized, "rank", ["size"], "piece", bucket))
+    has_place = F.expr("size = for_size AND rank BETWEEN first_rank AND last_rank")
     earlier = "sum(length) OVER (PARTITION BY sequence_id ORDER BY size DESC, rank) - length"
     layout = (
-        number_rows(sized, "rank", ["size"], "piece", f"pmod(xxhash64(piece), {n_buckets})")
-        .join(F.broadcast(places), "size")
-        .where("rank BETWEEN first_rank AND last_rank")
+        ranked.join(places, has_place)
         .select("*", *named(sequence_id="first_sequence + (rank - first_rank) div per_sequence"))
         .select(F.col("piece").alias(key), "sequence_id", *named(offset=earlier))
     )
-    return stored.join(layout.hint("shuffle_hash"), key).drop(key)
+    packed = finish(stored).join(layout.hint("shuffle_hash"), key)
+    if loose_sizes := {size for pattern in set(planned) - set(patterns) for size in pattern.sizes}:
+        in_line = accumulate(ranked.join(places, has_place, "left_anti"), "length", [], "piece", bucket)
+        first_token = sum(pattern.repeats for pattern in patterns) * window
+        positions = in_line.select("piece", *named(position=f"{first_token} + running_total - length"))
+        loose = stored.where(is_in(size, sorted(loose_sizes))).select(*named(piece=key, row="struct(*)"))
+        packed = packed.unionByName(finish(_cut_at_sequence_ends(loose.join(positions, "piece"), window)))
+    return packed.drop(key)
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -72,6 +93,27 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     )
 
 
+def _cut_at_sequence_ends(pieces: DataFrame, window: int) -> DataFrame:
+    """The one or two parts of each piece's `row`, given its `position` among the tokens of all sequences."""
+    sequences = f"explode(sequence(position div {window}, (position + row.length - 1) div {window})) AS sequence_id"
+    extent = named(
+        first=f"greatest(sequence_id * {window} - position, 0)",
+        end=f"least((sequence_id + 1) * {window} - position, row.length)",
+    )
+    part = (
+        F.col("row")
+        .withField("start", F.expr("row.start + first"))
+        .withField("length", F.expr("end - first"))
+        .withField("ids", F.expr(f"substring(row.ids, int({ID_BYTES} * first) + 1, int({ID_BYTES} * (end - first)))"))
+    )
+    return (
+        pieces.selectExpr("*", sequences)
+        .select("*", *extent)
+        .select(part.alias("part"), "sequence_id", *named(offset=f"(position + first) % {window}"))
+        .select("part.*", "sequence_id", "offset")
+    )
+
+
 def _places(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """Hand out the ranks of each size, from 1, to the patterns' sequences."""
     ranked, first_sequence = Counter(), 0

@@ -44,10 +44,16 @@ def trained_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return learn_lexicon(read_texts(spark, data_dir), read_dataset(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
 
 
-def token_pieces(docs: DataFrame) -> DataFrame:
-    """The documents' ids in pieces of at most one window, each with a checksum."""
+def pack_documents(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+
+    def finish(pieces: DataFrame) -> DataFrame:
+        checked = pieces.select("*", *named(ids_crc32="crc32(ids)"))
+        return checked if with_ids else checked.drop("ids")
+
     pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, WINDOW)
-    return pieces.select("doc_id", "start", "length", *named(ids_crc32="crc32(ids)"), "doc_tokens", "ids")
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pack_pieces(pieces, WINDOW, finish=finish).select(*columns, *(["ids"] if with_ids else []))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +86,8 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    return pack_pieces(token_pieces(read_texts(spark, data_dir)).drop("ids"), WINDOW)
+    """The layout of all documents in training sequences, without the token ids themselves."""
+    return pack_documents(read_texts(spark, data_dir), with_ids=False)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

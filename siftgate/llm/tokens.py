@@ -18,7 +18,7 @@ from siftgate.llm.batches import text_slices, whole_text
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 _MAX_REMEMBERED_WORDS = 500_000
 _WORDS_AT_ONCE = 256
 _SPACING_PROBE = " It's 12.5\tper  cent,\r\nsaid Zoë .\n\n(Really?)\x0b\x0cYes "

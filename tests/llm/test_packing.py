@@ -78,10 +78,15 @@ def test_every_document_comes_back_whole_from_the_sequences(shuffling_spark, nam
     assert restored == token_ids(name, texts)
 
 
-def test_repeated_rows_of_one_hot_size_each_get_a_place(spark):
-    pieces = spark.range(3000).selectExpr("bigint(NULL) AS doc_id", "25L AS length")
-    packed = pack_pieces(with_extras(pieces, "size rank offset _piece"), window=100).collect()
-    assert len(packed) == 3000 and assert_sound(packed, 100) == 750
+@pytest.mark.parametrize(("length", "min_fill", "n_sequences"), [(25, 0.97, 750), (51, 0, 3000), (51, 0.97, 1530)])
+def test_copies_of_one_hot_length_are_cut_only_if_whole_ones_leave_gaps(shuffling_spark, length, min_fill, n_sequences):
+    ids = np.arange(length, dtype="<u4")
+    columns = "doc_id bigint, start bigint, length bigint, ids binary"
+    pieces = frame(shuffling_spark, [(None, 0, length, ids.tobytes())] * 3000, columns)
+    packed = pack_pieces(with_extras(pieces, "size rank offset _piece"), window=100, min_fill=min_fill).collect()
+    assert assert_sound(packed, 100) == n_sequences and (len(packed) == 3000) == (n_sequences != 1530)
+    assert all(piece.ids == ids[piece.start : piece.start + piece.length].tobytes() for piece in packed)
+    assert set(Counter(np.frombuffer(b"".join(piece.ids for piece in packed), "<u4")).values()) == {3000}
     assert {(piece.size, piece.rank, piece["_piece"]) for piece in packed} == {("extra",) * 3}
 
 
@@ -100,11 +105,11 @@ def test_the_query_packs_a_whole_table_with_under_one_percent_of_padding(spark,
     folder = f"{data_root}/sf0.01"
     ids, texts = zip(*read_dataset(spark, folder, "documents").select("doc_id", "text").collect())
     tokens = dict(zip(ids, token_ids(TOKENIZER, texts)))
-    expected = [
-        (doc_id, start, len(piece := its[start : start + 4096]), zlib.crc32(np.array(piece, "<u4")), len(its))
-        for doc_id, its in tokens.items()
-        for start in range(0, len(its), 4096)
-    ]
-    pieces = packed_pieces(spark, folder).collect()
-    assert sorted(piece[:5] for piece in pieces) == sorted(expected)
+    pieces, covered = sorted(packed_pieces(spark, folder).collect()), dict.fromkeys(tokens, 0)
+    for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
+        assert (start, doc_tokens) == (covered[doc_id], len(tokens[doc_id])) and length > 0
+        assert checksum == zlib.crc32(np.array(tokens[doc_id][start : start + length], "<u4"))
+        covered[doc_id] += length
+    assert covered == {doc_id: len(its) for doc_id, its in tokens.items()}
+    assert sum(piece.start % 4096 > 0 for piece in pieces) < 0.02 * len(pieces)
     assert sum(map(len, tokens.values())) > 0.99 * 4096 * assert_sound(pieces, 4096)
