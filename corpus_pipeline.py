@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from siftgate.llm.decontamination import drop_leaks
 from siftgate.llm.line_dedup import dedup_lines
-from siftgate.llm.packing import assemble_sequences, pack_pieces
-from siftgate.llm.queries import WINDOW, read_texts, token_pieces, trained_lexicon
+from siftgate.llm.packing import assemble_sequences
+from siftgate.llm.queries import WINDOW, pack_documents, read_texts, trained_lexicon
 from siftgate.llm.simhash import drop_near_duplicates
 from siftgate.llm.toxicity import drop_toxic
 from siftgate.session import create_session
@@ -51,7 +51,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
-    return pack_pieces(token_pieces(docs), WINDOW).selectExpr("* EXCEPT (ids)", "ids")
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
