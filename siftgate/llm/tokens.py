@@ -38,10 +38,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str | PathLike, end_id: int
 
     Only the submitting machine needs the tokenizer's JSON file. The name of a special token in a text gives its id.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A worker loads this once for all its tasks. Each load would leave a cache behind that is never freed.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_path)))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _Encoder(definition.value), pack("<I", end_id)
+        encode, end = _Encoder(tokenizer.value), pack("<I", end_id)
         for batch in batches:
             for part in map(batch.__getitem__, text_slices(batch["text"], _SLICE_BYTES)):
                 pieces = [
@@ -65,10 +66,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str | PathLike, end_id: int
 class _Encoder:
     """Gives the ids of texts. If the tokenizer ignores the spacing between words, each word is only encoded once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probed = _SPACING_PROBE.split()
