@@ -38,11 +38,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str | PathLike, end_id: int
 
     Only the submitting machine needs the tokenizer's JSON file. The name of a special token in a text gives its id.
     """
-    # A worker loads this once for all its tasks. Each load would leave a cache behind that is never freed.
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_path)))
+    # A worker unpacks this once, so all its tasks share one tokenizer and the words that it has already encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(str(tokenizer_path))})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _Encoder(tokenizer.value), pack("<I", end_id)
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = _Encoder(per_worker.value["tokenizer"])
+        encode, end = per_worker.value["encoder"], pack("<I", end_id)
         for batch in batches:
             for part in map(batch.__getitem__, text_slices(batch["text"], _SLICE_BYTES)):
                 pieces = [
@@ -85,9 +87,9 @@ class _Encoder:
         known, ids = self._words[:_MAX_REMEMBERED_WORDS], self._ids[:_MAX_REMEMBERED_WORDS]
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         numbered = pa.concat_arrays([known, words.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = (self._words.slice(at, _WORDS_AT_ONCE) for at in range(len(known), len(self._words), _WORDS_AT_ONCE))
-        self._ids = pa.concat_arrays([ids, *(self._ids_of_words(some.to_pylist()) for some in new)])
+        seen = numbered.dictionary
+        new = (seen.slice(at, _WORDS_AT_ONCE).to_pylist() for at in range(len(known), len(seen), _WORDS_AT_ONCE))
+        self._words, self._ids = seen, pa.concat_arrays([ids, *map(self._ids_of_words, new)])
         per_word = pa.ListArray.from_arrays(words.offsets, self._ids.take(numbered.indices[len(known) :]))
         return pc.binary_join(per_word, b"").to_pylist()
 
