@@ -14,12 +14,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from siftgate.functions.sql import named
-from siftgate.llm.batches import text_column, text_slices, whole_text, with_fields
-from siftgate.llm.vocabulary import Vocabulary, count_vocabulary, split_words
+from siftgate.llm.batches import text_column, text_slices, unused_name, whole_text, with_fields
+from siftgate.llm.vocabulary import MAX_LISTED, Vocabulary, count_vocabulary, split_words
 from siftgate.llm.window_network import Architecture, WindowNetwork
+from siftgate.sources.scratch import materialize
 
 # An epoch has three phases over these sixteenths of the texts, after each of which the copies are averaged. They drift
 # apart fastest at the start, so the first phases are short.
@@ -31,6 +33,7 @@ _TRAINING_SLICE_BYTES = 2**22
 # Copies are added up block by block, in groups of this many tasks, and then over the groups.
 _BLOCK_WEIGHTS = 2**14
 _TASKS_PER_GROUP = 1024
+_SUMS = "struct<n_tokens: bigint, log_likelihood: double, unlisted: array<struct<word: string, times: bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -44,16 +47,21 @@ class MaskedModel:
 
 
 def train_masked_model(
-    docs: DataFrame, vocabulary_size: int = 2**14, shape: Architecture = Architecture(), epochs: int = 1
+    docs: DataFrame,
+    vocabulary_size: int = 2**14,
+    shape: Architecture = Architecture(),
+    epochs: int = 1,
+    max_listed: int = MAX_LISTED,
 ) -> MaskedModel:
     """Train on all texts. Repeated rows count each time; without any word, the model finds every word certain.
 
     The network tells the `vocabulary_size` commonest words apart. Its weights depend on how `docs` is partitioned.
+    Every other word keeps its exact count. Up to `max_listed` of these are broadcast, which does not affect a score.
     """
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = count_vocabulary(texts, vocabulary_size)
+    vocabulary = count_vocabulary(texts, vocabulary_size, max_listed)
     # Training has no use for the counts of rare words, so its tasks are not sent them.
-    without_rare = replace(vocabulary, rare_logs=np.zeros(1))
+    without_rare = Vocabulary(vocabulary.frequent, vocabulary.counts)
     model = MaskedModel(without_rare, shape, WindowNetwork(shape, vocabulary.counts).weights)
     for _ in range(epochs if len(vocabulary.frequent) else 0):
         for (first, last), rate in zip(pairwise(_PHASES), _LEARNING_RATES):
@@ -70,24 +78,66 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     A null or empty text has no tokens, a log-likelihood of 0 and a null perplexity. Every row stays, repeated ones too;
     columns with the added names are replaced, and no rows give none.
-    """
 
-    def prepare() -> Callable[[pa.Array], list]:
+    Nothing is shuffled if the vocabulary lists all its counts. Otherwise the rows are stored, and the rest is joined.
+    """
+    unlisted = model.vocabulary.unlisted
+    sums = _sums(replace(model, vocabulary=replace(model.vocabulary, unlisted=None)), unlisted is not None)
+    holder = unused_name(docs, "_sums")
+    scored = docs.withColumn(holder, sums)
+    if unlisted is not None:
+        scored = _add_unlisted(scored, holder, unlisted)
+    size, total = F.col(holder)["n_tokens"], F.col(holder)["log_likelihood"]
+    perplexity = F.exp(F.try_divide(-total, size))
+    scores = F.struct(size.alias("n_tokens"), total.alias("log_likelihood"), perplexity.alias("perplexity"))
+    return with_fields(scored, scores).drop(holder)
+
+
+def _sums(model: MaskedModel, with_unlisted: bool) -> Column:
+    """Each text's size and log-likelihood by the listed counts, and if wanted its rare words that are not listed."""
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
         network = model.network()
 
-        def score(texts: pa.Array) -> list:
+        def score(texts: pa.Array) -> pa.Array:
             windows = _Windows(texts, model)
-            logs = np.zeros(len(windows.rows))
-            logs[windows.is_rare] = model.vocabulary.log_shares(windows.words.filter(windows.is_rare))
+            rare, logs = windows.words.filter(windows.is_rare), np.zeros(len(windows.rows))
+            logs[windows.is_rare] = model.vocabulary.log_shares(rare)
             for start in range(0, len(logs), _MAX_BATCH):
                 logs[start : start + _MAX_BATCH] += network.log_probabilities(*windows[start : start + _MAX_BATCH])
-            sizes, sums = (np.bincount(windows.rows, values, len(texts)).tolist() for values in (None, logs))
-            return [(size, float(total), math.exp(-total / size) if size else None) for size, total in zip(sizes, sums)]
+            sizes, sums = (np.bincount(windows.rows, values, len(texts)) for values in (None, logs))
+            wanted = model.vocabulary.listed_counts(rare) == 0 if with_unlisted else np.zeros(len(rare), bool)
+            unlisted = _tallies(rare.filter(wanted), windows.rows[windows.is_rare][wanted], len(texts))
+            return pa.StructArray.from_arrays([sizes, sums, unlisted], ["n_tokens", "log_likelihood", "unlisted"])
 
         return score
 
-    scores = text_column("struct<n_tokens: bigint, log_likelihood: double, perplexity: double>", prepare)
-    return with_fields(docs, scores)
+    return text_column(_SUMS, prepare)
+
+
+def _tallies(words: pa.Array, rows: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, its distinct `words` and how many times it has them."""
+    tallied = pa.table({"row": rows, "word": words}).group_by(["row", "word"], use_threads=False)
+    tallied = tallied.aggregate([([], "count_all")]).sort_by("row")
+    columns = [tallied[name].combine_chunks() for name in ("word", "count_all")]
+    starts = np.searchsorted(tallied["row"].to_numpy(), np.arange(n_texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(columns, ["word", "times"]))
+
+
+def _add_unlisted(scored: DataFrame, holder: str, counts: DataFrame) -> DataFrame:
+    """Complete the sums in the column `holder`, which took each unlisted word as seen once, by the words' `counts`."""
+    row, gain = unused_name(scored, "_row"), unused_name(scored, "_gain")
+    # Ids can be null or repeated, so the rows are numbered, and stored for both readers to see the same numbers.
+    stored = materialize(scored.withColumn(row, F.monotonically_increasing_id()))
+    gains = (
+        stored.select(row, F.inline(f"{holder}.unlisted"))
+        .join(counts, "word")
+        .groupBy(row)
+        .agg(F.expr("sum(times * ln(n))").alias(gain))
+    )
+    whole = F.col(holder).withField("log_likelihood", F.expr(f"{holder}.log_likelihood + coalesce({gain}, 0)"))
+    without_words = stored.withColumn(holder, F.col(holder).dropFields("unlisted"))
+    return without_words.join(gains, row, "left").withColumn(holder, whole).drop(row, gain)
 
 
 class _Windows:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
@@ -17,31 +17,45 @@ from siftgate.functions.sql import named
 from siftgate.llm.batches import text_slices
 from siftgate.sources.scratch import borrowed_folder, materialize
 
+# Bounds the rare words whose counts are sent to every task, at 16 bytes for each.
+MAX_LISTED = 2**20
+
 # The seed of Spark's xxhash64.
 _SEED = 42
 _SLICE_BYTES = 2**24
-_BUCKETS_PER_BLOCK = 2**16
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The `frequent` words are numbered from 1, and all rare ones share the number 0. `counts` goes by number.
 
-    Each rare word's own count is kept by its hash: `rare_logs` has the logarithm of the mean count in each bucket.
+    The commonest rare words are listed: `rare_counts` goes by their ascending 64-bit `rare_hashes`. Any others are in
+    the table `unlisted` (`word`, `n`). Words seen once are in neither, since a missing word counts as seen once.
     """
 
     frequent: pa.Array
     counts: np.ndarray
-    rare_logs: np.ndarray
+    rare_hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    rare_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    unlisted: DataFrame | None = None
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         return pc.index_in(words, self.frequent).fill_null(-1).to_numpy() + 1
 
-    def log_shares(self, rare_words: pa.Array) -> np.ndarray:
-        """ln P(word | it is rare). A word that was never seen counts as seen once, unless it shares a bucket."""
+    def listed_counts(self, rare_words: pa.Array) -> np.ndarray:
+        """The count of each word, or 0 if it is not listed."""
+        if not len(self.rare_hashes):
+            return np.zeros(len(rare_words), np.int64)
         texts = rare_words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh64_intdigest, texts, repeat(_SEED)), np.uint64, len(texts)).view(np.int64)
-        return self.rare_logs[hashes % len(self.rare_logs)] - np.log(self.counts[0])
+        # Searching in ascending order keeps the list in the processor's cache.
+        hashes, positions = np.unique(hashes, return_inverse=True)
+        places = np.searchsorted(self.rare_hashes[:-1], hashes)
+        return np.where(self.rare_hashes[places] == hashes, self.rare_counts[places], 0)[positions]
+
+    def log_shares(self, rare_words: pa.Array) -> np.ndarray:
+        """ln P(word | it is rare). A word that is not listed counts as seen once: add ln n if `unlisted` has it."""
+        return np.log(np.maximum(self.listed_counts(rare_words), 1) / self.counts[0])
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -52,10 +66,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split.flatten().filter(filled), pc.list_parent_indices(split).filter(filled).to_numpy()
 
 
-def count_vocabulary(texts: DataFrame, n_frequent: int, max_buckets: int = 2**23) -> Vocabulary:
+def count_vocabulary(texts: DataFrame, n_frequent: int, max_listed: int = MAX_LISTED) -> Vocabulary:
     """Count every word of the column `text`. Words of equal count are frequent in alphabetical order.
 
-    There are four buckets per rare word, up to `max_buckets`, which bounds the table at two bytes for each.
+    At most `max_listed` rare words are fetched. The counts of the others stay in a table on shared storage.
     """
     counted = texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(*named(n="sum(n)"))
     with borrowed_folder(texts.sparkSession) as folder:
@@ -63,15 +77,21 @@ def count_vocabulary(texts: DataFrame, n_frequent: int, max_buckets: int = 2**23
         # A few hundred bands of counts tell where the top ends, so that tasks need not each send a top of their own.
         totals = named(least="min(n)", distinct="count(*)", words="sum(n)")
         bands = counted.groupBy(F.expr("floor(10 * ln(n))")).agg(*totals).collect()
-        full = (band.least for band in bands if sum(b.distinct for b in bands if b.least >= band.least) >= n_frequent)
+        reaching = {band.least: sum(b.distinct for b in bands if b.least >= band.least) for band in bands}
+        full = (least for least, n_words in reaching.items() if n_words >= n_frequent)
         top = counted.where(f"n >= {max(full, default=1)}").orderBy(F.desc("n"), "word").take(n_frequent)
         last_word, last_count = top[-1] if top else ("", 0)
         rare = counted.where((counted.n < last_count) | (counted.n == last_count) & (counted.word > last_word))
-        n_rare = sum(band.distinct for band in bands) - len(top)
-        rare_logs = _bucket_logs(rare, min(4 * n_rare, max_buckets) // _BUCKETS_PER_BLOCK or 1)
+        repeated = {least: n_words - len(top) for least, n_words in reaching.items() if least > 1}
+        fitting = [least for least, n_rare in repeated.items() if n_rare <= max_listed]
+        is_listed = f"n >= {min(fitting)}" if fitting else "false"
+        listed = rare.where(is_listed).select(*named(hash="xxhash64(word)"), "n").toArrow().sort_by("hash")
+        unlisted = materialize(rare.where(f"n > 1 AND NOT ({is_listed})")) if len(fitting) < len(repeated) else None
     counts = [n for _, n in top]
     rare_count = sum(band.words for band in bands) - sum(counts) + 1
-    return Vocabulary(pa.array([word for word, _ in top], pa.string()), np.array([rare_count, *counts]), rare_logs)
+    frequent = pa.array([word for word, _ in top], pa.string())
+    hashes, rare_counts = listed["hash"].to_numpy(), listed["n"].to_numpy()
+    return Vocabulary(frequent, np.array([rare_count, *counts]), hashes, rare_counts, unlisted)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,22 +99,3 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batch["text"], _SLICE_BYTES):
             words, counts = split_words(batch["text"][rows])[0].value_counts().flatten()
             yield pa.record_batch({"word": words, "n": counts})
-
-
-def _bucket_logs(counted: DataFrame, n_blocks: int) -> np.ndarray:
-    def packed(buckets: pa.Table) -> pa.Table:
-        logs = np.zeros(_BUCKETS_PER_BLOCK, np.float16)
-        logs[buckets["bucket"].to_numpy() % _BUCKETS_PER_BLOCK] = buckets["log"].to_numpy()
-        return pa.table({"block": buckets["block"][:1], "logs": [logs.tobytes()]})
-
-    blocks = (
-        counted.groupBy(*named(bucket=f"pmod(xxhash64(word), {n_blocks * _BUCKETS_PER_BLOCK})"))
-        .agg(*named(log="ln(avg(n))"))
-        .select("*", *named(block=f"bucket div {_BUCKETS_PER_BLOCK}"))
-        .groupBy("block")
-        .applyInArrow(packed, "block bigint, logs binary")
-    )
-    table = np.zeros((n_blocks, _BUCKETS_PER_BLOCK), np.float16)
-    for block, logs in blocks.collect():
-        table[block] = np.frombuffer(logs, np.float16)
-    return table.ravel()

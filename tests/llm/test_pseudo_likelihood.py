@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -97,6 +98,33 @@ def test_a_score_is_the_sum_over_every_word_in_its_own_text(spark, model):
     assert [(found[number].n_tokens, found[number].log_likelihood) for number in range(4)] == list(map(expected, texts))
 
 
+@pytest.mark.parametrize("options", [{}, {"max_listed": 1500}, {"max_listed": 0}])
+def test_every_rare_word_is_scored_by_its_exact_count(shuffling_spark, options):
+    words = [f"w{number}" for number in range(5000) for _ in range(1 + number % 5)] + ["the", "of"] * 500
+    Random(4).shuffle(words)
+    counts, texts = Counter(words), [" ".join(words[start::40]) for start in range(40)]
+    model = train_masked_model(numbered(shuffling_spark, texts), vocabulary_size=2, **options)
+    network, numbers = model.network(), {"of": 1, "the": 2}
+
+    def expected(text):
+        own = text.lower().split()
+        padded = [3, 3, *(numbers.get(word, 0) for word in own), 3, 3]
+        contexts = [padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(own))]
+        total = network.log_probabilities(np.array(contexts), np.array(padded[2:-2])).sum(dtype=float)
+        total += sum(math.log(max(counts[word], 1) / 15_001) for word in own if word not in numbers)
+        return pytest.approx((len(own), total, math.exp(-total / len(own))), rel=1e-6)
+
+    texts += [texts[0], "W1 w1 unheard w4 the w1", "the of", "", None]
+    docs = with_extras(documents(shuffling_spark, [(None, text) for text in texts]), "word n _row _gain _sums")
+    scored = score_pseudo_likelihood(docs, model)
+    assert scored.columns == [*docs.columns, "n_tokens", "log_likelihood", "perplexity"]
+    found = scored.collect()
+    assert Counter(row[:-3] for row in found) == Counter(map(tuple, docs.collect()))
+    assert [row[-3:] for row in found] == [expected(row.text) if row.text else (0, 0, None) for row in found]
+    assert len(model.vocabulary.rare_hashes) <= options.get("max_listed", 4000)
+    assert score_pseudo_likelihood(numbered(shuffling_spark, []), model).count() == 0
+
+
 def test_odd_rows(spark, model):
     docs = with_extras(documents(spark, [(None, None), (1, " \n"), (1, " \n")]), "perplexity other")
     scored = score_pseudo_likelihood(docs, model)
