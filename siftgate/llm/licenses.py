@@ -28,6 +28,8 @@ _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_](?:[\w-]|\.\d)*+)?(\.(txt|m
 _PASSAGE_END = r"\n(?![ \t]*+(?:[#*;%]|//|--))"
 _SENTENCE_END = r"[.!?]\s"
 _BLANK_LINE = r"\n\s*\n"
+# A blank line, or the edge of a docstring or block comment.
+_PARAGRAPH_END = _BLANK_LINE + r"|\x22{3}|\x27{3}|/\*|\*/|<!--|-->"
 _EMPTY_COMMENT = r"\n[-#*;%/ \t\r]*+\n"
 
 
@@ -38,10 +40,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshol
     (`license`, `text`), the `license_path` of the file that grants it, and its `origin`: "notice" in the file's own
     text, "license_file" for such a file itself, or "inherited". All four are null where no licence applies.
 
-    Passages are every line and sentence, and every comment and each of its paragraphs, wherever they stand; in a file
-    named like LICENSE or COPYING also each paragraph and the whole text. A licence file that matches no template is
-    NOASSERTION, and passes that on: it still overrides the directories above. The closest match counts, in a file and
-    among a directory's licence files. Ties go to the longer template in a file, and to the last path in a directory.
+    Passages are every line, sentence and paragraph, every run of paragraphs in the templates' words, and every comment
+    and each of its paragraphs, wherever they stand; in a file named like LICENSE or COPYING also the whole text. A
+    licence file that matches no template is NOASSERTION, and passes that on: it still overrides the directories above.
+    The closest match counts, in a file and among a directory's licence files. Ties go to the longer template in a file,
+    and to the last path in a directory.
 
     A null repository is a repository of its own, and a null path is a file at the top. Repeated rows are each scanned.
     A null or empty text has no notice, other columns are ignored, and no rows give none.
@@ -130,11 +133,16 @@ def _inventory(files: DataFrame, can_match: str) -> DataFrame:
     inner = rf"flatten(transform(filter(blocks, block -> contains(block, '\n')), block -> {of_block}))"
     paragraphs = f"if(is_license_file, array_append(split(text, r'{_BLANK_LINE}'), text), array())"
     sentences = f"flatten(transform(blocks, block -> split(block, r'{_SENTENCE_END}')))"
-    passages = f"transform(array_distinct(blocks || {inner} || {sentences} || {paragraphs}), part -> {_terms('part')})"
+    # A notice can span paragraphs. Those that can match become a line each, and any other ends their run with a bar.
+    paragraph_terms = f"transform(split(text, r'{_PARAGRAPH_END}'), part -> {_terms('part')})"
+    wording = rf"array_join(transform({paragraph_terms}, terms -> if({can_match}, array_join(terms, ' '), '|')), '\n')"
+    wrapped = r"split(wording, '\n') || split(wording, '[|]')"
+    parts = f"array_distinct(blocks || {inner} || {sentences} || {paragraphs} || {wrapped})"
+    passages = f"transform({parts}, part -> {_terms('part')})"
     return (
         files.select("doc_id", "repository", "path", *named(steps=steps, text="make_valid_utf8(coalesce(text, ''))"))
         .select("*", *named(is_license_file=f"coalesce(try_element_at(steps, -1), '') RLIKE r'{_LICENSE_FILE}'"))
-        .select("*", *named(blocks=blocks))
+        .select("*", *named(blocks=blocks, wording=wording))
         .select(
             "doc_id",
             "repository",

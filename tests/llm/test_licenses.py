@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from random import Random
 from textwrap import fill, indent
@@ -59,6 +60,24 @@ def test_notices_and_the_nearest_licence_file_decide(shuffling_spark):
     )
 
 
+def test_a_wrapped_header_needs_no_comment_marks(spark):
+    def in_paragraphs(text):
+        parts = re.split(r" (?=The above|Redistributions|Neither|(?:THE|THIS) SOFTWARE IS)", " ".join(text.split()))
+        return "\n\n".join(map(fill, parts))
+
+    # The files are made up for the test.
+    edges = [('"""', '"""'), ("'''", "'''"), ("<!--", "-->"), ("/*", "*/"), ("", "")]
+    headers = [
+        (name, f"{prose(5, 200)}\n{opening}\n{notice}\n{closing}\n{prose(6, 200)}")
+        for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")
+        for notice in (LONG_FORMS[name], in_paragraphs(LONG_FORMS[name]))
+        for opening, closing in edges
+    ]
+    rows = [(number, "r", f"{number}.txt", text) for number, (_, text) in enumerate(headers)]
+    found = by_id(scan_licenses(frame(spark, [*rows, (-1, "r", "COPYING", LONG_FORMS["GPL-2.0"])], FILES)))
+    assert [(found[n].license, found[n].origin) for n, *_ in rows] == [(name, "notice") for name, _ in headers]
+
+
 def test_similarities_equal_a_dense_comparison_with_every_template(spark):
     random, words = Random(3), prose(3, 25).split()
     templates = {f"L{number}": random.choices(words[:20], k=random.randint(3, 12)) for number in range(8)}
