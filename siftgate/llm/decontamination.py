@@ -30,6 +30,8 @@ from siftgate.sources.scratch import LoopScratch, materialize
 Bits = TypeVar("Bits", int, np.ndarray)
 
 BLOCK_CHARS = 2_000_000
+# Fewer words of an item can be a common phrase.
+MIN_PART_WORDS = 8
 
 _PIECES_PER_GROUP = 3
 _HITS_AT_ONCE = 2**13
@@ -47,6 +49,10 @@ def find_leaks(
     substitutions that turn some passage into the item. `start` and `end` (exclusive) are the code points of that
     passage in the document as it was given; of equally good passages it is the first.
 
+    An item is also found by its parts, since a document may have lost some of its lines. A part is a line of at least
+    `MIN_PART_WORDS` words and `min_chars` characters, or as few consecutive shorter lines as reach that. If the whole
+    item is not within its budget, the row describes the longest part that is within a budget of its own.
+
     Null and empty items, and others under `min_chars`, are no evidence of a leak and match nothing. Repeated items
     count once, and repeated documents each time. Null and empty texts hold nothing, null ids stay null, other columns
     are ignored, and an empty table gives no rows.
@@ -112,18 +118,22 @@ class _Search:
 
     def __init__(self, items: Sequence[tuple[object, str]], error_rate: float, min_chars: int):
         self._fold = Folding(bare_letter)
-        usable = ((item_id, words) for item_id, text in items if len(words := self._fold(text)) >= max(min_chars, 1))
-        self._items = [(item_id, words, int(error_rate * len(words))) for item_id, words in usable]
+        self._ids = [item_id for item_id, _ in items]
+        self._patterns = [
+            (item, words, int(error_rate * len(words)))
+            for item, (_, text) in enumerate(items)
+            for words in _whole_and_parts(map(self._fold, text.splitlines()), max(min_chars, 1))
+        ]
         numbers, pieces, groups = defaultdict(list), [], []
-        for item, (_, text, budget) in enumerate(self._items):
+        for pattern, (_, text, budget) in enumerate(self._patterns):
             cuts = _even_cuts(len(text), budget + 1)
             for first, last in pairwise(_even_cuts(budget + 1, max(1, (budget + 1) // _PIECES_PER_GROUP))):
                 for start, end in pairwise(cuts[first : last + 1]):
                     numbers[text[start:end]].append(len(pieces))
-                    pieces.append((item, end, len(groups), end - cuts[first], last - first - 1))
+                    pieces.append((pattern, end, len(groups), end - cuts[first], last - first - 1))
                 groups.append(text[cuts[first] : cuts[last]][:64])
         columns = np.array(pieces, np.int64).reshape(-1, 5).T
-        self._item, self._end_in_item, self._group, self._end_in_group, self._group_budget = columns
+        self._pattern, self._end_in_pattern, self._group, self._end_in_group, self._group_budget = columns
         self._group_lengths = np.array([len(group) for group in groups], np.uint64)
         self._group_bits = np.zeros((len(groups), _CHARACTER_CLASSES), np.uint64)
         for bits, group in zip(self._group_bits, groups):
@@ -136,19 +146,22 @@ class _Search:
     def __call__(self, batch: pa.Array) -> list[list[tuple]]:
         texts = batch.to_pylist()
         folded = [self._fold(text) for text in texts]
-        leaks = [[] for _ in texts]
-        for (row, item), places in groupby(sorted(self._likely_places(folded)), key=lambda place: place[:2]):
-            item_id, pattern, budget = self._items[item]
+        leaks, found = [[] for _ in texts], set()
+        for (row, number), places in groupby(sorted(self._likely_places(folded)), key=lambda place: place[:2]):
+            item, pattern, budget = self._patterns[number]
+            if (row, item) in found:
+                continue
             windows = _merged((max(0, start - budget), start + len(pattern) + budget) for _, _, start in places)
             distance, start, end = _best_passage(pattern, folded[row], windows)
             if distance <= budget:
                 origins = self._fold.origins(texts[row])
-                leaks[row].append((item_id, distance, budget, origins[start], origins[end - 1] + 1))
+                leaks[row].append((self._ids[item], distance, budget, origins[start], origins[end - 1] + 1))
+                found.add((row, item))
         return leaks
 
     def _likely_places(self, texts: Sequence[str]) -> set[tuple[int, int, int]]:
-        """(text, item, where the item would start in it) for each exact piece whose group is within its budget."""
-        if not self._items:
+        """(text, pattern, where that would start in it) for each exact piece whose group is within its budget."""
+        if not self._patterns:
             return set()
         joined = "\n".join(texts)
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
@@ -160,8 +173,8 @@ class _Search:
             likely = self._group_matches(classes, ends, pieces)
             ends, pieces = ends[likely], pieces[likely]
             rows = np.searchsorted(text_starts, ends) - 1
-            starts = ends - self._end_in_item[pieces] - text_starts[rows]
-            places.update(zip(rows.tolist(), self._item[pieces].tolist(), starts.tolist()))
+            starts = ends - self._end_in_pattern[pieces] - text_starts[rows]
+            places.update(zip(rows.tolist(), self._pattern[pieces].tolist(), starts.tolist()))
         return places
 
     def _group_matches(self, classes: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -172,6 +185,25 @@ class _Search:
         return reduce(np.minimum, edit_distances(matches, lengths)) <= budgets
 
 
+def _whole_and_parts(lines: Iterable[str], min_chars: int) -> list[str]:
+    """What to search for an item of these folded lines, longest first. Any long enough run of lines holds a part."""
+
+    def is_enough(run: Sequence[str]) -> bool:
+        words = " ".join(run)
+        return len(words) >= min_chars and words.count(" ") + 1 >= MIN_PART_WORDS
+
+    lines = list(filter(None, lines))
+    whole, first = " ".join(lines), 0
+    patterns = [whole] if len(whole) >= min_chars else []
+    for end in range(1, len(lines) + 1):
+        if is_enough(lines[first:end]):
+            while is_enough(lines[first + 1 : end]):
+                first += 1
+            patterns.append(" ".join(lines[first:end]))
+            first += 1
+    return sorted(dict.fromkeys(patterns), key=len, reverse=True)
+
+
 def _even_cuts(length: int, parts: int) -> list[int]:
     return [length * part // parts for part in range(parts + 1)]
 

@@ -68,7 +68,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document and benchmark item in it, with at most one edit in ten characters."""
+    """Every document and benchmark item in it, whole or in part, with at most one edit in ten characters."""
     return find_leaks(read_texts(spark, data_dir), read_dataset(spark, data_dir, "benchmark"))
 
 

@@ -62,6 +62,20 @@ def test_a_run_packs_every_token_of_the_documents_that_stay(spark, folder):
     assert all(doc_tokens == packed for _, doc_tokens, packed in totals)
 
 
+def test_an_item_is_not_packed_after_it_lost_a_line_to_an_earlier_document(spark, tmp_path):
+    first, middle, last = prose(200, 20), prose(201, 30), prose(202, 5)
+    item = f"{first}\n{middle}\n{last}"
+    texts = [prose(0, 40), *(f"{prose(seed, 40)} {item} {prose(seed + 10, 40)}" for seed in (1, 2))]
+    tables = {
+        "documents": frame(spark, [(n, text, None, "web", len(text)) for n, text in enumerate(texts)], DOCUMENTS),
+        "labels": frame(spark, [(doc_id, 0) for doc_id in range(3)], "doc_id bigint, toxic int"),
+        "benchmark": frame(spark, [(0, item)], "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path))).keys() == {0}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, frame(spark, [], DOCUMENTS), folder).count() == 0
