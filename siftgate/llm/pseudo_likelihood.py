@@ -102,11 +102,12 @@ def _sums(model: MaskedModel, with_unlisted: bool) -> Column:
         def score(texts: pa.Array) -> pa.Array:
             windows = _Windows(texts, model)
             rare, logs = windows.words.filter(windows.is_rare), np.zeros(len(windows.rows))
-            logs[windows.is_rare] = model.vocabulary.log_shares(rare)
+            listed = model.vocabulary.listed_counts(rare)
+            logs[windows.is_rare] = model.vocabulary.log_shares_by_count(listed)
             for start in range(0, len(logs), _MAX_BATCH):
                 logs[start : start + _MAX_BATCH] += network.log_probabilities(*windows[start : start + _MAX_BATCH])
             sizes, sums = (np.bincount(windows.rows, values, len(texts)) for values in (None, logs))
-            wanted = model.vocabulary.listed_counts(rare) == 0 if with_unlisted else np.zeros(len(rare), bool)
+            wanted = listed == 0 if with_unlisted else np.zeros(len(rare), bool)
             unlisted = _tallies(rare.filter(wanted), windows.rows[windows.is_rare][wanted], len(texts))
             return pa.StructArray.from_arrays([sizes, sums, unlisted], ["n_tokens", "log_likelihood", "unlisted"])
 
@@ -153,8 +154,8 @@ class _Windows:
         self._sides = np.array([offset for offset in range(-reach, reach + 1) if offset])
 
     def __getitem__(self, batch: slice) -> tuple[np.ndarray, np.ndarray]:
-        places = self._places[batch]
-        return self._stream.take(places[:, None] + self._sides), self._stream.take(places)
+        places = np.ascontiguousarray(self._places[batch])
+        return self._stream.take(self._sides[:, None] + places).T, self._stream.take(places)
 
 
 def _mean_change(texts: DataFrame, model: MaskedModel, rate: float) -> np.ndarray:

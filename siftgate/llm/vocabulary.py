@@ -55,7 +55,10 @@ class Vocabulary:
 
     def log_shares(self, rare_words: pa.Array) -> np.ndarray:
         """ln P(word | it is rare). A word that is not listed counts as seen once: add ln n if `unlisted` has it."""
-        return np.log(np.maximum(self.listed_counts(rare_words), 1) / self.counts[0])
+        return self.log_shares_by_count(self.listed_counts(rare_words))
+
+    def log_shares_by_count(self, listed_counts: np.ndarray) -> np.ndarray:
+        return np.log(np.maximum(listed_counts, 1) / self.counts[0])
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -7,6 +7,7 @@ proper distribution over the vocabulary, at the cost of about a hundred outputs
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,6 +15,10 @@ from itertools import pairwise
 import numpy as np
 
 _EMBEDDING, _HIDDEN, _CLASSES, _WORDS = range(4)
+# Rows and weights are worked off in tiles of these sizes, whose intermediate results stay in the processor's cache.
+_TILE_ROWS = 448
+_TILE_WEIGHTS = 2**15
+_LN_2 = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -47,47 +52,62 @@ class WindowNetwork:
         self.weights = self._initial(counts) if weights is None else weights.copy()
         self._gradient = np.zeros_like(self.weights)
         self._squares = np.ones_like(self.weights)
+        self._ones = np.ones(len(counts), self.weights.dtype)
+        embedding = _in_pairs(self._layers(self._gradient)[_EMBEDDING])
+        self._cells = np.arange(embedding.size).reshape(embedding.shape)
 
     def log_probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The natural logarithm of P(word | context), for each word and its row of neighbours."""
         order = _by_word(words)
-        _, hidden = self._encoded(contexts.take(order, axis=0))
-        weights, logs = self._layers(self.weights), np.zeros(len(words), np.float32)
-        for layer, outputs, rows, wanted in self._softmaxes(words[order]):
-            _, totals, wanted_logits = _odds(weights[layer][outputs], hidden[rows], wanted)
-            logs[rows] += wanted_logits - np.log(totals)
-        unsorted = np.empty_like(logs)
-        unsorted[order] = logs
-        return unsorted
+        hidden = self._hidden(contexts.take(order, axis=0))
+        weights = self._layers(self.weights)
+        totals, logits = np.ones((2, len(words)), hidden.dtype), np.zeros((2, len(words)), hidden.dtype)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for layer, outputs, rows, wanted in self._softmaxes(words[order]):
+                place = layer - _CLASSES, rows
+                _, totals[place], logits[place] = self._odds(weights[layer][outputs], hidden[rows], wanted)
+        logs = np.empty(len(words), np.float32)
+        logs[order] = (logits * _LN_2 - np.log(totals)).sum(axis=0)
+        return logs
 
     def learn(self, contexts: np.ndarray, words: np.ndarray, rate: float) -> None:
         """One Adagrad step on the negative log-likelihood of a batch."""
-        gradient = self.gradient(contexts, words)
-        self._squares += np.square(gradient)
-        gradient *= rate
-        gradient /= np.sqrt(self._squares)
-        self.weights -= gradient
+        whole = self.gradient(contexts, words)
+        for tile in _tiles(len(whole), _TILE_WEIGHTS):
+            gradient, squares, weights = whole[tile], self._squares[tile], self.weights[tile]
+            squares += np.square(gradient)
+            gradient *= rate
+            gradient /= np.sqrt(squares)
+            weights -= gradient
 
     def gradient(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-likelihood. The next call reuses the array."""
         order = _by_word(words)
         contexts = contexts.take(order, axis=0)
-        inputs, hidden = self._encoded(contexts)
+        hidden = self._hidden(contexts)
         self._gradient.fill(0)
         weights, gradients = self._layers(self.weights), self._layers(self._gradient)
-        hidden_error = np.zeros_like(hidden)
-        for layer, outputs, rows, wanted in self._softmaxes(words[order]):
-            error, totals, _ = _odds(weights[layer][outputs], hidden[rows], wanted)
-            error *= 1 / totals
-            error.ravel()[wanted] -= 1
-            np.matmul(error, hidden[rows], out=gradients[layer][outputs])
-            hidden_error[rows] += error.T @ weights[layer][outputs]
-        hidden_error *= 1 - np.square(hidden)
-        np.matmul(inputs.T, hidden_error, out=gradients[_HIDDEN])
-        input_error = (weights[_HIDDEN] @ hidden_error.T).reshape(contexts.shape[1], -1, len(words))
-        neighbours = contexts.T.ravel().astype(np.intp)
-        for dimension, column in enumerate(gradients[_EMBEDDING].T):
-            np.add.at(column, neighbours, input_error[:, dimension].ravel())
+        hidden_error = np.empty_like(hidden)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for layer, outputs, rows, wanted in self._softmaxes(words[order]):
+                own = weights[layer][outputs]
+                error, totals, _ = self._odds(own, hidden[rows], wanted)
+                error *= np.reciprocal(totals)
+                error.ravel()[wanted] -= 1
+                if layer == _CLASSES:
+                    gradients[layer] += error @ hidden[rows]
+                    np.matmul(error.T, own, out=hidden_error[rows])
+                else:
+                    np.matmul(error, hidden[rows], out=gradients[layer][outputs])
+                    hidden_error[rows] += error.T @ own
+        backwards = np.ascontiguousarray(weights[_HIDDEN].T)
+        embedding = _in_pairs(gradients[_EMBEDDING])
+        for rows in _tiles(len(words), _TILE_ROWS):
+            error = hidden_error[rows]
+            error *= 1 - np.square(hidden[rows])
+            gradients[_HIDDEN] += _inputs(weights[_EMBEDDING], contexts[rows]).T @ error
+            cells = self._cells.take(contexts[rows], axis=0)
+            np.add.at(embedding.ravel(), cells.ravel(), (error @ backwards).view(embedding.dtype).ravel())
         return self._gradient
 
     def _initial(self, counts: np.ndarray) -> np.ndarray:
@@ -106,22 +126,46 @@ class WindowNetwork:
         ends = np.cumsum([0, *(rows * columns for rows, columns in self._shapes)])
         return [vector[start:end].reshape(shape) for (start, end), shape in zip(pairwise(ends), self._shapes)]
 
-    def _encoded(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs and the hidden units. The last unit is always 1, and so carries the outputs' biases."""
+    def _hidden(self, contexts: np.ndarray) -> np.ndarray:
+        """The hidden units. The last one is always 1, and so carries the outputs' biases."""
         layers = self._layers(self.weights)
-        inputs = layers[_EMBEDDING].take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(inputs @ layers[_HIDDEN])
+        hidden = np.empty((len(contexts), layers[_HIDDEN].shape[1]), self.weights.dtype)
+        for rows in _tiles(len(contexts), _TILE_ROWS):
+            np.tanh(_inputs(layers[_EMBEDDING], contexts[rows]) @ layers[_HIDDEN], out=hidden[rows])
         hidden[:, -1] = 1
-        return inputs, hidden
+        return hidden
 
     def _softmaxes(self, words: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
-        """For sorted words, each softmax's layer, outputs and rows, and where among its logits the right ones lie."""
-        yield _CLASSES, slice(None), slice(None), self._class_of[words] * len(words) + np.arange(len(words))
+        """For sorted words, each softmax's layer, outputs and rows, and where among its logits the right ones lie.
+
+        Those over the classes come first, and cover every row once.
+        """
+        classes, places = self._class_of[words], np.arange(len(words))
+        for rows in _tiles(len(words), _TILE_ROWS):
+            n_rows = rows.stop - rows.start
+            yield _CLASSES, slice(None), rows, classes[rows] * n_rows + places[:n_rows]
         cuts = np.searchsorted(words, self._class_edges)
+        wanted = (words - self._class_edges[classes]) * np.diff(cuts)[classes] + places - cuts[classes]
         for (first, last), (start, end) in zip(pairwise(self._class_edges.tolist()), pairwise(cuts.tolist())):
             if last - first > 1 and end > start:
-                wanted = (words[start:end] - first) * (end - start) + np.arange(end - start)
-                yield _WORDS, slice(first, last), slice(start, end), wanted
+                yield _WORDS, slice(first, last), slice(start, end), wanted[start:end]
+
+    def _odds(self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The odds, a column per row of `hidden`; each column's total; and the `wanted` logits, to the base 2.
+
+        Logits are seldom large, so they are only shifted by their maximum after they have proved to be out of range.
+        """
+        columns = hidden.T.copy()
+        columns *= 1 / _LN_2
+        for shift in (False, True):
+            odds = weights @ columns
+            if shift:
+                odds -= odds.max(axis=0)
+            wanted_logits = odds.take(wanted)
+            totals = self._ones[: len(odds)] @ np.exp2(odds, out=odds)
+            if 1e-30 < totals[totals.argmin()] and totals[totals.argmax()] < 1e30:
+                break
+        return odds, totals, wanted_logits
 
 
 def _by_word(words: np.ndarray) -> np.ndarray:
@@ -129,18 +173,14 @@ def _by_word(words: np.ndarray) -> np.ndarray:
     return np.argsort(words.astype(np.min_scalar_type(words.max())), kind="stable")
 
 
-def _odds(weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The exponentials of the logits, a column per row of `hidden`; each column's total; and the `wanted` logits.
+def _tiles(length: int, size: int) -> list[slice]:
+    return [slice(start, min(start + size, length)) for start in range(0, length, size)]
 
-    Logits are seldom large, so they are only shifted by their maximum after they have proved to be out of range.
-    """
-    for shift in (False, True):
-        odds = weights @ hidden.T
-        if shift:
-            odds -= odds.max(axis=0)
-        wanted_logits = odds.take(wanted)
-        with np.errstate(over="ignore", invalid="ignore"):
-            totals = np.ones(len(odds), odds.dtype) @ np.exp(odds, out=odds)
-        if 1e-30 < totals.min() and totals.max() < 1e30:
-            break
-    return odds, totals, wanted_logits
+
+def _inputs(embedding: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return embedding.take(contexts, axis=0).reshape(len(contexts), -1)
+
+
+def _in_pairs(matrix: np.ndarray) -> np.ndarray:
+    """Rows of even length viewed as complex numbers, so that one scattered addition adds two entries."""
+    return matrix if matrix.shape[1] % 2 else matrix.view(np.result_type(matrix.dtype, np.complex64))

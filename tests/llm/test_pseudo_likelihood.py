@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -58,6 +59,37 @@ def test_the_gradient_equals_finite_differences():
     assert network.gradient(contexts, words) == pytest.approx(slopes, abs=2e-3)
 
 
+@pytest.mark.parametrize("embedding", [3, 4])
+def test_a_large_batch_has_the_scores_and_the_gradient_of_its_parts(embedding):
+    random, shape = np.random.default_rng(3), Architecture(reach=2, embedding=embedding, hidden=5, classes=4)
+    weights, direction = random.normal(0, 0.5, (2, len(WindowNetwork(shape, COUNTS).weights)))
+    contexts, words = random.integers(0, 11, (1500, 4)), random.integers(0, 10, 1500)
+
+    def in_parts(step):
+        changed = WindowNetwork(shape, COUNTS, weights + step * direction)
+        return np.concatenate(list(map(changed.log_probabilities, np.split(contexts, 15), np.split(words, 15))))
+
+    network = WindowNetwork(shape, COUNTS, weights)
+    assert network.log_probabilities(contexts, words) == pytest.approx(in_parts(0), rel=1e-5)
+    slope = (in_parts(-1e-3) - in_parts(1e-3)).sum(dtype=float) / 2e-3
+    assert network.gradient(contexts, words) @ direction == pytest.approx(slope, rel=1e-3)
+
+
+def test_a_training_step_is_adagrad_and_makes_no_copy_of_all_weights():
+    random, network = np.random.default_rng(5), WindowNetwork(Architecture(), 1e6 / np.arange(1, 2**14))
+    contexts, words = random.integers(0, 2**14, (2048, 4)), random.zipf(1.2, 2048) % (2**14 - 1)
+    gradient = network.gradient(contexts, words)
+    expected = network.weights - 0.1 * gradient / np.sqrt(1 + gradient**2)
+    tracemalloc.start()
+    try:
+        network.learn(contexts, words, 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(network.weights, expected, atol=1e-6)
+    assert peak < network.weights.nbytes / 2
+
+
 def test_the_vocabulary_is_counted_over_all_words(model):
     vocabulary = model.vocabulary
     assert sorted(vocabulary.frequent.to_pylist()) == sorted(" ".join(PHRASES).split())
