@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from siftgate.functions.money import is_finite, total_money
 from siftgate.functions.sql import is_in, literal, named, one_row_each, quoted, struct_of
-from siftgate.operators.joins import flag_repeats, salted_join
+from siftgate.operators.joins import flag_repeats_of, salted_join
 from siftgate.operators.rules import PASSED, Rule, fired_codes
 from siftgate.sources.datasets import constant_table
 
@@ -133,7 +133,12 @@ def rule_impact(judged: DataFrame, specs: Sequence[RuleSpec]) -> DataFrame:
 
 def _compile(rows: DataFrame, specs: Sequence[RuleSpec]) -> tuple[DataFrame, list[str]]:
     """Each rule's SQL condition, and the rows with a helper column for every rule that looks at other rows."""
-    prepared, conditions = rows, []
+    unique = {
+        f"_rule_{position}": [spec.column_name]
+        for position, spec in enumerate(specs)
+        if spec.rule_kind == "UNIQUE" and not spec.problem(rows.schema)
+    }
+    prepared, conditions = flag_repeats_of(rows, unique), []
     for position, spec in enumerate(specs):
         value, helper = quoted(spec.column_name), f"_rule_{position}"
         match None if spec.problem(rows.schema) else spec.rule_kind:
@@ -150,7 +155,6 @@ def _compile(rows: DataFrame, specs: Sequence[RuleSpec]) -> tuple[DataFrame, lis
             case "NOT_BEFORE":
                 condition = f"{value} < {quoted(spec.other_column)}"
             case "UNIQUE":
-                prepared = flag_repeats(prepared, [spec.column_name], helper, among=rows)
                 condition = helper
             case "DETERMINED_BY":
                 prepared = salted_join(prepared, _usual_values(rows, spec, helper), [spec.other_column])

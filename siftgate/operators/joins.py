@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ MAX_SHARDS = 65_536
 # Bounds the broadcast list of hot keys. A key that misses the list is joined unsplit, and cannot hold more
 # than one row in MAX_HOT_KEYS.
 MAX_HOT_KEYS = 10_000
+# Bounds the 64-bit words of a broadcast screen. A fuller screen lets more rows on to the exact join, and loses none.
+SCREEN_WORDS = 2**20
 
 
 def count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -114,18 +116,65 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str, among: DataFra
     Keys are counted in `among`, by default the rows themselves. Only the keys are shuffled for that, after
     each task has combined its own, and only the repeated ones are joined back. A window over the key would
     sort all rows of a placeholder key in one task.
+
+    The rows are read twice: those that `screen` cannot rule out take part in the join, and the others stay in place.
     """
-    counts = count_keys(rows if among is None else among, keys)
+    return flag_repeats_of(rows, {flag: keys}, among)
+
+
+def flag_repeats_of(rows: DataFrame, flags: Mapping[str, Sequence[str]], among: DataFrame | None = None) -> DataFrame:
+    """`flag_repeats` for any number of flags, each with its own key. The rows are still read just twice."""
+    if not flags:
+        return rows
+    repeated = {flag: repeated_keys(rows if among is None else among, keys) for flag, keys in flags.items()}
+    for flag, keys in flags.items():
+        rows = screen(rows, repeated[flag], keys, flag)
+    may_repeat = " OR ".join(map(quoted, flags))
+    suspects = rows.where(may_repeat).drop(*flags)
+    for flag, keys in flags.items():
+        suspects = flag_keys(suspects, repeated[flag], keys, flag)
+    alone = rows.where(f"NOT ({may_repeat})").withColumns(dict.fromkeys(flags, F.lit(False)))
+    return suspects.union(alone)
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `count_keys` for the keys that occur more than once."""
     # The hint ends a stage, so Spark learns how few keys repeat before it decides whether to shuffle the rows.
-    # The generator keeps the filter for hot keys out of that stage, which can then serve both of its readers.
-    repeated = (
-        counts.where(f"{KEY_ROWS} > 1")
+    # The generator keeps the filter for hot keys out of that stage, which can then serve all of its readers.
+    return (
+        count_keys(rows, keys)
+        .where(f"{KEY_ROWS} > 1")
         .hint("rebalance")
-        .selectExpr(*map(quoted, keys), f"explode(array({KEY_ROWS})) AS {KEY_ROWS}", "true AS _repeated")
+        .selectExpr(*map(quoted, keys), f"explode(array({KEY_ROWS})) AS {KEY_ROWS}")
     )
-    joined = salted_join(rows, repeated, keys)
+
+
+def flag_keys(rows: DataFrame, counts: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add the column `flag`: whether a row's key is in `counts`, which holds some rows of `count_keys`."""
+    joined = salted_join(rows, counts.selectExpr("*", "true AS _repeated"), keys)
     return joined.selectExpr("* EXCEPT (_repeated)", f"_repeated IS NOT NULL AS {quoted(flag)}")
 
 
+def screen(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add the column `flag`: true on every row whose key is in `other`, and on few others. No row is shuffled.
+
+    The keys of `other` are broadcast as a Bloom filter, in which each sets three bits of one word.
+    """
+    # Texts that are equal under a collation can differ in their hashes, so they cannot rule a row out.
+    hashable = [quoted(key) for key, kind in other.select(*map(quoted, keys)).dtypes if " collate " not in kind]
+    hashed = f"xxhash64({', '.join(hashable) or 0}) AS _screen_hash"
+    word = f"(shiftright(_screen_hash, 18) & {SCREEN_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_screen_hash, {shift}) & 63))" for shift in (0, 6, 12))
+    words = other.selectExpr(hashed).groupBy(*named(_screen_word=word)).agg(*named(_screen_bits=f"bit_or({bits})"))
+    return (
+        rows.selectExpr("*", hashed)
+        .join(F.broadcast(words), F.expr(f"{word} = _screen_word"), "left")
+        .selectExpr(
+            "* EXCEPT (_screen_hash, _screen_word, _screen_bits)",
+            f"(({bits}) & ~coalesce(_screen_bits, 0L)) = 0 AS {quoted(flag)}",
+        )
+    )
+
+
 def _shards(rows: str, rows_per_shard: int) -> str:
     return f"int(least(ceil({rows} / {rows_per_shard}), {MAX_SHARDS}))"

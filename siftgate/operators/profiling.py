@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from siftgate.functions.dates import utc_date, utc_month
 from siftgate.functions.money import is_finite, sum_money
 from siftgate.functions.sql import array_of, is_blank, literal, named, one_row_each, struct_of
-from siftgate.operators.joins import flag_repeats
+from siftgate.operators.joins import flag_keys, repeated_keys, screen
 from siftgate.operators.rules import Rule, any_fires, approved, fired_codes
 from siftgate.schemas import ORDER_FIELDS, Field
 
@@ -60,11 +60,18 @@ def profile_columns(judged: DataFrame, fields: Sequence[Field] = ORDER_FIELDS) -
     )
 
 
-def gate_escapes(judged: DataFrame) -> DataFrame:
-    """The approved orders that look wrong all the same, each with its `findings`."""
-    folded = judged.selectExpr("*", "upper(trim(order_id)) AS folded_id")
+def gate_escapes(judged: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """The approved orders that look wrong all the same, each with its `findings`.
+
+    If the same orders are at hand as `typed` rows, lookalikes are counted there, which spares the gate's join.
+    """
+    folded_id = "upper(trim(order_id)) AS folded_id"
+    folded = judged.selectExpr("*", folded_id)
+    lookalikes = repeated_keys((judged if typed is None else typed).selectExpr(folded_id), ["folded_id"])
+    # Only the orders that have another finding, or may have a lookalike, go on to the join.
+    doubtful = screen(approved(folded), lookalikes, ["folded_id"], "has_lookalike").where(any_fires(ESCAPE_RULES))
     return (
-        approved(flag_repeats(folded, ["folded_id"], "has_lookalike"))
+        flag_keys(doubtful.drop("has_lookalike"), lookalikes, ["folded_id"], "has_lookalike")
         .where(any_fires(ESCAPE_RULES))
         .select("order_id", "_source_file", "order_amount", *named(findings=fired_codes(ESCAPE_RULES)))
     )

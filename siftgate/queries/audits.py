@@ -51,7 +51,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_escape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the doubtful orders that the rules let into Gold."""
-    return gate_escapes(judged_orders(spark, data_dir))
+    return gate_escapes(judged_orders(spark, data_dir), typed_orders(spark, data_dir))
 
 
 def unknown_product_check(spark: SparkSession, data_dir: str) -> DataFrame:
