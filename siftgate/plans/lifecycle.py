@@ -6,7 +6,9 @@ history that no run erases. A run that stopped is completed by repeating it, and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
+from dataclasses import replace
 from os import PathLike
 
 from pyspark.sql import DataFrame
@@ -17,14 +19,50 @@ from siftgate.operators.schema_checks import check_layers
 from siftgate.operators.silver import conform
 from siftgate.plans.corrections import corrected_dates, merge_fixes
 from siftgate.plans.gold_refresh import restate_dates
-from siftgate.plans.incremental_gate import apply_batch, changed_dates
+from siftgate.plans.incremental_gate import BY_ORDER_ID, apply_batch, changed_dates
 from siftgate.plans.metrics_history import record_runs
 from siftgate.plans.stages import STAGES, gold_stage, run_stages, stored_verdicts
 from siftgate.session import run_together
 from siftgate.sources.order_files import read_order_files
-from siftgate.sources.revisions import Layout, RevisableTable
+from siftgate.sources.revisions import KEY, Layout, RevisableTable
 from siftgate.sources.warehouse import CatalogWarehouse
 
+# A task sorts one bucket, and so many orders fit its memory.
+ROWS_PER_BUCKET = 500_000
+
+
+class RevisableLayers:
+    """A warehouse in which a full run stores its orders as revisable tables, so that no later change has to copy them.
+
+    Only Silver is shuffled into buckets. Its rows keep their buckets in the approved table and in the quarantine.
+    A table that exists as a plain one stays so until its first change.
+    """
+
+    def __init__(self, warehouse: CatalogWarehouse):
+        self._warehouse = warehouse
+        self.spark, self.exists, self.list_tables = warehouse.spark, warehouse.exists, warehouse.list_tables
+
+    def read(self, table: str) -> DataFrame:
+        rows = self._warehouse.read(table)
+        if table == tables.SILVER and self._warehouse.is_view(table):
+            return RevisableTable(self._warehouse, table, BY_ORDER_ID, rows.schema).read()
+        return rows
+
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        holds_orders = table in (tables.SILVER, tables.APPROVED, tables.QUARANTINE)
+        if holds_orders and (self._warehouse.is_view(table) or not self.exists(table)):
+            sized = replace(self._warehouse, buckets=self._warehouse.buckets or self._buckets())
+            # No approved order is a repeat, which saves the pass that looks for them.
+            layout = replace(BY_ORDER_ID, settled="false") if table == tables.APPROVED else BY_ORDER_ID
+            RevisableTable(sized, table, layout, rows.drop(KEY).schema).overwrite(rows)
+        else:
+            self._warehouse.overwrite(table, rows.drop(KEY) if holds_orders else rows)
+
+    def _buckets(self) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        n_orders = self.spark.table(self._warehouse.name(tables.BRONZE)).count()
+        return cores * max(1, math.ceil(n_orders / ROWS_PER_BUCKET / cores))
+
 
 def load_in_full(warehouse: CatalogWarehouse, run_id: str, raw_folder: str | PathLike | None = None) -> None:
     """Build all layers anew from `<raw_folder>/orders/*.json`, or without a folder from the stored Bronze table."""

@@ -16,7 +16,7 @@ from siftgate.operators.gold import gate_summary
 from siftgate.operators.reconciliation import table_totals
 from siftgate.plans.catalog import set_up_catalog
 from siftgate.plans.gold_refresh import read_daily
-from siftgate.plans.lifecycle import add_corrections, add_delivery, load_in_full
+from siftgate.plans.lifecycle import RevisableLayers, add_corrections, add_delivery, load_in_full
 from siftgate.plans.mapping_replay import filled_orders, replay_with_mapping
 from siftgate.plans.recall import recall_files
 from siftgate.plans.review import stored_table
@@ -121,7 +121,7 @@ def rule_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw orders under the twelve rules, enforce the configured ones too, and compare Gold per region."""
     warehouse = CatalogWarehouse.in_scratch(spark)
     warehouse.link(tables.BRONZE, dataset_path(data_dir, "raw_orders"))
-    resume_run(warehouse, "silver", RUN_ID)
+    resume_run(RevisableLayers(warehouse), "silver", RUN_ID)
     earlier = named(old_order_count="order_count", old_gross_revenue="gross_revenue")
     before = materialize(warehouse.read(tables.GOLD_REGION).select("region", *earlier))
     caught = enforce_rules(warehouse, load_rules(read_dataset(spark, data_dir, "quality_rules"), "raw_orders"), "run-2")

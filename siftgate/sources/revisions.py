@@ -112,7 +112,7 @@ class RevisableTable:
         for merged in set(after[:-1]) - set(before) if not self.is_repeat else ():
             self._write(self._warehouse.read(self._log).where(is_in("_partition", set(before) - set(after))), merged)
         self._warehouse.add_columns(self._log, rows.schema)
-        self._write(self._entries(rows, retire), after[-1])
+        self._write(self._entries(self._keyed(rows), retire), after[-1])
         self._warehouse.set_properties(self._log, revisions=self._revisions + 1, change=self._change, **notes)
         self._publish(self._revisions + 1)
 
@@ -127,36 +127,57 @@ class RevisableTable:
         self._warehouse.set_properties(self._log, **self.notes)
         self._revisions, self.is_repeat = 0, False
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Start anew with `rows`. If they come from `read` of a table with the same key, they are not shuffled."""
+        if self._revisions or self._stored().drop(*_BOOKKEEPING.names).dtypes != rows.drop(KEY).dtypes:
+            self.start_anew(rows.drop(KEY).schema)
+        self._fill(rows)
+        self._publish(1)
+
+    def _fill(self, rows: DataFrame) -> None:
+        """Make `rows` the first revision of an empty log."""
+        key, buckets = self._layout.key, int(self.notes["buckets"])
+        settled = rows.where(self._layout.settled).select(*named(_key=key)).distinct() if key else None
+        if KEY in rows.columns:
+            entries = self._entries(rows, settled.repartition(buckets, KEY) if key else None)
+        else:
+            entries = self._in_buckets(self._entries(self._keyed(rows), settled))
+        self._warehouse.replace_partitions(self._log, entries.withColumn("_partition", F.lit(0)), ["_partition"])
+        self._warehouse.set_properties(self._log, revisions=1)
+        self._revisions = 1
+
     def _convert(self, like: StructType) -> None:
         plain = self._warehouse.read(self._table)
         types = {column.name: column.dataType for column in like.toNullable() if column.name in plain.columns}
         rows = plain.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
         self.start_anew(rows.schema)
-        key, settled = self._layout.key, rows.where(self._layout.settled)
-        self._write(self._entries(rows, settled.select(*named(_key=key)).distinct() if key else None), partition=0)
-        self._warehouse.set_properties(self._log, revisions=1)
+        self._fill(rows)
         copy = self._warehouse.name(f"{self._table}_before_{self.notes['generation'][:8]}")
         self._warehouse.spark.sql(f"ALTER TABLE {self._warehouse.name(self._table)} RENAME TO {copy}")
         self._publish(1)
         log.info("%s is now revisable. Its former files are %s, which may be dropped.", self._table, copy)
 
-    def _entries(self, rows: DataFrame, retire: DataFrame | None) -> DataFrame:
+    def _keyed(self, rows: DataFrame) -> DataFrame:
         content = "to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX'))"
         own_key = f"'#' || spark_partition_id() || '#' || sha2({content}, 256)"
         key = f"if({self._layout.settled}, {own_key}, {self._layout.key})" if self._layout.key else "string(NULL)"
-        entries = rows.select("*", *named(_key=key, _retires="false"))
+        return rows.select("*", *named(_key=key))
+
+    def _entries(self, keyed: DataFrame, retire: DataFrame | None) -> DataFrame:
+        entries = keyed.select("*", *named(_retires="false"))
         if retire is not None:
             entries = entries.unionByName(retire.selectExpr(KEY, "true AS _retires"), allowMissingColumns=True)
         return entries.select("*", *named(_revision=f"bigint({self._revisions})"))
 
+    def _in_buckets(self, entries: DataFrame) -> DataFrame:
+        return entries.repartition(int(self.notes["buckets"]), KEY) if self._layout.key else entries
+
     def _stored(self) -> DataFrame:
         return self._warehouse.spark.table(self._warehouse.name(self._log))
 
     def _write(self, entries: DataFrame, partition: int) -> None:
         absent = {column.name: F.lit(None) for column in self._stored().schema if column.name not in entries.columns}
-        entries = entries.withColumns(absent | {"_partition": F.lit(partition)})
-        if self._layout.key:
-            entries = entries.repartition(int(self.notes["buckets"]), KEY)
+        entries = self._in_buckets(entries.withColumns(absent | {"_partition": F.lit(partition)}))
         self._warehouse.replace_partitions(self._log, entries, ["_partition"], also=[Row(_partition=str(partition))])
 
     def _publish(self, revisions: int) -> None:
