@@ -15,7 +15,7 @@ from siftgate import tables
 from siftgate.functions.dates import utc_date
 from siftgate.functions.sql import array_of, literal, named, one_row_each, quoted, struct_of
 from siftgate.operators.gate import DUPLICATE_RULE, REASON_CODES, check_orders
-from siftgate.operators.joins import KEY_ROWS, count_keys, salted_join
+from siftgate.operators.joins import KEY_ROWS, count_keys, flag_keys
 from siftgate.operators.rules import PASSED, approved, quarantined
 from siftgate.operators.silver import conform, full_lineage
 from siftgate.schemas import DUPLICATE_FLAG
@@ -44,12 +44,12 @@ def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int, r
         return
     notes = {"last_batch": batch_id, "highest_batch": max(batch_id, int(held.notes.get("highest_batch", batch_id)))}
 
-    with borrowed_folder(warehouse.spark) as folder:
-        repeats = materialize(_repeated_ids(arrived, passed, held), folder)
-        flags = repeats.selectExpr("order_id", KEY_ROWS, "true AS _repeated")
-        silver = salted_join(arrived, flags, ["order_id"]).selectExpr(
-            "* EXCEPT (_repeated)", f"_repeated IS NOT NULL AS {DUPLICATE_FLAG}"
-        )
+    with borrowed_folder(warehouse.spark) as for_repeats, borrowed_folder(warehouse.spark) as for_silver:
+        repeats = materialize(_repeated_ids(arrived, passed, held), for_repeats)
+        silver = flag_keys(arrived, repeats.select("order_id", KEY_ROWS), ["order_id"], DUPLICATE_FLAG)
+        if has_silver := warehouse.exists(tables.SILVER):
+            # With three tables to write, storing the batch costs less than typing and joining it for each.
+            silver = materialize(silver, for_silver)
         judged = check_orders(silver)
         first_copies = _first_copies(repeats, batch_id, run_id)
         newly_held = quarantined(judged, run_id).unionByName(first_copies, allowMissingColumns=True)
@@ -57,7 +57,7 @@ def apply_batch(warehouse: CatalogWarehouse, bronze: DataFrame, batch_id: int, r
             lambda: passed.revise(approved(judged), retire=repeats.where(f"row.{PASSED}"), **notes),
             lambda: held.revise(newly_held, retire=repeats, **notes),
         ]
-        if warehouse.exists(tables.SILVER):
+        if has_silver:
             writes.append(lambda: _extend_silver(warehouse, silver, repeats, change))
         run_together(warehouse.spark, *writes)
 

@@ -66,7 +66,7 @@ class RevisableLayers:
 
 def load_in_full(warehouse: CatalogWarehouse, run_id: str, raw_folder: str | PathLike | None = None) -> None:
     """Build all layers anew from `<raw_folder>/orders/*.json`, or without a folder from the stored Bronze table."""
-    run_stages(warehouse, raw_folder, STAGES if raw_folder else STAGES[1:], run_id)
+    run_stages(RevisableLayers(warehouse), raw_folder, STAGES if raw_folder else STAGES[1:], run_id)
     record_runs(warehouse, warehouse.read(tables.METRICS))
 
 

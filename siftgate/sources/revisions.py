@@ -61,7 +61,8 @@ class RevisableTable:
     A change without a name is always a new one.
 
     The table gains the columns of `like`, and is created if absent. A plain one is converted, which copies it once and
-    leaves it under another name; its columns then take the types that they have in `like`.
+    leaves it under another name; its columns then take the types that they have in `like`. Without a key nothing is
+    copied: the renamed table itself serves as the first revision.
     """
 
     def __init__(self, warehouse: CatalogWarehouse, table: str, layout: Layout, like: StructType, change: str = ""):
@@ -151,11 +152,17 @@ class RevisableTable:
         types = {column.name: column.dataType for column in like.toNullable() if column.name in plain.columns}
         rows = plain.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
         self.start_anew(rows.schema)
-        self._fill(rows)
-        copy = self._warehouse.name(f"{self._table}_before_{self.notes['generation'][:8]}")
-        self._warehouse.spark.sql(f"ALTER TABLE {self._warehouse.name(self._table)} RENAME TO {copy}")
+        former = f"{self._table}_{'before' if self._layout.key else 'base'}_{self.notes['generation'][:8]}"
+        if self._layout.key:
+            self._fill(rows)
+        else:
+            self.notes["base"] = former
+            self._warehouse.set_properties(self._log, revisions=1, base=former)
+        renamed = self._warehouse.name(former)
+        self._warehouse.spark.sql(f"ALTER TABLE {self._warehouse.name(self._table)} RENAME TO {renamed}")
         self._publish(1)
-        log.info("%s is now revisable. Its former files are %s, which may be dropped.", self._table, copy)
+        fate = "may be dropped" if self._layout.key else "it still reads"
+        log.info("%s is now revisable. Its former files are %s, which %s.", self._table, renamed, fate)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         content = "to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX'))"
@@ -188,12 +195,22 @@ class RevisableTable:
         partitions, stored = _partitions(revisions), self._warehouse.name(self._log)
         selected = ", ".join(f"added.{quoted(column)}" for column in columns)
         added = f"(SELECT * FROM {stored} WHERE {is_in('_partition', partitions)} AND NOT _retires) AS added"
+        if "base" in self.notes:
+            return f"SELECT {selected} FROM {added} UNION ALL {self._base_rows(columns)}"
         if not self._layout.key or revisions < 2:
             return f"SELECT {selected} FROM {added}"
         retired = f"(SELECT * FROM {stored} WHERE {is_in('_partition', partitions[1:])} AND _retires) AS retired"
         return f"""SELECT /*+ SHUFFLE_HASH(retired) */ {selected} FROM {added} ANTI JOIN {retired}
                    ON added._key = retired._key AND added._revision < retired._revision"""
 
+    def _base_rows(self, columns: Sequence[str]) -> str:
+        """The rows of the plain table that serves as the first revision, in the types of the log."""
+        base, types = self._warehouse.name(self.notes["base"]), dict(self._stored().dtypes)
+        present = dict(self._warehouse.spark.table(base).dtypes)
+        values = {name: quoted(name) for name in present}
+        values |= {name: f"cast({values[name]} AS {types[name]})" for name in present if present[name] != types[name]}
+        return f"SELECT {', '.join(values.get(name, 'NULL') + f' AS {quoted(name)}' for name in columns)} FROM {base}"
+
 
 def _partitions(revisions: int) -> list[int]:
     """The partitions that hold so many revisions, the oldest first. The latest is never compacted, so it can be redone.

@@ -18,6 +18,7 @@ from siftgate.plans.rule_changes import enforce_rules
 from siftgate.sources.warehouse import CatalogWarehouse
 from tests.building import FIXES, deliver, event, fix, line, table
 from tests.comparing import assert_same_rows, records
+from tests.test_revisions import orders, rows_moved
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,20 @@ def test_a_full_load_a_delivery_fixes_out_of_order_and_another_full_load(spark,
     assert_approved(warehouse, {"A": 5, "B": 6, "D": 2, "G": 2})
 
 
+def test_the_first_delivery_after_a_full_load_copies_no_table(spark, warehouse, tmp_path):
+    warehouse.overwrite(tables.BRONZE, orders(spark.range(10_000, numPartitions=2)))
+    load_in_full(warehouse, "run-1")
+    deliver(tmp_path / "new/orders", {"b.json": [line("1"), line("A", quantity="two")]})
+    shuffled, written = rows_moved(spark, tmp_path, lambda: add_delivery(warehouse, "run-2", tmp_path / "new", 1))
+    assert shuffled < 1_000 and written < 1_000
+    bronze = warehouse.read(tables.BRONZE)
+    assert (bronze.count(), warehouse.read(tables.APPROVED).count()) == (10_002, 7_999)
+    assert_same_rows(
+        bronze.where("order_id IN ('1', 'A')").select("order_id", "quantity", "_batch_id"),
+        [("1", "1", None), ("1", "2", 1), ("A", "two", 1)],
+    )
+
+
 def test_a_merge_that_stopped_before_remembering_its_winners_loses_no_original(spark, warehouse):
     store_revisable(warehouse, passing_orders(table(spark, [event("A")])))
     fixes = table(spark, [fix(1, "A", quantity=5)], FIXES)
