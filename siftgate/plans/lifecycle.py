@@ -19,7 +19,7 @@ from siftgate.operators.schema_checks import check_layers
 from siftgate.operators.silver import conform
 from siftgate.plans.corrections import corrected_dates, merge_fixes
 from siftgate.plans.gold_refresh import restate_dates
-from siftgate.plans.incremental_gate import BY_ORDER_ID, apply_batch, changed_dates
+from siftgate.plans.incremental_gate import BY_ORDER_ID, apply_batch, batch_reader, changed_dates
 from siftgate.plans.metrics_history import record_runs
 from siftgate.plans.stages import STAGES, gold_stage, run_stages, stored_verdicts
 from siftgate.session import run_together
@@ -84,7 +84,7 @@ def add_delivery(warehouse: CatalogWarehouse, run_id: str, raw_folder: str | Pat
     )
 
     def measure() -> None:
-        judged = stored_verdicts(warehouse).where(f"batch_id = {batch_id}")
+        judged = stored_verdicts(batch_reader(warehouse, batch_id)).where(f"batch_id = {batch_id}")
         warehouse.overwrite(tables.METRICS, run_metrics(judged, warehouse.read(tables.SCHEMA_CHECKS), run_id))
         record_runs(warehouse, warehouse.read(tables.METRICS))
 

@@ -212,6 +212,28 @@ class RevisableTable:
         return f"SELECT {', '.join(values.get(name, 'NULL') + f' AS {quoted(name)}' for name in columns)} FROM {base}"
 
 
+@dataclass(frozen=True)
+class ChangeReader:
+    """Reads tables for a job that will keep only the rows that `change` wrote.
+
+    While that change is a table's latest, just its revision is read, of which no row can have been retired yet.
+    Any other table is read whole.
+    """
+
+    warehouse: CatalogWarehouse
+    change: str
+
+    def read(self, table: str) -> DataFrame:
+        rows, stored = self.warehouse.read(table), f"{table}_log"
+        is_revisable = self.warehouse.is_view(table) and self.warehouse.exists(stored)
+        notes = self.warehouse.properties(stored) if is_revisable else {}
+        if notes.get("change") != self.change:
+            return rows
+        latest = _partitions(int(notes["revisions"]))[-1]
+        added = self.warehouse.read(stored).where(f"_partition = {latest} AND NOT _retires")
+        return added.select(*map(quoted, rows.columns))
+
+
 def _partitions(revisions: int) -> list[int]:
     """The partitions that hold so many revisions, the oldest first. The latest is never compacted, so it can be redone.
 

@@ -12,13 +12,13 @@ from siftgate.operators.configured_rules import RuleSpec
 from siftgate.operators.gate import passing_orders
 from siftgate.operators.repairs import order_repairs, repair_orders
 from siftgate.plans.corrections import merge_fixes, release_repaired, store_revisable
-from siftgate.plans.incremental_gate import apply_batch
+from siftgate.plans.incremental_gate import apply_batch, changed_dates
 from siftgate.plans.lifecycle import add_corrections, add_delivery, load_in_full
 from siftgate.plans.rule_changes import enforce_rules
 from siftgate.sources.warehouse import CatalogWarehouse
 from tests.building import FIXES, deliver, event, fix, line, table
 from tests.comparing import assert_same_rows, records
-from tests.test_revisions import orders, rows_moved
+from tests.test_revisions import orders, rows_moved, rows_read
 
 
 @dataclass(frozen=True)
@@ -90,6 +90,23 @@ def test_the_first_delivery_after_a_full_load_copies_no_table(spark, warehouse,
     )
 
 
+def test_a_delivery_finds_its_dates_and_metrics_without_reading_the_history(spark, warehouse, tmp_path):
+    warehouse.overwrite(tables.BRONZE, orders(spark.range(10_000, numPartitions=2)))
+    load_in_full(warehouse, "run-1")
+    days = [("1", 1), ("A", 2), (None, 3), (None, 4), ("B", 5), ("B", 6)]
+    deliver(tmp_path / "new/orders", {"b.json": [line(name, order_ts=f"2025-04-0{day}") for name, day in days]})
+    read = rows_read(spark, tmp_path, lambda: add_delivery(warehouse, "run-2", tmp_path / "new", 1))
+    # The ids are looked up in Silver and in the verdicts, and each Gold table reads the 8,000 approved orders.
+    assert read < 2 * 10_000 + 2 * 8_000 + 1_000
+    run = warehouse.read(tables.METRICS).where("check_type = 'row_quality'")
+    assert_same_rows(run.select("records_checked", "failure_count"), [(6, 5)])
+    assert sorted(changed_dates(warehouse, 1)) == ["2025-03-10", "2025-04-02"]
+
+    apply_batch(warehouse, table(spark, []), 2)
+    assert changed_dates(warehouse, 2) == []
+    assert sorted(changed_dates(warehouse, 1)) == ["2025-03-10", "2025-04-02"]
+
+
 def test_a_merge_that_stopped_before_remembering_its_winners_loses_no_original(spark, warehouse):
     store_revisable(warehouse, passing_orders(table(spark, [event("A")])))
     fixes = table(spark, [fix(1, "A", quantity=5)], FIXES)

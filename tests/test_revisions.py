@@ -67,8 +67,8 @@ def test_overwriting_makes_a_table_plain_and_its_log_is_forgotten(spark, warehou
     assert_same_rows(warehouse.read("t"), [("b", 2, None), ("c", 3, True)])
 
 
-def rows_moved(spark, folder, work) -> tuple[int, int]:
-    """How many rows the tasks of `work` shuffled, and how many they wrote, by an event log kept in `folder`."""
+def task_metrics(spark, folder, work) -> list[dict]:
+    """The metrics of each task of `work`, by an event log kept in `folder`."""
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     no_attempt, place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
@@ -83,7 +83,17 @@ def rows_moved(spark, folder, work) -> tuple[int, int]:
         context.removeSparkListener(listener)
         listener.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_read(spark, folder, work) -> int:
+    """How many rows the tasks of `work` read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, work))
+
+
+def rows_moved(spark, folder, work) -> tuple[int, int]:
+    """How many rows the tasks of `work` shuffled, and how many they wrote."""
+    tasks = task_metrics(spark, folder, work)
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     return shuffled, sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
