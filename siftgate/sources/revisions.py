@@ -45,7 +45,8 @@ class Layout:
     """How rows are found again. A table without a `key` can only grow.
 
     No two current rows share a key, unless they are `settled`: such rows are never looked up, and are spread over all
-    buckets, so that a hot key fills none. Rows are sorted by `sort_by`, so that a filter on it skips row groups.
+    buckets, so that a hot key fills none. Rows are sorted by `settled`, if that is a column, and then by `sort_by`, so
+    that a filter on either skips row groups.
     """
 
     key: str | None = None
@@ -121,7 +122,8 @@ class RevisableTable:
         """Forget all rows and notes."""
         spark = self._warehouse.spark
         buckets = self._warehouse.buckets or spark.sparkContext.defaultParallelism
-        order = ["_retires", *filter(None, [self._layout.sort_by])]
+        settled = self._layout.settled if self._layout.settled in like.names else None
+        order = ["_retires", *filter(None, [settled, self._layout.sort_by])]
         bucketing = Bucketing(buckets, KEY, order) if self._layout.key else None
         self._warehouse.define(self._log, StructType([*like, *_BOOKKEEPING]), ["_partition"], bucketing)
         self.notes = {"revisions": "0", "buckets": str(buckets), "generation": uuid.uuid4().hex}
@@ -137,16 +139,19 @@ class RevisableTable:
 
     def _fill(self, rows: DataFrame) -> None:
         """Make `rows` the first revision of an empty log."""
-        key, buckets = self._layout.key, int(self.notes["buckets"])
-        settled = rows.where(self._layout.settled).select(*named(_key=key)).distinct() if key else None
-        if KEY in rows.columns:
-            entries = self._entries(rows, settled.repartition(buckets, KEY) if key else None)
-        else:
-            entries = self._in_buckets(self._entries(self._keyed(rows), settled))
+        entries = self._entries(rows if KEY in rows.columns else self._in_buckets(self._keyed(rows)), None)
         self._warehouse.replace_partitions(self._log, entries.withColumn("_partition", F.lit(0)), ["_partition"])
+        if self._layout.key and self._layout.settled != "false":
+            self._mark_settled_keys()
         self._warehouse.set_properties(self._log, revisions=1)
         self._revisions = 1
 
+    def _mark_settled_keys(self) -> None:
+        """Let lookups know the keys of the first revision's settled rows, which are read back, not computed again."""
+        settled = self._warehouse.read(self._log).where("_partition = 0 AND NOT _retires").where(self._layout.settled)
+        keys = self._in_buckets(settled.select(*named(_key=self._layout.key)).distinct())
+        self._warehouse.insert(self._log, keys.select(KEY, *named(_retires="true", _revision="0L", _partition="0")))
+
     def _convert(self, like: StructType) -> None:
         plain = self._warehouse.read(self._table)
         types = {column.name: column.dataType for column in like.toNullable() if column.name in plain.columns}

@@ -179,6 +179,12 @@ class CatalogWarehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.name(table), self.file_format, "append", self.partition_columns(table) or None)
 
+    def insert(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an existing table, which may be bucketed, with null in the columns that they lack."""
+        columns = self.spark.table(self.name(table)).columns
+        values = {column: quoted(column) if column in rows.columns else "NULL" for column in columns}
+        rows.select(*named(**values)).write.insertInto(self.name(table))
+
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], also: Sequence[Row] = ()
     ) -> None:

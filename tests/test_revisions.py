@@ -7,13 +7,14 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql.functions import udf
 from pyspark.sql.types import StructType
 
 from siftgate.plans.corrections import merge_fixes
 from siftgate.plans.incremental_gate import apply_batch
 from siftgate.sources import revisions
 from siftgate.sources.datasets import constant_table
-from siftgate.sources.revisions import Layout, RevisableTable
+from siftgate.sources.revisions import Layout, RevisableTable, nullable_key
 from siftgate.sources.warehouse import CatalogWarehouse
 from siftgate.streaming.fix_matching import match_batch
 from siftgate.streaming.gates import store_unseen
@@ -98,6 +99,26 @@ def rows_moved(spark, folder, work) -> tuple[int, int]:
     return shuffled, sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
 
+@pytest.mark.parametrize("names", [["a", "a", None, None, "b"], []])
+def test_an_overwrite_computes_its_rows_once_and_knows_the_keys_of_settled_ones(spark, warehouse, names):
+    computed = spark.sparkContext.accumulator(0)
+
+    def is_repeat(name):
+        computed.add(1)
+        return names.count(name) > 1
+
+    given = constant_table(spark, zip(names), "name string")
+    rows = given.withColumn("repeats", udf(is_repeat, "boolean")("name"))
+    layout = Layout(key=nullable_key("name"), settled="repeats")
+    stored = RevisableTable(warehouse, "t", layout, rows.schema)
+    for _ in range(2):
+        stored.overwrite(rows)
+    assert computed.value == 2 * len(names)
+    assert_same_rows(warehouse.read("t").select("name"), zip(names))
+    known = stored.look_up(keys(spark, ["=a", "", "=b", "=c"])).select("_key", "row.name")
+    assert_same_rows(known, [("=a", None), ("", None), ("=b", "b")] if names else [])
+
+
 def orders(numbers):
     return numbers.selectExpr(
         "string(id) AS order_id",
