@@ -43,22 +43,26 @@ class RevisableLayers:
         self.spark, self.exists, self.list_tables = warehouse.spark, warehouse.exists, warehouse.list_tables
 
     def read(self, table: str) -> DataFrame:
-        rows = self._warehouse.read(table)
         if table == tables.SILVER and self._warehouse.is_view(table):
-            return RevisableTable(self._warehouse, table, BY_ORDER_ID, rows.schema).read()
-        return rows
+            return self._silver().read()
+        return self._warehouse.read(table)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         holds_orders = table in (tables.SILVER, tables.APPROVED, tables.QUARANTINE)
         if holds_orders and (self._warehouse.is_view(table) or not self.exists(table)):
-            sized = replace(self._warehouse, buckets=self._warehouse.buckets or self._buckets())
+            sized = replace(self._warehouse, buckets=self._warehouse.buckets or self._buckets(table))
             # No approved order is a repeat, which saves the pass that looks for them.
             layout = replace(BY_ORDER_ID, settled="false") if table == tables.APPROVED else BY_ORDER_ID
             RevisableTable(sized, table, layout, rows.drop(KEY).schema).overwrite(rows)
         else:
             self._warehouse.overwrite(table, rows.drop(KEY) if holds_orders else rows)
 
-    def _buckets(self) -> int:
+    def _silver(self) -> RevisableTable:
+        return RevisableTable(self._warehouse, tables.SILVER, BY_ORDER_ID, self._warehouse.read(tables.SILVER).schema)
+
+    def _buckets(self, table: str) -> int:
+        if table != tables.SILVER and self._warehouse.is_view(tables.SILVER):
+            return int(self._silver().notes["buckets"])
         cores = self.spark.sparkContext.defaultParallelism
         n_orders = self.spark.table(self._warehouse.name(tables.BRONZE)).count()
         return cores * max(1, math.ceil(n_orders / ROWS_PER_BUCKET / cores))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 import pytest
@@ -13,8 +13,9 @@ from siftgate.operators.gate import passing_orders
 from siftgate.operators.repairs import order_repairs, repair_orders
 from siftgate.plans.corrections import merge_fixes, release_repaired, store_revisable
 from siftgate.plans.incremental_gate import apply_batch, changed_dates
-from siftgate.plans.lifecycle import add_corrections, add_delivery, load_in_full
+from siftgate.plans.lifecycle import RevisableLayers, add_corrections, add_delivery, load_in_full
 from siftgate.plans.rule_changes import enforce_rules
+from siftgate.plans.stages import quality_stage, silver_stage
 from siftgate.sources.warehouse import CatalogWarehouse
 from tests.building import FIXES, deliver, event, fix, line, table
 from tests.comparing import assert_same_rows, records
@@ -90,6 +91,17 @@ def test_the_first_delivery_after_a_full_load_copies_no_table(spark, warehouse,
     )
 
 
+def test_the_verdict_tables_take_their_buckets_from_silver_without_reading_bronze(spark, warehouse, tmp_path):
+    ids = spark.range(10_000, numPartitions=2).selectExpr("CASE WHEN id > 3 THEN id WHEN id > 1 THEN 2 END AS id")
+    warehouse.overwrite(tables.BRONZE, orders(ids))
+    silver_stage(RevisableLayers(replace(warehouse, buckets=3)))
+    read = rows_read(spark, tmp_path, lambda: quality_stage(RevisableLayers(warehouse), "run-1"))
+    # Silver is read once per verdict, and both verdicts for the metrics. The quarantine is read for its repeated ids.
+    assert read < 3 * 10_000 + 2_500
+    for verdicts, n_rows in ((tables.APPROVED, 7_997), (tables.QUARANTINE, 2_003)):
+        assert (warehouse.properties(f"{verdicts}_log")["buckets"], warehouse.read(verdicts).count()) == ("3", n_rows)
+
+
 def test_a_delivery_finds_its_dates_and_metrics_without_reading_the_history(spark, warehouse, tmp_path):
     warehouse.overwrite(tables.BRONZE, orders(spark.range(10_000, numPartitions=2)))
     load_in_full(warehouse, "run-1")
