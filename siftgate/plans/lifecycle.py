@@ -24,12 +24,15 @@ from siftgate.plans.metrics_history import record_runs
 from siftgate.plans.stages import STAGES, gold_stage, run_stages, stored_verdicts
 from siftgate.session import run_together
 from siftgate.sources.order_files import read_order_files
-from siftgate.sources.revisions import KEY, Layout, RevisableTable
+from siftgate.sources.revisions import KEY, Layout, RevisableTable, notes_of
 from siftgate.sources.warehouse import CatalogWarehouse
 
 # A task sorts one bucket, and so many orders fit its memory.
 ROWS_PER_BUCKET = 500_000
 
+_ORDER_TABLES = (tables.SILVER, tables.APPROVED, tables.QUARANTINE)
+_FULL_RUN = "full run"
+
 
 class RevisableLayers:
     """A warehouse in which a full run stores its orders as revisable tables, so that no later change has to copy them.
@@ -48,12 +51,12 @@ class RevisableLayers:
         return self._warehouse.read(table)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        holds_orders = table in (tables.SILVER, tables.APPROVED, tables.QUARANTINE)
+        holds_orders = table in _ORDER_TABLES
         if holds_orders and (self._warehouse.is_view(table) or not self.exists(table)):
             sized = replace(self._warehouse, buckets=self._warehouse.buckets or self._buckets(table))
             # No approved order is a repeat, which saves the pass that looks for them.
             layout = replace(BY_ORDER_ID, settled="false") if table == tables.APPROVED else BY_ORDER_ID
-            RevisableTable(sized, table, layout, rows.drop(KEY).schema).overwrite(rows)
+            RevisableTable(sized, table, layout, rows.drop(KEY).schema).overwrite(rows, change=_FULL_RUN)
         else:
             self._warehouse.overwrite(table, rows.drop(KEY) if holds_orders else rows)
 
@@ -68,6 +71,11 @@ class RevisableLayers:
         return cores * max(1, math.ceil(n_orders / ROWS_PER_BUCKET / cores))
 
 
+def is_as_loaded(warehouse: CatalogWarehouse) -> bool:
+    """Whether the stored orders are known to be just as a full run left them."""
+    return all(notes_of(warehouse, table).get("change") == _FULL_RUN for table in _ORDER_TABLES)
+
+
 def load_in_full(warehouse: CatalogWarehouse, run_id: str, raw_folder: str | PathLike | None = None) -> None:
     """Build all layers anew from `<raw_folder>/orders/*.json`, or without a folder from the stored Bronze table."""
     run_stages(RevisableLayers(warehouse), raw_folder, STAGES if raw_folder else STAGES[1:], run_id)

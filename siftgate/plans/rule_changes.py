@@ -13,6 +13,7 @@ from siftgate.operators.gate import REASON_CODES, check_orders
 from siftgate.operators.metrics import run_metrics
 from siftgate.operators.rules import PASSED, quarantined
 from siftgate.plans.incremental_gate import BY_ORDER_ID
+from siftgate.plans.lifecycle import is_as_loaded
 from siftgate.plans.stages import gold_stage, stored_verdicts
 from siftgate.schemas import DUPLICATE_FLAG, ORDER_COLUMNS, SILVER_LINEAGE
 from siftgate.session import run_together
@@ -36,8 +37,10 @@ def enforce_rules(warehouse: CatalogWarehouse, specs: Sequence[RuleSpec], run_id
     gated = check_orders(stored.select(*ORDER_COLUMNS, *SILVER_LINEAGE, DUPLICATE_FLAG, *named(_row="struct(*)")))
     # A configured rule may share its code with a built-in one.
     is_new = "size(filter(_row.reason_codes, held -> held = code)) <= int(array_contains(reason_codes, code))"
+    # The gate has flagged the repeated ids, but a later correction can add or remove a copy and leave the flags.
+    repeat_flags = {"order_id": DUPLICATE_FLAG} if is_as_loaded(warehouse) else {}
     caught = materialize(
-        with_fired_codes(gated, specs)
+        with_fired_codes(gated, specs, repeat_flags)
         .where("size(failure_codes) + size(warning_codes) > 0")
         .selectExpr("_row.*", f"filter(failure_codes, code -> {is_new}) AS failure_codes", "warning_codes")
     )

@@ -130,20 +130,20 @@ class RevisableTable:
         self._warehouse.set_properties(self._log, **self.notes)
         self._revisions, self.is_repeat = 0, False
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Start anew with `rows`. If they come from `read` of a table with the same key, they are not shuffled."""
+    def overwrite(self, rows: DataFrame, **notes: object) -> None:
+        """Start anew with `rows` and `notes`. Rows from `read` of a table with the same key are not shuffled."""
         if self._revisions or self._stored().drop(*_BOOKKEEPING.names).dtypes != rows.drop(KEY).dtypes:
             self.start_anew(rows.drop(KEY).schema)
-        self._fill(rows)
+        self._fill(rows, **notes)
         self._publish(1)
 
-    def _fill(self, rows: DataFrame) -> None:
+    def _fill(self, rows: DataFrame, **notes: object) -> None:
         """Make `rows` the first revision of an empty log."""
         entries = self._entries(rows if KEY in rows.columns else self._in_buckets(self._keyed(rows)), None)
         self._warehouse.replace_partitions(self._log, entries.withColumn("_partition", F.lit(0)), ["_partition"])
         if self._layout.key and self._layout.settled != "false":
             self._mark_settled_keys()
-        self._warehouse.set_properties(self._log, revisions=1)
+        self._warehouse.set_properties(self._log, revisions=1, **notes)
         self._revisions = 1
 
     def _mark_settled_keys(self) -> None:
@@ -229,16 +229,20 @@ class ChangeReader:
     change: str
 
     def read(self, table: str) -> DataFrame:
-        rows, stored = self.warehouse.read(table), f"{table}_log"
-        is_revisable = self.warehouse.is_view(table) and self.warehouse.exists(stored)
-        notes = self.warehouse.properties(stored) if is_revisable else {}
+        rows, notes = self.warehouse.read(table), notes_of(self.warehouse, table)
         if notes.get("change") != self.change:
             return rows
         latest = _partitions(int(notes["revisions"]))[-1]
-        added = self.warehouse.read(stored).where(f"_partition = {latest} AND NOT _retires")
+        added = self.warehouse.read(f"{table}_log").where(f"_partition = {latest} AND NOT _retires")
         return added.select(*map(quoted, rows.columns))
 
 
+def notes_of(warehouse: CatalogWarehouse, table: str) -> dict[str, str]:
+    """The notes of a revisable table, with the name of its latest `change`. A plain or absent table has none."""
+    stored = f"{table}_log"
+    return warehouse.properties(stored) if warehouse.is_view(table) and warehouse.exists(stored) else {}
+
+
 def _partitions(revisions: int) -> list[int]:
     """The partitions that hold so many revisions, the oldest first. The latest is never compacted, so it can be redone.
 

@@ -1,9 +1,22 @@
-"""Putting new rules into force on a new warehouse copies none of its tables."""
+"""Putting new rules into force on a new warehouse copies none of its tables, and judges its orders in one scan."""
 
 from __future__ import annotations
 
+from siftgate import tables
+from siftgate.operators.configured_rules import RuleSpec
+from siftgate.plans.corrections import merge_fixes
+from siftgate.plans.lifecycle import load_in_full
+from siftgate.plans.rule_changes import enforce_rules
 from siftgate.queries.runs import rule_change_restatement
-from tests.test_revisions import orders, rows_moved
+from tests.building import FIXES, event, fix, table
+from tests.comparing import assert_same_rows
+from tests.test_revisions import orders, rows_moved, rows_read
+
+REUSED = RuleSpec(1, "REUSED", "order_id", "UNIQUE")
+
+
+def held_for(warehouse, code):
+    return warehouse.read(tables.QUARANTINE).where(f"array_contains(reason_codes, '{code}')").select("order_id")
 
 
 def test_orders_are_shuffled_once_and_written_once_per_layer(shuffling_spark, tmp_path):
@@ -22,3 +35,26 @@ def test_orders_are_shuffled_once_and_written_once_per_layer(shuffling_spark, tm
     assert [(row.old_order_count, row.demoted_orders, row.order_count) for row in found] == [(7_999, 0, 7_999)]
     # Besides the orders, their ids are shuffled for the gate and for the new rule.
     assert shuffled < 3 * 10_000 + 500 and written < 2 * 10_000 + 500
+
+
+def test_ids_that_the_gate_has_just_flagged_are_not_counted_again(spark, warehouse, tmp_path):
+    odd = [event(order_id) for order_id in (None, None, " ", "twice", "twice")]
+    warehouse.overwrite(tables.BRONZE, table(spark, [*odd, *(event(str(number)) for number in range(10_000))]))
+    load_in_full(warehouse, "run-1")
+    read = rows_read(spark, tmp_path, lambda: enforce_rules(warehouse, [REUSED], "run-2"))
+    # The rules, the metrics and the two Gold tables each read the orders once.
+    assert read < 4 * 10_000 + 500
+    assert_same_rows(held_for(warehouse, "REUSED"), zip([None, None, "twice", "twice"]))
+
+
+def test_other_columns_and_corrected_ids_are_still_counted(spark, warehouse):
+    events = [event("A", quantity=0, product_id="PR-2"), event("B"), event("C")]
+    warehouse.overwrite(tables.BRONZE, table(spark, events))
+    load_in_full(warehouse, "run-1")
+    caught = enforce_rules(warehouse, [REUSED, RuleSpec(2, "RESOLD", "product_id", "UNIQUE")], "run-2")
+    assert_same_rows(caught.select("order_id", "failure_codes"), [("B", ["RESOLD"]), ("C", ["RESOLD"])])
+
+    load_in_full(warehouse, "run-3")
+    merge_fixes(warehouse, table(spark, [fix(1, "A")], FIXES), "run-4")
+    enforce_rules(warehouse, [REUSED], "run-5")
+    assert_same_rows(held_for(warehouse, "REUSED"), zip("AA"))
