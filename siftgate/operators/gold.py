gold_revenue_subtotals: keep customers out of the cube

Symptom: Counting distinct customers held and shuffled up to eight copies of each customer's totals, which is what fills a task as orders grow.
Evidence: On 2.4 million orders the cube stage turned 1.67 million rows into 11.36 million, shuffled 322 MB and held 327 MB in one task.
Fix: Windows per customer mark one row in each group, so the exact counts add up and the cube sees only the totals per month, region and status. Orders are still summed per customer first, so a hot customer stays small.
Effect: at 1 GB of input CPU 1307 -> 587 s, shuffle 2.94 -> 1.21 GB, spill 1.82 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 61 -> 12 s, peak JVM execution memory of a task 1007 -> 638 MB; at 6 GB of input CPU 5965 -> 2181 s, shuffle 18.40 -> 7.34 GB, spill 11.59 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 94 -> 19 s, peak JVM execution memory of a task 2651 -> 940 MB; with hot keys, at 1 GB of input CPU 1130 -> 536 s, shuffle 2.55 -> 1.06 GB, spill 1.53 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 872 -> 571 MB.

@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame
 
 from siftgate.functions.dates import utc_date, utc_month
 from siftgate.functions.money import sum_money, total_money
-from siftgate.functions.sql import named
+from siftgate.functions.sql import array_of, literal, named
 from siftgate.operators.rules import FAILED, PASSED
 from siftgate.schemas import DUPLICATE_FLAG
 
+_DIMENSIONS = {"M": "order_month", "R": "region", "S": "status"}
+# The subsets of the dimensions, in the order of their grouping ids in a cube.
+_GRAINS = ("MRS", "MR", "MS", "M", "RS", "R", "S", "ALL")
+# Three sort orders, each with the grains whose groups it keeps together and how many of its columns they use.
+_SORT_ORDERS = {
+    "RS": {"R": 1, "RS": 2},
+    "SM": {"S": 1, "MS": 2},
+    "MRS": {"ALL": 0, "M": 1, "MR": 2, "MRS": 3},
+}
+
 
 def daily_volume(orders: DataFrame, unique_ids: bool = True) -> DataFrame:
     """Orders, revenue and distinct customers per UTC day.
@@ -40,20 +50,24 @@ def region_revenue(orders: DataFrame, unique_ids: bool = True) -> DataFrame:
 def revenue_subtotals(orders: DataFrame) -> DataFrame:
     """The measures for every subset of month, region and status; `grain` names the subset, like MS or ALL.
 
-    Orders are added up per customer first, so that the cube multiplies those totals by eight and not the orders.
+    Each customer is marked once per group that they have orders in. The marks add up like the other measures, so the
+    cube multiplies only the totals per month, region and status by eight, and holds no customer.
     """
-    dimensions = {"M": "order_month", "R": "region", "S": "status"}
-    letters = ", ".join(f"if(grouping({column}) = 0, '{letter}', '')" for letter, column in dimensions.items())
+    customers = orders.groupBy(*named(order_month=utc_month("order_ts")), "region", "status", "customer_id").agg(
+        *named(orders="count(*)", units="sum(quantity)", revenue=sum_money("order_amount"))
+    )
+    marks = {f"customers_{grain}": f"count_if(first_in_{grain} AND customer_id IS NOT NULL)" for grain in _GRAINS}
     return (
-        orders.groupBy(*named(order_month=utc_month("order_ts")), "region", "status", "customer_id")
-        .agg(*named(orders="count(*)", units="sum(quantity)", revenue=sum_money("order_amount")))
-        .cube(*dimensions.values())
+        _mark_first_rows(customers)
+        .groupBy(*_DIMENSIONS.values())
+        .agg(*named(orders="sum(orders)", units="sum(units)", revenue=sum_money("revenue"), **marks))
+        .cube(*_DIMENSIONS.values())
         .agg(
             *named(
-                grain=f"if(grouping_id() = {2 ** len(dimensions) - 1}, 'ALL', concat({letters}))",
+                grain=f"{array_of(map(literal, _GRAINS))}[grouping_id()]",
                 order_count="sum(orders)",
                 units_sold="sum(units)",
-                active_customers="count(DISTINCT customer_id)",
+                active_customers=f"{array_of(f'sum({column})' for column in marks)}[grouping_id()]",
                 gross_revenue=sum_money("revenue"),
             )
         )
@@ -82,5 +96,19 @@ def gate_summary(judged: DataFrame, *groups: str) -> DataFrame:
     )
 
 
+def _mark_first_rows(customers: DataFrame) -> DataFrame:
+    """Add `first_in_<grain>` for every grain: true on just one of a customer's rows in each group of that grain.
+
+    A customer has one row per month, region and status, so a window stays small however many orders they placed.
+    """
+    for letters, grains in _SORT_ORDERS.items():
+        columns = [_DIMENSIONS[letter] for letter in letters]
+        window = f"OVER (PARTITION BY customer_id ORDER BY {', '.join(columns)})"
+        starts = [f"row_number() {window} = 1", *(f"lag({name}) {window} IS DISTINCT FROM {name}" for name in columns)]
+        marks = {f"first_in_{grain}": " OR ".join(starts[: n_columns + 1]) for grain, n_columns in grains.items()}
+        customers = customers.select("*", *named(**marks))
+    return customers
+
+
 def _order_count(unique_ids: bool) -> str:
     return "count(*)" if unique_ids else "count(DISTINCT order_id)"
